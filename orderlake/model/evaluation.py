@@ -68,11 +68,12 @@ def quality_by_category(scored: DataFrame) -> DataFrame:
 def cutoff_table(scored: DataFrame, percents: Sequence[int] = range(5, 100, 5)) -> DataFrame:
     """Hits and false alarms if orders were flagged above each probability cut-off."""
     is_positive = F.col("label") == 1
-    histogram = scored.groupBy("label", F.ceil(F.col("score") * 100).alias("percent")).agg(
+    exceeded = [F.when(F.col("score") > n / 100, n) for n in sorted(percents, reverse=True)]
+    histogram = scored.groupBy("label", F.coalesce(*exceeded).alias("highest_exceeded")).agg(
         F.sum(WEIGHT).alias(WEIGHT)
     )
     cutoffs = F.explode(F.lit(list(percents))).alias("cutoff_percent")
-    is_flagged = F.col("percent") > F.col("cutoff_percent")
+    is_flagged = F.col("highest_exceeded") >= F.col("cutoff_percent")
     every_cutoff = scored.sparkSession.range(1, numPartitions=1).select(cutoffs)
     return (
         histogram.select(cutoffs, "*")

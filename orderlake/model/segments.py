@@ -52,10 +52,12 @@ def buyer_segments(orders: DataFrame, segments: int = 5, starts: int = 3) -> Dat
             F.count("*").alias("order_rows"), F.avg(order_amount()).alias("mean_amount")
         )
     )
-    if buyers.isEmpty():
-        return buyers.withColumn("segment", F.lit(0))
     placed = _with_point(buyers)
     points = materialize(count_copies(placed.select("point"), WEIGHT))
+    few = [row.point for row in points.take(segments + 1)]
+    if len(few) <= segments:
+        place = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("point"))
+        return placed.select(*buyers.columns, (place - 1).cast("int").alias("segment"))
     models = run_together(
         orders.sparkSession, [partial(_cluster, points, segments, seed) for seed in range(starts)]
     )

@@ -151,7 +151,7 @@ def _with_inferred_schema(
     records = explode_records(parsed)
     fixed = StructType([field for field in declared if field.name not in schemas.KEY_COLUMNS])
     reserved = [*cleanse(apply_schema(records, fixed)).columns, BUCKET]
-    return apply_schema(records, StructType([*infer_schema(records, reserved), *fixed]))
+    return apply_schema(records, schemas.columns(declared, infer_schema(records, reserved)))
 
 
 def load_inferred(spark: SparkSession, settings: Settings) -> None:

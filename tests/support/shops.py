@@ -115,3 +115,10 @@ def awkward_tables():
         "customer_feed": feed([customer() for _ in range(120)]),
         "product_feed": feed([listing() for _ in range(600)]),
     }
+
+
+def land(folder, texts_by_name):
+    """Put delivered files into a raw folder."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for name, text in texts_by_name.items():
+        (Path(folder) / name).write_bytes(text if isinstance(text, bytes) else text.encode())
