@@ -39,6 +39,7 @@ BATCH_JOBS = {
     "load-products": loads.load_products,
     "load-inferred": loads.load_inferred,
     "load-new-orders": incremental.load_new_order_files,
+    "reload-month": merges.reload_month,
     "list-rejects": loads.quarantine_order_rejects,
     "validate-orders": validation.validate_orders,
     "merge-orders": merges.merge_order_feed,
@@ -48,6 +49,7 @@ BATCH_JOBS = {
     "merge-orders-and-totals": incremental.merge_orders_and_totals,
     "metrics": reporting.publish_dashboard,
     "price-history": reporting.publish_price_history,
+    "export-orders": reporting.export_orders,
     "train": training.train_classifier,
     "tune": training.tune_classifier,
     "score": training.score_order_feed,
@@ -88,9 +90,9 @@ def _parser() -> argparse.ArgumentParser:
         summary = job.__doc__.splitlines()[0]
         commands.add_parser(name, parents=[settings], help=summary, description=job.__doc__)
 
-    query = commands.add_parser("query", help="Run a ready-made query on a folder of shop tables.")
+    query = commands.add_parser("query", help="Run a ready-made query on a lake or a flat folder.")
     query.add_argument("query", type=_find_query, help="module and function, e.g. revenue.daily_totals")
-    query.add_argument("data_dir", help="the folder with the tables")
+    query.add_argument("data_dir", help="the root of a lake, or a flat folder of shop tables")
     query.add_argument("--output", help="write the result here as Parquet instead of showing its top")
     return parser
 

@@ -18,6 +18,11 @@ def order_totals() -> list[Column]:
     return [F.count("order_id").alias("order_count"), F.sum(order_amount()).alias("total_revenue")]
 
 
+def order_figures() -> dict[str, Column]:
+    """What one row adds to `order_totals`."""
+    return {"order_count": F.col("order_id").isNotNull().cast("bigint"), "total_revenue": order_amount()}
+
+
 def weighted_order_totals() -> list[Column]:
     """`order_totals` over weighted rows."""
     return [
@@ -27,7 +32,7 @@ def weighted_order_totals() -> list[Column]:
 
 
 def summed_order_totals() -> list[Column]:
-    """Roll `order_totals` up to a coarser grain."""
+    """Roll `order_totals` or `order_figures` up to a coarser grain."""
     return [
         sum_or_zero("order_count").alias("order_count"),
         F.sum("total_revenue").alias("total_revenue"),

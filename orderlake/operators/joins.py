@@ -4,10 +4,13 @@ Unmatched orders stay, with null attributes; null ids match nothing; and an id t
 repeats multiplies its orders. Callers pass dimensions narrowed to the id and the columns they need.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import WEIGHT
+from orderlake.operators.sizes import fits_broadcast
 from orderlake.operators.skew import lookup
 
 
@@ -49,3 +52,24 @@ def join_dimensions_weighted(
         weight = weight * F.coalesce(F.col(f"_{name}"), F.lit(1))
     joined = join_dimensions(orders, **dimensions)
     return joined.withColumn(WEIGHT, weight).drop("_customers", "_products")
+
+
+def join_totals(totals: DataFrame, dimension: DataFrame, key: str, figures: Sequence[str]) -> DataFrame:
+    """Join a dimension to rows of additive `figures`; copies of a dimension row multiply the figures."""
+    copies = F.coalesce(WEIGHT, F.lit(1))
+    joined = totals.join(count_copies(dimension, WEIGHT), key, "left")
+    return joined.withColumns({name: F.col(name) * copies for name in figures}).drop(WEIGHT)
+
+
+def product_figures(
+    orders: DataFrame, products: DataFrame, figures: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """The orders' additive `figures` and `by` columns next to their product's, for a report to sum.
+
+    If the catalogue is too large to broadcast, the orders are first summed per product. That leaves
+    no hot key for the join, so it needs no salting.
+    """
+    rows = orders.select("product_id", *by, *[figure.alias(name) for name, figure in figures.items()])
+    if not fits_broadcast(count_copies(products, WEIGHT)):
+        rows = rows.groupBy("product_id", *by).agg(*[F.sum(name).alias(name) for name in figures])
+    return join_totals(rows, products, "product_id", list(figures))

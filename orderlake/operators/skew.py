@@ -3,38 +3,55 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.measures import sum_or_zero
 from orderlake.operators.sizes import fits_broadcast
 
 SALT = "_salt"
 
+# Rows are counted per hash bucket, so a task's counts stay this small however many keys there are.
+_BUCKETS = 1 << 16
+
 # Keys are salted until none holds more than about this fraction of the rows, or one partition's share.
 _FINEST_SHARE = 1 / 2000
 
 
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+
+
+def _crowded_buckets(frame: DataFrame, keys: Sequence[str], min_share: float) -> tuple[dict[int, float], int]:
+    """The shares of the buckets that hold at least `min_share` of the rows, and the number of rows.
+
+    Every key that holds as much is in one of them, and there are about `1 / min_share` at most.
+    """
+    histogram = (
+        frame.groupBy(_bucket(keys).alias("bucket"))
+        .agg(F.count("*").alias("rows"))
+        .agg(F.collect_list(F.struct("bucket", "rows")).alias("buckets"), sum_or_zero("rows").alias("total"))
+    )
+    crowded = F.filter("buckets", lambda bucket: bucket["rows"] >= F.floor(F.col("total") * min_share))
+    buckets, total = histogram.select(crowded, "total").first()
+    return {bucket: rows / total for bucket, rows in buckets}, total
+
+
 def heavy_keys(frame: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The non-null values that hold at least `min_share` of the rows, for columns of one type.
 
-    Returns `column_name`, `key`, `row_count` and `total_rows`, all exact. A frequent-items sketch
-    nominates about `1 / min_share` candidates per column and cannot miss a heavy value; a second
-    scan counts only those. Neither step shuffles anything that grows with the table.
+    Returns `column_name`, `key`, `row_count` and `total_rows`, all exact. One scan finds the crowded
+    hash buckets and a second counts only the values in those, so the long tail is never shuffled.
     """
-    candidates = frame.freqItems(list(columns), support=min_share * 0.8).first()
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.when(F.col(name).isin(nominated), F.col(name)).alias("key"),
-        )
-        for name, nominated in zip(columns, candidates)
-    ]
+    keys = ["column_name", "key"]
+    values = frame.unpivot([], list(columns), *keys)
+    crowded, value_count = _crowded_buckets(values, keys, min_share / len(columns))
     return (
-        frame.select(F.inline(F.array(*entries)))
-        .groupBy("column_name", "key")
+        values.where(F.col("key").isNotNull() & _bucket(keys).isin(list(crowded)))
+        .groupBy(*keys)
         .agg(F.count("*").alias("row_count"))
-        .withColumn("total_rows", F.sum("row_count").over(Window.partitionBy("column_name")))
-        .where(F.col("key").isNotNull() & (F.col("row_count") / F.col("total_rows") >= min_share))
+        .withColumn("total_rows", F.lit(value_count // len(columns)).cast("bigint"))
+        .where(F.col("row_count") / F.col("total_rows") >= min_share)
     )
 
 
@@ -43,23 +60,21 @@ def salt_heavy_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Add a `SALT` column to both sides, so that shuffling by keys and salt is balanced.
 
-    The facts of a heavy key (null included) are divided among as many salts as its share of the
-    rows needs, and its partners are copied to each. Other keys get salt 0 and no copies. A row's
-    salt comes from the partition it is in, which spreads identical rows too and is the same when
-    a lost task is run again. `key_source` is a cheaper frame with the facts' key distribution.
+    One scan of the key columns finds the hash buckets of the heavy keys, null included. The facts in
+    such a bucket are divided among as many salts as its share of the rows needs, and its partners are
+    copied to each. All other rows get salt 0 and no copies. A row's salt comes from the partition it
+    is in, which spreads identical rows too and is the same when a lost task is run again.
+    `key_source` is a cheaper frame with the facts' key distribution.
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = max(0.5 / partitions, _FINEST_SHARE)
-    key_hash = F.xxhash64(*keys)
-    hashes = (facts if key_source is None else key_source).select(key_hash.alias("key_hash"))
-    heavy = heavy_keys(hashes, ["key_hash"], share).collect()
+    crowded, _ = _crowded_buckets(facts if key_source is None else key_source, keys, share)
+    needed = {bucket: math.ceil(held / share) for bucket, held in crowded.items() if held > share}
 
     salts = F.lit(1)
-    if heavy:
-        hot = [row.key for row in heavy]
-        needed = [math.ceil(row.row_count / row.total_rows / share) for row in heavy]
-        by_hash = F.map_from_arrays(F.lit(hot).cast("array<bigint>"), F.lit(needed))
-        salts = F.when(key_hash.isin(hot), by_hash[key_hash]).otherwise(1)
+    if needed:
+        by_bucket = F.map_from_arrays(F.lit(list(needed)).cast("array<bigint>"), F.lit(list(needed.values())))
+        salts = F.when(_bucket(keys).isin(list(needed)), by_bucket[_bucket(keys)]).otherwise(1)
     partners = partners.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
     return (
         facts.withColumn(SALT, F.spark_partition_id() % salts),

@@ -45,7 +45,7 @@ def landed_orders(spark: SparkSession, settings: Settings) -> DataFrame:
     Many shops get only one of the two, so a path left at its default may be absent. A path that was
     set must exist, lest a typing error replace the table with half the orders.
     """
-    defaults = Settings()
+    defaults = Settings.under(settings.lake_root)
     sources = [
         (read_landed_files, settings.raw_json_path, defaults.raw_json_path),
         (read_landed_lines, settings.raw_json_lines_path, defaults.raw_json_lines_path),

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,10 @@ from orderlake.operators.versions import (
     touched_places,
     with_merge_columns,
 )
+from orderlake.plans.loads import decode_orders, landed_orders
 from orderlake.session import persisted, run_together
 from orderlake.settings import Settings
+from orderlake.sources.records import accepted_rows
 from orderlake.sources.tables import Lake, read_all_columns
 from orderlake.storage import partitions
 from orderlake.storage.tables import (
@@ -134,3 +136,10 @@ def replace_month(orders: DataFrame, path: str, year: int, month: int) -> None:
     partitions.recover(orders.sparkSession, path)
     folder = partitions.folder_of(order_year=year, order_month=month)
     partitions.replace_folders(rows, path, MONTH_COLUMNS, [folder])
+
+
+def reload_month(spark: SparkSession, settings: Settings) -> None:
+    """Rewrite the `month`, given as yyyy-MM, of the orders table from the landed orders."""
+    month = datetime.strptime(settings.month, "%Y-%m")
+    orders = accepted_rows(decode_orders(landed_orders(spark, settings), settings))
+    replace_month(orders, settings.processing_orders_path, month.year, month.month)

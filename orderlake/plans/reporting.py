@@ -1,4 +1,4 @@
-"""Jobs that publish reports and histories to the curated zone."""
+"""Jobs that publish reports, histories and exports to the curated zone."""
 
 from pyspark.sql import SparkSession
 
@@ -8,9 +8,10 @@ from orderlake.reports.dashboard import dashboard_document
 from orderlake.session import run_together
 from orderlake.settings import Settings
 from orderlake.sources.tables import Lake
-from orderlake.storage.tables import write_report, write_table
+from orderlake.storage.tables import write_report, write_sized_files, write_table
 
 PRICE_HISTORY = "product_price_history"
+ORDERS_EXPORT = "orders_export"
 
 
 def publish_dashboard(spark: SparkSession, settings: Settings) -> None:
@@ -30,3 +31,9 @@ def publish_price_history(spark: SparkSession, settings: Settings) -> None:
     """Replace the history of each product's price and category, built from the product feed."""
     history = price_history(Lake(spark, settings).product_feed(), settings.premium_price)
     write_table(history, settings.curated_path(PRICE_HISTORY))
+
+
+def export_orders(spark: SparkSession, settings: Settings) -> None:
+    """Replace a flat copy of the orders, in evenly filled files of up to `rows_per_file` rows."""
+    orders = Lake(spark, settings).orders()
+    write_sized_files(orders, settings.curated_path(ORDERS_EXPORT), settings.rows_per_file)

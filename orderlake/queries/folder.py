@@ -1,4 +1,7 @@
-"""The folder that queries read: ten Parquet tables, each at `<data_dir>/<name>.parquet`.
+"""The folder that queries read, in either of two layouts.
+
+The root of a lake has `raw`, `processing` and `feeds` folders, as the jobs lay them out. A flat
+folder has ten Parquet tables, each at `<data_dir>/<name>.parquet`:
 
 - Landed texts: `order_json_files`, `order_json_lines`, `customer_csv_files`, `product_xml_files`.
 - Stored tables: `shop_orders`, `shop_customers`, `shop_products`.
@@ -9,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from orderlake.settings import Settings
 from orderlake.sources.tables import Lake
+from orderlake.storage import files
 from orderlake.storage.scratch import scratch_folder
 
 _ARRIVING = {
@@ -28,23 +32,27 @@ _STORED = {
 TABLE_NAMES = (*_ARRIVING.values(), *_STORED.values())
 
 
-def _paths(data_dir: str, tables: dict[str, str]) -> dict[str, str]:
+def _paths(spark: SparkSession, data_dir: str, tables: dict[str, str]) -> dict[str, str]:
+    if files.exists(spark, f"{data_dir}/processing") or files.exists(spark, f"{data_dir}/raw"):
+        lake = Settings.under(data_dir)
+        return {setting: getattr(lake, setting) for setting in tables}
     return {setting: f"{data_dir}/{table}.parquet" for setting, table in tables.items()}
 
 
 def open_folder(spark: SparkSession, data_dir: str) -> Lake:
     """The folder's tables, for reading."""
-    return Lake(spark, Settings(**_paths(data_dir, _ARRIVING | _STORED)))
+    return Lake(spark, Settings(**_paths(spark, data_dir, _ARRIVING | _STORED)))
 
 
 def reporting_settings(spark: SparkSession, data_dir: str, **overrides: object) -> Settings:
     """Settings for a job that reads the folder's stored tables and publishes to a scratch folder."""
-    return Settings.under(scratch_folder(spark), **_paths(data_dir, _ARRIVING | _STORED), **overrides)
+    inputs = _paths(spark, data_dir, _ARRIVING | _STORED)
+    return Settings.under(scratch_folder(spark), **inputs, **overrides)
 
 
 def loading_settings(spark: SparkSession, data_dir: str, **overrides: object) -> Settings:
     """Settings for a job that writes the processed tables, which therefore lie in scratch too."""
-    return Settings.under(scratch_folder(spark), **_paths(data_dir, _ARRIVING), **overrides)
+    return Settings.under(scratch_folder(spark), **_paths(spark, data_dir, _ARRIVING), **overrides)
 
 
 # The start of every query's SQL: the tables with non-finite prices as null, and their usual joins.

@@ -19,7 +19,7 @@ from orderlake.queries.folder import (
     reporting_settings,
 )
 from orderlake.settings import Settings
-from orderlake.sources.landing import from_landing_table
+from orderlake.sources.landing import read_landed_lines
 from orderlake.sources.tables import Lake, read_if_written, read_table
 from orderlake.streaming import tables, totals
 from orderlake.streaming.runner import StreamJob, replay
@@ -28,8 +28,8 @@ from orderlake.streaming.runner import StreamJob, replay
 def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table built from the JSON Lines as they arrive, with each order's `line_id`."""
     settings = loading_settings(spark, data_dir)
-    lines = replay(read_table(spark, settings.raw_json_lines_path, schemas.LANDED_LINES))
-    tables.ingest_order_lines(from_landing_table(lines), settings).awaitTermination()
+    lines = replay(read_landed_lines(spark, settings.raw_json_lines_path))
+    tables.ingest_order_lines(lines, settings).awaitTermination()
     schema = schemas.columns(schemas.PROCESSED_ORDERS, origin_id=LongType())
     return read_if_written(spark, settings.streamed_orders_path, schema).select(
         F.col("origin_id").alias("line_id"), *schemas.PROCESSED_ORDERS.fieldNames()

@@ -7,11 +7,12 @@ from orderlake.functions import fields
 from orderlake.functions.measures import (
     WEIGHT,
     order_totals,
+    summed_order_totals,
     weighted_count,
     weighted_order_totals,
     weighted_sum,
 )
-from orderlake.operators.joins import count_copies, join_dimensions_weighted
+from orderlake.operators.joins import count_copies, join_totals
 from orderlake.reports.dashboard import with_age_and_category
 
 
@@ -83,14 +84,23 @@ def age_band_totals(
 
 
 def cohort_totals(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Monthly totals of each signup-year cohort, and the share of the cohort that ordered."""
+    """Monthly totals of each signup-year cohort, and the share of the cohort that ordered.
+
+    Orders are reduced to one row per buyer and month before the join. That leaves no hot key, and
+    counting those rows counts distinct buyers.
+    """
     members = customers.select("customer_id", F.year("signup_date").alias("signup_year"))
     sizes = members.groupBy("signup_year").agg(F.count_distinct("customer_id").alias("cohort_size"))
-    return (
-        join_dimensions_weighted(orders.where(F.col("order_date").isNotNull()), customers=members)
+    buyer_months = (
+        orders.where(F.col("order_date").isNotNull())
         .withColumns(fields.order_date_parts())
+        .groupBy("customer_id", "order_year", "order_month")
+        .agg(*order_totals())
+    )
+    return (
+        join_totals(buyer_months, members, "customer_id", ["order_count", "total_revenue"])
         .groupBy("signup_year", "order_year", "order_month")
-        .agg(*weighted_order_totals(), F.count_distinct("customer_id").alias("buyer_count"))
+        .agg(*summed_order_totals(), F.count("customer_id").alias("buyer_count"))
         .join(sizes, "signup_year", "left")
         .withColumn("active_share", F.try_divide("buyer_count", "cohort_size"))
     )

@@ -1,10 +1,13 @@
 """The dashboard's figures: totals per day and category, and the buyers' average age."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import (
     WEIGHT,
+    order_figures,
     order_totals,
     sum_or_zero,
     summed_order_totals,
@@ -12,7 +15,7 @@ from orderlake.functions.measures import (
     weighted_order_totals,
     weighted_sum,
 )
-from orderlake.operators.joins import join_dimensions_weighted
+from orderlake.operators.joins import join_dimensions_weighted, product_figures
 
 _ENTRY_COLUMNS = {
     "order_date": "date",
@@ -42,9 +45,10 @@ def daily_totals(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_date").agg(*order_totals())
 
 
-def category_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Order count and revenue per category. Unknown products form the null group."""
-    return with_category(orders, products).groupBy("category").agg(*weighted_order_totals())
+def category_totals(orders: DataFrame, products: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Order count and revenue per category and `by` columns. Unknown products form the null group."""
+    sales = product_figures(orders, products.select("product_id", "category"), order_figures(), by)
+    return sales.groupBy("category", *by).agg(*summed_order_totals())
 
 
 def sorted_report(report: DataFrame, key: str) -> DataFrame:

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.functions import fields
 from orderlake.functions.measures import (
-    WEIGHT,
+    order_figures,
     order_totals,
     revenue_ratio,
     sum_or_zero,
-    weighted_count,
-    weighted_order_totals,
+    summed_order_totals,
 )
-from orderlake.operators.joins import count_copies, join_dimensions_weighted
-from orderlake.reports.dashboard import with_category
+from orderlake.operators.joins import join_totals, product_figures
 
 CANDIDATE_THRESHOLDS = (25, 50, 100, 200)
 
@@ -35,12 +33,10 @@ def top_products(orders: DataFrame, products: DataFrame, count: int = 10) -> Dat
         .agg(*order_totals())
         .where(F.col("total_revenue").isNotNull())
     )
-    listings = count_copies(products.select("product_id", "category"), WEIGHT)
-    copies = F.coalesce(WEIGHT, F.lit(1))
+    listings = products.select("product_id", "category")
     ranking = Window.partitionBy("category").orderBy(F.round("total_revenue", 2).desc(), "product_id")
     return (
-        sales.join(listings, "product_id", "left")
-        .withColumns({name: F.col(name) * copies for name in ("order_count", "total_revenue")})
+        join_totals(sales, listings, "product_id", ["order_count", "total_revenue"])
         .withColumn("revenue_rank", F.row_number().over(ranking))
         .where(F.col("revenue_rank") <= count)
         .select("category", "revenue_rank", "product_id", "order_count", "total_revenue")
@@ -56,10 +52,10 @@ def premium_share(
     )
     whole_category = F.sum("total_revenue").over(Window.partitionBy("category"))
     return (
-        join_dimensions_weighted(orders, products=flagged)
+        product_figures(orders, flagged, order_figures())
         .fillna({"is_premium": False})
         .groupBy("category", "is_premium")
-        .agg(*weighted_order_totals())
+        .agg(*summed_order_totals())
         .withColumn("revenue_share", revenue_ratio(F.col("total_revenue"), whole_category))
     )
 
@@ -68,22 +64,23 @@ def large_order_rates(
     orders: DataFrame, products: DataFrame, thresholds: Sequence[float] = CANDIDATE_THRESHOLDS
 ) -> DataFrame:
     """The class balance that each large-order threshold would give in each category."""
-
-    def at(threshold: float) -> Column:
-        is_large = fields.is_large_order(threshold)
-        large_amount = F.when(is_large, fields.order_amount() * F.col(WEIGHT))
-        return F.struct(
-            F.lit(threshold).alias("threshold"),
-            F.sum(WEIGHT).alias("row_count"),
-            weighted_count(is_large).alias("large_rows"),
-            (weighted_count(is_large) / F.sum(WEIGHT)).alias("large_share"),
-            sum_or_zero(large_amount).alias("large_revenue"),
+    figures, rates = {"row_count": F.lit(1).cast("bigint")}, []
+    for place, threshold in enumerate(thresholds):
+        is_large, rows, revenue = fields.is_large_order(threshold), f"rows_{place}", f"revenue_{place}"
+        figures |= {rows: is_large.cast("bigint"), revenue: F.when(is_large, fields.order_amount())}
+        rates.append(
+            F.struct(
+                F.lit(threshold).alias("threshold"),
+                F.sum("row_count").alias("row_count"),
+                F.sum(rows).alias("large_rows"),
+                (F.sum(rows) / F.sum("row_count")).alias("large_share"),
+                sum_or_zero(revenue).alias("large_revenue"),
+            )
         )
-
     return (
-        with_category(orders, products)
+        product_figures(orders, products.select("product_id", "category"), figures)
         .groupBy(fields.category_or_unknown().alias("category"))
-        .agg(F.array(*map(at, thresholds)).alias("rates"))
+        .agg(F.array(*rates).alias("rates"))
         .select("category", F.inline("rates"))
     )
 

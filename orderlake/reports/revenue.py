@@ -4,13 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.fields import order_date_parts
-from orderlake.functions.measures import (
-    revenue_ratio,
-    sum_or_zero,
-    summed_order_totals,
-    weighted_order_totals,
-)
-from orderlake.reports.dashboard import daily_totals, with_category
+from orderlake.functions.measures import revenue_ratio, sum_or_zero, summed_order_totals
+from orderlake.reports.dashboard import category_totals, daily_totals
 
 # Deviations below this fraction of the baseline are floating-point noise, not a change in revenue.
 _NOISE = 1e-12
@@ -37,16 +32,12 @@ def calendar_rollup(orders: DataFrame) -> DataFrame:
 def category_trend(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Daily totals per category, with revenue over the last seven calendar days and to date."""
     days = Window.partitionBy("category").orderBy(F.unix_date("order_date"))
-    return (
-        with_category(orders.where(F.col("order_date").isNotNull()), products)
-        .groupBy("category", "order_date")
-        .agg(*weighted_order_totals())
-        .withColumns(
-            {
-                "revenue_7d": F.sum("total_revenue").over(days.rangeBetween(-6, 0)),
-                "revenue_to_date": F.sum("total_revenue").over(days),
-            }
-        )
+    dated = orders.where(F.col("order_date").isNotNull())
+    return category_totals(dated, products, by=["order_date"]).withColumns(
+        {
+            "revenue_7d": F.sum("total_revenue").over(days.rangeBetween(-6, 0)),
+            "revenue_to_date": F.sum("total_revenue").over(days),
+        }
     )
 
 
@@ -58,12 +49,9 @@ def monthly_growth(orders: DataFrame, products: DataFrame) -> DataFrame:
         earlier = F.sum("total_revenue").over(months.rangeBetween(-back, -back))
         return revenue_ratio(F.col("total_revenue"), earlier)
 
-    return (
-        with_category(orders.where(F.col("order_date").isNotNull()), products)
-        .withColumns(order_date_parts())
-        .groupBy("category", "order_year", "order_month")
-        .agg(*weighted_order_totals())
-        .withColumns({"month_ratio": ratio(1), "year_ratio": ratio(12)})
+    dated = orders.where(F.col("order_date").isNotNull()).withColumns(order_date_parts())
+    return category_totals(dated, products, by=["order_year", "order_month"]).withColumns(
+        {"month_ratio": ratio(1), "year_ratio": ratio(12)}
     )
 
 

@@ -22,8 +22,11 @@ class Settings:
     """Every field can be set by the environment variable of the same name in upper case.
 
     A path is anything Spark's file systems resolve: a local folder, HDFS or an object store.
+    `from_environment` and `under` place the paths that are not set below `lake_root`.
     """
 
+    lake_root: str = "data"
+
     raw_json_path: str = "data/raw/orders"
     raw_json_lines_path: str = "data/raw/order_lines"
     raw_csv_path: str = "data/raw/customers"
@@ -53,6 +56,8 @@ class Settings:
 
     text_keys: bool = False
     trim_text: bool = True
+    month: str = ""
+    rows_per_file: int = 5_000_000
     run_id: str = ""
     retry_delay_seconds: float = 300.0
     trigger_interval: str = ""
@@ -72,17 +77,17 @@ class Settings:
                 values[field.name] = _parse(text, field.type)
             except (KeyError, ValueError):
                 log.warning("%s=%r is not usable; using %s", field.name.upper(), text, field.default)
-        return cls(**values, **overrides)
+        return cls.under(values.pop("lake_root", cls.lake_root), **values, **overrides)
 
     @classmethod
     def under(cls, root: str, **overrides: object) -> "Settings":
         """The default folder layout, placed under `root` instead of `data`."""
         paths = {
-            field.name: root + field.default.removeprefix("data")
+            field.name: root.rstrip("/") + field.default.removeprefix(cls.lake_root)
             for field in fields(cls)
             if field.name.endswith(("_path", "_dir"))
         }
-        return cls(**paths | overrides)
+        return cls(lake_root=root, **paths | overrides)
 
     def declared(self, schema: StructType) -> StructType:
         """`schema` with the ids in the type that this lake uses."""

@@ -221,6 +221,30 @@ def test_arguments_outrank_the_environment_and_bad_values_give_a_notice(caplog):
     assert "LARGE_ORDER_THRESHOLD='lots'" in caplog.text
 
 
+def test_one_root_places_every_path_that_is_not_set():
+    settings = Settings.from_environment({"LAKE_ROOT": "s3a://shop/", "STATE_DIR": "hdfs:///state"})
+    assert (settings.processing_orders_path, settings.state_dir) == ("s3a://shop/processing/orders", "hdfs:///state")
+    assert Settings.from_environment({}) == Settings()
+
+
+def test_a_lake_may_lack_one_kind_of_order_file(spark, settings):
+    land(settings.raw_json_lines_path, {"a.jsonl": json.dumps(order(1, 1, 2))})
+    loads.load_orders(spark, settings)
+    assert rows_of(Lake(spark, settings).orders()) == [(1, 1, 7, 2, 10.0, date(2024, 3, 1))]
+
+
+def test_a_lake_is_maintained_and_queried_from_the_command_line(spark, raw_zone, tmp_path):
+    def run(command, *flags):
+        cli.main([command, "--lake-root", raw_zone.lake_root, *flags])
+
+    run("load-order-lines")
+    run("reload-month", "--month", "2024-03")
+    run("export-orders", "--rows-per-file", "15")
+    assert len(spark.read.parquet(raw_zone.curated_path("orders_export")).inputFiles()) == 3
+    cli.main(["query", "revenue.daily_totals", raw_zone.lake_root, "--output", str(tmp_path / "days")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "days")), [(None, 10, 510.0), (date(2024, 3, 1), 30, 1290.0)])
+
+
 def test_command_line(spark, raw_zone, tiny_shop, tmp_path, monkeypatch, capsys):
     monkeypatch.setitem(os.environ, "RAW_CSV_PATH", raw_zone.raw_csv_path)
     cli.main(["load-customers", "--processing-customers-path", str(tmp_path / "people")])

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.operators.skew import SALT
 from orderlake.plans import loads
 from orderlake.plans.merges import orders_table
 from orderlake.queries import changes, classifier, customers, estimates, products, quality, revenue
@@ -57,6 +58,15 @@ def test_small_dimensions_are_broadcast_and_scans_are_narrow(spark, tiny_shop):
     ]
 
 
+@pytest.mark.parametrize(
+    "query", [revenue.category_totals, products.large_order_rates, customers.signup_cohort_totals]
+)
+def test_orders_are_summed_before_they_meet_a_large_dimension(spark, tiny_shop, large_data_plans, query):
+    plan = plan_of(query(spark, tiny_shop))
+    assert SALT not in plan
+    assert re.search(r"HashAggregate\(keys=\[(product|customer)_id[^\n]*partial_sum", plan)
+
+
 def test_salting_does_not_widen_the_scan(spark, tiny_shop, large_data_plans):
     assert "struct<customer_id:bigint,product_id:bigint>" in plan_of(revenue.average_age(spark, tiny_shop))
 
