@@ -4,12 +4,12 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
 from orderlake.plans import incremental, loads, merges, refresh, reporting, training, validation
+from orderlake.queries import Query, all_queries
 from orderlake.session import build_session
 from orderlake.settings import Settings
 from orderlake.storage.tables import write_table
@@ -26,6 +26,11 @@ def _order_feed(spark: SparkSession, settings: Settings) -> DataFrame:
     return read_feed_stream(spark, settings.order_feed_path, schema, settings.files_per_batch)
 
 
+def _customer_feed(spark: SparkSession, settings: Settings) -> DataFrame:
+    schema = settings.declared(schemas.CUSTOMER_FEED)
+    return read_feed_stream(spark, settings.customer_feed_path, schema, settings.files_per_batch)
+
+
 def _product_feed(spark: SparkSession, settings: Settings) -> DataFrame:
     schema = settings.declared(schemas.PRODUCT_FEED)
     return read_feed_stream(spark, settings.product_feed_path, schema, settings.files_per_batch)
@@ -39,6 +44,7 @@ BATCH_JOBS = {
     "load-products": loads.load_products,
     "load-inferred": loads.load_inferred,
     "load-new-orders": incremental.load_new_order_files,
+    "compact-orders": incremental.compact_orders,
     "reload-month": merges.reload_month,
     "list-rejects": loads.quarantine_order_rejects,
     "validate-orders": validation.validate_orders,
@@ -60,6 +66,7 @@ STREAM_JOBS = {
     "stream-distinct-orders": (tables.deduplicate_orders, _order_feed),
     "stream-large-orders": (tables.emit_large_orders, _order_feed),
     "stream-scores": (tables.score_orders, _order_feed),
+    "stream-customers": (tables.merge_customers, _customer_feed),
     "stream-products": (tables.merge_products, _product_feed),
     "stream-daily-totals": (totals.track_daily_totals, _order_feed),
     "stream-category-totals": (totals.track_category_totals, _order_feed),
@@ -67,12 +74,15 @@ STREAM_JOBS = {
 }
 
 
-def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, _, function = name.partition(".")
+def _find_query(name: str) -> Query:
     try:
-        return getattr(import_module(f"orderlake.queries.{module}"), function)
-    except (ImportError, AttributeError):
-        raise argparse.ArgumentTypeError(f"there is no query orderlake.queries.{name}") from None
+        return all_queries()[name.rpartition(".")[2]]
+    except KeyError:
+        raise argparse.ArgumentTypeError(f"there is no query {name}; see `orderlake list-queries`") from None
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -87,11 +97,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderlake")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in (BATCH_JOBS | {name: job for name, (job, _) in STREAM_JOBS.items()}).items():
-        summary = job.__doc__.splitlines()[0]
-        commands.add_parser(name, parents=[settings], help=summary, description=job.__doc__)
+        commands.add_parser(name, parents=[settings], help=_summary(job), description=job.__doc__)
 
+    commands.add_parser("list-queries", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query on a lake or a flat folder.")
-    query.add_argument("query", type=_find_query, help="module and function, e.g. revenue.daily_totals")
+    query.add_argument("query", type=_find_query, help="its name, such as daily_totals")
     query.add_argument("data_dir", help="the root of a lake, or a flat folder of shop tables")
     query.add_argument("--output", help="write the result here as Parquet instead of showing its top")
     return parser
@@ -102,8 +112,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("orderlake").setLevel(logging.INFO)
     command = options.pop("command")
-    spark = build_session(f"orderlake {command}")
+    if command == "list-queries":
+        for name, query in all_queries().items():
+            print(f"{name:32}{_summary(query)}")
+        return
 
+    spark = build_session(f"orderlake {command}")
     if command in STREAM_JOBS:
         settings = Settings.from_environment(**options)
         start, read = STREAM_JOBS[command]

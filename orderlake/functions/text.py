@@ -35,9 +35,13 @@ def is_integer(text: Column, padding: str = SPACE) -> Column:
     return _matches(text, _INTEGER, padding)
 
 
+def _is_finite(number: Column) -> Column:
+    return F.abs(number) < float("inf")
+
+
 def finite(number: Column) -> Column:
     """The number, or null if it is NaN or infinite."""
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(_is_finite(number), number)
 
 
 def to_integer(text: Column, data_type: str = "bigint", padding: str = SPACE) -> Column:
@@ -47,7 +51,8 @@ def to_integer(text: Column, data_type: str = "bigint", padding: str = SPACE) ->
 
 def to_number(text: Column, padding: str = SPACE) -> Column:
     """A finite decimal number, with or without an exponent."""
-    return finite(F.when(_matches(text, _DECIMAL, padding), text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(_matches(text, _DECIMAL, padding) & _is_finite(number), number)
 
 
 def to_quantity(text: Column, padding: str = SPACE) -> Column:

@@ -3,7 +3,7 @@
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,13 @@ from orderlake.functions.measures import WEIGHT, sum_or_zero, weighted_count, we
 from orderlake.model.examples import label
 from orderlake.model.features import CATEGORY_INDEX, fit_preparation
 from orderlake.model.spec import DEFAULT_SPEC, ModelSpec
+from orderlake.operators.sizes import for_iteration
+from orderlake.operators.summaries import summary_rows
 from orderlake.session import run_together
 
 log = logging.getLogger(__name__)
 
+_CUTOFF = 0.5
 _BOOSTING = {"maxIter": 5, "maxDepth": 6, "stepSize": 0.5}
 _BOOSTING_BINS = 128
 
@@ -67,7 +70,7 @@ def fit_classifier(
             f"training needs both labels, but {balance.positives} of {balance.rows} training rows "
             f"reach the large-order threshold of {spec.threshold}"
         )
-    prepared = preparation.transform(training)
+    prepared = preparation.transform(for_iteration(training))
     if spec.algorithm == "boosted":
         return PipelineModel([*preparation.stages, _fit_boosted(prepared, spec)])
     return PipelineModel([*preparation.stages, _fit_logistic(prepared, spec, balance)])
@@ -82,26 +85,44 @@ def load_classifier(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.read().session(spark).load(path)
 
 
-def large_order_probability() -> Column:
-    """The probability of label 1, out of the vector `probability` that holds both classes'."""
-    return vector_to_array(F.col("probability"))[1]
+def with_score(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """Add `score`: the probability that the example is a large order.
+
+    A logistic model is applied as one arithmetic expression. That gives what its `transform` would,
+    without building three vectors for every row.
+    """
+    *preparation, assembler, classifier = model.stages
+    if isinstance(classifier, LogisticRegressionModel):
+        weights = zip(assembler.getInputCols(), classifier.coefficients.toArray().tolist())
+        log_odds = sum((F.col(slot) * weight for slot, weight in weights), F.lit(classifier.intercept))
+        scored, score = PipelineModel(preparation).transform(examples), 1 / (1 + F.exp(-log_odds))
+    else:
+        scored, score = model.transform(examples), vector_to_array(F.col("probability"))[1]
+    return scored.select(*examples.columns, score.alias("score"))
 
 
 def predict(model: PipelineModel, examples: DataFrame, *keep: str | Column) -> DataFrame:
-    """The columns to `keep`, then `total_amount`, `prediction` and the vector `probability`."""
-    return model.transform(examples).select(
-        *keep, order_amount().alias("total_amount"), "prediction", "probability"
+    """The columns to `keep`, `total_amount`, `prediction`, and both labels' `probability` as an array."""
+    score = F.col("score")
+    return with_score(model, examples).select(
+        *keep,
+        order_amount().alias("total_amount"),
+        (score > _CUTOFF).cast("double").alias("prediction"),
+        F.array(1 - score, score).alias("probability"),
     )
 
 
+def large_order_probability() -> Column:
+    """The probability of label 1 in the rows that `predict` gives."""
+    return F.col("probability")[1]
+
+
 def coefficient_table(model: PipelineModel, training: DataFrame, spec: ModelSpec) -> DataFrame:
     """A logistic model's terms with their weights in the log odds, on unscaled features."""
     fitted = model.stages[-1]
     weights = {"intercept": fitted.intercept, **dict(zip(spec.features, fitted.coefficients))}
     terms = [
-        F.struct(F.lit(term).alias("term"), F.lit(float(weight)).alias("coefficient"))
+        {"term": F.lit(term), "coefficient": F.lit(float(weight)), "training_rows": F.sum(WEIGHT)}
         for term, weight in weights.items()
     ]
-    return training.agg(F.sum(WEIGHT).alias("training_rows")).select(
-        F.inline(F.array(*terms)), "training_rows"
-    )
+    return summary_rows(training, terms)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.fields import category_or_unknown
 from orderlake.functions.measures import sum_or_zero, weighted_count
 from orderlake.operators.ordered import largest_running_gap
+from orderlake.operators.summaries import summary_rows
 from orderlake.reports.dashboard import with_age_and_category
 from orderlake.storage.scratch import materialize
 
@@ -42,14 +43,12 @@ def feature_drift(
     )
     counts = materialize(_value_counts(with_age_and_category(both, customers, products)))
 
-    def side_total(feature: str, side: str) -> Column:
-        return sum_or_zero(F.when(F.col("feature_name") == feature, F.col(side))).alias(f"{side}_rows")
+    def sizes(feature: str) -> dict[str, Column]:
+        is_feature = F.col("feature_name") == feature
+        rows = {f"{side}_rows": sum_or_zero(F.when(is_feature, F.col(side))) for side in ("stored", "feed")}
+        return {"feature_name": F.lit(feature), **rows}
 
-    per_feature = [
-        F.struct(F.lit(f).alias("feature_name"), side_total(f, "stored"), side_total(f, "feed"))
-        for f in _FEATURES
-    ]
-    totals = counts.agg(F.array(*per_feature).alias("features")).select(F.inline("features"))
+    totals = summary_rows(counts, map(sizes, _FEATURES))
 
     # Both broadcasts hold one row per feature.
     step = F.try_divide("stored", "stored_rows") - F.try_divide("feed", "feed_rows")

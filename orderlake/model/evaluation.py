@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.fields import LARGE_ORDER_THRESHOLD, category_or_unknown, reaches
 from orderlake.functions.measures import WEIGHT, weighted_count, weighted_sum
-from orderlake.model.classifier import fit_classifier, large_order_probability
+from orderlake.model.classifier import fit_classifier, large_order_probability, with_score
 from orderlake.model.examples import TEST, TRAIN, label, on_side, usable
 from orderlake.model.spec import DEFAULT_SPEC, ModelSpec
 from orderlake.operators.ordered import roc_auc
+from orderlake.operators.summaries import summary_rows
 
 
 def score_examples(model: PipelineModel, examples: DataFrame, threshold: float) -> DataFrame:
-    return model.transform(examples).select(
-        *examples.columns, label(threshold).alias("label"), large_order_probability().alias("score")
-    )
+    return with_score(model, examples).withColumn("label", label(threshold))
 
 
 def score_holdout(examples: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -96,19 +95,19 @@ def calibration_table(scored: DataFrame, bins: int = 10) -> DataFrame:
         weighted_sum("score").alias("score_sum"), F.sum(WEIGHT).alias(WEIGHT)
     )
 
-    def figures(number: int) -> Column:
+    def figures(number: int) -> dict[str, Column]:
         inside = F.col("bin_no") == number
         score_sum = F.sum(F.when(inside, F.col("score_sum")))
-        return F.struct(
-            F.lit(number).alias("bin_no"),
-            weighted_count(inside).alias("row_count"),
-            weighted_count(inside & is_positive).alias("positives"),
-            F.try_divide(score_sum, weighted_count(inside)).alias("mean_probability"),
-            weighted_count(F.lit(True)).alias("holdout_rows"),
-            weighted_count(is_positive).alias("holdout_positives"),
-        )
-
-    return histogram.agg(F.array(*map(figures, range(bins))).alias("bins")).select(F.inline("bins"))
+        return {
+            "bin_no": F.lit(number),
+            "row_count": weighted_count(inside),
+            "positives": weighted_count(inside & is_positive),
+            "mean_probability": F.try_divide(score_sum, weighted_count(inside)),
+            "holdout_rows": weighted_count(F.lit(True)),
+            "holdout_positives": weighted_count(is_positive),
+        }
+
+    return summary_rows(histogram, map(figures, range(bins)))
 
 
 def daily_tracking(predictions: DataFrame, threshold: float = LARGE_ORDER_THRESHOLD) -> DataFrame:

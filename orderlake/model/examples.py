@@ -9,6 +9,7 @@ from orderlake.functions import fields
 from orderlake.functions.measures import WEIGHT
 from orderlake.model.spec import DEFAULT_SPEC, ModelSpec
 from orderlake.operators.joins import join_dimensions, join_dimensions_weighted, with_list_price
+from orderlake.operators.sizes import use_all_cores
 from orderlake.storage.scratch import materialize
 
 TRAIN = "train"
@@ -88,7 +89,7 @@ def weighted_examples(
         return dimension.select(key, *[name for name in attributes if name in inputs])
 
     joined = join_dimensions_weighted(
-        orders,
+        use_all_cores(orders, "order_id"),
         customers=narrowed(customers, "customer_id", "age"),
         products=narrowed(with_list_price(products), "product_id", "category", "list_price"),
     )

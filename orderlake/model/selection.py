@@ -1,9 +1,9 @@
-"""Experiments that fit several classifiers: penalties, thresholds and periods.
+"""Experiments that fit several classifiers: penalties, thresholds, features and periods.
 
 Each experiment reduces the orders to weighted examples once. Its fits then run side by side.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -29,6 +29,7 @@ from orderlake.model.examples import (
 )
 from orderlake.model.features import fit_preparation
 from orderlake.model.spec import DEFAULT_SPEC, ModelSpec
+from orderlake.operators.summaries import summary_rows
 from orderlake.reports.products import CANDIDATE_THRESHOLDS
 from orderlake.session import run_together
 
@@ -48,12 +49,6 @@ def _double(number: float | None) -> Column:
     return F.lit(number).cast("double")
 
 
-def _result_table(examples: DataFrame, rows: Sequence[Mapping[str, Column]]) -> DataFrame:
-    """One row per trial, whose cells are measured constants or aggregates over the examples."""
-    trials = [F.struct(*[cell.alias(name) for name, cell in row.items()]) for row in rows]
-    return examples.agg(F.array(*trials).alias("trials")).select(F.inline("trials"))
-
-
 def tune_penalty(
     orders: DataFrame,
     customers: DataFrame,
@@ -98,7 +93,7 @@ def tune_penalty(
         }
         for penalty in penalties
     ]
-    return model, _result_table(examples, rows)
+    return model, summary_rows(examples, rows)
 
 
 def sweep_thresholds(
@@ -125,7 +120,26 @@ def sweep_thresholds(
         }
         for threshold, auc in zip(thresholds, run_together(orders.sparkSession, trials))
     ]
-    return _result_table(holdout, rows)
+    return summary_rows(holdout, rows)
+
+
+def drop_each_feature(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, spec: ModelSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Per feature, the hold-out AUC of a classifier trained without it, and how much that loses."""
+    examples = split_examples(usable(orders), customers, products, spec)
+    training, holdout = on_side(examples, TRAIN), on_side(examples, TEST)
+
+    def auc_without(dropped: str | None) -> float | None:
+        kept = tuple(name for name in spec.features if name != dropped)
+        return _trial_auc(training, holdout, replace(spec, features=kept))
+
+    full, *reduced = run_together(orders.sparkSession, [partial(auc_without, n) for n in (None, *spec.features)])
+    rows = [
+        {"feature_name": F.lit(name), "auc_without": _double(auc), "auc_loss": _double(full) - _double(auc)}
+        for name, auc in zip(spec.features, reduced)
+    ]
+    return summary_rows(holdout, [row | {"holdout_rows": weighted_count(F.lit(True))} for row in rows])
 
 
 def backtest_quarters(
@@ -147,4 +161,4 @@ def backtest_quarters(
         }
 
     rows = run_together(orders.sparkSession, [partial(judge, number) for number in (1, 2, 3, 4)])
-    return _result_table(examples, rows)
+    return summary_rows(examples, rows)

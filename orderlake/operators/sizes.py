@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+# Compressed input that repays starting a task: for one costly pass, and for dozens of cheap ones.
+_BYTES_PER_COSTLY_TASK = 128 << 10
+_BYTES_PER_REPEATED_TASK = 512 << 10
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimiser's size estimate, which comes from file sizes and costs no Spark job."""
@@ -12,16 +16,29 @@ def _sql_settings(frame: DataFrame):
     return frame.sparkSession._jsparkSession.sessionState().conf()
 
 
+def broadcast_limit(frame: DataFrame) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are switched off."""
+    return _sql_settings(frame).autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether `frame` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(frame) <= _sql_settings(frame).autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= broadcast_limit(frame)
 
 
-def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Spread an input smaller than one file split over the cores; larger ones are not shuffled.
+def use_all_cores(frame: DataFrame, key: str) -> DataFrame:
+    """Spread an input that has fewer file splits than there are cores; larger ones are not shuffled.
 
-    Parsing costs far more than reading, and a small compressed table would be parsed by one task.
+    Parsing and hashing cost far more than reading, and one task would do it all for a small table.
     """
-    if frame.isStreaming or estimated_bytes(frame) > _sql_settings(frame).filesMaxPartitionBytes():
+    settings = _sql_settings(frame)
+    if frame.isStreaming or (size := estimated_bytes(frame)) > settings.filesMaxPartitionBytes():
         return frame
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(frame.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_COSTLY_TASK)
+    has_fewer_splits = size <= (tasks - 1) * settings.filesOpenCostInBytes()
+    return frame.repartition(tasks, key) if tasks > 1 and has_fewer_splits else frame
+
+
+def for_iteration(frame: DataFrame) -> DataFrame:
+    """Merge the tasks of a small input to an iterative fit, which would spend its time starting them."""
+    tasks = 1 + estimated_bytes(frame) // _BYTES_PER_REPEATED_TASK
+    return frame.coalesce(tasks) if tasks < frame.sparkSession.sparkContext.defaultParallelism else frame

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.skew import lookup
+from orderlake.operators.membership import possible_matches, without_matches
 
 VERSION_COLUMNS = ("sent_at", "delivery_id")
 
@@ -44,12 +44,12 @@ def pending_changes(stored: DataFrame, feed: DataFrame, key: str, place: Column)
     """The feed's winners that are newer than what is stored.
 
     `origin` is "updated" for a record that was stored before any feed sent it, else "inserted".
-    `places` holds every value that `place` (a folder or a day) has in the new row and in the rows it
-    replaces, which is all that applying the change can affect.
+    `replaces` says whether the record has stored rows. `places` holds every value that `place` (a
+    folder or a day) has in those and in the new row, which is all that applying the change can affect.
     """
     placed = F.struct(place.alias("place"))
     replaced = (
-        lookup(with_merge_columns(stored), feed.select(key).distinct(), [key], "left_semi")
+        possible_matches(with_merge_columns(stored), feed, key)
         .groupBy(key)
         .agg(
             F.max(version()).alias("_stored_version"),
@@ -64,6 +64,7 @@ def pending_changes(stored: DataFrame, feed: DataFrame, key: str, place: Column)
         .select(
             *feed.columns,
             F.when(F.col("_was_loaded"), "updated").otherwise("inserted").alias("origin"),
+            F.col("_stored_version").isNotNull().alias("replaces"),
             F.array_union(F.array(placed), F.coalesce("_stored_places", F.array())).alias("places"),
         )
     )
@@ -76,5 +77,5 @@ def touched_places(changes: DataFrame) -> list:
 
 def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """`stored` with each changed record's rows replaced, whole, by its one new row."""
-    untouched = lookup(with_merge_columns(stored), changes.select(key), [key], "left_anti")
-    return untouched.unionByName(changes.drop("places"), allowMissingColumns=True)
+    untouched = without_matches(with_merge_columns(stored), changes.where("replaces"), key)
+    return untouched.unionByName(changes.drop("replaces", "places"), allowMissingColumns=True)

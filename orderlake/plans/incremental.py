@@ -1,5 +1,8 @@
 """Jobs that do only the work that is new since their last run."""
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
@@ -12,11 +15,13 @@ from orderlake.plans.merges import merge_order_feed, orders_table
 from orderlake.reports.dashboard import daily_totals
 from orderlake.session import persisted
 from orderlake.settings import Settings
-from orderlake.sources.landing import read_landed_files
-from orderlake.sources.tables import Lake, read_table
+from orderlake.sources.landing import list_landed_files, read_landed_files
+from orderlake.sources.tables import Lake, read_all_columns, read_table
 from orderlake.storage import files, partitions
 from orderlake.storage.scratch import materialize
-from orderlake.storage.tables import clustered, write_table
+from orderlake.storage.tables import BATCH_ID, clustered, write_table
+
+log = logging.getLogger(__name__)
 
 LOAD_RUN = "load_run"
 DAILY_TOTALS = "daily_totals"
@@ -26,28 +31,29 @@ _TOTALS_FOLDERS = ["order_year"]
 _STORED_TOTALS = schemas.columns(schemas.DAILY_TOTALS, is_restated=BooleanType(), order_year=IntegerType())
 
 
-def append_new_files(landed: DataFrame, settings: Settings) -> int | None:
-    """Append the orders of the files that no run has handled; return the run's number, if any.
+def append_new_files(listing: DataFrame, settings: Settings) -> int | None:
+    """Append the orders of the listed files that no run has handled; return the run's number, if any.
 
     A run writes its orders, rejects and list of files to folders `load_run=<n>`, and then leaves a
     marker. Without the marker the next run takes the same number and replaces those folders, so a
     stop neither loses nor doubles rows.
     """
-    spark = landed.sparkSession
+    spark = listing.sparkSession
     ledger, markers = f"{settings.state_dir}/handled_files", f"{settings.state_dir}/finished_loads"
     run = len(files.list_names(spark, markers)) + 1
 
-    pending = landed.select(*_FILE_KEY, "landed_at")
+    pending = listing.select(*_FILE_KEY, "landed_at")
     if run > 1:
-        schema = landed.select(*_FILE_KEY, F.lit(run).alias(LOAD_RUN)).schema
+        schema = listing.select(*_FILE_KEY, F.lit(run).alias(LOAD_RUN)).schema
         handled = read_table(spark, ledger, schema).where(F.col(LOAD_RUN) < run)
         pending = pending.join(handled, _FILE_KEY, "left_anti")
     pending = materialize(pending)
-    if pending.isEmpty():
+    [earliest] = pending.agg(F.min("landed_at").cast("string")).first()
+    if earliest is None:
         return None
 
     # So far only names and times were read. This filter reaches the scan, which skips older texts.
-    recent = landed.where(F.col("landed_at") >= pending.agg(F.min("landed_at")).scalar())
+    recent = read_landed_files(spark, settings.raw_json_path).where(F.col("landed_at") >= earliest)
     folder = f"{LOAD_RUN}={run}"
     write_landed_orders(
         lookup(recent, pending.select(*_FILE_KEY), _FILE_KEY, "left_semi"),
@@ -62,7 +68,22 @@ def append_new_files(landed: DataFrame, settings: Settings) -> int | None:
 
 def load_new_order_files(spark: SparkSession, settings: Settings) -> None:
     """Append the orders of newly landed JSON files to the table at `appended_orders_path`."""
-    append_new_files(read_landed_files(spark, settings.raw_json_path), settings)
+    append_new_files(list_landed_files(spark, settings.raw_json_path), settings)
+
+
+def compact_orders(spark: SparkSession, settings: Settings) -> None:
+    """Replace the orders table with all appended and streamed orders, without parsing them again.
+
+    Those tables gain a folder of small files with every run or batch. Here their rows are gathered
+    into the full monthly files that reports and merges work on.
+    """
+    paths = (settings.appended_orders_path, settings.streamed_orders_path)
+    schema = settings.declared(schemas.PROCESSED_ORDERS)
+    parts = [read_all_columns(spark, path, schema) for path in paths if files.exists(spark, path)]
+    if not parts:
+        log.warning("no orders in %s or %s; the table stays as it is", *paths)
+        return
+    orders_table(settings).replace(reduce(DataFrame.unionByName, [p.drop(LOAD_RUN, BATCH_ID) for p in parts]))
 
 
 def _stored_form(totals: DataFrame, is_restated: bool) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from orderlake import schemas
 from orderlake.functions.text import WHITE_SPACE
 from orderlake.operators.cleanse import cleanse_customers, cleanse_orders, cleanse_products
-from orderlake.operators.sizes import use_all_cores
 from orderlake.session import persisted, run_together
 from orderlake.settings import Settings
 from orderlake.sources.customer_csv import parse_customers
@@ -61,16 +60,15 @@ def landed_orders(spark: SparkSession, settings: Settings) -> DataFrame:
 
 
 def decode_orders(landed: DataFrame, settings: Settings) -> DataFrame:
-    return decode(parse_orders(use_all_cores(landed)), settings.declared(schemas.ORDERS))
+    return decode(parse_orders(landed), settings.declared(schemas.ORDERS))
 
 
 def decode_customers(landed: DataFrame, settings: Settings) -> DataFrame:
-    return decode(parse_customers(use_all_cores(landed)), settings.declared(schemas.CUSTOMERS))
+    return decode(parse_customers(landed), settings.declared(schemas.CUSTOMERS))
 
 
 def decode_products(landed: DataFrame, settings: Settings) -> DataFrame:
-    parsed = parse_products(use_all_cores(landed))
-    return decode(parsed, settings.declared(schemas.PRODUCTS), WHITE_SPACE).drop(EXTRA_FIELDS)
+    return decode(parse_products(landed), settings.declared(schemas.PRODUCTS), WHITE_SPACE).drop(EXTRA_FIELDS)
 
 
 def write_landed_orders(
@@ -114,7 +112,7 @@ def load_order_lines(spark: SparkSession, settings: Settings) -> None:
 
 def quarantine_order_rejects(spark: SparkSession, settings: Settings) -> None:
     """Replace the quarantine of order texts without touching the orders table."""
-    parsed = parse_orders(use_all_cores(landed_orders(spark, settings)))
+    parsed = parse_orders(landed_orders(spark, settings))
     write_table(rejected_texts(keep_rejected_text(parsed)), settings.quarantine_path("orders"))
 
 
@@ -158,7 +156,7 @@ def load_inferred(spark: SparkSession, settings: Settings) -> None:
     """Replace the orders and customers tables, giving new upstream fields typed columns of their own."""
 
     def orders() -> None:
-        parsed = parse_orders(use_all_cores(landed_orders(spark, settings)))
+        parsed = parse_orders(landed_orders(spark, settings))
         with persisted(keep_rejected_text(parsed)) as kept:
             rows = cleanse_orders(_with_inferred_schema(kept, schemas.ORDERS, cleanse_orders))
             write_table(rows, settings.processing_orders_path, MONTH_COLUMNS)
@@ -166,7 +164,7 @@ def load_inferred(spark: SparkSession, settings: Settings) -> None:
 
     def customers() -> None:
         landed = read_landed_files(spark, settings.raw_csv_path)
-        with persisted(parse_customers(use_all_cores(landed)).select("records")) as kept:
+        with persisted(parse_customers(landed).select("records")) as kept:
             rows = _with_inferred_schema(kept, schemas.CUSTOMERS, cleanse_customers)
             _replace_customers(rows, bucket_count(landed), settings)
 

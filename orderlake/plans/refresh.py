@@ -37,10 +37,12 @@ def _run_once(spark: SparkSession, settings: Settings, markers: str, job: Job) -
 def refresh_lake(spark: SparkSession, settings: Settings) -> None:
     """Run the three loads and then, from the tables they wrote, the report and the training.
 
-    A job that fails is tried once more. Each finished job leaves a marker under the run's id, which
-    is today's date unless `run_id` is set, so starting a stopped run again does only what is left.
-    Every job replaces its outputs, so redoing an unfinished one doubles nothing.
+    A job that fails is tried once more. Each finished job leaves a marker, so a stopped run that is
+    started again on the same day, or under the same `run_id`, does only what is left. Once a run has
+    finished, the next starts afresh. Every job replaces its outputs, so redoing one doubles nothing.
     """
-    markers = f"{settings.state_dir}/refresh/{settings.run_id or date.today()}"
+    runs = f"{settings.state_dir}/refresh/{settings.run_id or date.today()}"
+    run = len(files.list_names(spark, f"{runs}/finished")) + 1
     for jobs in ([load_orders, load_customers, load_products], [publish_dashboard, train_classifier]):
-        run_together(spark, [partial(_run_once, spark, settings, markers, job) for job in jobs])
+        run_together(spark, [partial(_run_once, spark, settings, f"{runs}/{run}", job) for job in jobs])
+    files.mark(spark, f"{runs}/finished/{run}")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.functions.fields import order_amount
 from orderlake.operators.joins import count_copies
+from orderlake.operators.skew import lookup
+from orderlake.storage.scratch import materialize
 
 _KEY = ["dataset", "key_id"]
 
@@ -73,10 +75,20 @@ def orphan_keys(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     return _id_usage(orders, figures).join(known, _KEY, "left_anti")
 
 
+def repeated_order_ids(orders: DataFrame) -> DataFrame:
+    """The order ids that stand in several rows, found from the id column alone.
+
+    They are usually few. They are written down, so that their true size decides how they are joined.
+    """
+    id_rows = count_copies(orders.select("order_id").dropna(), "row_count")
+    return materialize(id_rows.where(F.col("row_count") > 1).select("order_id"))
+
+
 def repeated_orders(orders: DataFrame) -> DataFrame:
     """Order ids stored more than once, with their revenue as stored and with copies counted once."""
     figures = [
         F.sum(order_amount() * F.col("copies")).alias("total_revenue"),
         F.sum(order_amount()).alias("distinct_revenue"),
     ]
-    return _repeats(orders.select(*schemas.ORDERS.fieldNames()), ["order_id"], figures)
+    repeated = lookup(orders, repeated_order_ids(orders), ["order_id"], "left_semi")
+    return _repeats(repeated.select(*schemas.ORDERS.fieldNames()), ["order_id"], figures)

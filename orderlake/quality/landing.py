@@ -2,11 +2,13 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from orderlake import schemas
+from orderlake.functions.text import SPACE
+from orderlake.operators.summaries import summary_rows
 from orderlake.sources.customer_csv import header_names
-from orderlake.sources.order_json import order_field_types, parse_orders
+from orderlake.sources.order_json import order_field_types
 from orderlake.sources.records import convert, explode_records
 
 
@@ -27,25 +29,20 @@ def file_audit(parsed: DataFrame, dataset: str) -> DataFrame:
     )
 
 
-def order_field_audit(landed: DataFrame) -> DataFrame:
+def field_audit(parsed: DataFrame, schema: StructType, padding: str = SPACE) -> DataFrame:
     """Per landing day and declared field: values that were never sent, and values conversion loses."""
 
-    def figures(field: StructField) -> Column:
+    def figures(field: StructField) -> dict[str, Column]:
         text = F.col("record")[field.name]
-        return F.struct(
-            F.lit(field.name).alias("field_name"),
-            F.count("*").alias("record_count"),
-            (F.count("*") - F.count(text)).alias("missing_count"),
-            (F.count(text) - F.count(convert(text, field))).alias("unusable_count"),
-        )
+        return {
+            "field_name": F.lit(field.name),
+            "record_count": F.count("*"),
+            "missing_count": F.count("*") - F.count(text),
+            "unusable_count": F.count(text) - F.count(convert(text, field, padding)),
+        }
 
-    landed_date = F.col("landed_at").cast("date").alias("landed_date")
-    return (
-        explode_records(parse_orders(landed), landed_date)
-        .groupBy("landed_date")
-        .agg(F.array(*map(figures, schemas.ORDERS)).alias("fields"))
-        .select("landed_date", F.inline("fields"))
-    )
+    records = explode_records(parsed, F.col("landed_at").cast("date").alias("landed_date"))
+    return summary_rows(records, map(figures, schema), by=["landed_date"])
 
 
 def order_schema_drift(landed: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from orderlake import schemas
 from orderlake.functions.fields import any_missing
 from orderlake.operators.joins import count_copies, join_dimensions
 from orderlake.operators.skew import lookup
-from orderlake.storage.scratch import materialize
+from orderlake.operators.summaries import summary_rows
+from orderlake.quality.keys import repeated_order_ids
 
 FAILED_RULES = "failed_rules"
 
@@ -18,7 +19,7 @@ def _failures() -> dict[str, Column]:
         "missing_value": any_missing(*schemas.ORDERS.fieldNames()),
         "bad_quantity": F.col("quantity") < 1,
         "bad_price": F.col("price") <= 0,
-        "repeated_id": F.col("_id_rows") > 1,
+        "repeated_id": F.col("_is_repeated"),
         "unknown_customer": F.col("customer_id").isNotNull() & F.col("_customer_rows").isNull(),
         "unknown_product": F.col("product_id").isNotNull() & F.col("_product_rows").isNull(),
     }
@@ -26,17 +27,16 @@ def _failures() -> dict[str, Column]:
 
 def check_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every order row once, with the names of the rules it fails in `failed_rules`."""
-    # Repeated ids are usually few. Once written, their true size decides how they are joined.
-    id_rows = count_copies(orders.select("order_id").dropna(), "_id_rows")
-    repeated = materialize(id_rows.where(F.col("_id_rows") > 1))
+    repeated = repeated_order_ids(orders).withColumn("_is_repeated", F.lit(True))
     matched = join_dimensions(
         orders,
         customers=count_copies(customers.select("customer_id"), "_customer_rows"),
         products=count_copies(products.select("product_id"), "_product_rows"),
     )
-    failed = F.array(*[F.when(fails, name) for name, fails in _failures().items()])
+    # Unlike `array_compact`, `array_remove` keeps the whole projection in generated code.
+    failed = F.array(*[F.when(fails, name).otherwise("") for name, fails in _failures().items()])
     return lookup(matched, repeated, ["order_id"], key_source=orders).select(
-        *orders.columns, F.array_compact(failed).alias(FAILED_RULES)
+        *orders.columns, F.array_remove(failed, "").alias(FAILED_RULES)
     )
 
 
@@ -45,11 +45,7 @@ def count_failures(checked: DataFrame) -> DataFrame:
     fails = {name: F.array_contains(FAILED_RULES, name) for name in _failures()}
     fails["any"] = F.size(FAILED_RULES) > 0
     counts = [
-        F.struct(
-            F.lit(name).alias("rule_name"),
-            F.count("*").alias("checked_rows"),
-            F.count_if(condition).alias("failed_rows"),
-        )
+        {"rule_name": F.lit(name), "checked_rows": F.count("*"), "failed_rows": F.count_if(condition)}
         for name, condition in fails.items()
     ]
-    return checked.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))
+    return summary_rows(checked, counts)

@@ -4,3 +4,26 @@ The folder's layout is described in `folder`. Queries never write to it: those t
 write to a scratch folder, and return what it wrote. A constant `<QUERY>_SQL` next to a query states
 the same result in DuckDB SQL, and the tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query in this package, by its function's name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {name: member for module in modules for name, member in vars(module).items() if _is_query(member)}

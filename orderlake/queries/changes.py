@@ -68,6 +68,19 @@ SELECT * EXCLUDE (origin), concat_ws(' ', first_name, last_name) AS full_name,
 FROM trimmed"""
 
 
+def products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products table after merging the feed, with each row's `origin`."""
+    settings = loading_settings(spark, data_dir)
+    table = merges.products_table(settings)
+    table.replace(open_folder(spark, data_dir).products())
+    merges.merge_product_feed(spark, settings)
+    return table.read(spark).select(*schemas.PROCESSED_PRODUCTS.fieldNames(), "origin")
+
+
+PRODUCTS_UPSERT_SQL = f"""{TABLES_SQL}, {_merged_sql("catalogue", "listings", "product_id")}
+SELECT * EXCLUDE (origin), (price >= 10) IS TRUE AS is_premium, origin FROM merged"""
+
+
 def daily_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily totals after restating the days that the order feed touches."""
     lake = open_folder(spark, data_dir)

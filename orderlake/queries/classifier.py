@@ -125,10 +125,14 @@ def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.coefficient_table(classifier.load_classifier(spark, path), rows, DEFAULT_SPEC)
 
 
-def _published_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _settings_after_training(spark: SparkSession, data_dir: str) -> Settings:
     settings = reporting_settings(spark, data_dir)
     training.train_classifier(spark, settings)
-    return spark.read.parquet(settings.predictions_path)
+    return settings
+
+
+def _published_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(_settings_after_training(spark, data_dir).predictions_path)
 
 
 def job_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +142,7 @@ def job_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published hold-out predictions with both class probabilities."""
-    both = vector_to_array(F.col("probability"))
+    both = F.col("probability")
     return (
         _published_predictions(spark, data_dir)
         .withColumns({"probability_small": both[0], "probability_large": both[1]})
@@ -146,6 +150,12 @@ def publish_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sink_model_metrics_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics JSON that the whole training job leaves next to its model and predictions."""
+    settings = _settings_after_training(spark, data_dir)
+    return read_report(spark, settings.model_metrics_path, schemas.MODEL_METRICS)
+
+
 def _published_metrics(spark: SparkSession, settings: Settings) -> DataFrame:
     split = examples.split_examples(*Lake(spark, settings).tables(), settings.model_spec)
     model = classifier.fit_classifier(examples.on_side(split, examples.TRAIN), settings.model_spec)
@@ -240,6 +250,11 @@ def classifier_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.sweep_thresholds(*open_folder(spark, data_dir).tables())
 
 
+def classifier_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much hold-out AUC the classifier loses without each of its features."""
+    return selection.drop_each_feature(*open_folder(spark, data_dir).tables())
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the order feed differs from the stored orders in each feature."""
     lake = open_folder(spark, data_dir)

@@ -11,14 +11,14 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 from orderlake import schemas
 from orderlake.functions.measures import order_totals
 from orderlake.functions.text import SPACE, WHITE_SPACE
-from orderlake.operators.sizes import use_all_cores
+from orderlake.operators.summaries import summary_rows
 from orderlake.plans import loads
 from orderlake.plans.incremental import LOAD_RUN, append_new_files
 from orderlake.plans.refresh import refresh_lake
 from orderlake.queries.folder import loading_settings, open_folder
 from orderlake.reports.dashboard import flatten_dashboard
 from orderlake.sources.customer_csv import parse_customers
-from orderlake.sources.landing import read_landed_files
+from orderlake.sources.landing import list_landed_files, read_landed_files
 from orderlake.sources.order_json import parse_orders
 from orderlake.sources.product_xml import parse_products
 from orderlake.sources.records import EXTRA_FIELDS, convert, explode_records
@@ -34,7 +34,7 @@ def parsed_files(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
         "customers": (parse_customers, settings.raw_csv_path),
         "products": (parse_products, settings.raw_xml_path),
     }[dataset]
-    return parse(use_all_cores(read_landed_files(spark, path)))
+    return parse(read_landed_files(spark, path))
 
 
 def _records(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
@@ -133,21 +133,20 @@ def job_refresh_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _describe_columns(dataset: str, table: DataFrame, known: StructType) -> DataFrame:
-    row = F.struct("*")
     columns = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.lit(field.name not in known.fieldNames()).alias("is_new"),
-            F.count("*").alias("row_count"),
-            F.count(F.col("row")[field.name]).alias("filled_count"),
-            F.count(F.col("row")[EXTRA_FIELDS][field.name]).alias("unconverted_count"),
-        )
+        {
+            "dataset": F.lit(dataset),
+            "column_name": F.lit(field.name),
+            "data_type": F.lit(field.dataType.simpleString()),
+            "is_new": F.lit(field.name not in known.fieldNames()),
+            "row_count": F.count("*"),
+            "filled_count": F.count(F.col("row")[field.name]),
+            "unconverted_count": F.count(F.col("row")[EXTRA_FIELDS][field.name]),
+        }
         for field in table.schema
         if field.name not in (EXTRA_FIELDS, BUCKET)
     ]
-    described = table.select(row.alias("row")).agg(F.array(*columns).alias("columns"))
-    return described.select(F.lit(dataset).alias("dataset"), F.inline("columns"))
+    return summary_rows(table.select(F.struct("*").alias("row")), columns)
 
 
 def load_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +178,7 @@ def orders_incremental_load(
     A run sees the files that landed before its cut-off, or all files if that is None.
     """
     settings = loading_settings(spark, data_dir)
-    landed = read_landed_files(spark, settings.raw_json_path)
+    landed = list_landed_files(spark, settings.raw_json_path)
     for cutoff in cutoffs:
         append_new_files(landed.where(F.col("landed_at") < cutoff) if cutoff else landed, settings)
     schema = schemas.columns(schemas.ORDERS, origin_id=LongType(), load_run=IntegerType())

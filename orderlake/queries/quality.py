@@ -5,19 +5,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
-from orderlake.operators.sizes import use_all_cores
-from orderlake.plans.loads import quarantine_order_rejects
+from orderlake.functions.text import WHITE_SPACE
+from orderlake.plans.loads import load_products, quarantine_order_rejects
+from orderlake.plans.reporting import publish_dashboard
 from orderlake.plans.validation import validate_orders
-from orderlake.quality import keys, landing
-from orderlake.queries.folder import TABLES_SQL, loading_settings, open_folder, reporting_settings
+from orderlake.quality import consistency, keys, landing
+from orderlake.queries.folder import (
+    TABLES_SQL,
+    TOTALS_SQL,
+    WHITE_SPACE_SQL,
+    loading_settings,
+    open_folder,
+    reporting_settings,
+)
 from orderlake.queries.loads import parsed_files
 from orderlake.sources.landing import read_landed_files, read_landed_lines
-from orderlake.sources.tables import read_table
+from orderlake.sources.order_json import parse_orders
+from orderlake.sources.tables import read_report, read_table
 
 
 def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = open_folder(spark, data_dir).settings.raw_json_lines_path
-    return use_all_cores(read_landed_lines(spark, path))
+    return read_landed_lines(spark, open_folder(spark, data_dir).settings.raw_json_lines_path)
 
 
 def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +35,13 @@ def order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, settings.quarantine_path("orders"), schemas.REJECTS)
 
 
+def product_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine of ill-formed product files that loading the catalogue leaves, with their text."""
+    settings = loading_settings(spark, data_dir)
+    load_products(spark, settings)
+    return read_table(spark, settings.quarantine_path("products"), schemas.REJECTS)
+
+
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file of the three datasets: loaded, empty or rejected, and its records."""
     audits = [
@@ -38,7 +53,17 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day, the values in the JSON Lines that are missing or lost in conversion."""
-    return landing.order_field_audit(_order_lines(spark, data_dir))
+    return landing.field_audit(parse_orders(_order_lines(spark, data_dir)), schemas.ORDERS)
+
+
+def customer_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day, the values in the customer files that are missing or lost in conversion."""
+    return landing.field_audit(parsed_files(spark, data_dir, "customers"), schemas.CUSTOMERS)
+
+
+def product_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day, the values in the product files that are missing or lost in conversion."""
+    return landing.field_audit(parsed_files(spark, data_dir, "products"), schemas.PRODUCTS, WHITE_SPACE)
 
 
 def order_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,3 +156,75 @@ counted AS (
 )
 SELECT rule_name, checked_rows, failed_rows
 FROM counted UNPIVOT (failed_rows FOR rule_name IN (COLUMNS(* EXCLUDE (checked_rows))))"""
+
+
+def dashboard_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The way from the stored orders' totals to the published dashboard's, through repeated ids."""
+    settings = reporting_settings(spark, data_dir)
+    publish_dashboard(spark, settings)
+    document = read_report(spark, settings.dashboard_path, schemas.DASHBOARD)
+    return consistency.reconcile_dashboard(document, *open_folder(spark, data_dir).tables())
+
+
+DASHBOARD_RECONCILIATION_SQL = f"""{TABLES_SQL},
+stages AS (
+    SELECT 1 AS stage, {TOTALS_SQL} FROM sales
+    UNION ALL SELECT 2, {TOTALS_SQL} FROM sales LEFT JOIN shop_customers USING (customer_id)
+    UNION ALL SELECT 3, {TOTALS_SQL} FROM joined_sales
+),
+filled AS (SELECT * REPLACE (coalesce(total_revenue, 0) AS total_revenue) FROM stages)
+SELECT ['stored_orders', 'repeated_customer_ids', 'repeated_product_ids'][stage] AS item,
+       order_count - lag(order_count, 1, 0) OVER w AS order_count,
+       total_revenue - lag(total_revenue, 1, 0) OVER w AS total_revenue
+FROM filled WINDOW w AS (ORDER BY stage)
+UNION ALL SELECT 'dashboard', order_count, total_revenue FROM filled WHERE stage = 3"""
+
+
+def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories that differ only in case or padding, with the totals that each spelling gets."""
+    lake = open_folder(spark, data_dir)
+    return consistency.category_spellings(lake.orders(), lake.products())
+
+
+CATEGORY_SPELLING_VARIANTS_SQL = f"""{TABLES_SQL},
+spellings AS (
+    SELECT category, lower(trim(category, {WHITE_SPACE_SQL})) AS folded, count(*) AS product_rows
+    FROM products WHERE category IS NOT NULL GROUP BY ALL
+),
+families AS (
+    SELECT folded, first(category ORDER BY product_rows DESC, category) AS usual_spelling
+    FROM spellings GROUP BY folded HAVING count(*) > 1
+)
+SELECT category, usual_spelling, product_rows, {TOTALS_SQL}
+FROM spellings JOIN families USING (folded) LEFT JOIN product_sales USING (category) GROUP BY ALL"""
+
+
+def orders_before_signup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who have orders dated before they signed up."""
+    lake = open_folder(spark, data_dir)
+    return consistency.orders_before_signup(lake.orders(), lake.customers())
+
+
+ORDERS_BEFORE_SIGNUP_SQL = f"""{TABLES_SQL},
+signups AS (SELECT customer_id, min(signup_date) AS signup_date FROM shop_customers GROUP BY ALL)
+SELECT customer_id, signup_date, min(order_date) AS first_order_date, count(*) AS early_rows,
+       sum(total_amount) AS early_revenue
+FROM sales JOIN signups USING (customer_id) WHERE order_date < signup_date GROUP BY ALL"""
+
+
+def order_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the order feed is sent within a day, a week, a month and so on of the order date."""
+    return consistency.arrival_delays(open_folder(spark, data_dir).order_feed())
+
+
+ORDER_ARRIVAL_DELAYS_SQL = f"""{TABLES_SQL},
+judged AS (
+    SELECT *, sent_at::DATE - order_date <= within_days AS in_time
+    FROM (SELECT unnest({list(consistency.HORIZON_DAYS)}) AS within_days)
+    LEFT JOIN deliveries ON order_date IS NOT NULL
+)
+SELECT within_days, count(*) FILTER (in_time) AS delivery_count,
+       delivery_count / nullif(count(order_date), 0) AS delivery_share,
+       CASE WHEN round(sum(total_amount), 2) <> 0
+            THEN coalesce(sum(total_amount) FILTER (in_time), 0) / sum(total_amount) END AS revenue_share
+FROM judged GROUP BY within_days"""

@@ -1,13 +1,16 @@
 """What each streaming job has written once a stored table was replayed through it in batches."""
 
-from pyspark.ml.linalg import VectorUDT
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from orderlake import schemas
 from orderlake.model.evaluation import daily_tracking
-from orderlake.plans.merges import products_table
+from orderlake.plans.incremental import compact_orders, load_new_order_files
+from orderlake.plans.merges import customers_table, products_table
+from orderlake.queries.changes import CUSTOMERS_UPSERT_SQL
 from orderlake.queries.classifier import settings_with_saved_model
 from orderlake.queries.folder import (
     ORDER_COLUMNS_SQL,
@@ -18,6 +21,7 @@ from orderlake.queries.folder import (
     open_folder,
     reporting_settings,
 )
+from orderlake.session import run_together
 from orderlake.settings import Settings
 from orderlake.sources.landing import read_landed_lines
 from orderlake.sources.tables import Lake, read_if_written, read_table
@@ -25,17 +29,29 @@ from orderlake.streaming import tables, totals
 from orderlake.streaming.runner import StreamJob, replay
 
 
+def _replay_order_lines(spark: SparkSession, settings: Settings) -> None:
+    lines = replay(read_landed_lines(spark, settings.raw_json_lines_path))
+    tables.ingest_order_lines(lines, settings).awaitTermination()
+
+
 def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table built from the JSON Lines as they arrive, with each order's `line_id`."""
     settings = loading_settings(spark, data_dir)
-    lines = replay(read_landed_lines(spark, settings.raw_json_lines_path))
-    tables.ingest_order_lines(lines, settings).awaitTermination()
+    _replay_order_lines(spark, settings)
     schema = schemas.columns(schemas.PROCESSED_ORDERS, origin_id=LongType())
     return read_if_written(spark, settings.streamed_orders_path, schema).select(
         F.col("origin_id").alias("line_id"), *schemas.PROCESSED_ORDERS.fieldNames()
     )
 
 
+def orders_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly orders table compacted from the streamed lines and the incrementally loaded files."""
+    settings = loading_settings(spark, data_dir)
+    run_together(spark, [partial(job, spark, settings) for job in (_replay_order_lines, load_new_order_files)])
+    compact_orders(spark, settings)
+    return read_if_written(spark, settings.processing_orders_path, schemas.PROCESSED_ORDERS)
+
+
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live daily totals after all stored orders have arrived."""
     settings = reporting_settings(spark, data_dir)
@@ -104,6 +120,17 @@ SELECT product_id, product_name, category, price, (price >= 10) IS TRUE AS is_pr
 FROM (FROM catalogue ANTI JOIN winners USING (product_id) UNION ALL BY NAME FROM winners)"""
 
 
+def stream_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleansed customers table after the customer feed was merged into it batch by batch."""
+    settings = loading_settings(spark, data_dir)
+    customers_table(settings).replace(open_folder(spark, data_dir).customers())
+    tables.merge_customers(replay(Lake(spark, settings).customer_feed()), settings).awaitTermination()
+    return read_table(spark, settings.processing_customers_path, schemas.PROCESSED_CUSTOMERS)
+
+
+STREAM_CUSTOMERS_UPSERT_SQL = f"SELECT * EXCLUDE (origin) FROM ({CUSTOMERS_UPSERT_SQL})"
+
+
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feed's volume, lateness, completeness and revenue per hour."""
     settings = reporting_settings(spark, data_dir)
@@ -124,5 +151,5 @@ def stream_score_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against actual large orders per day, after scoring the feed as it arrives."""
     settings = settings_with_saved_model(spark, data_dir)
     _replay_order_feed(spark, settings, tables.score_orders)
-    schema = schemas.columns(schemas.DELIVERY, total_amount=DoubleType(), probability=VectorUDT())
+    schema = schemas.columns(schemas.DELIVERY, total_amount=DoubleType(), probability=ArrayType(DoubleType()))
     return daily_tracking(read_if_written(spark, settings.curated_path(tables.SCORED_ORDERS), schema))

@@ -12,6 +12,7 @@ from orderlake.functions.measures import sum_or_zero, weighted_count
 from orderlake.functions.text import is_blank
 from orderlake.operators.joins import join_dimensions
 from orderlake.operators.skew import heavy_keys
+from orderlake.operators.summaries import summary_rows
 from orderlake.reports.dashboard import with_category
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%, and near-exact counts of small sets.
@@ -85,24 +86,23 @@ def dominant_ids(orders: DataFrame, min_share: float = 0.005) -> DataFrame:
     )
 
 
-def _column_figures(field: StructField) -> Column:
+def _column_figures(table_name: str, field: StructField) -> dict[str, Column]:
     value = F.col(field.name)
     blank = is_blank(value) if isinstance(field.dataType, StringType) else F.lit(False)
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        F.count_if(blank).alias("blank_count"),
-        F.hll_sketch_estimate(_distinct_sketch(field.name)).alias("distinct_estimate"),
-    )
+    return {
+        "table_name": F.lit(table_name),
+        "column_name": F.lit(field.name),
+        "row_count": F.count("*"),
+        "null_count": F.count_if(value.isNull()),
+        "blank_count": F.count_if(blank),
+        "distinct_estimate": F.hll_sketch_estimate(_distinct_sketch(field.name)),
+    }
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact null and blank counts and estimated distinct values of every column, in one scan each."""
     profiles = [
-        table.agg(F.array(*map(_column_figures, table.schema)).alias("columns")).select(
-            F.lit(name).alias("table_name"), F.inline("columns")
-        )
+        summary_rows(table, [_column_figures(name, field) for field in table.schema])
         for name, table in tables.items()
     ]
     return reduce(DataFrame.unionByName, profiles)

@@ -15,6 +15,7 @@ from orderlake.functions.measures import (
     summed_order_totals,
 )
 from orderlake.operators.joins import join_totals, product_figures
+from orderlake.operators.summaries import summary_rows
 
 CANDIDATE_THRESHOLDS = (25, 50, 100, 200)
 
@@ -69,20 +70,16 @@ def large_order_rates(
         is_large, rows, revenue = fields.is_large_order(threshold), f"rows_{place}", f"revenue_{place}"
         figures |= {rows: is_large.cast("bigint"), revenue: F.when(is_large, fields.order_amount())}
         rates.append(
-            F.struct(
-                F.lit(threshold).alias("threshold"),
-                F.sum("row_count").alias("row_count"),
-                F.sum(rows).alias("large_rows"),
-                (F.sum(rows) / F.sum("row_count")).alias("large_share"),
-                sum_or_zero(revenue).alias("large_revenue"),
-            )
+            {
+                "threshold": F.lit(threshold),
+                "row_count": F.sum("row_count"),
+                "large_rows": F.sum(rows),
+                "large_share": F.sum(rows) / F.sum("row_count"),
+                "large_revenue": sum_or_zero(revenue),
+            }
         )
-    return (
-        product_figures(orders, products.select("product_id", "category"), figures)
-        .groupBy(fields.category_or_unknown().alias("category"))
-        .agg(F.array(*rates).alias("rates"))
-        .select("category", F.inline("rates"))
-    )
+    sales = product_figures(orders, products.select("product_id", "category"), figures)
+    return summary_rows(sales.withColumn("category", fields.category_or_unknown()), rates, by=["category"])
 
 
 def list_price_gaps(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ in the wrong columns as soon as one file reorders, adds or omits a column.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.sources.landing import spread_for_parsing
+
 # Quantifiers are possessive, so matching takes linear time and no stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -45,7 +47,8 @@ def parse_customers(landed: DataFrame) -> DataFrame:
 
     rows = F.transform(F.slice(lines, 2, F.size(lines)), _split_fields)
     return (
-        landed.withColumn("_lines", F.array_remove(F.regexp_extract_all("text", F.lit(_LINE)), ""))
+        spread_for_parsing(landed)
+        .withColumn("_lines", F.array_remove(F.regexp_extract_all("text", F.lit(_LINE)), ""))
         .withColumn("_header", _split_fields(F.get(lines, 0)))
         .select(*landed.columns, F.transform(rows, to_record).alias("records"))
     )

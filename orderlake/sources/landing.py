@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
+from orderlake.operators.sizes import use_all_cores
 
 FILE = "file"
 LINE = "line"
 
+_PATH = "_metadata.file_path"
+
 
 def is_landing_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
@@ -30,29 +33,39 @@ def from_landing_table(table: DataFrame) -> DataFrame:
     )
 
 
-def from_text_source(texts: DataFrame, origin: str, origin_id: Column) -> DataFrame:
-    """Landed rows from Spark's text source; a file has landed when it was last modified."""
-    return texts.select(
+def _provenance(origin: str, origin_id: Column) -> list[Column]:
+    """Where a row of one of Spark's file sources comes from; a file landed when it was last modified."""
+    return [
         F.lit(origin).alias("origin"),
         origin_id.alias("origin_id"),
-        F.col("_metadata.file_path").alias("file_name"),
+        F.col(_PATH).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("text"),
-    )
+    ]
 
 
 def from_text_lines(lines: DataFrame) -> DataFrame:
     """Landed rows from a text source or stream read by line; the id is a hash of path and text."""
-    return from_text_source(lines, LINE, F.xxhash64("_metadata.file_path", "value"))
+    return lines.select(*_provenance(LINE, F.xxhash64(_PATH, "value")), F.col("value").alias("text"))
+
+
+def spread_for_parsing(landed: DataFrame) -> DataFrame:
+    """Give every core a share of a small delivery."""
+    return use_all_cores(landed, "origin_id")
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file, with its whole text. Delivered files are identified by a hash of their path."""
     if is_landing_table(path):
         return from_landing_table(spark.read.schema(schemas.LANDED_FILES).parquet(path))
-    return from_text_source(
-        spark.read.text(path, wholetext=True), FILE, F.xxhash64("_metadata.file_path")
-    )
+    texts = spark.read.text(path, wholetext=True)
+    return texts.select(*_provenance(FILE, F.xxhash64(_PATH)), F.col("value").alias("text"))
+
+
+def list_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """`read_landed_files` without `text`. Unlike the text source, this opens no delivered file."""
+    if is_landing_table(path):
+        return read_landed_files(spark, path).drop("text")
+    return spark.read.format("binaryFile").load(path).select(*_provenance(FILE, F.xxhash64(_PATH)))
 
 
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:

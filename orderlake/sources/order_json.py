@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from orderlake import schemas
 from orderlake.functions.text import WHITE_SPACE
-from orderlake.sources.landing import FILE, LINE
+from orderlake.sources.landing import FILE, LINE, spread_for_parsing
 
 _ENVELOPE = StructType().add("_sealed", ArrayType(schemas.RECORDS)).add("_error", StringType())
 _STRICT = {
@@ -25,16 +25,12 @@ _STRING_TOKEN = r'"((?:[^"\\]++|\\(?s:.))*+)"'
 _STRING_TAG = "'"
 
 
-def parse_orders(landed: DataFrame) -> DataFrame:
-    """Add `records`: the order objects of each landed text, or null if the text is rejected.
-
-    A file must be an array of objects or one lone object. A line must be one object, optionally
-    followed by a comma. Blank texts hold no records. Nested values are kept as JSON text.
-    """
+def _with_records(landed: DataFrame) -> DataFrame:
     text, opener = F.col("text"), F.col("_opener")
     is_object = opener == "{"
     is_array = (opener == "[") & (F.col("origin") == FILE)
-    unlisted = F.when(F.col("origin") == LINE, F.regexp_replace(text, _TRAILING_COMMA, ""))
+    may_end_in_comma = (F.col("origin") == LINE) & ~text.endswith("}")
+    unlisted = F.when(may_end_in_comma, F.regexp_replace(text, _TRAILING_COMMA, ""))
     as_array = F.when(is_array, text).when(
         is_object, F.concat(F.lit("["), unlisted.otherwise(text), F.lit("]"))
     )
@@ -52,6 +48,15 @@ def parse_orders(landed: DataFrame) -> DataFrame:
     )
 
 
+def parse_orders(landed: DataFrame) -> DataFrame:
+    """Add `records`: the order objects of each landed text, or null if the text is rejected.
+
+    A file must be an array of objects or one lone object. A line must be one object, optionally
+    followed by a comma. Blank texts hold no records. Nested values are kept as JSON text.
+    """
+    return _with_records(spread_for_parsing(landed))
+
+
 def _json_type(tagged_value: Column) -> Column:
     initial = F.substring(tagged_value, 1, 1)
     return (
@@ -69,7 +74,7 @@ def order_field_types(landed: DataFrame) -> DataFrame:
 
     Parsed as text, 3 and "3" look alike, so every JSON string gets a leading tag before parsing.
     """
-    tagged = landed.withColumn("text", F.regexp_replace("text", _STRING_TOKEN, f'"{_STRING_TAG}$1"'))
+    tagged_text = F.regexp_replace("text", _STRING_TOKEN, f'"{_STRING_TAG}$1"')
     typed_fields = F.transform(
         F.map_entries("record"),
         lambda entry: F.struct(
@@ -78,7 +83,7 @@ def order_field_types(landed: DataFrame) -> DataFrame:
         ),
     )
     return (
-        parse_orders(tagged)
+        _with_records(spread_for_parsing(landed).withColumn("text", tagged_text))
         .select("landed_at", F.explode_outer("records").alias("record"))
         .select("landed_at", F.inline(F.array_distinct(typed_fields)))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import schemas
+from orderlake.sources.landing import spread_for_parsing
 
 _RECORD_TAG = "product"
 _FIELD_TAGS = tuple(schemas.PRODUCTS.fieldNames())
@@ -73,4 +74,4 @@ def parse_products(landed: DataFrame) -> DataFrame:
     name; other elements, attributes and comments are ignored.
     """
     read_batch = F.arrow_udf(_read_batch, schemas.RECORDS)
-    return landed.withColumn("records", read_batch(F.col("text").cast("binary")))
+    return spread_for_parsing(landed).withColumn("records", read_batch(F.col("text").cast("binary")))

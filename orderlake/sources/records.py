@@ -78,5 +78,9 @@ def accepted_rows(decoded: DataFrame) -> DataFrame:
 
 
 def rejected_texts(rows: DataFrame) -> DataFrame:
-    """Of `decode` or `keep_rejected_text` rows, the texts that could not be parsed, unchanged."""
-    return rows.where(F.col("raw_text").isNotNull()).select(*schemas.REJECTS.fieldNames())
+    """Of `decode` or `keep_rejected_text` rows, the texts that could not be parsed, unchanged.
+
+    They are picked by an explode, since a filter would be pushed down with its own copies of the parser.
+    """
+    if_rejected = F.when(F.col("raw_text").isNotNull(), F.array("raw_text"))
+    return rows.withColumn("raw_text", F.explode(if_rejected)).select(*schemas.REJECTS.fieldNames())

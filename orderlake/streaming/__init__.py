@@ -1 +1 @@
-"""Structured Streaming jobs over the order and product feeds."""
+"""Structured Streaming jobs over landed order lines and the three feeds."""

@@ -18,9 +18,7 @@ from orderlake.settings import Settings
 from orderlake.sources.landing import from_landing_table, from_text_lines, is_landing_table
 from orderlake.sources.tables import with_finite_price
 from orderlake.storage.scratch import scratch_folder
-from orderlake.storage.tables import write_table
-
-BATCH_ID = "batch_id"
+from orderlake.storage.tables import BATCH_ID, write_table
 
 StreamJob = Callable[[DataFrame, Settings], StreamingQuery]
 

@@ -1,4 +1,4 @@
-"""Streams that append to, or merge into, tables of orders and products."""
+"""Streams that append to, or merge into, tables of orders, customers and products."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from orderlake.functions import fields
 from orderlake.model.classifier import load_classifier
 from orderlake.operators.joins import join_dimensions
 from orderlake.plans.loads import write_landed_orders
-from orderlake.plans.merges import products_table
+from orderlake.plans.merges import ProcessedTable, customers_table, products_table
 from orderlake.plans.training import feed_predictions
 from orderlake.settings import Settings
 from orderlake.sources.tables import Lake
@@ -104,11 +104,18 @@ def score_orders(feed: DataFrame, settings: Settings) -> StreamingQuery:
     return start_stream(feed, write_batch, SCORED_ORDERS, settings)
 
 
+def _keep_merged(table: ProcessedTable, feed: DataFrame, name: str, settings: Settings) -> StreamingQuery:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, batch_path(settings.quarantine_path(name), batch_id))
+
+    return start_stream(feed, write_batch, name, settings)
+
+
 def merge_products(feed: DataFrame, settings: Settings) -> StreamingQuery:
     """Merge catalogue changes into the products table; a late, older version overwrites nothing."""
+    return _keep_merged(products_table(settings), feed, "product_changes", settings)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        quarantine_path = batch_path(settings.quarantine_path("product_changes"), batch_id)
-        products_table(settings).merge(batch, quarantine_path)
 
-    return start_stream(feed, write_batch, "product_changes", settings)
+def merge_customers(feed: DataFrame, settings: Settings) -> StreamingQuery:
+    """Merge account changes into the customers table; a late, older version overwrites nothing."""
+    return _keep_merged(customers_table(settings), feed, "customer_changes", settings)

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake import schemas
 from orderlake.functions.fields import any_missing, hour_start, order_amount
 from orderlake.functions.measures import WEIGHT
-from orderlake.operators.skew import lookup
+from orderlake.operators.membership import possible_matches
 from orderlake.operators.versions import VERSION_COLUMNS, latest_versions
 from orderlake.reports.dashboard import daily_totals, with_category
 from orderlake.settings import Settings
 from orderlake.sources.tables import Lake, read_table
-from orderlake.storage.tables import write_table
-from orderlake.streaming.runner import BATCH_ID, batch_path, start_stream
+from orderlake.storage.tables import BATCH_ID, write_table
+from orderlake.streaming.runner import batch_path, start_stream
 
 LIVE_DAILY_TOTALS = "live_daily_totals"
 LIVE_CATEGORY_TOTALS = "live_category_totals"
@@ -102,8 +102,7 @@ def track_category_totals(feed: DataFrame, settings: Settings) -> StreamingQuery
         entries = with_category(winners, Lake(spark, settings).products()).drop("product_id")
         if batch_id:
             earlier = spark.read.schema(entries.schema).parquet(ledger).where(F.col(BATCH_ID) < batch_id)
-            arrived = batch.select("order_id").distinct()
-            entries = _ledger_entries(entries, lookup(earlier, arrived, ["order_id"], "left_semi"))
+            entries = _ledger_entries(entries, possible_matches(earlier, batch, "order_id"))
         write_table(entries, batch_path(ledger, batch_id))
 
         moves = _as_balances(read_table(spark, batch_path(ledger, batch_id), entries.schema))

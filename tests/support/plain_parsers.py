@@ -12,6 +12,7 @@ from xml.parsers.expat import ExpatError
 WHITE_SPACE = " \t\r\n"
 ORDER_FIELDS = ("order_id", "customer_id", "product_id", "quantity", "price", "order_date")
 CUSTOMER_FIELDS = ("customer_id", "first_name", "last_name", "email", "signup_date", "age")
+PRODUCT_FIELDS = ("product_id", "product_name", "category", "price")
 
 csv.field_size_limit(10**8)
 

@@ -5,16 +5,9 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from orderlake.model import features
-from orderlake.model.classifier import (
-    SingleLabelError,
-    fit_classifier,
-    large_order_probability,
-    load_classifier,
-    save_classifier,
-)
+from orderlake.model.classifier import SingleLabelError, fit_classifier, load_classifier, predict, save_classifier
 from orderlake.model.evaluation import calibration_table, cutoff_table, overall_auc
 from orderlake.model.examples import side
 from orderlake.model.spec import DEFAULT_FEATURES, LEAK_FREE_FEATURES, ModelSpec
@@ -66,6 +59,7 @@ def test_published_metrics(spark, exact):
     [(joined,)] = rows_of(run_sql(exact.shop, f"{TABLES_SQL} SELECT count(*) FROM joined_sales"))
     for query, model in (
         (classifier.model_metrics_report, exact.model),
+        (classifier.sink_model_metrics_json, exact.model),
         (classifier.leak_free_metrics_report, ExactModel(exact.training, LEAK_FREE_FEATURES)),
     ):
         assert_same_rows(query(spark, exact.shop), [(model.auc(exact.holdout), 50.0, joined)], CLOSE)
@@ -147,6 +141,14 @@ def test_threshold_sweep(spark, exact):
     assert_same_rows(classifier.classifier_threshold_sweep(spark, exact.shop), expected, CLOSE)
 
 
+def test_feature_ablation(spark, exact):
+    full, expected = exact.model.auc(exact.holdout), []
+    for dropped in DEFAULT_FEATURES:
+        area = ExactModel(exact.training, [name for name in DEFAULT_FEATURES if name != dropped]).auc(exact.holdout)
+        expected.append((dropped, area, full - area, len(exact.holdout)))
+    assert_same_rows(classifier.classifier_feature_ablation(spark, exact.shop), expected, CLOSE)
+
+
 def test_backtest(spark, exact):
     expected = []
     for quarter in pd.period_range("2024Q1", "2024Q4", freq="Q"):
@@ -182,11 +184,12 @@ def test_a_reloaded_model_scores_strangers_the_same(spark, tmp_path, algorithm):
     for _ in range(2):
         save_classifier(spark, model, str(tmp_path / "model"))
     strangers = spark.createDataFrame([(2, 24.0, None, "Never seen", 1), (3, 18.0, 40, "", 1)], EXAMPLES)
-    before, after = (
-        fitted.transform(strangers).select(large_order_probability()).collect()
-        for fitted in (model, load_classifier(spark, str(tmp_path / "model")))
-    )
+    reloaded = load_classifier(spark, str(tmp_path / "model"))
+    before, after = (predict(fitted, strangers).collect() for fitted in (model, reloaded))
     assert before == after
+    for ours, plain in zip(after, reloaded.transform(strangers).collect(), strict=True):
+        assert ours.prediction == plain.prediction
+        np.testing.assert_allclose(ours.probability, plain.probability.toArray(), atol=1e-12)
 
 
 def test_features_are_filled_and_indexed_by_weight(spark):

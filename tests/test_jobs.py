@@ -92,6 +92,8 @@ def test_refresh_retries_once_and_resumes_without_redoing_finished_jobs(spark, s
     assert sorted(calls) == ["load_customers"] * 2 + ["load_orders"] + ["load_products"] * 2
     refresh.refresh_lake(spark, settings)
     assert (calls[5], sorted(calls[6:])) == ("load_products", ["publish_dashboard", "train_classifier"])
+    refresh.refresh_lake(spark, settings)
+    assert sorted(calls[8:]) == sorted(set(calls))
 
 
 def test_refresh_reports_on_what_the_loads_give(spark, sample_shop, tmp_path):
@@ -168,7 +170,8 @@ def test_new_fields_get_typed_columns(spark, raw_zone):
 
 
 def test_inferred_columns_are_described(spark, shop):
-    described = {(row.dataset, row.column_name): row for row in load_queries.load_inferred_schema(spark, shop).collect()}
+    columns = load_queries.load_inferred_schema(spark, shop).collect()
+    described = {(row.dataset, row.column_name): row for row in columns}
     orders = load_queries.job_orders(spark, shop).union(load_queries.job_orders_lines(spark, shop))
     price = described["orders", "price"]
     assert (price.row_count, price.filled_count) == (orders.count(), orders.dropna(subset="price").count())
@@ -257,3 +260,14 @@ def test_command_line(spark, raw_zone, tiny_shop, tmp_path, monkeypatch, capsys)
 
     cli.main(["query", "customers.average_customer_age", tiny_shop])
     assert "average_age" in capsys.readouterr().out
+
+
+def test_queries_are_listed_and_found_by_name(spark, tiny_shop, capsys):
+    cli.main(["list-queries"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed["daily_totals"] == "Order count and revenue per date."
+    assert "open_folder" not in listed
+    cli.main(["query", "record_count", tiny_shop])
+    assert "record_count" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        cli.main(["query", "shoe_sizes", tiny_shop])

@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from datetime import datetime
 
+import pytest
+
 from orderlake.queries import changes, loads, quality, streams
 from tests.support import plain_parsers as plain
 from tests.support.compare import assert_same_rows
@@ -49,6 +51,11 @@ def test_orders_from_streamed_lines(spark, shop):
     assert_same_rows(streams.stream_ingest_orders(spark, shop), expected)
 
 
+def test_compaction_keeps_every_appended_and_streamed_order(spark, shop):
+    expected = [plain.order_row(record) for _, record in _records(_order_files(shop) + _order_lines(shop))]
+    assert_same_rows(streams.orders_compaction(spark, shop), expected)
+
+
 def test_customers(spark, shop):
     expected = [plain.customer_row(record) for _, record in _records(_customer_files(shop))]
     assert_same_rows(loads.job_customers(spark, shop), expected)
@@ -72,7 +79,7 @@ def test_scans_keep_values_as_landed(spark, sample_shop):
     )
     assert_same_rows(
         loads.scan_xml(spark, sample_shop),
-        as_landed(_product_files(sample_shop), ["product_id", "product_name", "category", "price"]),
+        as_landed(_product_files(sample_shop), plain.PRODUCT_FIELDS),
     )
 
 
@@ -104,6 +111,12 @@ def test_rejects_keep_their_whole_text(spark, shop):
     assert_same_rows(quality.order_rejects(spark, shop), expected)
 
 
+def test_ill_formed_product_files_keep_their_whole_text(spark, shop):
+    rejected = [row for row, records in _product_files(shop) if records is None]
+    expected = [("file", row["file_id"], row["file_name"], row["file_text"]) for row in rejected]
+    assert_same_rows(quality.product_rejects(spark, shop), expected)
+
+
 def test_every_file_is_accounted_for(spark, shop):
     datasets = {"orders": _order_files, "customers": _customer_files, "products": _product_files}
 
@@ -118,14 +131,23 @@ def test_every_file_is_accounted_for(spark, shop):
     assert_same_rows(quality.landing_file_audit(spark, shop), expected)
 
 
-def test_missing_values_are_told_from_unusable_ones(spark, shop):
+@pytest.mark.parametrize(
+    ("audit", "parse", "names", "typed_row"),
+    [
+        (quality.order_field_audit, _order_lines, plain.ORDER_FIELDS, plain.order_row),
+        (quality.customer_field_audit, _customer_files, plain.CUSTOMER_FIELDS, plain.customer_row),
+        (quality.product_field_audit, _product_files, plain.PRODUCT_FIELDS, plain.product_row),
+    ],
+    ids=["orders", "customers", "products"],
+)
+def test_missing_values_are_told_from_unusable_ones(spark, shop, audit, parse, names, typed_row):
     counts = defaultdict(Counter)
-    for row, record in _records(_order_lines(shop)):
-        for name, value in zip(plain.ORDER_FIELDS, plain.order_row(record)):
+    for row, record in _records(parse(shop)):
+        for name, value in zip(names, typed_row(record)):
             state = "missing" if record.get(name) is None else "unusable" if value is None else "fine"
             counts[row["landed_at"].date(), name][state] += 1
     expected = [(*key, n.total(), n["missing"], n["unusable"]) for key, n in counts.items()]
-    assert_same_rows(quality.order_field_audit(spark, shop), expected)
+    assert_same_rows(audit(spark, shop), expected)
 
 
 def test_json_types_are_reported_as_written(spark, shop):

@@ -6,11 +6,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.operators import membership
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import join_dimensions_weighted
 from orderlake.operators.ordered import largest_running_gap, roc_auc
 from orderlake.operators.skew import SALT, heavy_keys, lookup, salt_heavy_keys
 from orderlake.operators.temporal import as_of_join
+from orderlake.storage.scratch import materialize
 from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 
@@ -46,6 +48,25 @@ def test_heavy_keys_are_found_in_any_row_order(spark, order):
     assert_same_rows(heavy_keys(rows, ["key"], 0.005), expected)
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+@pytest.mark.parametrize(("limit", "capacity"), [("10MB", 0), ("1", 10**6), ("1", 10), ("-1", 10**6)])
+def test_membership_equals_plain_joins_at_every_size(spark, configured, monkeypatch, key_type, limit, capacity):
+    monkeypatch.setattr(membership, "MAX_FILTERED_KEYS", capacity)
+    rows = _skewed_facts(spark, 6000).withColumn("key", F.col("key").cast(key_type))
+    keys = spark.createDataFrame([(n,) for n in [None, 1, 1, -7, *range(2, 5000, 9)]], "key int")
+    members = materialize(keys.select(F.col("key").cast("int" if key_type == "bigint" else key_type)))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert_same_rows(membership.without_matches(rows, members, "key"), rows.join(members, "key", "left_anti"))
+        found = membership.possible_matches(rows, members, "key")
+        assert_same_rows(found.join(members, "key", "left_semi"), rows.join(members, "key", "left_semi"))
+
+
+def test_few_other_rows_pass_the_bloom_filter(spark, configured):
+    rows, members = spark.range(1_000_000), spark.range(0, 1_000_000, 20)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert 50_000 <= membership.possible_matches(rows, members, "id").count() < 50_000 + 0.01 * 950_000
+
+
 def test_copies_in_a_dimension_become_a_weight(spark):
     orders = spark.range(100_000).select(F.lit(1).alias("customer_id"))
     customers = spark.range(100_000).select(F.lit(1).alias("customer_id"), F.lit(30).alias("age"))
@@ -53,13 +74,19 @@ def test_copies_in_a_dimension_become_a_weight(spark):
     assert rows_of(joined.agg(F.count("*"), F.sum("weight"))) == [(100_000, 10**10)]
 
 
+@pytest.fixture(params=["small", "large"])
+def either_plan(request):
+    if request.param == "large":
+        request.getfixturevalue("large_data_plans")
+
+
 def _extreme_values(rng):
     edges = [0.0, 5e-324, 1e-300, 1.0, 1.0 + 2e-16, 1.0 - 1e-16, 2.0, 1.7e308, float("inf")]
     near_one = [1 - rng.random() * 10 ** -rng.randint(1, 14) for _ in range(150)]
     return edges + [-value for value in edges] + near_one
 
 
-def test_auc_counts_pairs_exactly_across_all_magnitudes(spark):
+def test_auc_counts_pairs_exactly_across_all_magnitudes(spark, either_plan):
     rng = random.Random(3)
     values = _extreme_values(rng)
     rows = [(rng.choice(["a", None]), rng.choice(values), rng.randint(0, 1), rng.randint(1, 3)) for _ in range(700)]
@@ -74,7 +101,7 @@ def test_auc_counts_pairs_exactly_across_all_magnitudes(spark):
     assert_same_rows(actual, [(name, by_pairs(name)) for name in ("a", None)], 1e-12)
 
 
-def test_largest_running_gap(spark):
+def test_largest_running_gap(spark, either_plan):
     rng = random.Random(4)
     rows = [(group, value, rng.uniform(-1, 1)) for group in range(5) for value in sorted(set(_extreme_values(rng)))]
 

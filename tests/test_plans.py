@@ -12,6 +12,8 @@ from orderlake.queries import changes, classifier, customers, estimates, product
 from orderlake.queries import loads as load_queries
 from orderlake.queries.folder import open_folder
 from orderlake.sources.landing import read_landed_lines
+from orderlake.sources.order_json import parse_orders
+from orderlake.sources.records import keep_rejected_text, rejected_texts
 from orderlake.storage.partitions import in_folders
 from orderlake.storage.scratch import materialize
 from orderlake.storage.tables import MONTH_COLUMNS
@@ -37,6 +39,8 @@ REPORTS = [
     quality.dimension_key_check,
     quality.orphan_order_keys,
     quality.repeated_order_ids,
+    quality.category_spelling_variants,
+    quality.orders_before_signup,
     changes.orders_as_of_catalogue,
     changes.customer_history_features,
     classifier.join_training_set,
@@ -84,6 +88,11 @@ def test_json_is_parsed_once(spark, tiny_shop, query):
     assert plan_of(query(spark, tiny_shop)).count("from_json(") == 1
 
 
+def test_picking_the_rejects_parses_once(spark, tiny_shop):
+    lines = read_landed_lines(spark, open_folder(spark, tiny_shop).settings.raw_json_lines_path)
+    assert plan_of(rejected_texts(keep_rejected_text(parse_orders(lines)))).count("from_json(") == 1
+
+
 def test_xml_is_parsed_once(spark, tiny_shop):
     assert plan_of(changes.catalogue_reload_diff(spark, tiny_shop)).count("ArrowEvalPython") == 1
 

@@ -3,7 +3,9 @@
 The broken lines and files in these tests are made up.
 """
 
+import gzip
 import json
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -116,6 +118,20 @@ def test_feeds_merged_in_pieces_and_backwards_give_the_same_table_and_totals(spa
     assert_same_rows(stored.select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (changes.orders_upsert, changes.ORDERS_UPSERT_SQL),
+        (changes.daily_totals_incremental, changes.DAILY_TOTALS_INCREMENTAL_SQL),
+        (streams.stream_category_totals, streams.STREAM_CATEGORY_TOTALS_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_feed_too_large_to_broadcast_is_applied_exactly(spark, configured, sample_shop, query, sql):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert_same_rows(query(spark, sample_shop), run_sql(sample_shop, sql))
+
+
 def test_restating_twice_changes_no_figure_and_emptied_days_disappear(spark, settings):
     orders, feed = frame(spark, STORED, schemas.ORDERS), corrections(spark, (1, FEBRUARY), (4, FEBRUARY))
     incremental.store_daily_totals(orders, settings.curated_dir)
@@ -154,6 +170,19 @@ def test_an_incremental_load_resumes_without_losing_or_doubling(spark, settings,
     assert_same_rows(rejects.select("raw_text"), [("[",), ("[[",)])
 
 
+def test_an_incremental_load_does_not_open_handled_files(spark, settings):
+    def land_long_ago(content):
+        land(settings.raw_json_path, {"old.json.gz": content})
+        os.utime(f"{settings.raw_json_path}/old.json.gz", (1_700_000_000, 1_700_000_000))
+
+    land_long_ago(gzip.compress(b'[{"order_id":1}]'))
+    incremental.load_new_order_files(spark, settings)
+    land_long_ago(b"reading this as gzip would fail the job")
+    land(settings.raw_json_path, {"new.json": '[{"order_id":2}]'})
+    incremental.load_new_order_files(spark, settings)
+    assert_same_rows(spark.read.parquet(settings.appended_orders_path).select("order_id"), [(1,), (2,)])
+
+
 @pytest.fixture
 def run_with_a_stop(monkeypatch):
     """Run a streaming job, stop it after its second batch is written but not committed, and resume."""
