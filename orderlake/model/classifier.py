@@ -13,7 +13,7 @@ from orderlake.functions.measures import WEIGHT, sum_or_zero, weighted_count, we
 from orderlake.model.examples import label
 from orderlake.model.features import CATEGORY_INDEX, fit_preparation
 from orderlake.model.spec import DEFAULT_SPEC, ModelSpec
-from orderlake.operators.sizes import for_iteration
+from orderlake.operators.sizes import merge_small_tasks
 from orderlake.operators.summaries import summary_rows
 from orderlake.session import run_together
 
@@ -70,7 +70,7 @@ def fit_classifier(
             f"training needs both labels, but {balance.positives} of {balance.rows} training rows "
             f"reach the large-order threshold of {spec.threshold}"
         )
-    prepared = preparation.transform(for_iteration(training))
+    prepared = preparation.transform(merge_small_tasks(training))
     if spec.algorithm == "boosted":
         return PipelineModel([*preparation.stages, _fit_boosted(prepared, spec)])
     return PipelineModel([*preparation.stages, _fit_logistic(prepared, spec, balance)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.fields import order_amount
 from orderlake.functions.measures import WEIGHT
 from orderlake.operators.joins import count_copies
-from orderlake.operators.sizes import for_iteration
+from orderlake.operators.sizes import merge_small_tasks
 from orderlake.session import run_together
 from orderlake.storage.scratch import materialize
 
@@ -36,7 +36,7 @@ def _with_features(points: DataFrame) -> DataFrame:
 def _cluster(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     return KMeans(
         k=segments, seed=seed, maxIter=50, tol=0.01, weightCol=WEIGHT, predictionCol="segment"
-    ).fit(_with_features(for_iteration(points)))
+    ).fit(_with_features(merge_small_tasks(points)))
 
 
 def buyer_segments(orders: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:

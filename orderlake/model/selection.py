@@ -37,7 +37,7 @@ from orderlake.session import run_together
 def _trial_auc(
     training: DataFrame, test: DataFrame, spec: ModelSpec, preparation: PipelineModel | None = None
 ) -> float | None:
-    """Fit on one set and judge on another; None unless each holds both labels."""
+    """Fit on one set and test on another; None unless each holds both labels."""
     try:
         model = fit_classifier(training, spec, preparation)
     except SingleLabelError:
@@ -71,8 +71,8 @@ def tune_penalty(
     preparation = fit_preparation(training, spec)
 
     def validate(penalty: float, held_back: int) -> float | None:
-        fitted_on, judged_on = training.where(fold != held_back), training.where(fold == held_back)
-        return _trial_auc(fitted_on, judged_on, replace(spec, penalty=penalty), preparation)
+        fitted_on, tested_on = training.where(fold != held_back), training.where(fold == held_back)
+        return _trial_auc(fitted_on, tested_on, replace(spec, penalty=penalty), preparation)
 
     def cross_validate(penalty: float) -> float | None:
         aucs = run_together(orders.sparkSession, [partial(validate, penalty, n) for n in range(folds)])
@@ -150,7 +150,7 @@ def backtest_quarters(
     quarter_of_order = F.when(F.year("order_date") == year, F.quarter("order_date")).otherwise(0)
     examples = weighted_examples(dated, customers, products, spec.input_columns, quarter=quarter_of_order)
 
-    def judge(number: int) -> dict[str, Column]:
+    def trial(number: int) -> dict[str, Column]:
         is_past, is_current = F.col("quarter") < number, F.col("quarter") == number
         return {
             "quarter_start": F.lit(date(year, 3 * number - 2, 1)),
@@ -160,5 +160,5 @@ def backtest_quarters(
             "auc": _double(_trial_auc(examples.where(is_past), examples.where(is_current), spec)),
         }
 
-    rows = run_together(orders.sparkSession, [partial(judge, number) for number in (1, 2, 3, 4)])
+    rows = run_together(orders.sparkSession, [partial(trial, number) for number in (1, 2, 3, 4)])
     return summary_rows(examples, rows)

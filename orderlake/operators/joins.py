@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import WEIGHT
-from orderlake.operators.sizes import fits_broadcast
+from orderlake.operators.membership import possible_matches
+from orderlake.operators.sizes import estimated_bytes, fits_broadcast
 from orderlake.operators.skew import lookup
 
 
@@ -19,6 +20,13 @@ def with_list_price(products: DataFrame) -> DataFrame:
     return products.withColumnRenamed("price", "list_price")
 
 
+def _needed_rows(dimension: DataFrame, orders: DataFrame, key: str) -> DataFrame:
+    """Cut a large dimension down to what a smaller delivery refers to, so that the rest is not shuffled."""
+    if fits_broadcast(dimension) or estimated_bytes(orders) >= estimated_bytes(dimension):
+        return dimension
+    return possible_matches(dimension, orders, key)
+
+
 def join_dimensions(
     orders: DataFrame, *, customers: DataFrame | None = None, products: DataFrame | None = None
 ) -> DataFrame:
@@ -26,7 +34,7 @@ def join_dimensions(
     joined = orders
     for key, dimension in (("customer_id", customers), ("product_id", products)):
         if dimension is not None:
-            joined = lookup(joined, dimension, [key], key_source=orders)
+            joined = lookup(joined, _needed_rows(dimension, orders, key), [key], key_source=orders)
     return joined.select(*orders.columns, *[c for c in joined.columns if c not in orders.columns])
 
 

@@ -9,12 +9,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.measures import sum_or_zero
 from orderlake.operators.sizes import broadcast_limit, fits_broadcast
 from orderlake.operators.skew import lookup
-from orderlake.storage.scratch import materialize
 
 _MAY_MATCH = "_may_match"
 
+# What a broadcast row takes besides its key.
+_ROW_BYTES = 16
+
 # A key sets four bits of one 64-bit word. At its usual load the filter lets 0.5% of other keys pass,
 # and at the greatest load half of them. Its words never take more than 64 MiB.
 _WORDS_PER_BLOCK = 16
@@ -35,15 +38,27 @@ def _place(key: Column, blocks: int) -> tuple[Column, Column, Column]:
     return draw(32, blocks), draw(24, _WORDS_PER_BLOCK), reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
-def _screened(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Add a column that is true for every row whose key is among the members, and for few others."""
-    if broadcast_limit(rows) < 0 or (count := members.count()) > MAX_FILTERED_KEYS:
+def _count_unless_few(keys: DataFrame) -> int | None:
+    """The number of keys, or None if they are few enough to broadcast.
+
+    The optimiser's estimate ignores filters, so keys that it finds too large are measured.
+    """
+    if fits_broadcast(keys):
+        return None
+    key_bytes = F.octet_length(keys[0].cast("string"))
+    count, size = keys.agg(F.count(key_bytes), sum_or_zero(key_bytes + _ROW_BYTES)).first()
+    return None if size <= broadcast_limit(keys) else count
+
+
+def _screened(rows: DataFrame, keys: DataFrame, key: str, count: int) -> DataFrame:
+    """Add a column that is true for every row whose key is among the `count` keys, and for few others."""
+    if broadcast_limit(rows) < 0 or count > MAX_FILTERED_KEYS:
         return rows.withColumn(_MAY_MATCH, F.lit(True))
     blocks = min(_MAX_BLOCKS, 1 + count // _USUAL_KEYS_PER_BLOCK)
     block, word, bits = _place(F.col(key).cast(rows.schema[key].dataType), blocks)
     words = [F.bit_or(F.when(F.col("word") == n, F.col("bits"))) for n in range(_WORDS_PER_BLOCK)]
     bloom = (
-        members.select(block.alias("_block"), word.alias("word"), bits.alias("bits"))
+        keys.select(block.alias("_block"), word.alias("word"), bits.alias("bits"))
         .groupBy("_block")
         .agg(F.array(*words).alias("_words"))
     )
@@ -57,19 +72,16 @@ def _screened(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
 def possible_matches(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """Every row whose `key` occurs in `members`, and perhaps others, which the caller must tolerate."""
     keys = members.select(key)
-    if fits_broadcast(keys):
+    if (count := _count_unless_few(keys)) is None:
         return rows.join(F.broadcast(keys), key, "left_semi")
-    return _screened(rows, keys, key).where(F.col(_MAY_MATCH)).drop(_MAY_MATCH)
+    return _screened(rows, keys, key, count).where(F.col(_MAY_MATCH)).drop(_MAY_MATCH)
 
 
 def without_matches(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """Exactly the rows whose `key` does not occur in `members`, as an anti join would give them."""
     keys = members.select(key)
-    if not fits_broadcast(keys):
-        # The estimate ignores filters. Writing the keys down shows their true size.
-        keys = materialize(keys)
-    if fits_broadcast(keys):
+    if (count := _count_unless_few(keys)) is None:
         return rows.join(F.broadcast(keys), key, "left_anti")
-    screened = _screened(rows, keys, key)
+    screened = _screened(rows, keys, key, count)
     cleared = lookup(screened.where(F.col(_MAY_MATCH)), keys, [key], "left_anti")
     return cleared.unionByName(screened.where(~F.col(_MAY_MATCH))).drop(_MAY_MATCH)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-# Compressed input that repays starting a task: for one costly pass, and for dozens of cheap ones.
+# Compressed input that repays starting a task, for costly work such as parsing and for cheap work.
 _BYTES_PER_COSTLY_TASK = 128 << 10
-_BYTES_PER_REPEATED_TASK = 512 << 10
+_BYTES_PER_CHEAP_TASK = 512 << 10
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -25,6 +25,17 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= broadcast_limit(frame)
 
 
+def _cores(frame: DataFrame) -> int:
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
+def task_count(frame: DataFrame) -> int:
+    """How many tasks costly work on `frame` deserves: one per core, unless it is tiny or large."""
+    size = estimated_bytes(frame)
+    full_splits = size // _sql_settings(frame).filesMaxPartitionBytes()
+    return max(1, full_splits, min(_cores(frame), size // _BYTES_PER_COSTLY_TASK))
+
+
 def use_all_cores(frame: DataFrame, key: str) -> DataFrame:
     """Spread an input that has fewer file splits than there are cores; larger ones are not shuffled.
 
@@ -33,12 +44,12 @@ def use_all_cores(frame: DataFrame, key: str) -> DataFrame:
     settings = _sql_settings(frame)
     if frame.isStreaming or (size := estimated_bytes(frame)) > settings.filesMaxPartitionBytes():
         return frame
-    tasks = min(frame.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_COSTLY_TASK)
-    has_fewer_splits = size <= (tasks - 1) * settings.filesOpenCostInBytes()
-    return frame.repartition(tasks, key) if tasks > 1 and has_fewer_splits else frame
+    tasks = task_count(frame)
+    has_fewer_splits = size < (tasks - 1) * settings.filesOpenCostInBytes()
+    return frame.repartition(tasks, key) if has_fewer_splits else frame
 
 
-def for_iteration(frame: DataFrame) -> DataFrame:
-    """Merge the tasks of a small input to an iterative fit, which would spend its time starting them."""
-    tasks = 1 + estimated_bytes(frame) // _BYTES_PER_REPEATED_TASK
-    return frame.coalesce(tasks) if tasks < frame.sparkSession.sparkContext.defaultParallelism else frame
+def merge_small_tasks(frame: DataFrame) -> DataFrame:
+    """Give a small input few tasks, where each costs a file or has to be started again and again."""
+    tasks = 1 + estimated_bytes(frame) // _BYTES_PER_CHEAP_TASK
+    return frame.coalesce(tasks) if tasks < _cores(frame) else frame

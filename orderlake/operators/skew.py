@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.fields import any_missing
 from orderlake.functions.measures import sum_or_zero
 from orderlake.operators.sizes import fits_broadcast
 
@@ -13,13 +14,14 @@ SALT = "_salt"
 
 # Rows are counted per hash bucket, so a task's counts stay this small however many keys there are.
 _BUCKETS = 1 << 16
+_NULL_BUCKET = -1
 
 # Keys are salted until none holds more than about this fraction of the rows, or one partition's share.
 _FINEST_SHARE = 1 / 2000
 
 
 def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    return F.when(any_missing(*keys), _NULL_BUCKET).otherwise(F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)))
 
 
 def _crowded_buckets(frame: DataFrame, keys: Sequence[str], min_share: float) -> tuple[dict[int, float], int]:
@@ -62,8 +64,10 @@ def salt_heavy_keys(
 
     One scan of the key columns finds the hash buckets of the heavy keys, null included. The facts in
     such a bucket are divided among as many salts as its share of the rows needs, and its partners are
-    copied to each. All other rows get salt 0 and no copies. A row's salt comes from the partition it
-    is in, which spreads identical rows too and is the same when a lost task is run again.
+    copied to each. All other rows get salt 0 and no copies, and partners without a key, which match
+    nothing, are left out. A row's salt comes from the partition it is in, which spreads identical rows
+    too and is the same when a lost task is run again.
+
     `key_source` is a cheaper frame with the facts' key distribution.
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -78,7 +82,7 @@ def salt_heavy_keys(
     partners = partners.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
     return (
         facts.withColumn(SALT, F.spark_partition_id() % salts),
-        partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+        partners.dropna(subset=list(keys)).withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 

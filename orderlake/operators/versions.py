@@ -75,7 +75,11 @@ def touched_places(changes: DataFrame) -> list:
     return [row.place for row in changes.select(F.inline("places")).distinct().collect()]
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """`stored` with each changed record's rows replaced, whole, by its one new row."""
-    untouched = without_matches(with_merge_columns(stored), changes.where("replaces"), key)
-    return untouched.unionByName(changes.drop("replaces", "places"), allowMissingColumns=True)
+def kept_rows(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The stored rows that `changes` do not replace."""
+    return without_matches(with_merge_columns(stored), changes.where("replaces"), key)
+
+
+def new_rows(changes: DataFrame) -> DataFrame:
+    """The one row that each changed record has from now on."""
+    return changes.drop("replaces", "places")

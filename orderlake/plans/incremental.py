@@ -9,17 +9,16 @@ from pyspark.sql.types import BooleanType, IntegerType
 
 from orderlake import schemas
 from orderlake.operators.skew import lookup
-from orderlake.operators.versions import apply_changes, pending_changes, touched_places
+from orderlake.operators.versions import kept_rows, new_rows, pending_changes, touched_places
 from orderlake.plans.loads import write_landed_orders
 from orderlake.plans.merges import merge_order_feed, orders_table
 from orderlake.reports.dashboard import daily_totals
-from orderlake.session import persisted
 from orderlake.settings import Settings
 from orderlake.sources.landing import list_landed_files, read_landed_files
 from orderlake.sources.tables import Lake, read_all_columns, read_table
 from orderlake.storage import files, partitions
-from orderlake.storage.scratch import materialize
-from orderlake.storage.tables import BATCH_ID, clustered, write_table
+from orderlake.storage.scratch import materialize, scratch_table
+from orderlake.storage.tables import BATCH_ID, MONTH_COLUMNS, rebalanced, write_table
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +82,8 @@ def compact_orders(spark: SparkSession, settings: Settings) -> None:
     if not parts:
         log.warning("no orders in %s or %s; the table stays as it is", *paths)
         return
-    orders_table(settings).replace(reduce(DataFrame.unionByName, [p.drop(LOAD_RUN, BATCH_ID) for p in parts]))
+    orders = reduce(DataFrame.unionByName, [part.drop(LOAD_RUN, BATCH_ID) for part in parts])
+    write_table(rebalanced(orders, MONTH_COLUMNS), settings.processing_orders_path, MONTH_COLUMNS)
 
 
 def _stored_form(totals: DataFrame, is_restated: bool) -> DataFrame:
@@ -92,7 +92,7 @@ def _stored_form(totals: DataFrame, is_restated: bool) -> DataFrame:
 
 def store_daily_totals(orders: DataFrame, path: str) -> None:
     totals = _stored_form(daily_totals(orders), is_restated=False)
-    write_table(clustered(totals, _TOTALS_FOLDERS), path, _TOTALS_FOLDERS)
+    write_table(rebalanced(totals, _TOTALS_FOLDERS), path, _TOTALS_FOLDERS)
 
 
 def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -107,19 +107,20 @@ def restate_daily_totals(orders: DataFrame, feed: DataFrame, path: str) -> None:
     """
     spark, day = orders.sparkSession, F.col("order_date")
     partitions.recover(spark, path)
-    with persisted(pending_changes(orders, feed, "order_id", day)) as changes:
+    with scratch_table(pending_changes(orders, feed, "order_id", day)) as changes:
         days = touched_places(changes)
         is_touched = F.coalesce(day.isin([d for d in days if d]), F.lit(False))
         if None in days:
             is_touched |= day.isNull()
-        restated = daily_totals(apply_changes(orders.where(is_touched), changes, "order_id"))
+        kept = kept_rows(orders.where(is_touched), changes, "order_id")
+        restated = daily_totals(kept.unionByName(new_rows(changes), allowMissingColumns=True))
 
         folders = {partitions.folder_of(order_year=d and d.year) for d in days}
         neighbours = read_daily_totals(spark, path).where(
             partitions.in_folders(_TOTALS_FOLDERS, folders) & ~is_touched
         )
         rows = neighbours.unionByName(_stored_form(restated, is_restated=True))
-        partitions.replace_folders(rows, path, _TOTALS_FOLDERS, folders)
+        partitions.replace_folders(rebalanced(rows, _TOTALS_FOLDERS), path, _TOTALS_FOLDERS, folders)
 
 
 def rebuild_daily_totals(spark: SparkSession, settings: Settings) -> None:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from orderlake import schemas
 from orderlake.functions.text import WHITE_SPACE
@@ -80,17 +80,19 @@ def write_landed_orders(
 ) -> None:
     """Parse landed order texts once, and write both the typed orders and the rejected texts."""
     with persisted(decode_orders(landed, settings)) as decoded:
+        orders = cleanse_orders(accepted_rows(decoded))
+        if partition_by:
+            orders = clustered(orders, partition_by)
         run_together(
             landed.sparkSession,
             [
-                lambda: write_table(cleanse_orders(accepted_rows(decoded)), table_path, partition_by),
+                lambda: write_table(orders, table_path, partition_by),
                 lambda: write_table(rejected_texts(decoded), quarantine_path),
             ],
         )
 
 
 def _replace_orders(landed: DataFrame, settings: Settings) -> None:
-    # A delivery holds orders of few months, so each task writes to few folders without a shuffle.
     table_path, quarantine_path = settings.processing_orders_path, settings.quarantine_path("orders")
     write_landed_orders(landed, settings, table_path, quarantine_path, MONTH_COLUMNS)
 
@@ -118,8 +120,7 @@ def quarantine_order_rejects(spark: SparkSession, settings: Settings) -> None:
 
 def _replace_customers(customers: DataFrame, buckets: int, settings: Settings) -> None:
     cleansed = cleanse_customers(customers, settings.adult_age, settings.trim_text)
-    placed = clustered(with_bucket(cleansed, "customer_id", buckets), [BUCKET])
-    write_table(placed, settings.processing_customers_path, [BUCKET])
+    write_table(with_bucket(cleansed, buckets), settings.processing_customers_path, [BUCKET])
 
 
 def load_customers(spark: SparkSession, settings: Settings) -> None:
@@ -134,7 +135,7 @@ def load_products(spark: SparkSession, settings: Settings) -> None:
     with persisted(decode_products(landed, settings)) as decoded:
         write_table(rejected_texts(decoded), settings.quarantine_path("products"))
         products = cleanse_products(accepted_rows(decoded), settings.premium_price)
-        placed = with_bucket(products, "product_id", bucket_count(landed))
+        placed = with_bucket(products, bucket_count(landed))
         if not write_table_unless_empty(placed, settings.processing_products_path, [BUCKET]):
             log.warning("no products in %s; the table stays as it is", settings.raw_xml_path)
 
@@ -144,10 +145,10 @@ def _with_inferred_schema(
 ) -> DataFrame:
     """Typed rows with a column for every field that occurs.
 
-    Only the fields that `cleanse` derives columns from have their type fixed in advance.
+    Only the fields that `cleanse` derives columns from, and ids kept as text, have their type fixed in advance.
     """
     records = explode_records(parsed)
-    fixed = StructType([field for field in declared if field.name not in schemas.KEY_COLUMNS])
+    fixed = StructType([f for f in declared if f.name not in schemas.KEY_COLUMNS or f.dataType == StringType()])
     reserved = [*cleanse(apply_schema(records, fixed)).columns, BUCKET]
     return apply_schema(records, schemas.columns(declared, infer_schema(records, reserved)))
 
@@ -158,14 +159,14 @@ def load_inferred(spark: SparkSession, settings: Settings) -> None:
     def orders() -> None:
         parsed = parse_orders(landed_orders(spark, settings))
         with persisted(keep_rejected_text(parsed)) as kept:
-            rows = cleanse_orders(_with_inferred_schema(kept, schemas.ORDERS, cleanse_orders))
+            rows = cleanse_orders(_with_inferred_schema(kept, settings.declared(schemas.ORDERS), cleanse_orders))
             write_table(rows, settings.processing_orders_path, MONTH_COLUMNS)
             write_table(rejected_texts(kept), settings.quarantine_path("orders"))
 
     def customers() -> None:
         landed = read_landed_files(spark, settings.raw_csv_path)
         with persisted(parse_customers(landed).select("records")) as kept:
-            rows = _with_inferred_schema(kept, schemas.CUSTOMERS, cleanse_customers)
+            rows = _with_inferred_schema(kept, settings.declared(schemas.CUSTOMERS), cleanse_customers)
             _replace_customers(rows, bucket_count(landed), settings)
 
     run_together(spark, [orders, customers])

@@ -10,23 +10,21 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 
 from orderlake import schemas
 from orderlake.operators.cleanse import cleanse_customers, cleanse_orders, cleanse_products
-from orderlake.operators.versions import (
-    apply_changes,
-    pending_changes,
-    touched_places,
-    with_merge_columns,
-)
+from orderlake.operators.sizes import merge_small_tasks
+from orderlake.operators.versions import kept_rows, new_rows, pending_changes, touched_places, with_merge_columns
 from orderlake.plans.loads import decode_orders, landed_orders
-from orderlake.session import persisted, run_together
+from orderlake.session import run_together
 from orderlake.settings import Settings
 from orderlake.sources.records import accepted_rows
 from orderlake.sources.tables import Lake, read_all_columns
 from orderlake.storage import partitions
+from orderlake.storage.scratch import scratch_table
 from orderlake.storage.tables import (
     BUCKET,
     MONTH_COLUMNS,
     bucket_count,
     clustered,
+    rebalanced,
     with_bucket,
     write_table,
 )
@@ -42,16 +40,11 @@ class ProcessedTable:
     folder_columns: Sequence[str]
     cleanse: Callable[[DataFrame], DataFrame]
 
-    def _prepare(self, rows: DataFrame, whole_table: DataFrame) -> DataFrame:
-        cleansed = self.cleanse(rows)
-        if BUCKET in self.folder_columns:
-            return with_bucket(cleansed, self.key, bucket_count(whole_table))
-        return cleansed
-
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table with `rows` and their derived columns."""
-        prepared = clustered(self._prepare(rows, rows), self.folder_columns)
-        write_table(prepared, self.path, self.folder_columns)
+        cleansed, columns = self.cleanse(rows), self.folder_columns
+        placed = with_bucket(cleansed, bucket_count(rows)) if BUCKET in columns else clustered(cleansed, columns)
+        write_table(placed, self.path, columns)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored columns, and the version and `origin` that merges have given each row."""
@@ -73,11 +66,15 @@ class ProcessedTable:
     def _merge(self, feed: DataFrame) -> None:
         partitions.recover(feed.sparkSession, self.path)
         stored, columns = self.read(feed.sparkSession), self.folder_columns
-        prepared, folder = self._prepare(feed, stored), partitions.folder_name(columns)
-        with persisted(pending_changes(stored, prepared, self.key, folder)) as changes:
+        versions = self.cleanse(feed)
+        if BUCKET in columns:
+            versions = with_bucket(versions, bucket_count(stored), self.key)
+        with scratch_table(pending_changes(stored, versions, self.key, partitions.folder_name(columns))) as changes:
             folders = touched_places(changes)
-            affected = stored.where(partitions.in_folders(columns, folders))
-            merged = apply_changes(affected, changes, self.key)
+            affected = merge_small_tasks(stored.where(partitions.in_folders(columns, folders)))
+            # The kept rows are read folder by folder, so only the new ones need gathering.
+            kept, added = kept_rows(affected, changes, self.key), rebalanced(new_rows(changes), columns)
+            merged = kept.unionByName(added, allowMissingColumns=True)
             partitions.replace_folders(merged, self.path, columns, folders)
 
 
@@ -135,7 +132,7 @@ def replace_month(orders: DataFrame, path: str, year: int, month: int) -> None:
     rows = cleanse_orders(orders.where(F.col("order_date").between(first_day, F.last_day(first_day))))
     partitions.recover(orders.sparkSession, path)
     folder = partitions.folder_of(order_year=year, order_month=month)
-    partitions.replace_folders(rows, path, MONTH_COLUMNS, [folder])
+    partitions.replace_folders(clustered(rows, MONTH_COLUMNS), path, MONTH_COLUMNS, [folder])
 
 
 def reload_month(spark: SparkSession, settings: Settings) -> None:

@@ -8,7 +8,7 @@ from orderlake.reports.dashboard import dashboard_document
 from orderlake.session import run_together
 from orderlake.settings import Settings
 from orderlake.sources.tables import Lake
-from orderlake.storage.tables import write_report, write_sized_files, write_table
+from orderlake.storage.tables import write_file_count, write_report, write_sized_files, write_table
 
 PRICE_HISTORY = "product_price_history"
 ORDERS_EXPORT = "orders_export"
@@ -34,6 +34,12 @@ def publish_price_history(spark: SparkSession, settings: Settings) -> None:
 
 
 def export_orders(spark: SparkSession, settings: Settings) -> None:
-    """Replace a flat copy of the orders, in evenly filled files of up to `rows_per_file` rows."""
-    orders = Lake(spark, settings).orders()
-    write_sized_files(orders, settings.curated_path(ORDERS_EXPORT), settings.rows_per_file)
+    """Replace a flat copy of the orders, in evenly filled files.
+
+    There are `file_count` files if that is set, else as many as `rows_per_file` calls for.
+    """
+    orders, path = Lake(spark, settings).orders(), settings.curated_path(ORDERS_EXPORT)
+    if settings.file_count:
+        write_file_count(orders, path, settings.file_count)
+    else:
+        write_sized_files(orders, path, settings.rows_per_file)

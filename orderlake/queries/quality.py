@@ -218,7 +218,7 @@ def order_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDER_ARRIVAL_DELAYS_SQL = f"""{TABLES_SQL},
-judged AS (
+timed AS (
     SELECT *, sent_at::DATE - order_date <= within_days AS in_time
     FROM (SELECT unnest({list(consistency.HORIZON_DAYS)}) AS within_days)
     LEFT JOIN deliveries ON order_date IS NOT NULL
@@ -227,4 +227,4 @@ SELECT within_days, count(*) FILTER (in_time) AS delivery_count,
        delivery_count / nullif(count(order_date), 0) AS delivery_share,
        CASE WHEN round(sum(total_amount), 2) <> 0
             THEN coalesce(sum(total_amount) FILTER (in_time), 0) / sum(total_amount) END AS revenue_share
-FROM judged GROUP BY within_days"""
+FROM timed GROUP BY within_days"""

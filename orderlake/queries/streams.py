@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from orderlake import schemas
 from orderlake.model.evaluation import daily_tracking
+from orderlake.operators.sizes import task_count
 from orderlake.plans.incremental import compact_orders, load_new_order_files
 from orderlake.plans.merges import customers_table, products_table
 from orderlake.queries.changes import CUSTOMERS_UPSERT_SQL
@@ -23,15 +24,13 @@ from orderlake.queries.folder import (
 )
 from orderlake.session import run_together
 from orderlake.settings import Settings
-from orderlake.sources.landing import read_landed_lines
-from orderlake.sources.tables import Lake, read_if_written, read_table
+from orderlake.sources.tables import read_if_written, read_table
 from orderlake.streaming import tables, totals
-from orderlake.streaming.runner import StreamJob, replay
+from orderlake.streaming.runner import StreamJob, replay_lines, replay_table
 
 
 def _replay_order_lines(spark: SparkSession, settings: Settings) -> None:
-    lines = replay(read_landed_lines(spark, settings.raw_json_lines_path))
-    tables.ingest_order_lines(lines, settings).awaitTermination()
+    tables.ingest_order_lines(replay_lines(spark, settings.raw_json_lines_path), settings).awaitTermination()
 
 
 def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +54,8 @@ def orders_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live daily totals after all stored orders have arrived."""
     settings = reporting_settings(spark, data_dir)
-    totals.track_daily_totals(replay(Lake(spark, settings).orders()), settings).awaitTermination()
+    orders = replay_table(spark, settings.processing_orders_path, schemas.ORDERS)
+    totals.track_daily_totals(orders, settings).awaitTermination()
     return read_if_written(spark, settings.curated_path(totals.LIVE_DAILY_TOTALS), schemas.DAILY_TOTALS)
 
 
@@ -63,7 +63,7 @@ STREAM_DAILY_TOTALS_SQL = f"{TABLES_SQL} SELECT order_date, {TOTALS_SQL} FROM sa
 
 
 def _replay_order_feed(spark: SparkSession, settings: Settings, start: StreamJob) -> None:
-    start(replay(Lake(spark, settings).order_feed()), settings).awaitTermination()
+    start(replay_table(spark, settings.order_feed_path, schemas.ORDER_FEED), settings).awaitTermination()
 
 
 def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,8 @@ GROUP BY ALL"""
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order feed without resends."""
-    settings = reporting_settings(spark, data_dir)
+    partitions = task_count(open_folder(spark, data_dir).order_feed())
+    settings = reporting_settings(spark, data_dir, state_partitions=partitions)
     _replay_order_feed(spark, settings, tables.deduplicate_orders)
     schema = schemas.columns(schemas.ORDERS, total_amount=DoubleType())
     return read_if_written(spark, settings.curated_path(tables.DISTINCT_ORDERS), schema)
@@ -110,7 +111,8 @@ def stream_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue after the product feed was merged into it batch by batch."""
     settings = loading_settings(spark, data_dir)
     products_table(settings).replace(open_folder(spark, data_dir).products())
-    tables.merge_products(replay(Lake(spark, settings).product_feed()), settings).awaitTermination()
+    feed = replay_table(spark, settings.product_feed_path, schemas.PRODUCT_FEED)
+    tables.merge_products(feed, settings).awaitTermination()
     return read_table(spark, settings.processing_products_path, schemas.PROCESSED_PRODUCTS)
 
 
@@ -124,7 +126,8 @@ def stream_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed customers table after the customer feed was merged into it batch by batch."""
     settings = loading_settings(spark, data_dir)
     customers_table(settings).replace(open_folder(spark, data_dir).customers())
-    tables.merge_customers(replay(Lake(spark, settings).customer_feed()), settings).awaitTermination()
+    feed = replay_table(spark, settings.customer_feed_path, schemas.CUSTOMER_FEED)
+    tables.merge_customers(feed, settings).awaitTermination()
     return read_table(spark, settings.processing_customers_path, schemas.PROCESSED_CUSTOMERS)
 
 

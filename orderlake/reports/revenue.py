@@ -60,7 +60,7 @@ def revenue_anomalies(
 ) -> DataFrame:
     """Each day's revenue against the mean and spread of the `baseline_days` before it.
 
-    Days without orders count as zero and are judged too. A day is reported if at least
+    Days without orders count as zero and can be flagged too. A day is reported if at least
     `min_trading_days` of its baseline had orders and trading goes on within `baseline_days`.
     Each trading day is handed to the days around it, so stray dates add no decades of empty calendar.
     """

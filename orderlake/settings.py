@@ -57,11 +57,14 @@ class Settings:
     text_keys: bool = False
     trim_text: bool = True
     month: str = ""
+    file_count: int = 0
     rows_per_file: int = 5_000_000
     run_id: str = ""
     retry_delay_seconds: float = 300.0
     trigger_interval: str = ""
     files_per_batch: int = 1000
+    # For state that grows with the orders, fixed at the stream's first start; 0 is Spark's own setting.
+    state_partitions: int = 0
 
     @classmethod
     def from_environment(

@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 )
 
 from orderlake.functions import text as rules
-from orderlake.sources.records import EXTRA_FIELDS, convert
+from orderlake.sources.records import EXTRA_FIELDS, convert, without_repeated_extras
 
 # Where several types fit equally many values, the first is taken.
 _PLAIN_TYPES = {"boolean": BooleanType(), "bigint": LongType(), "double": DoubleType(), "date": DateType()}
@@ -96,6 +96,5 @@ def apply_schema(records: DataFrame, schema: StructType) -> DataFrame:
     def is_left_over(name: Column, value: Column) -> Column:
         return value.isNotNull() & (F.array_position(held.cast("array<string>"), name) == 0)
 
-    return records.select(record, typed.alias("typed")).select(
-        "typed.*", F.map_filter(record, is_left_over).alias(EXTRA_FIELDS)
-    )
+    left_over = F.map_filter(record, is_left_over).alias(EXTRA_FIELDS)
+    return without_repeated_extras(records.select(record, typed.alias("typed")).select("typed.*", left_over))

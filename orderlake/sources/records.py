@@ -52,6 +52,14 @@ def keep_rejected_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("raw_text", raw_text).select(*schemas.REJECTS.fieldNames(), "records")
 
 
+def without_repeated_extras(rows: DataFrame) -> DataFrame:
+    """Keep the first of an extra field that a JSON object gives twice; a map may hold a key only once."""
+    extras = F.col(EXTRA_FIELDS)
+    names = F.array_distinct(F.map_keys(extras))
+    first_values = F.map_from_arrays(names, F.transform(names, lambda name: extras[name]))
+    return rows.withColumn(EXTRA_FIELDS, F.when(F.size(extras) > 1, first_values).otherwise(extras))
+
+
 def decode(parsed: DataFrame, schema: StructType, padding: str = rules.SPACE) -> DataFrame:
     """One typed row per record and one row per rejected text, in a single pass over the texts.
 
@@ -59,7 +67,7 @@ def decode(parsed: DataFrame, schema: StructType, padding: str = rules.SPACE) ->
     those that `schema` does not declare are kept as text in the map `extra_fields`.
     """
     record, declared = F.col("record"), schema.fieldNames()
-    return (
+    return without_repeated_extras(
         keep_rejected_text(parsed)
         .withColumn("record", F.explode_outer("records"))
         .where(record.isNotNull() | F.col("raw_text").isNotNull())

@@ -18,11 +18,16 @@ def with_finite_price(frame: DataFrame) -> DataFrame:
     return frame.withColumn("price", finite(F.col("price"))) if "price" in frame.columns else frame
 
 
+def _quoted(name: str) -> str:
+    """A column name that upstream chose, which may hold dots or backticks, as an identifier."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of a Parquet table; one that its files lack is null."""
     table = spark.read.schema(schema).parquet(path)
     # Spark appends the partition columns, whether or not they are declared.
-    return with_finite_price(table.to(StructType([table.schema[field.name] for field in schema])))
+    return with_finite_price(table.select(*map(_quoted, schema.fieldNames())))
 
 
 def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

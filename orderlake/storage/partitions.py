@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.storage import files
-from orderlake.storage.tables import clustered, write_table
+from orderlake.storage.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def replace_folders(
         return
     spark = rows.sparkSession
     change = files.NewFolder(spark, f"{path}/{_STAGING}")
-    write_table(clustered(rows, columns), f"{change.path}/rows", columns)
+    write_table(rows, f"{change.path}/rows", columns)
     plan = {"schema": rows.schema.jsonValue(), "columns": list(columns), "folders": list(folders)}
     files.write_json(spark, f"{change.path}/plan.json", plan)
     files.mark(spark, f"{change.path}/ready")

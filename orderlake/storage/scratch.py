@@ -1,6 +1,8 @@
 """Scratch folders on storage that every executor shares, and lineage cuts kept in them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +21,18 @@ def _shared_root(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
+def _new_folder(spark: SparkSession) -> NewFolder:
+    return NewFolder(spark, _shared_root(spark), prefix="orderlake-")
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under `spark.checkpoint.dir` that is removed when the application ends."""
-    folder = NewFolder(spark, _shared_root(spark), prefix="orderlake-")
+    folder = _new_folder(spark)
     folder.remove_at_exit()
     return folder.path
 
@@ -31,6 +42,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and tells the optimiser the true size.
     """
-    path = f"{scratch_folder(frame.sparkSession)}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_folder(frame.sparkSession))
+
+
+@contextmanager
+def scratch_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a stream does not leave a table for each batch."""
+    folder = _new_folder(frame.sparkSession)
+    try:
+        yield _written(frame, folder.path)
+    finally:
+        folder.remove()

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.sizes import estimated_bytes
+from orderlake.operators.sizes import estimated_bytes, task_count
 
 MONTH_COLUMNS = ("order_year", "order_month")
 BUCKET = "bucket"
 BATCH_ID = "batch_id"
 
+_FEW_TASKS = 32
 _BUCKET_BYTES = 1 << 30
 _MAX_BUCKETS = 4096
 
@@ -26,7 +27,7 @@ def write_table_unless_empty(frame: DataFrame, path: str, partition_by: Sequence
     """Replace the table only if there are rows, so an empty export cannot wipe it."""
     if frame.isEmpty():
         return False
-    write_table(clustered(frame, partition_by), path, partition_by)
+    write_table(frame, path, partition_by)
     return True
 
 
@@ -43,12 +44,18 @@ def write_sized_files(frame: DataFrame, path: str, rows_per_file: int) -> None:
     write_file_count(frame, path, max(1, math.ceil(frame.count() / rows_per_file)))
 
 
-def clustered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+def rebalanced(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Gather each folder's rows before a partitioned write, so that it gets few, full files.
 
     Unlike `repartition`, a rebalance lets Spark split a folder that is too large for one task.
     """
-    return frame.hint("rebalance", *columns) if columns else frame
+    return frame.hint("rebalance", *columns)
+
+
+def clustered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`rebalanced`, unless the tasks are so few that each may add a file to every folder."""
+    tasks = task_count(frame)
+    return frame.coalesce(tasks) if tasks <= _FEW_TASKS else rebalanced(frame, columns)
 
 
 def bucket_count(table: DataFrame) -> int:
@@ -56,13 +63,14 @@ def bucket_count(table: DataFrame) -> int:
     return min(_MAX_BUCKETS, 1 + estimated_bytes(table) // _BUCKET_BYTES)
 
 
-def with_bucket(frame: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Add the folder of a table that has no date to partition by.
+def with_bucket(frame: DataFrame, buckets: int, key: str | None = None) -> DataFrame:
+    """Add the folder of a table that has no date to partition by: that of the row's task, or of its `key`.
 
-    Buckets only bound how much a merge rewrites. Nothing finds a row by its bucket, so the count
-    may grow with the table.
+    Buckets only bound how much a merge rewrites, and nothing finds a row by its bucket. So their
+    number may grow with the table, and a load can fill them without a shuffle.
     """
-    return frame.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    spread = F.xxhash64(key) if key else F.spark_partition_id()
+    return frame.withColumn(BUCKET, F.pmod(spread, F.lit(buckets)).cast("int"))
 
 
 def write_report(document: DataFrame, path: str) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from orderlake import schemas
 from orderlake.settings import Settings
 from orderlake.sources.landing import from_landing_table, from_text_lines, is_landing_table
-from orderlake.sources.tables import with_finite_price
+from orderlake.sources.tables import read_table, with_finite_price
 from orderlake.storage.scratch import scratch_folder
 from orderlake.storage.tables import BATCH_ID, write_table
 
@@ -38,16 +38,35 @@ def read_line_stream(spark: SparkSession, path: str, files_per_batch: int) -> Da
     return from_text_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path))
 
 
-def replay(table: DataFrame, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, for backfilling a streaming job.
+def _in_batches(spark: SparkSession, path: str, table: DataFrame, batches: int) -> DataFrame:
+    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
+    stream = read_feed_stream(spark, path, table.schema, min(files_per_batch, Settings.files_per_batch))
+    return stream.select(*table.columns)
 
-    The rows are unchanged. They are dealt to the batches in turn, so many arrive out of order.
+
+def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
+    """Any rows as a stream of several batches, for backfilling a streaming job.
+
+    The rows are copied unchanged. They are dealt to the batches in turn, so many arrive out of order.
     """
-    spark, folder = table.sparkSession, f"{scratch_folder(table.sparkSession)}/arrivals"
-    write_table(table.withColumn("turn", F.monotonically_increasing_id() % batches), folder, ["turn"])
-    file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    files_per_batch = max(1, math.ceil(file_count / batches))
-    return read_feed_stream(spark, folder, table.schema, files_per_batch).select(*table.columns)
+    spark, folder = rows.sparkSession, f"{scratch_folder(rows.sparkSession)}/arrivals"
+    write_table(rows.withColumn("turn", F.monotonically_increasing_id() % batches), folder, ["turn"])
+    return _in_batches(spark, folder, read_table(spark, folder, rows.schema), batches)
+
+
+def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
+    """A stored table as a stream. It is read in place, unless it has too few files to fill the batches."""
+    table = read_table(spark, path, schema)
+    if len(table.inputFiles()) < batches:
+        return replay(table, batches)
+    return _in_batches(spark, path, table, batches)
+
+
+def replay_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`replay_table` for landed JSON Lines."""
+    if is_landing_table(path):
+        return from_landing_table(replay_table(spark, path, schemas.LANDED_LINES))
+    return read_line_stream(spark, path, Settings.files_per_batch)
 
 
 def batch_path(path: str, batch_id: int) -> str:

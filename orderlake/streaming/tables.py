@@ -67,7 +67,8 @@ def deduplicate_orders(feed: DataFrame, settings: Settings) -> StreamingQuery:
         write_table(batch, batch_path(settings.curated_path(DISTINCT_ORDERS), batch_id))
 
     distinct = _first_sightings(feed).withColumn("total_amount", fields.order_amount())
-    return start_stream(distinct, write_batch, DISTINCT_ORDERS, settings, "update", _LARGE_STATE)
+    sizing = {"spark.sql.shuffle.partitions": str(settings.state_partitions)} if settings.state_partitions else {}
+    return start_stream(distinct, write_batch, DISTINCT_ORDERS, settings, "update", _LARGE_STATE | sizing)
 
 
 def _with_details(orders: DataFrame, lake: Lake) -> DataFrame:

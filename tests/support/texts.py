@@ -45,6 +45,7 @@ def order_lines(rng):
         *(f"[{ORDER}]", f"{ORDER}]", f"{ORDER}],[{ORDER}", ORDER + ']],"x":[[{}', ORDER + '],[{"seal":"1"}]]}'),
         *("", " \t\r", "\u00a0", "\f", ",", "[", "]", "null", "7", '"{}"', "{}", "{},", f"\ufeff{ORDER}"),
         *("{'price':1}", "{price:1}", '{"price":NaN}', '{"price":007}', '{"price":1,}', '{"price":1}/**/'),
+        '{"price":1,"price":1,"gift":true,"gift":true}',
         *('{"a":"\\q","price":2}', '{"a":"tab\there"}', '{"pr\\u0069ce":2}', '{"note":"' + "é\\n" * 50_000 + '"}'),
     ]
     sound = [_random_order(rng) for _ in range(1500)]

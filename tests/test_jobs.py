@@ -169,6 +169,12 @@ def test_new_fields_get_typed_columns(spark, raw_zone):
     assert ("tier", "string") in spark.read.parquet(raw_zone.processing_customers_path).dtypes
 
 
+def test_inference_leaves_text_keys_as_text(spark, raw_zone):
+    settings = replace(raw_zone, text_keys=True)
+    loads.load_inferred(spark, settings)
+    assert_same_rows(Lake(spark, settings).orders().select("product_id").distinct(), [("007",), ("5",)])
+
+
 def test_inferred_columns_are_described(spark, shop):
     columns = load_queries.load_inferred_schema(spark, shop).collect()
     described = {(row.dataset, row.column_name): row for row in columns}
@@ -244,6 +250,8 @@ def test_a_lake_is_maintained_and_queried_from_the_command_line(spark, raw_zone,
     run("reload-month", "--month", "2024-03")
     run("export-orders", "--rows-per-file", "15")
     assert len(spark.read.parquet(raw_zone.curated_path("orders_export")).inputFiles()) == 3
+    run("export-orders", "--file-count", "1")
+    assert len(spark.read.parquet(raw_zone.curated_path("orders_export")).inputFiles()) == 1
     cli.main(["query", "revenue.daily_totals", raw_zone.lake_root, "--output", str(tmp_path / "days")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "days")), [(None, 10, 510.0), (date(2024, 3, 1), 30, 1290.0)])
 

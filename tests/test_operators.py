@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import membership
 from orderlake.operators.components import connected_components
-from orderlake.operators.joins import join_dimensions_weighted
+from orderlake.operators.joins import join_dimensions, join_dimensions_weighted
 from orderlake.operators.ordered import largest_running_gap, roc_auc
 from orderlake.operators.skew import SALT, heavy_keys, lookup, salt_heavy_keys
 from orderlake.operators.temporal import as_of_join
@@ -67,6 +67,16 @@ def test_few_other_rows_pass_the_bloom_filter(spark, configured):
         assert 50_000 <= membership.possible_matches(rows, members, "id").count() < 50_000 + 0.01 * 950_000
 
 
+@pytest.mark.parametrize("limit", ["1", "10KB"])
+def test_a_small_delivery_narrows_a_large_dimension(spark, configured, limit):
+    orders = spark.range(-10, 200).select(F.nullif(F.col("id") % 70, F.lit(0)).alias("customer_id"))
+    customers = spark.range(100_000).select((F.col("id") % 50_000).alias("customer_id"), F.col("id").alias("age"))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = join_dimensions(orders, customers=customers)
+        assert plan_of(joined).count("BroadcastHashJoin") == 1
+        assert_same_rows(joined, orders.join(customers, "customer_id", "left"))
+
+
 def test_copies_in_a_dimension_become_a_weight(spark):
     orders = spark.range(100_000).select(F.lit(1).alias("customer_id"))
     customers = spark.range(100_000).select(F.lit(1).alias("customer_id"), F.lit(30).alias("age"))

@@ -1,5 +1,6 @@
 """Properties of the physical plans that keep the jobs fast on large data."""
 
+import os
 import re
 
 import pytest
@@ -15,8 +16,8 @@ from orderlake.sources.landing import read_landed_lines
 from orderlake.sources.order_json import parse_orders
 from orderlake.sources.records import keep_rejected_text, rejected_texts
 from orderlake.storage.partitions import in_folders
-from orderlake.storage.scratch import materialize
-from orderlake.storage.tables import MONTH_COLUMNS
+from orderlake.storage.scratch import materialize, scratch_table
+from orderlake.storage.tables import MONTH_COLUMNS, clustered
 from tests.support.compare import plan_of
 
 REPORTS = [
@@ -105,6 +106,13 @@ def test_a_large_load_shuffles_nothing(spark, tiny_shop, configured):
     assert plan.count("from_json(") == 1
 
 
+def test_only_a_write_of_many_tasks_is_shuffled_by_folder(spark, sample_shop, configured):
+    orders = open_folder(spark, sample_shop).orders()
+    assert "Exchange" not in plan_of(clustered(orders, ["order_date"]))
+    with configured({"spark.sql.files.maxPartitionBytes": "1024"}):
+        assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(clustered(orders, ["order_date"]))
+
+
 def test_folder_filters_prune_partitions(spark, tiny_shop, settings):
     table = orders_table(settings)
     table.replace(open_folder(spark, tiny_shop).orders())
@@ -116,3 +124,11 @@ def test_folder_filters_prune_partitions(spark, tiny_shop, settings):
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in name for name in materialize(spark.range(5)).inputFiles())
+
+
+def test_a_scratch_table_goes_with_its_block(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    with scratch_table(spark.range(5)) as rows:
+        assert rows.count() == 5
+    assert set(os.listdir(shared)) == before

@@ -96,6 +96,22 @@ def test_a_merge_stopped_while_publishing_loses_no_rows(spark, settings, table,
     assert dates_in(spark, table) == [(1, FEBRUARY), (2, FEBRUARY), (3, MARCH), (4, None), (5, FEBRUARY), (6, FEBRUARY)]
 
 
+def test_repeated_merges_do_not_pile_up_files(spark, settings, table):
+    for order_id in range(10, 15):
+        table.merge(corrections(spark, (order_id, MARCH)), settings.quarantine_dir)
+    assert len(files_in(f"{table.path}/order_year=2024/order_month=3")) <= 2
+
+
+def test_compaction_leaves_one_file_per_month(spark, settings):
+    for number in range(3):
+        orders = [{"order_id": number, "order_date": str(day), "gift": True} for day in (JANUARY, MARCH)]
+        land(settings.raw_json_path, {f"{number}.json": json.dumps(orders)})
+        incremental.load_new_order_files(spark, settings)
+    incremental.compact_orders(spark, settings)
+    assert len(files_in(settings.processing_orders_path)) == 2
+    assert spark.read.parquet(settings.processing_orders_path).where("extra_fields.gift = 'true'").count() == 6
+
+
 def test_a_merge_keeps_columns_it_does_not_know(spark, settings):
     table = merges.orders_table(settings)
     table.replace(frame(spark, STORED, schemas.ORDERS).withColumn("sales.channel", F.lit("app")))
@@ -224,6 +240,15 @@ def test_order_streams_resume_exactly_once(spark, awkward_shop, run_with_a_stop,
     assert_same_rows(written.select(*expected.column_names), expected)
 
 
+def test_a_table_of_many_files_is_streamed_in_place(spark, settings, table, monkeypatch):
+    monkeypatch.setattr(runner, "replay", stop)
+    query = totals.track_daily_totals(runner.replay_table(spark, table.path, schemas.ORDERS, batches=4), settings)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1] * 4
+    expected = [(day, 1, price) for *_, price, day in STORED]
+    assert_same_rows(spark.read.parquet(settings.curated_path(totals.LIVE_DAILY_TOTALS)), expected)
+
+
 def test_product_stream_resumes_exactly_once(spark, awkward_shop, run_with_a_stop):
     shop, settings = open_folder(spark, awkward_shop), loading_settings(spark, awkward_shop)
     merges.products_table(settings).replace(shop.products())
