@@ -38,7 +38,8 @@ def _product_feed(spark: SparkSession, settings: Settings) -> DataFrame:
 
 BATCH_JOBS = {
     "refresh": refresh.refresh_lake,
-    "load-orders": loads.load_order_files,
+    "load-orders": loads.load_orders,
+    "load-order-files": loads.load_order_files,
     "load-order-lines": loads.load_order_lines,
     "load-customers": loads.load_customers,
     "load-products": loads.load_products,

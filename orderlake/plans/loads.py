@@ -31,6 +31,7 @@ from orderlake.storage.tables import (
     bucket_count,
     clustered,
     with_bucket,
+    write_quarantine,
     write_table,
     write_table_unless_empty,
 )
@@ -87,7 +88,7 @@ def write_landed_orders(
             landed.sparkSession,
             [
                 lambda: write_table(orders, table_path, partition_by),
-                lambda: write_table(rejected_texts(decoded), quarantine_path),
+                lambda: write_quarantine(rejected_texts(decoded), quarantine_path),
             ],
         )
 
@@ -115,7 +116,7 @@ def load_order_lines(spark: SparkSession, settings: Settings) -> None:
 def quarantine_order_rejects(spark: SparkSession, settings: Settings) -> None:
     """Replace the quarantine of order texts without touching the orders table."""
     parsed = parse_orders(landed_orders(spark, settings))
-    write_table(rejected_texts(keep_rejected_text(parsed)), settings.quarantine_path("orders"))
+    write_quarantine(rejected_texts(keep_rejected_text(parsed)), settings.quarantine_path("orders"))
 
 
 def _replace_customers(customers: DataFrame, buckets: int, settings: Settings) -> None:
@@ -133,11 +134,17 @@ def load_products(spark: SparkSession, settings: Settings) -> None:
     """Replace the products table with the landed XML files, unless they hold no product at all."""
     landed = read_landed_files(spark, settings.raw_xml_path)
     with persisted(decode_products(landed, settings)) as decoded:
-        write_table(rejected_texts(decoded), settings.quarantine_path("products"))
         products = cleanse_products(accepted_rows(decoded), settings.premium_price)
         placed = with_bucket(products, bucket_count(landed))
-        if not write_table_unless_empty(placed, settings.processing_products_path, [BUCKET]):
-            log.warning("no products in %s; the table stays as it is", settings.raw_xml_path)
+        is_replaced, _ = run_together(
+            spark,
+            [
+                lambda: write_table_unless_empty(placed, settings.processing_products_path, [BUCKET]),
+                lambda: write_quarantine(rejected_texts(decoded), settings.quarantine_path("products")),
+            ],
+        )
+    if not is_replaced:
+        log.warning("no products in %s; the table stays as it is", settings.raw_xml_path)
 
 
 def _with_inferred_schema(
@@ -161,7 +168,7 @@ def load_inferred(spark: SparkSession, settings: Settings) -> None:
         with persisted(keep_rejected_text(parsed)) as kept:
             rows = cleanse_orders(_with_inferred_schema(kept, settings.declared(schemas.ORDERS), cleanse_orders))
             write_table(rows, settings.processing_orders_path, MONTH_COLUMNS)
-            write_table(rejected_texts(kept), settings.quarantine_path("orders"))
+            write_quarantine(rejected_texts(kept), settings.quarantine_path("orders"))
 
     def customers() -> None:
         landed = read_landed_files(spark, settings.raw_csv_path)

@@ -26,6 +26,7 @@ from orderlake.storage.tables import (
     clustered,
     rebalanced,
     with_bucket,
+    write_quarantine,
     write_table,
 )
 
@@ -59,9 +60,7 @@ class ProcessedTable:
         merge that was stopped is completed by the next.
         """
         unkeyed = feed.where(F.col(self.key).isNull())
-        run_together(
-            feed.sparkSession, [lambda: self._merge(feed), lambda: write_table(unkeyed, quarantine_path)]
-        )
+        run_together(feed.sparkSession, [lambda: self._merge(feed), lambda: write_quarantine(unkeyed, quarantine_path)])
 
     def _merge(self, feed: DataFrame) -> None:
         partitions.recover(feed.sparkSession, self.path)
@@ -137,6 +136,8 @@ def replace_month(orders: DataFrame, path: str, year: int, month: int) -> None:
 
 def reload_month(spark: SparkSession, settings: Settings) -> None:
     """Rewrite the `month`, given as yyyy-MM, of the orders table from the landed orders."""
+    if not settings.month:
+        raise ValueError("say which month to reload, for example with --month 2024-03")
     month = datetime.strptime(settings.month, "%Y-%m")
     orders = accepted_rows(decode_orders(landed_orders(spark, settings), settings))
     replace_month(orders, settings.processing_orders_path, month.year, month.month)

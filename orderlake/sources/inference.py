@@ -29,7 +29,7 @@ from orderlake.sources.records import EXTRA_FIELDS, convert, without_repeated_ex
 _PLAIN_TYPES = {"boolean": BooleanType(), "bigint": LongType(), "double": DoubleType(), "date": DateType()}
 
 
-def _field_evidence(records: DataFrame) -> DataFrame:
+def _field_evidence(records: DataFrame, skipped: Collection[str]) -> DataFrame:
     """Per field name: its non-blank values, how many fit each type, and the shape of nested ones."""
     value = F.col("value")
     # Digits beyond 64 bits are identifiers, which a double would silently alter.
@@ -37,6 +37,7 @@ def _field_evidence(records: DataFrame) -> DataFrame:
     nested = F.when(F.substring(value, 1, 1).isin("{", "["), F.try_parse_json(value))
     return (
         records.select(F.explode("record").alias("name", "value"))
+        .where(~F.col("name").isin(list(skipped)))
         .groupBy("name")
         .agg(
             F.count_if(~rules.is_blank(value)).alias("filled"),
@@ -80,7 +81,7 @@ def infer_schema(
     """
     taken = {name.lower() for name in (*reserved, EXTRA_FIELDS, "")}
     schema = StructType()
-    for evidence in _field_evidence(records).orderBy(F.desc("filled"), "name").take(max_columns):
+    for evidence in _field_evidence(records, taken).orderBy(F.desc("filled"), "name").take(max_columns):
         if evidence.name.lower() not in taken:
             taken.add(evidence.name.lower())
             schema.add(evidence.name, _choose_type(evidence, min_share))

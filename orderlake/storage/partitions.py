@@ -41,6 +41,13 @@ def in_folders(columns: Sequence[str], folders: Collection[str]) -> Column:
     return folder_name(columns).isin(list(folders))
 
 
+def _check_layout(spark: SparkSession, path: str, columns: Sequence[str]) -> None:
+    """Refuse a table that was written in another layout, whose old rows would stay beside the new."""
+    strays = [name for name in files.list_names(spark, path) if not name.startswith(("_", ".", f"{columns[0]}="))]
+    if strays:
+        raise ValueError(f"{path} is not in folders by {columns[0]}: it holds {strays[0]}; load it anew first")
+
+
 def replace_folders(
     rows: DataFrame, path: str, columns: Sequence[str], folders: Collection[str]
 ) -> None:
@@ -51,6 +58,7 @@ def replace_folders(
     if not folders:
         return
     spark = rows.sparkSession
+    _check_layout(spark, path, columns)
     change = files.NewFolder(spark, f"{path}/{_STAGING}")
     write_table(rows, f"{change.path}/rows", columns)
     plan = {"schema": rows.schema.jsonValue(), "columns": list(columns), "folders": list(folders)}

@@ -1,5 +1,6 @@
 """Writing whole tables and JSON reports. Every write replaces its target, so a rerun adds no rows."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.sizes import estimated_bytes, task_count
 
+log = logging.getLogger(__name__)
+
 MONTH_COLUMNS = ("order_year", "order_month")
 BUCKET = "bucket"
 BATCH_ID = "batch_id"
@@ -31,6 +34,13 @@ def write_table_unless_empty(frame: DataFrame, path: str, partition_by: Sequence
     return True
 
 
+def write_quarantine(rows: DataFrame, path: str) -> None:
+    """Replace a table of rows that were set aside, and say so if there are any."""
+    write_table(rows, path)
+    if count := rows.sparkSession.read.schema(rows.schema).parquet(path).count():
+        log.warning("%d rows were quarantined in %s", count, path)
+
+
 def write_file_count(frame: DataFrame, path: str, files: int) -> None:
     """Replace the table with `files` evenly filled files.
 

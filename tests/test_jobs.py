@@ -121,6 +121,11 @@ def test_extra_fields_stay_in_the_tables(spark, raw_zone):
     assert (ada.full_name, ada.extra_fields) == ("Ada Byte", {"tier": "gold"})
 
 
+def test_loads_say_how_much_they_quarantined(spark, raw_zone, caplog):
+    loads.load_orders(spark, raw_zone)
+    assert caplog.messages == [f"2 rows were quarantined in {raw_zone.quarantine_path('orders')}"]
+
+
 def test_settings_change_the_rules(spark, raw_zone):
     changed = replace(raw_zone, text_keys=True, trim_text=False, premium_price=5.0, adult_age=21)
     refresh.refresh_lake(spark, changed)

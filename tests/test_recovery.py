@@ -96,6 +96,14 @@ def test_a_merge_stopped_while_publishing_loses_no_rows(spark, settings, table,
     assert dates_in(spark, table) == [(1, FEBRUARY), (2, FEBRUARY), (3, MARCH), (4, None), (5, FEBRUARY), (6, FEBRUARY)]
 
 
+def test_a_table_in_another_layout_is_not_merged_into(spark, settings):
+    write_table(frame(spark, STORED, schemas.ORDERS), settings.processing_orders_path)
+    before = files_in(settings.processing_orders_path)
+    with pytest.raises(ValueError, match="not in folders by order_year"):
+        merges.orders_table(settings).merge(corrections(spark, (1, FEBRUARY)), settings.quarantine_dir)
+    assert files_in(settings.processing_orders_path) == before
+
+
 def test_repeated_merges_do_not_pile_up_files(spark, settings, table):
     for order_id in range(10, 15):
         table.merge(corrections(spark, (order_id, MARCH)), settings.quarantine_dir)
