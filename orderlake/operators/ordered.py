@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import weighted_count, weighted_sum
-from orderlake.operators.sizes import fits_broadcast
+from orderlake.operators.sizes import fits_one_task
 
 BEFORE = "_before"
 
@@ -35,9 +35,9 @@ def fold_ascending(
     `BEFORE`: the sum of column `running` over the earlier of the rows being merged. Rows merge within
     narrow bands of values, the bands within wider ones, and those into the result. The bands do not
     depend on the data, and no window holds more than a few million rows whatever the data is. An
-    input that is smaller than that as a whole skips the narrowest bands.
+    input that one task could take as a whole skips the narrowest bands.
     """
-    shifts = _LEVEL_SHIFTS[1:] if fits_broadcast(runs) else _LEVEL_SHIFTS
+    shifts = _LEVEL_SHIFTS[1:] if fits_one_task(runs) else _LEVEL_SHIFTS
     runs = runs.withColumn("_band", _band(F.col(value)))
     earlier = (
         Window.partitionBy(*groups, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)

@@ -12,6 +12,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def file_count(frame: DataFrame) -> int:
+    """The number of files that `frame` reads, without fetching their names."""
+    return len(frame._jdf.inputFiles())
+
+
 def _sql_settings(frame: DataFrame):
     return frame.sparkSession._jsparkSession.sessionState().conf()
 
@@ -25,6 +30,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= broadcast_limit(frame)
 
 
+def fits_one_task(frame: DataFrame) -> bool:
+    """Whether `frame` is no larger than the file split that Spark gives any task."""
+    return estimated_bytes(frame) <= _sql_settings(frame).filesMaxPartitionBytes()
+
+
 def _cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
@@ -41,12 +51,12 @@ def use_all_cores(frame: DataFrame, key: str) -> DataFrame:
 
     Parsing and hashing cost far more than reading, and one task would do it all for a small table.
     """
-    settings = _sql_settings(frame)
-    if frame.isStreaming or (size := estimated_bytes(frame)) > settings.filesMaxPartitionBytes():
+    if frame.isStreaming or not fits_one_task(frame):
         return frame
     tasks = task_count(frame)
-    has_fewer_splits = size < (tasks - 1) * settings.filesOpenCostInBytes()
-    return frame.repartition(tasks, key) if has_fewer_splits else frame
+    least_split = max(1, _sql_settings(frame).filesOpenCostInBytes())
+    splits = max(1, file_count(frame)) + estimated_bytes(frame) // least_split
+    return frame.repartition(tasks, key) if splits < tasks else frame
 
 
 def merge_small_tasks(frame: DataFrame) -> DataFrame:

@@ -47,12 +47,14 @@ def append_new_files(listing: DataFrame, settings: Settings) -> int | None:
         handled = read_table(spark, ledger, schema).where(F.col(LOAD_RUN) < run)
         pending = pending.join(handled, _FILE_KEY, "left_anti")
     pending = materialize(pending)
-    [earliest] = pending.agg(F.min("landed_at").cast("string")).first()
+    earliest, least_id = pending.agg(F.min("landed_at").cast("string"), F.min("origin_id")).first()
     if earliest is None:
         return None
 
-    # So far only names and times were read. This filter reaches the scan, which skips older texts.
-    recent = read_landed_files(spark, settings.raw_json_path).where(F.col("landed_at") >= earliest)
+    # So far only names and times were read. These bounds reach the scan, which skips older texts:
+    # delivered files by their time, and the row groups of a landing table by their ids.
+    is_recent = (F.col("landed_at") >= earliest) & (F.col("origin_id") >= least_id)
+    recent = read_landed_files(spark, settings.raw_json_path).where(is_recent)
     folder = f"{LOAD_RUN}={run}"
     write_landed_orders(
         lookup(recent, pending.select(*_FILE_KEY), _FILE_KEY, "left_semi"),

@@ -9,7 +9,7 @@ from orderlake import schemas
 from orderlake.functions.measures import order_totals, sum_or_zero, summed_order_totals
 from orderlake.operators.cleanse import cleanse_products
 from orderlake.plans.loads import load_products
-from orderlake.plans.merges import orders_table, products_table
+from orderlake.plans.merges import orders_table, products_table, replace_month
 from orderlake.queries.folder import TABLES_SQL, TOTALS_SQL, loading_settings, open_folder
 from orderlake.sources.tables import read_table
 from orderlake.storage.tables import MONTH_COLUMNS, write_file_count, write_sized_files, write_table
@@ -90,10 +90,17 @@ def orders_sized_files(spark: SparkSession, data_dir: str, rows_per_file: int =
     return _file_figures(spark, path)
 
 
-def orders_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and totals of each folder of the orders table stored by year and month."""
-    table = orders_table(loading_settings(spark, data_dir))
-    table.replace(open_folder(spark, data_dir).orders())
+def orders_partitioned_table(
+    spark: SparkSession, data_dir: str, rewritten_month: tuple[int, int] | None = None
+) -> DataFrame:
+    """Rows and totals of each folder of the orders table stored by year and month.
+
+    If a `rewritten_month` is given as year and month, that folder alone is then written again.
+    """
+    orders, table = open_folder(spark, data_dir).orders(), orders_table(loading_settings(spark, data_dir))
+    table.replace(orders)
+    if rewritten_month:
+        replace_month(orders, table.path, *rewritten_month)
     written = read_table(spark, table.path, schemas.PROCESSED_ORDERS)
     return written.groupBy(*MONTH_COLUMNS).agg(F.count("*").alias("row_count"), *order_totals())
 

@@ -37,9 +37,13 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
 @contextmanager
 def persisted(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache `frame` for the block. Its lineage stays, so lost partitions are recomputed."""
+    """Cache `frame` for the block. Its lineage stays, so lost partitions are recomputed.
+
+    The cache is filled first, since actions that run side by side would otherwise each compute it.
+    """
     frame.persist()
     try:
+        frame.count()
         yield frame
     finally:
         frame.unpersist()

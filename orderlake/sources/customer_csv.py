@@ -38,18 +38,20 @@ def parse_customers(landed: DataFrame) -> DataFrame:
     lines are skipped. Empty and absent fields are null, surplus fields are dropped, and of a name
     that the header repeats the first column counts.
     """
-    lines, header, names = F.col("_lines"), F.col("_header"), F.col("_names")
+    lines, header, columns = F.col("_lines"), F.col("_header"), F.col("_columns")
+
+    def to_column(name: Column) -> Column:
+        return F.struct(name.alias("name"), (F.array_position(header, name).cast("int") - 1).alias("place"))
 
     def to_record(fields: Column) -> Column:
-        values = F.transform("_places", lambda place: F.get(fields, place))
-        return F.map_from_arrays(names, F.transform(values, lambda value: F.when(value != "", value)))
+        values = F.transform(columns["place"], lambda place: F.get(fields, place))
+        return F.map_from_arrays(columns["name"], F.transform(values, lambda value: F.when(value != "", value)))
 
     rows = F.transform(F.slice(lines, 2, F.size(lines)), _split_fields)
     return (
         spread_for_parsing(landed)
         .withColumn("_lines", F.array_remove(F.regexp_extract_all("text", F.lit(_LINE)), ""))
         .withColumn("_header", _split_fields(F.get(lines, 0)))
-        .withColumn("_names", F.array_distinct(header))
-        .withColumn("_places", F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1))
+        .withColumn("_columns", F.transform(F.array_distinct(header), to_column))
         .select(*landed.columns, F.transform(rows, to_record).alias("records"))
     )

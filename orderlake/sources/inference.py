@@ -7,7 +7,7 @@ are kept as text in `extra_fields`.
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -92,10 +92,12 @@ def apply_schema(records: DataFrame, schema: StructType) -> DataFrame:
     """The records as typed columns. Every value that no column holds is kept in `extra_fields`."""
     record = F.col("record")
     typed = F.struct(*[convert(record[field.name], field).alias(field.name) for field in schema])
-    held = F.array(*[F.when(F.col("typed")[f.name].isNotNull(), f.name) for f in schema])
-
-    def is_left_over(name: Column, value: Column) -> Column:
-        return value.isNotNull() & (F.array_position(held.cast("array<string>"), name) == 0)
-
-    left_over = F.map_filter(record, is_left_over).alias(EXTRA_FIELDS)
-    return without_repeated_extras(records.select(record, typed.alias("typed")).select("typed.*", left_over))
+    names = [F.when(F.col("typed")[f.name].isNotNull(), f.name).otherwise("") for f in schema]
+    held = F.col("held")
+    left_over = F.map_filter(record, lambda name, value: value.isNotNull() & ~F.array_contains(held, name))
+    extras = F.when(F.size(held) < F.size(record), left_over).otherwise(F.create_map())
+    return without_repeated_extras(
+        records.select(record, typed.alias("typed"))
+        .withColumn("held", F.array_remove(F.array(*names).cast("array<string>"), ""))
+        .select("typed.*", extras.alias(EXTRA_FIELDS))
+    )

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderlake import schemas
+from orderlake.operators.sizes import file_count
 from orderlake.settings import Settings
 from orderlake.sources.landing import from_landing_table, from_text_lines, is_landing_table
 from orderlake.sources.tables import read_table, with_finite_price
@@ -39,7 +40,7 @@ def read_line_stream(spark: SparkSession, path: str, files_per_batch: int) -> Da
 
 
 def _in_batches(spark: SparkSession, path: str, table: DataFrame, batches: int) -> DataFrame:
-    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
+    files_per_batch = max(1, math.ceil(file_count(table) / batches))
     stream = read_feed_stream(spark, path, table.schema, min(files_per_batch, Settings.files_per_batch))
     return stream.select(*table.columns)
 
@@ -57,7 +58,7 @@ def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
 def replay_table(spark: SparkSession, path: str, schema: StructType, batches: int = 3) -> DataFrame:
     """A stored table as a stream. It is read in place, unless it has too few files to fill the batches."""
     table = read_table(spark, path, schema)
-    if len(table.inputFiles()) < batches:
+    if file_count(table) < batches:
         return replay(table, batches)
     return _in_batches(spark, path, table, batches)
 

@@ -213,6 +213,11 @@ def test_validated_and_quarantined_orders_make_up_the_input(spark, awkward_shop)
     assert failed.where("quantity < 1 AND NOT array_contains(failed_rules, 'bad_quantity')").isEmpty()
 
 
+def test_rewriting_a_month_adds_no_rows(spark, awkward_shop):
+    folders = layouts.orders_partitioned_table(spark, awkward_shop, rewritten_month=(2023, 12))
+    assert_same_rows(folders, run_sql(awkward_shop, layouts.ORDERS_PARTITIONED_TABLE_SQL))
+
+
 def test_files_are_evenly_filled_despite_hot_keys(spark, awkward_shop, empty_shop):
     rows = len(read_rows(awkward_shop, "shop_orders"))
     for result, files in (

@@ -85,9 +85,9 @@ def test_copies_in_a_dimension_become_a_weight(spark):
 
 
 @pytest.fixture(params=["small", "large"])
-def either_plan(request):
-    if request.param == "large":
-        request.getfixturevalue("large_data_plans")
+def sized(request):
+    """Rows from a list have no known size and so count as large; written down, they are seen to be few."""
+    return materialize if request.param == "small" else lambda rows: rows
 
 
 def _extreme_values(rng):
@@ -96,7 +96,7 @@ def _extreme_values(rng):
     return edges + [-value for value in edges] + near_one
 
 
-def test_auc_counts_pairs_exactly_across_all_magnitudes(spark, either_plan):
+def test_auc_counts_pairs_exactly_across_all_magnitudes(spark, sized):
     rng = random.Random(3)
     values = _extreme_values(rng)
     rows = [(rng.choice(["a", None]), rng.choice(values), rng.randint(0, 1), rng.randint(1, 3)) for _ in range(700)]
@@ -107,11 +107,11 @@ def test_auc_counts_pairs_exactly_across_all_magnitudes(spark, either_plan):
         return wins / sum(p[3] for p in positives) / sum(n[3] for n in negatives)
 
     scored = spark.createDataFrame(rows, "name string, score double, label int, weight long")
-    actual = roc_auc(scored, ["name"]).select("name", "auc")
+    actual = roc_auc(sized(scored), ["name"]).select("name", "auc")
     assert_same_rows(actual, [(name, by_pairs(name)) for name in ("a", None)], 1e-12)
 
 
-def test_largest_running_gap(spark, either_plan):
+def test_largest_running_gap(spark, sized):
     rng = random.Random(4)
     rows = [(group, value, rng.uniform(-1, 1)) for group in range(5) for value in sorted(set(_extreme_values(rng)))]
 
@@ -120,7 +120,7 @@ def test_largest_running_gap(spark, either_plan):
         return max(abs(sum(steps[: end + 1])) for end in range(len(steps)))
 
     steps = spark.createDataFrame(rows, "name int, value double, step double")
-    assert_same_rows(largest_running_gap(steps, ["name"]), [(n, by_walking(n)) for n in range(5)])
+    assert_same_rows(largest_running_gap(sized(steps), ["name"]), [(n, by_walking(n)) for n in range(5)])
 
 
 def test_components_of_long_chains_and_a_large_star(spark):

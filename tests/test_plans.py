@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.operators.sizes import use_all_cores
 from orderlake.operators.skew import SALT
 from orderlake.plans import loads
 from orderlake.plans.merges import orders_table
@@ -98,6 +99,13 @@ def test_xml_is_parsed_once(spark, tiny_shop):
     assert plan_of(changes.catalogue_reload_diff(spark, tiny_shop)).count("ArrowEvalPython") == 1
 
 
+def test_only_an_input_of_too_few_splits_is_spread(spark, sample_shop):
+    orders = open_folder(spark, sample_shop).orders()
+    is_spread = "Exchange" in plan_of(use_all_cores(orders, "order_id"))
+    assert is_spread == (spark.sparkContext.defaultParallelism > 1)
+    assert "Exchange" not in plan_of(use_all_cores(materialize(orders.repartition(16)), "order_id"))
+
+
 def test_a_large_load_shuffles_nothing(spark, tiny_shop, configured):
     settings = open_folder(spark, tiny_shop).settings
     with configured({"spark.sql.files.maxPartitionBytes": "1024"}):

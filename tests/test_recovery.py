@@ -6,9 +6,11 @@ The broken lines and files in these tests are made up.
 import gzip
 import json
 import os
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from orderlake.storage import partitions
 from orderlake.storage.tables import write_table
 from orderlake.streaming import runner, tables, totals
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.shops import frame, land
+from tests.support.shops import frame, land, write_rows
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 5) for month in (1, 2, 3))
 STORED = [(1, 1, 1, 1, 1.0, JANUARY), (2, 1, 1, 1, 2.0, FEBRUARY), (3, 1, 1, 1, 3.0, MARCH), (4, 1, 1, 1, 4.0, None)]
@@ -207,6 +209,21 @@ def test_an_incremental_load_does_not_open_handled_files(spark, settings):
     assert_same_rows(spark.read.parquet(settings.appended_orders_path).select("order_id"), [(1,), (2,)])
 
 
+def test_an_incremental_load_skips_the_handled_texts_of_a_landing_table(spark, settings, tmp_path):
+    landing = tmp_path / "landed.parquet"
+    settings = replace(settings, raw_json_path=str(landing))
+    for number in (1, 2):
+        part = landing / f"{number}.parquet"
+        write_rows(part, [(number, "a.json", datetime(2025, 1, number), "{}")], schemas.LANDED_FILES)
+        incremental.load_new_order_files(spark, settings)
+        # Spoil the text column, so that reading it again would fail the next run.
+        texts = pq.read_metadata(part).row_group(0).column(3)
+        with part.open("r+b") as content:
+            content.seek(texts.dictionary_page_offset)
+            content.write(b"\xff" * texts.total_compressed_size)
+    assert_same_rows(spark.read.parquet(settings.appended_orders_path).select("origin_id"), [(1,), (2,)])
+
+
 @pytest.fixture
 def run_with_a_stop(monkeypatch):
     """Run a streaming job, stop it after its second batch is written but not committed, and resume."""
