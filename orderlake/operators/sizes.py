@@ -46,17 +46,18 @@ def task_count(frame: DataFrame) -> int:
     return max(1, full_splits, min(_cores(frame), size // _BYTES_PER_COSTLY_TASK))
 
 
-def use_all_cores(frame: DataFrame, key: str) -> DataFrame:
+def use_all_cores(frame: DataFrame, *keys: str, files_split: bool = True) -> DataFrame:
     """Spread an input that has fewer file splits than there are cores; larger ones are not shuffled.
 
     Parsing and hashing cost far more than reading, and one task would do it all for a small table.
+    Without `files_split`, each file counts as a single split.
     """
     if frame.isStreaming or not fits_one_task(frame):
         return frame
-    tasks = task_count(frame)
-    least_split = max(1, _sql_settings(frame).filesOpenCostInBytes())
-    splits = max(1, file_count(frame)) + estimated_bytes(frame) // least_split
-    return frame.repartition(tasks, key) if splits < tasks else frame
+    tasks, splits = task_count(frame), max(1, file_count(frame))
+    if files_split:
+        splits += estimated_bytes(frame) // max(1, _sql_settings(frame).filesOpenCostInBytes())
+    return frame.repartition(tasks, *keys) if splits < tasks else frame
 
 
 def merge_small_tasks(frame: DataFrame) -> DataFrame:

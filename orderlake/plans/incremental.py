@@ -80,11 +80,12 @@ def compact_orders(spark: SparkSession, settings: Settings) -> None:
     """
     paths = (settings.appended_orders_path, settings.streamed_orders_path)
     schema = settings.declared(schemas.PROCESSED_ORDERS)
-    parts = [read_all_columns(spark, path, schema) for path in paths if files.exists(spark, path)]
+    tables = [read_all_columns(spark, path, schema) for path in paths if files.exists(spark, path)]
+    parts = [table.drop(LOAD_RUN, BATCH_ID) for table in tables if not table.isEmpty()]
     if not parts:
         log.warning("no orders in %s or %s; the table stays as it is", *paths)
         return
-    orders = reduce(DataFrame.unionByName, [part.drop(LOAD_RUN, BATCH_ID) for part in parts])
+    orders = reduce(DataFrame.unionByName, parts)
     write_table(rebalanced(orders, MONTH_COLUMNS), settings.processing_orders_path, MONTH_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 
 from orderlake import schemas
 from orderlake.operators.cleanse import cleanse_customers, cleanse_orders, cleanse_products
-from orderlake.operators.sizes import merge_small_tasks
+from orderlake.operators.sizes import merge_small_tasks, use_all_cores
 from orderlake.operators.versions import kept_rows, new_rows, pending_changes, touched_places, with_merge_columns
 from orderlake.plans.loads import decode_orders, landed_orders
 from orderlake.session import run_together
@@ -44,7 +44,10 @@ class ProcessedTable:
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table with `rows` and their derived columns."""
         cleansed, columns = self.cleanse(rows), self.folder_columns
-        placed = with_bucket(cleansed, bucket_count(rows)) if BUCKET in columns else clustered(cleansed, columns)
+        if BUCKET in columns:
+            placed = with_bucket(cleansed, bucket_count(rows))
+        else:
+            placed = clustered(use_all_cores(cleansed, *columns), columns)
         write_table(placed, self.path, columns)
 
     def read(self, spark: SparkSession) -> DataFrame:

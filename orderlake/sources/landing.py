@@ -49,8 +49,8 @@ def from_text_lines(lines: DataFrame) -> DataFrame:
 
 
 def spread_for_parsing(landed: DataFrame) -> DataFrame:
-    """Give every core a share of a small delivery."""
-    return use_all_cores(landed, "origin_id")
+    """Give every core a share of a small delivery, which may be one gzip file or one Parquet row group."""
+    return use_all_cores(landed, "origin_id", files_split=False)
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:

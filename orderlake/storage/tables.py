@@ -69,7 +69,7 @@ def clustered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def bucket_count(table: DataFrame) -> int:
-    """The number of key buckets that suits a customer or product table of this size."""
+    """The number of buckets that suits a customer or product table of this size."""
     return min(_MAX_BUCKETS, 1 + estimated_bytes(table) // _BUCKET_BYTES)
 
 

@@ -122,6 +122,14 @@ def test_compaction_leaves_one_file_per_month(spark, settings):
     assert spark.read.parquet(settings.processing_orders_path).where("extra_fields.gift = 'true'").count() == 6
 
 
+def test_compaction_of_nothing_but_rejects_leaves_the_table(spark, settings, table):
+    before = files_in(table.path)
+    land(settings.raw_json_path, {"bad.json": "["})
+    incremental.load_new_order_files(spark, settings)
+    incremental.compact_orders(spark, settings)
+    assert files_in(table.path) == before
+
+
 def test_a_merge_keeps_columns_it_does_not_know(spark, settings):
     table = merges.orders_table(settings)
     table.replace(frame(spark, STORED, schemas.ORDERS).withColumn("sales.channel", F.lit("app")))
