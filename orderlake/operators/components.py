@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.skew import lookup
+from orderlake.operators.skew import lookup, lookup_each
 from orderlake.storage.scratch import materialize
 
 
@@ -27,9 +27,7 @@ def _choose_labels(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    contracted = edges
-    for end in ("source", "target"):
-        contracted = lookup(contracted, labels.toDF(end, f"{end}_label"), [end], key_source=edges)
+    contracted = lookup_each(edges, {end: labels.toDF(end, f"{end}_label") for end in ("source", "target")})
     return (
         contracted.where(F.col("source_label") != F.col("target_label"))
         .select(

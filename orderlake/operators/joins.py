@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.measures import WEIGHT
 from orderlake.operators.membership import possible_matches
-from orderlake.operators.sizes import estimated_bytes, fits_broadcast
-from orderlake.operators.skew import lookup
+from orderlake.operators.sizes import checked_join_side, estimated_bytes, looks_small
+from orderlake.operators.skew import lookup_each
 
 
 def with_list_price(products: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def with_list_price(products: DataFrame) -> DataFrame:
 
 def _needed_rows(dimension: DataFrame, orders: DataFrame, key: str) -> DataFrame:
     """Cut a large dimension down to what a smaller delivery refers to, so that the rest is not shuffled."""
-    if fits_broadcast(dimension) or estimated_bytes(orders) >= estimated_bytes(dimension):
+    if looks_small(dimension) or estimated_bytes(orders) >= estimated_bytes(dimension):
         return dimension
     return possible_matches(dimension, orders, key)
 
@@ -31,10 +31,12 @@ def join_dimensions(
     orders: DataFrame, *, customers: DataFrame | None = None, products: DataFrame | None = None
 ) -> DataFrame:
     """One row per combination of an order with its matching customer and product rows."""
-    joined = orders
-    for key, dimension in (("customer_id", customers), ("product_id", products)):
-        if dimension is not None:
-            joined = lookup(joined, _needed_rows(dimension, orders, key), [key], key_source=orders)
+    dimensions = {
+        key: _needed_rows(dimension, orders, key)
+        for key, dimension in (("customer_id", customers), ("product_id", products))
+        if dimension is not None
+    }
+    joined = lookup_each(orders, dimensions)
     return joined.select(*orders.columns, *[c for c in joined.columns if c not in orders.columns])
 
 
@@ -64,8 +66,11 @@ def join_dimensions_weighted(
 
 def join_totals(totals: DataFrame, dimension: DataFrame, key: str, figures: Sequence[str]) -> DataFrame:
     """Join a dimension to rows of additive `figures`; copies of a dimension row multiply the figures."""
+    return _multiplied(totals.join(checked_join_side(count_copies(dimension, WEIGHT)), key, "left"), figures)
+
+
+def _multiplied(joined: DataFrame, figures: Sequence[str]) -> DataFrame:
     copies = F.coalesce(WEIGHT, F.lit(1))
-    joined = totals.join(count_copies(dimension, WEIGHT), key, "left")
     return joined.withColumns({name: F.col(name) * copies for name in figures}).drop(WEIGHT)
 
 
@@ -78,6 +83,8 @@ def product_figures(
     no hot key for the join, so it needs no salting.
     """
     rows = orders.select("product_id", *by, *[figure.alias(name) for name, figure in figures.items()])
-    if not fits_broadcast(count_copies(products, WEIGHT)):
-        rows = rows.groupBy("product_id", *by).agg(*[F.sum(name).alias(name) for name in figures])
+    catalogue = count_copies(products, WEIGHT)
+    if fits_broadcast(catalogue):
+        return _multiplied(rows.join(F.broadcast(catalogue), "product_id", "left"), list(figures))
+    rows = rows.groupBy("product_id", *by).agg(*[F.sum(name).alias(name) for name in figures])
     return join_totals(rows, products, "product_id", list(figures))

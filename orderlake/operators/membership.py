@@ -9,15 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.measures import sum_or_zero
-from orderlake.operators.sizes import broadcast_limit, fits_broadcast
+from orderlake.operators.sizes import broadcast_limit, broadcast_memory, measure
 from orderlake.operators.skew import lookup
 
 _MAY_MATCH = "_may_match"
 
-# What a broadcast row takes besides its key.
-_ROW_BYTES = 16
-
 # A key sets four bits of one 64-bit word. At its usual load the filter lets 0.5% of other keys pass,
 # and at the greatest load half of them. Its words never take more than 64 MiB.
 _WORDS_PER_BLOCK = 16
@@ -39,15 +35,9 @@ def _place(key: Column, blocks: int) -> tuple[Column, Column, Column]:
 
 
 def _count_unless_few(keys: DataFrame) -> int | None:
-    """The number of keys, or None if they are few enough to broadcast.
-
-    The optimiser's estimate ignores filters, so keys that it finds too large are measured.
-    """
-    if fits_broadcast(keys):
-        return None
-    key_bytes = F.octet_length(keys[0].cast("string"))
-    count, size = keys.agg(F.count(key_bytes), sum_or_zero(key_bytes + _ROW_BYTES)).first()
-    return None if size <= broadcast_limit(keys) else count
+    """The number of keys, or None if they are measured to be few enough to broadcast."""
+    count, size = measure(keys)
+    return None if size <= broadcast_memory(keys) else count
 
 
 def _screened(rows: DataFrame, keys: DataFrame, key: str, count: int) -> DataFrame:

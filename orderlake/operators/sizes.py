@@ -1,17 +1,31 @@
 """Size checks that choose between a plan for small data and a plan for large data."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Compressed input that repays starting a task, for costly work such as parsing and for cheap work.
 _BYTES_PER_COSTLY_TASK = 128 << 10
 _BYTES_PER_CHEAP_TASK = 512 << 10
 
+# The broadcast threshold is meant for compressed files. Unpacked rows may take so many times as much.
+_UNPACKED_ALLOWANCE = 8
+_BYTES_PER_FIELD = 8
+_UNKNOWN_SIZE = (1 << 63) - 1
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimiser's size estimate, which comes from file sizes and costs no Spark job."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all files that `frame` reads; unlike the estimate, it is not inflated by joins."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size())]
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def file_count(frame: DataFrame) -> int:
     """The number of files that `frame` reads, without fetching their names."""
     return len(frame._jdf.inputFiles())
@@ -26,10 +40,44 @@ def broadcast_limit(frame: DataFrame) -> int:
     return _sql_settings(frame).autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
+def looks_small(frame: DataFrame) -> bool:
+    """Whether the optimiser would broadcast `frame`. Good for choosing a plan, but no bound on memory."""
     return estimated_bytes(frame) <= broadcast_limit(frame)
 
 
+def measure(frame: DataFrame) -> tuple[int, int]:
+    """The number of rows and their uncompressed bytes, counted by a Spark job."""
+    width = F.lit(_BYTES_PER_FIELD * (1 + len(frame.columns))).cast("bigint")
+    for field in frame.schema:
+        if isinstance(field.dataType, (ArrayType, BinaryType, MapType, StringType, StructType)):
+            width = width + F.coalesce(F.octet_length(frame[field.name].cast("string")), F.lit(0))
+    rows, size = frame.agg(F.count("*"), F.sum(width)).collect()[0]
+    return rows, size or 0
+
+
+def broadcast_memory(frame: DataFrame) -> int:
+    """The most uncompressed bytes that may be broadcast; negative if broadcasts are switched off."""
+    return _UNPACKED_ALLOWANCE * broadcast_limit(frame)
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether `frame` looks small and, since repetitive data can unpack a thousandfold, is measured to be."""
+    return looks_small(frame) and measure(frame)[1] <= broadcast_memory(frame)
+
+
+def checked_join_side(frame: DataFrame) -> DataFrame:
+    """`frame` marked for broadcast if it passes the size check, and kept from it if it only looks small."""
+    if not looks_small(frame):
+        return frame
+    return F.broadcast(frame) if fits_broadcast(frame) else frame.hint("merge")
+
+
+def shuffle_slices(frame: DataFrame) -> int:
+    """Into how many even parts a shuffle of `frame` must divide for none to exceed a task's target size."""
+    settings = _sql_settings(frame)
+    return max(2 * settings.numShufflePartitions(), input_bytes(frame) // settings.filesMaxPartitionBytes())
+
+
 def fits_one_task(frame: DataFrame) -> bool:
     """Whether `frame` is no larger than the file split that Spark gives any task."""
     return estimated_bytes(frame) <= _sql_settings(frame).filesMaxPartitionBytes()

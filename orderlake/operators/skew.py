@@ -1,42 +1,56 @@
 """Finding the keys that dominate a table, and joining on them without overloading one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.fields import any_missing
-from orderlake.functions.measures import sum_or_zero
-from orderlake.operators.sizes import fits_broadcast
+from orderlake.operators.sizes import fits_broadcast, looks_small, shuffle_slices
 
 SALT = "_salt"
+_SPREAD = "_spread"
 
-# Rows are counted per hash bucket, so a task's counts stay this small however many keys there are.
-_BUCKETS = 1 << 16
-_NULL_BUCKET = -1
+# Rows are counted per hash bucket, so a task's counts stay small however many keys there are.
+_LEAST_BUCKETS = 1 << 16
+_BUCKETS_PER_SLICE = 4
 
-# Keys are salted until none holds more than about this fraction of the rows, or one partition's share.
-_FINEST_SHARE = 1 / 2000
 
+def _bucket_count(slices: int) -> int:
+    return max(_LEAST_BUCKETS, _BUCKETS_PER_SLICE * slices)
 
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.when(any_missing(*keys), _NULL_BUCKET).otherwise(F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)))
 
+def _bucket(keys: Sequence[str], slices: int) -> Column:
+    """The hash bucket of a row's keys. Bucket 0 holds the rows that lack one."""
+    hashed = F.pmod(F.xxhash64(*keys), F.lit(_bucket_count(slices) - 1)) + 1
+    return F.when(any_missing(*keys), 0).otherwise(hashed)
 
-def _crowded_buckets(frame: DataFrame, keys: Sequence[str], min_share: float) -> tuple[dict[int, float], int]:
-    """The shares of the buckets that hold at least `min_share` of the rows, and the number of rows.
 
-    Every key that holds as much is in one of them, and there are about `1 / min_share` at most.
+def _crowded_buckets(
+    frame: DataFrame, key_sets: Sequence[Sequence[str]], slices: int
+) -> tuple[list[dict[int, int]], int]:
+    """For each set of keys, the row counts of the buckets that fill one of `slices` even parts; and all rows.
+
+    Every key that holds as much is in one of those buckets. One scan serves all sets of keys.
     """
-    histogram = (
-        frame.groupBy(_bucket(keys).alias("bucket"))
-        .agg(F.count("*").alias("rows"))
-        .agg(F.collect_list(F.struct("bucket", "rows")).alias("buckets"), sum_or_zero("rows").alias("total"))
+    buckets, everything = _bucket_count(slices), -1
+    cells = [_bucket(keys, slices) + number * buckets for number, keys in enumerate(key_sets)]
+    fullest = (
+        frame.select(F.explode(F.array(F.lit(everything), *cells)).alias("cell"))
+        .groupBy("cell")
+        .count()
+        .orderBy(F.desc("count"), "cell")
+        .limit(1 + len(key_sets) * slices)
     )
-    crowded = F.filter("buckets", lambda bucket: bucket["rows"] >= F.floor(F.col("total") * min_share))
-    buckets, total = histogram.select(crowded, "total").first()
-    return {bucket: rows / total for bucket, rows in buckets}, total
+    counts = dict(fullest.collect())
+    total = counts.pop(everything, 0)
+    crowded = [{} for _ in key_sets]
+    for cell, rows in counts.items():
+        if rows * slices >= total:
+            crowded[cell // buckets][cell % buckets] = rows
+    return crowded, total
 
 
 def heavy_keys(frame: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
@@ -45,11 +59,11 @@ def heavy_keys(frame: DataFrame, columns: Sequence[str], min_share: float) -> Da
     Returns `column_name`, `key`, `row_count` and `total_rows`, all exact. One scan finds the crowded
     hash buckets and a second counts only the values in those, so the long tail is never shuffled.
     """
-    keys = ["column_name", "key"]
+    keys, slices = ["column_name", "key"], math.ceil(len(columns) / min_share)
     values = frame.unpivot([], list(columns), *keys)
-    crowded, value_count = _crowded_buckets(values, keys, min_share / len(columns))
+    [crowded], value_count = _crowded_buckets(values, [keys], slices)
     return (
-        values.where(F.col("key").isNotNull() & _bucket(keys).isin(list(crowded)))
+        values.where(F.col("key").isNotNull() & _bucket(keys, slices).isin(list(crowded)))
         .groupBy(*keys)
         .agg(F.count("*").alias("row_count"))
         .withColumn("total_rows", F.lit(value_count // len(columns)).cast("bigint"))
@@ -57,6 +71,42 @@ def heavy_keys(frame: DataFrame, columns: Sequence[str], min_share: float) -> Da
     )
 
 
+def _salt_counts(frame: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column]:
+    """For each set of keys, among how many salts a row's key must be divided to fit the target task size."""
+    slices = shuffle_slices(frame)
+    crowded, total = _crowded_buckets(frame, key_sets, slices)
+    counts = []
+    for keys, rows in zip(key_sets, crowded):
+        needed = {bucket: math.ceil(held * slices / total) for bucket, held in rows.items() if held * slices > total}
+        salts, bucket = F.lit(1), _bucket(keys, slices)
+        if needed:
+            by_bucket = F.map_from_arrays(F.lit(list(needed)).cast("array<bigint>"), F.lit(list(needed.values())))
+            salts = F.when(bucket.isin(list(needed)), by_bucket[bucket]).otherwise(1)
+        counts.append(salts)
+    return counts
+
+
+def _with_spread(facts: DataFrame) -> DataFrame:
+    """Add a number that tells identical rows apart and is the same when a lost task is run again.
+
+    Rows from files hash their file and their place in it, which lets filters pass down to the scan.
+    Computed rows have no such place and use the partition that they are in.
+    """
+    try:
+        origin = facts.metadataColumn("_metadata")
+        return facts.withColumn(_SPREAD, F.xxhash64(origin["file_name"], origin["row_index"]))
+    except AnalysisException:
+        return facts.withColumn(_SPREAD, F.spark_partition_id())
+
+
+def _salted(facts: DataFrame, partners: DataFrame, keys: Sequence[str], salts: Column) -> tuple[DataFrame, DataFrame]:
+    partners = partners.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+    return (
+        facts.withColumn(SALT, F.pmod(F.col(_SPREAD), salts).cast("int")),
+        partners.dropna(subset=list(keys)).withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
+
+
 def salt_heavy_keys(
     facts: DataFrame, partners: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -65,25 +115,19 @@ def salt_heavy_keys(
     One scan of the key columns finds the hash buckets of the heavy keys, null included. The facts in
     such a bucket are divided among as many salts as its share of the rows needs, and its partners are
     copied to each. All other rows get salt 0 and no copies, and partners without a key, which match
-    nothing, are left out. A row's salt comes from the partition it is in, which spreads identical rows
-    too and is the same when a lost task is run again.
+    nothing, are left out.
 
     `key_source` is a cheaper frame with the facts' key distribution.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(0.5 / partitions, _FINEST_SHARE)
-    crowded, _ = _crowded_buckets(facts if key_source is None else key_source, keys, share)
-    needed = {bucket: math.ceil(held / share) for bucket, held in crowded.items() if held > share}
-
-    salts = F.lit(1)
-    if needed:
-        by_bucket = F.map_from_arrays(F.lit(list(needed)).cast("array<bigint>"), F.lit(list(needed.values())))
-        salts = F.when(_bucket(keys).isin(list(needed)), by_bucket[_bucket(keys)]).otherwise(1)
-    partners = partners.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
-    return (
-        facts.withColumn(SALT, F.spark_partition_id() % salts),
-        partners.dropna(subset=list(keys)).withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+    [salts] = _salt_counts(facts if key_source is None else key_source, [keys])
+    facts, partners = _salted(_with_spread(facts), partners, keys, salts)
+    return facts.drop(_SPREAD), partners
+
+
+def _shuffle_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join salted sides, overruling an optimiser that the dimension's compressed size would mislead."""
+    dimension = dimension.hint("merge") if looks_small(dimension) else dimension
+    return facts.join(dimension, [*keys, SALT], how).drop(SALT)
 
 
 def lookup(
@@ -100,5 +144,17 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    facts, dimension = salt_heavy_keys(facts, dimension, keys, key_source)
-    return facts.join(dimension, [*keys, SALT], how).drop(SALT)
+    return _shuffle_join(*salt_heavy_keys(facts, dimension, keys, key_source), keys, how)
+
+
+def lookup_each(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """A left `lookup` of several dimensions, each by its own key, with one scan for all heavy keys."""
+    large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    salts = dict(zip(large, _salt_counts(facts, [[key] for key in large]))) if large else {}
+    joined = _with_spread(facts) if large else facts
+    for key, dimension in dimensions.items():
+        if key in salts:
+            joined = _shuffle_join(*_salted(joined, dimension, [key], salts[key]), [key], "left")
+        else:
+            joined = joined.join(F.broadcast(dimension), key, "left")
+    return joined.drop(_SPREAD)

@@ -17,7 +17,7 @@ from orderlake.functions.fields import (
     is_premium,
     order_amount,
 )
-from orderlake.operators.sizes import fits_broadcast
+from orderlake.operators.sizes import looks_small
 from orderlake.operators.skew import SALT, lookup, salt_heavy_keys
 from orderlake.operators.versions import VERSION_COLUMNS, latest_versions
 
@@ -55,7 +55,7 @@ def as_of_join(events: DataFrame, feed: DataFrame, key: str, values: Sequence[st
     candidates = versions.unionByName(carried_in).withColumn("sent_at", F.col("in_force.sent_at"))
 
     cell = [key, _HOUR]
-    if not fits_broadcast(hourly):
+    if not looks_small(hourly):
         # A burst can put a large share of all events into one key's hour.
         hourly, candidates = salt_heavy_keys(hourly, candidates, cell)
         cell = [*cell, SALT]

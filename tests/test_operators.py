@@ -4,12 +4,14 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlake.operators import membership
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import join_dimensions, join_dimensions_weighted
 from orderlake.operators.ordered import largest_running_gap, roc_auc
+from orderlake.operators.ranking import with_total_before
 from orderlake.operators.skew import SALT, heavy_keys, lookup, salt_heavy_keys
 from orderlake.operators.temporal import as_of_join
 from orderlake.storage.scratch import materialize
@@ -32,13 +34,31 @@ def test_salted_lookup_equals_a_plain_join(spark, large_data_plans, how):
     assert_same_rows(joined, facts.join(dimension, "key", how))
 
 
-def test_salting_splits_hot_keys_and_copies_only_their_partners(spark):
-    facts, partners = salt_heavy_keys(_skewed_facts(spark), spark.range(5000).toDF("key"), ["key"])
+def test_salting_splits_hot_keys_and_copies_only_their_partners(spark, sized):
+    facts, partners = salt_heavy_keys(sized(_skewed_facts(spark)), spark.range(5000).toDF("key"), ["key"])
     [(largest,)] = rows_of(facts.groupBy("key", SALT).count().agg(F.max("count")))
     assert largest <= 60_000 / 8
     assert rows_of(partners.groupBy("key").count().where("count > 1").select("key")) == [(1,)]
 
 
+def test_salts_get_finer_with_the_number_of_partitions(spark, configured):
+    with configured({"spark.sql.shuffle.partitions": "6000"}):
+        _, partners = salt_heavy_keys(_skewed_facts(spark), spark.range(1, 2).toDF("key"), ["key"])
+    assert partners.count() >= 4000
+
+
+@pytest.mark.parametrize("groups", [[], ["name"]])
+def test_running_totals_equal_one_window(spark, configured, sized, groups):
+    rng = random.Random(6)
+    rows = [(rng.choice(["hot", "hot", "cold", None]), n, rng.choice([0, 1, 7])) for n in rng.sample(range(900), 900)]
+    frame = spark.createDataFrame(rows, "name string, place long, amount long")
+    earlier = Window.partitionBy(F.lit(0), *groups).orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
+    expected = frame.withColumn("before", F.coalesce(F.sum("amount").over(earlier), F.lit(0)))
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = with_total_before(sized(frame), "before", [F.desc("place")], F.col("amount"), groups)
+        assert_same_rows(totals, expected)
+
+
 @pytest.mark.parametrize("order", ["id", "-id", "xxhash64(id)"])
 def test_heavy_keys_are_found_in_any_row_order(spark, order):
     number = F.col("id")

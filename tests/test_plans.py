@@ -6,7 +6,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators.sizes import use_all_cores
+from orderlake.operators import skew
+from orderlake.operators.joins import join_dimensions
+from orderlake.operators.sizes import looks_small, use_all_cores
 from orderlake.operators.skew import SALT
 from orderlake.plans import loads
 from orderlake.plans.merges import orders_table
@@ -50,6 +52,14 @@ REPORTS = [
 ]
 
 
+@pytest.fixture
+def heavy_key_scans(monkeypatch):
+    """Grows by one entry whenever a table is scanned for its heavy keys."""
+    scans, scan = [], skew._crowded_buckets
+    monkeypatch.setattr(skew, "_crowded_buckets", lambda *arguments: scans.append(arguments) or scan(*arguments))
+    return scans
+
+
 @pytest.mark.parametrize("query", REPORTS)
 def test_large_data_is_never_broadcast_paired_or_gathered(spark, tiny_shop, large_data_plans, query):
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python", plan_of(query(spark, tiny_shop)))
@@ -74,7 +84,27 @@ def test_orders_are_summed_before_they_meet_a_large_dimension(spark, tiny_shop,
 
 
 def test_salting_does_not_widen_the_scan(spark, tiny_shop, large_data_plans):
-    assert "struct<customer_id:bigint,product_id:bigint>" in plan_of(revenue.average_age(spark, tiny_shop))
+    plan = re.sub(r",_tmp_metadata_row_index:bigint", "", plan_of(revenue.average_age(spark, tiny_shop)))
+    assert "struct<customer_id:bigint,product_id:bigint>" in plan
+
+
+def test_a_filter_reaches_the_scan_through_salted_joins(spark, tiny_shop, large_data_plans):
+    plan = plan_of(classifier.join_training_set(spark, tiny_shop).where("order_date >= DATE '2024-06-01'"))
+    assert SALT in plan
+    assert "GreaterThanOrEqual(order_date,2024-06-01)" in plan
+
+
+def test_a_dimension_that_only_looks_small_is_not_broadcast(spark, tiny_shop):
+    orders = open_folder(spark, tiny_shop).orders()
+    names = spark.range(2000).select(F.col("id").alias("product_id"), F.repeat(F.lit("ab"), 30_000).alias("name"))
+    catalogue = materialize(names)
+    assert looks_small(catalogue)
+    assert "Broadcast" not in plan_of(join_dimensions(orders, products=catalogue))
+
+
+def test_one_scan_finds_the_heavy_keys_of_both_dimensions(spark, tiny_shop, large_data_plans, heavy_key_scans):
+    classifier.join_training_set(spark, tiny_shop)
+    assert len(heavy_key_scans) == 1
 
 
 def test_filters_reach_the_scan(spark, tiny_shop):
