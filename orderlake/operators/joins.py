@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.measures import WEIGHT
 from orderlake.operators.membership import possible_matches
-from orderlake.operators.sizes import checked_join_side, estimated_bytes, looks_small
+from orderlake.operators.sizes import checked_join_side, estimated_bytes, fits_broadcast, looks_small
 from orderlake.operators.skew import lookup_each
 
 
