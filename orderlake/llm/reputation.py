@@ -7,13 +7,13 @@ reputation, and one with many speaks for itself.
 """
 
 from collections.abc import Iterable
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import sum_or_zero
 from orderlake.llm import urls
+from orderlake.llm.beta_distribution import beta_quantile
 from orderlake.llm.columns import count_outside, let
 from orderlake.operators.skew import lookup
 from orderlake.storage.scratch import materialize
@@ -37,19 +37,6 @@ def is_junk_page(html: Column, max_symbol_share: float = 0.1) -> Column:
     return let(F.regexp_replace(html, _MARKUP, " "), judge)
 
 
-def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The value that a beta variable exceeds with the given probability, by Paulson's approximation.
-
-    The variable is a ratio of gamma variables, whose cube roots are nearly normal. That fails for tiny
-    shapes, where the bound is given too low rather than too high.
-    """
-    z, beta = NormalDist().inv_cdf(confidence), F.greatest(beta, F.lit(0.5))
-    ours, theirs = 1 / (9 * alpha), 1 / (9 * beta)
-    spread = F.sqrt((1 - ours) ** 2 * theirs + (1 - theirs) ** 2 * ours - z * z * ours * theirs)
-    ratio = (((1 - ours) ** 2 - z * z * ours) / ((1 - ours) * (1 - theirs) + z * spread)) ** 3
-    return F.when(1 - ours > z * F.sqrt(ours), alpha * ratio / (alpha * ratio + beta)).otherwise(0.0)
-
-
 def _prior_strength(members: DataFrame) -> float:
     """The beta-binomial concentration that explains the members' scatter around their priors, by moments."""
     pages, prior = F.col("labelled").cast("double"), F.col("prior")
@@ -97,7 +84,7 @@ def host_reputation(
             .withColumn("beta", strength * (1 - prior) + F.col("labelled") - F.col("bad"))
             .withColumn("bad_share", alpha / (alpha + beta))
         )
-    return posterior.withColumn("bad_share_bound", beta_lower_bound(alpha, beta, confidence))
+    return materialize(posterior.withColumn("bad_share_bound", beta_quantile(alpha, beta, 1 - confidence)))
 
 
 def judge_urls(
