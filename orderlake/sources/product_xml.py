@@ -4,8 +4,11 @@ This is the one place where rows pass through Python. Spark's XML parser accepts
 element and matches names regardless of case, so it cannot tell a sound file from a damaged one.
 """
 
+import codecs
+import re
 import sys
 from xml.etree.ElementTree import Element, ParseError, XMLPullParser
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,12 +20,40 @@ from orderlake.sources.landing import spread_for_parsing
 
 _RECORD_TAG = "product"
 _FIELD_TAGS = tuple(schemas.PRODUCTS.fieldNames())
+_DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z][\w.-]*)["']""")
 
 # The parser travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _parse_root(text: str | bytes) -> Element | None:
+def _decoded(content: bytes) -> str | None:
+    """The text as UTF-8, which landed texts are whatever they declare, else in its own encoding, if known."""
+    encodings = ["utf-8"]
+    if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        encodings.append("utf-16")
+    elif declared := _DECLARED_ENCODING.match(content):
+        encodings.append(declared[1].decode())
+    for encoding in encodings:
+        try:
+            return content.decode(encoding)
+        except (LookupError, ValueError):
+            continue
+    return None
+
+
+def _root_name(text: str) -> str:
+    """The root's name as it is written, with its prefix rather than its namespace."""
+    names, parser = [], expat.ParserCreate()
+    parser.StartElementHandler = lambda name, _: names or names.append(name)
+    parser.Parse(text)
+    return names[0]
+
+
+def _local_name(element: Element) -> str:
+    return element.tag.rpartition("}")[2]
+
+
+def _parse_root(text: str) -> Element | None:
     """The root of a document that is well-formed, or would be with its closing root tag."""
     parser = XMLPullParser(("start", "end"))
     try:
@@ -32,10 +63,10 @@ def _parse_root(text: str | bytes) -> Element | None:
             return None
         root = events[0][1]
         if events[-1] != ("end", root):
-            parser.feed(f"</{root.tag}>")
+            parser.feed(f"</{_root_name(text)}>")
         parser.close()
         list(parser.read_events())
-    except ParseError:
+    except (ParseError, expat.ExpatError, ValueError):
         return None
     return root
 
@@ -44,21 +75,19 @@ def _own_text(element: Element) -> str:
     return "".join([element.text or "", *(child.tail or "" for child in element)])
 
 
+def _fields(record: Element) -> list[tuple[str, str]]:
+    first_children = {_local_name(child): child for child in reversed(record)}
+    return [(tag, _own_text(first_children[tag])) for tag in _FIELD_TAGS if tag in first_children]
+
+
 def _read_records(content: bytes | None) -> list[list[tuple[str, str]]] | None:
     if not content or not content.strip(b" \t\r\n"):
         return []
-    try:
-        root = _parse_root(content.decode())
-    except UnicodeDecodeError:
-        # Given bytes, the parser goes by the encoding that the document declares.
-        root = _parse_root(content)
+    text = _decoded(content)
+    root = None if text is None else _parse_root(text)
     if root is None:
         return None
-    return [
-        [(tag, _own_text(child)) for tag in _FIELD_TAGS if (child := record.find(tag)) is not None]
-        for record in root
-        if record.tag == _RECORD_TAG
-    ]
+    return [_fields(record) for record in root if _local_name(record) == _RECORD_TAG]
 
 
 def _read_batch(texts: pa.Array) -> pa.Array:
@@ -71,7 +100,8 @@ def parse_products(landed: DataFrame) -> DataFrame:
 
     A missing closing root tag is tolerated, at the price that a file cut exactly between two
     products goes unnoticed. Each field is the decoded, untrimmed text of the first child of its
-    name; other elements, attributes and comments are ignored.
+    name; other elements, attributes, namespaces and comments are ignored. A file in an unknown
+    encoding counts as ill-formed.
     """
     read_batch = F.arrow_udf(_read_batch, schemas.RECORDS)
     return spread_for_parsing(landed).withColumn("records", read_batch(F.col("text").cast("binary")))
