@@ -4,17 +4,29 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
-from orderlake.plans import incremental, loads, merges, refresh, reporting, training, validation
+from orderlake.plans import (
+    evolution,
+    incremental,
+    loads,
+    merges,
+    promotion,
+    refresh,
+    repairs,
+    reporting,
+    training,
+    validation,
+)
 from orderlake.queries import Query, all_queries
 from orderlake.session import build_session
 from orderlake.settings import Settings
 from orderlake.storage.tables import write_table
 from orderlake.streaming import tables, totals
-from orderlake.streaming.runner import read_feed_stream, read_line_stream
+from orderlake.streaming.runner import StreamJob, read_feed_stream, read_line_stream
 
 
 def _order_lines(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -36,8 +48,13 @@ def _product_feed(spark: SparkSession, settings: Settings) -> DataFrame:
     return read_feed_stream(spark, settings.product_feed_path, schema, settings.files_per_batch)
 
 
+def _fed_by(read: Callable[[SparkSession, Settings], DataFrame], job: StreamJob) -> Callable:
+    return wraps(job)(lambda spark, settings: job(read(spark, settings), settings))
+
+
 BATCH_JOBS = {
     "refresh": refresh.refresh_lake,
+    "apply-feeds": refresh.apply_feeds,
     "load-orders": loads.load_orders,
     "load-order-files": loads.load_order_files,
     "load-order-lines": loads.load_order_lines,
@@ -45,13 +62,16 @@ BATCH_JOBS = {
     "load-products": loads.load_products,
     "load-inferred": loads.load_inferred,
     "load-new-orders": incremental.load_new_order_files,
+    "load-evolving-orders": evolution.load_evolving_orders,
     "compact-orders": incremental.compact_orders,
     "reload-month": merges.reload_month,
     "list-rejects": loads.quarantine_order_rejects,
+    "replay-repairs": repairs.replay_repairs,
     "validate-orders": validation.validate_orders,
     "merge-orders": merges.merge_order_feed,
     "merge-customers": merges.merge_customer_feed,
     "merge-products": merges.merge_product_feed,
+    "restore-orders": merges.restore_orders,
     "rebuild-daily-totals": incremental.rebuild_daily_totals,
     "merge-orders-and-totals": incremental.merge_orders_and_totals,
     "metrics": reporting.publish_dashboard,
@@ -59,19 +79,20 @@ BATCH_JOBS = {
     "export-orders": reporting.export_orders,
     "train": training.train_classifier,
     "tune": training.tune_classifier,
+    "promote": promotion.promote_model,
     "score": training.score_order_feed,
 }
 
 STREAM_JOBS = {
-    "stream-order-lines": (tables.ingest_order_lines, _order_lines),
-    "stream-distinct-orders": (tables.deduplicate_orders, _order_feed),
-    "stream-large-orders": (tables.emit_large_orders, _order_feed),
-    "stream-scores": (tables.score_orders, _order_feed),
-    "stream-customers": (tables.merge_customers, _customer_feed),
-    "stream-products": (tables.merge_products, _product_feed),
-    "stream-daily-totals": (totals.track_daily_totals, _order_feed),
-    "stream-category-totals": (totals.track_category_totals, _order_feed),
-    "stream-feed-monitor": (totals.monitor_feed, _order_feed),
+    "stream-order-lines": _fed_by(_order_lines, tables.ingest_order_lines),
+    "stream-distinct-orders": _fed_by(_order_feed, tables.deduplicate_orders),
+    "stream-large-orders": _fed_by(_order_feed, tables.emit_large_orders),
+    "stream-scores": _fed_by(_order_feed, tables.score_orders),
+    "stream-customers": _fed_by(_customer_feed, tables.merge_customers),
+    "stream-products": _fed_by(_product_feed, tables.merge_products),
+    "stream-daily-totals": totals.follow_orders_table,
+    "stream-category-totals": _fed_by(_order_feed, totals.track_category_totals),
+    "stream-feed-monitor": _fed_by(_order_feed, totals.monitor_feed),
 }
 
 
@@ -97,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="orderlake")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in (BATCH_JOBS | {name: job for name, (job, _) in STREAM_JOBS.items()}).items():
+    for name, job in (BATCH_JOBS | STREAM_JOBS).items():
         commands.add_parser(name, parents=[settings], help=_summary(job), description=job.__doc__)
 
     commands.add_parser("list-queries", help="List the ready-made queries.")
@@ -120,9 +141,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session(f"orderlake {command}")
     if command in STREAM_JOBS:
-        settings = Settings.from_environment(**options)
-        start, read = STREAM_JOBS[command]
-        start(read(spark, settings), settings).awaitTermination()
+        STREAM_JOBS[command](spark, Settings.from_environment(**options)).awaitTermination()
     elif command in BATCH_JOBS:
         summary = BATCH_JOBS[command](spark, Settings.from_environment(**options))
         if summary is not None:

@@ -12,6 +12,7 @@ WHITE_SPACE = " \t\r\n"
 
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_MAX_LONG = (1 << 63) - 1
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -55,6 +56,12 @@ def to_number(text: Column, padding: str = SPACE) -> Column:
     return F.when(_matches(text, _DECIMAL, padding) & _is_finite(number), number)
 
 
+def survives_as_double(text: Column) -> Column:
+    """Whether the text is an integer of 64 bits that a double holds to the last digit."""
+    integer = to_integer(text)
+    return F.coalesce((integer.cast("double").try_cast("bigint") == integer) & (integer < _MAX_LONG), F.lit(False))
+
+
 def to_quantity(text: Column, padding: str = SPACE) -> Column:
     """A decimal number truncated toward zero, if the result fits 32 bits."""
     return to_number(text, padding).try_cast("int")

@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 from orderlake.functions.fields import order_amount
 from orderlake.functions.measures import WEIGHT, sum_or_zero, weighted_count, weighted_sum
 from orderlake.model.examples import label
-from orderlake.model.features import CATEGORY_INDEX, fit_preparation
+from orderlake.model.features import CategoryIndex, FittedModel, fit_preparation
 from orderlake.model.spec import DEFAULT_SPEC, ModelSpec
 from orderlake.operators.sizes import merge_small_tasks
 from orderlake.operators.summaries import summary_rows
 from orderlake.session import run_together
+from orderlake.storage import files
 
 log = logging.getLogger(__name__)
 
 _CUTOFF = 0.5
-_BOOSTING = {"maxIter": 5, "maxDepth": 6, "stepSize": 0.5}
-_BOOSTING_BINS = 128
+# The trees take the category index as the rank that it is, so their bins do not grow with the categories.
+_BOOSTING = {"maxIter": 5, "maxDepth": 6, "stepSize": 0.5, "maxBins": 128}
 
 
 class SingleLabelError(ValueError):
@@ -48,17 +49,9 @@ def _fit_logistic(prepared: DataFrame, spec: ModelSpec, balance: Row):
     return model
 
 
-def _fit_boosted(prepared: DataFrame, spec: ModelSpec):
-    bins = _BOOSTING_BINS
-    if CATEGORY_INDEX in spec.features:
-        # Trees split on sets of categories and need a bin for each.
-        bins = max(bins, len(prepared.schema[CATEGORY_INDEX].metadata["ml_attr"]["vals"]))
-    return GBTClassifier(**_BOOSTING, maxBins=bins, seed=spec.seed, weightCol=WEIGHT).fit(prepared)
-
-
 def fit_classifier(
-    training: DataFrame, spec: ModelSpec = DEFAULT_SPEC, preparation: PipelineModel | None = None
-) -> PipelineModel:
+    training: DataFrame, spec: ModelSpec = DEFAULT_SPEC, preparation: FittedModel | None = None
+) -> FittedModel:
     """Fit feature preparation, unless it is given, and the classifier on weighted examples."""
     training = training.withColumn("label", label(spec.threshold))
     balance, preparation = run_together(
@@ -72,36 +65,64 @@ def fit_classifier(
         )
     prepared = preparation.transform(merge_small_tasks(training))
     if spec.algorithm == "boosted":
-        return PipelineModel([*preparation.stages, _fit_boosted(prepared, spec)])
-    return PipelineModel([*preparation.stages, _fit_logistic(prepared, spec, balance)])
-
+        classifier = GBTClassifier(**_BOOSTING, seed=spec.seed, weightCol=WEIGHT).fit(prepared)
+    else:
+        classifier = _fit_logistic(prepared, spec, balance)
+    return preparation.with_stages([*preparation.pipeline.stages, classifier])
 
-def save_classifier(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Save the model with its feature preparation, over any earlier one."""
-    model.write().session(spark).overwrite().save(path)
 
+def _earlier_models(path: str) -> str:
+    return f"{path.rstrip('/')}_history"
 
-def load_classifier(spark: SparkSession, path: str) -> PipelineModel:
-    return PipelineModel.read().session(spark).load(path)
 
+def save_classifier(spark: SparkSession, model: FittedModel, path: str) -> None:
+    """Save the model with its feature preparation. The one it replaces is kept in `<path>_history`.
 
-def with_score(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    The model is written beside `path` and then moved there, so a stop never leaves half of one.
+    """
+    staging, history = files.NewFolder(spark, files.parent(spark, path), prefix="_incoming-"), _earlier_models(path)
+    try:
+        written, index = f"{staging.path}/model", f"{staging.path}/categories"
+        writes, moves = [lambda: model.pipeline.write().session(spark).save(written)], []
+        if model.categories:
+            writes.append(lambda: model.categories.table.write.parquet(index))
+            moves.append((index, f"{written}/categories"))
+        run_together(spark, writes)
+        files.write_json(spark, f"{written}/training.json", {"training_rows": model.training_rows})
+        if files.exists(spark, path):
+            latest = max(map(int, files.list_names(spark, history)), default=0)
+            moves.append((path, f"{history}/{latest + 1:06d}"))
+        files.move_each(spark, [*moves, (written, path)])
+    finally:
+        staging.remove()
+
+
+def load_classifier(spark: SparkSession, path: str) -> FittedModel:
+    """The saved model, or the one before if a save was stopped between its moves. Later saves do not affect it."""
+    if not files.exists(spark, path) and (earlier := files.list_names(spark, _earlier_models(path))):
+        path = f"{_earlier_models(path)}/{earlier[-1]}"
+    pipeline, index = PipelineModel.read().session(spark).load(path), f"{path}/categories"
+    categories = CategoryIndex.of(spark.read.parquet(index)) if files.exists(spark, index) else None
+    return FittedModel(categories, pipeline, **files.read_json(spark, f"{path}/training.json"))
+
+
+def with_score(model: FittedModel, examples: DataFrame) -> DataFrame:
     """Add `score`: the probability that the example is a large order.
 
     A logistic model is applied as one arithmetic expression. That gives what its `transform` would,
     without building three vectors for every row.
     """
-    *preparation, assembler, classifier = model.stages
+    *preparation, assembler, classifier = model.pipeline.stages
     if isinstance(classifier, LogisticRegressionModel):
         weights = zip(assembler.getInputCols(), classifier.coefficients.toArray().tolist())
         log_odds = sum((F.col(slot) * weight for slot, weight in weights), F.lit(classifier.intercept))
-        scored, score = PipelineModel(preparation).transform(examples), 1 / (1 + F.exp(-log_odds))
+        scored, score = model.with_stages(preparation).transform(examples), 1 / (1 + F.exp(-log_odds))
     else:
         scored, score = model.transform(examples), vector_to_array(F.col("probability"))[1]
     return scored.select(*examples.columns, score.alias("score"))
 
 
-def predict(model: PipelineModel, examples: DataFrame, *keep: str | Column) -> DataFrame:
+def predict(model: FittedModel, examples: DataFrame, *keep: str | Column) -> DataFrame:
     """The columns to `keep`, `total_amount`, `prediction`, and both labels' `probability` as an array."""
     score = F.col("score")
     return with_score(model, examples).select(
@@ -117,9 +138,9 @@ def large_order_probability() -> Column:
     return F.col("probability")[1]
 
 
-def coefficient_table(model: PipelineModel, training: DataFrame, spec: ModelSpec) -> DataFrame:
+def coefficient_table(model: FittedModel, training: DataFrame, spec: ModelSpec) -> DataFrame:
     """A logistic model's terms with their weights in the log odds, on unscaled features."""
-    fitted = model.stages[-1]
+    fitted = model.pipeline.stages[-1]
     weights = {"intercept": fitted.intercept, **dict(zip(spec.features, fitted.coefficients))}
     terms = [
         {"term": F.lit(term), "coefficient": F.lit(float(weight)), "training_rows": F.sum(WEIGHT)}

@@ -5,7 +5,6 @@ A scored frame has one row per example with `label`, `weight` and `score`, the p
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +12,13 @@ from orderlake.functions.fields import LARGE_ORDER_THRESHOLD, category_or_unknow
 from orderlake.functions.measures import WEIGHT, weighted_count, weighted_sum
 from orderlake.model.classifier import fit_classifier, large_order_probability, with_score
 from orderlake.model.examples import TEST, TRAIN, label, on_side, usable
+from orderlake.model.features import FittedModel
 from orderlake.model.spec import DEFAULT_SPEC, ModelSpec
 from orderlake.operators.ordered import roc_auc
 from orderlake.operators.summaries import summary_rows
 
 
-def score_examples(model: PipelineModel, examples: DataFrame, threshold: float) -> DataFrame:
+def score_examples(model: FittedModel, examples: DataFrame, threshold: float) -> DataFrame:
     return with_score(model, examples).withColumn("label", label(threshold))
 
 

@@ -71,6 +71,23 @@ def order_examples(orders: DataFrame, customers: DataFrame, products: DataFrame)
     )
 
 
+def weighted_orders(orders: DataFrame, customers: DataFrame, products: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """The orders with the model `inputs`; equal rows of a dimension raise `weight` instead of adding rows."""
+
+    def narrowed(dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
+        return dimension.select(key, *[name for name in attributes if name in inputs])
+
+    return join_dimensions_weighted(
+        use_all_cores(orders, "order_id"),
+        customers=narrowed(customers, "customer_id", "age"),
+        products=narrowed(with_list_price(products), "product_id", "category", "list_price"),
+    )
+
+
+def distinct_examples(joined: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    return materialize(joined.groupBy(*keys).agg(F.sum(WEIGHT).alias(WEIGHT)))
+
+
 def weighted_examples(
     orders: DataFrame,
     customers: DataFrame,
@@ -84,17 +101,8 @@ def weighted_examples(
     by the combinations of feature values. The orders are thus scanned and joined once, however many
     passes and models follow. Unusable orders are counted too; select from them with `usable`.
     """
-
-    def narrowed(dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
-        return dimension.select(key, *[name for name in attributes if name in inputs])
-
-    joined = join_dimensions_weighted(
-        use_all_cores(orders, "order_id"),
-        customers=narrowed(customers, "customer_id", "age"),
-        products=narrowed(with_list_price(products), "product_id", "category", "list_price"),
-    )
     keys = [*inputs, *[column.alias(name) for name, column in groups.items()]]
-    return materialize(joined.groupBy(*keys).agg(F.sum(WEIGHT).alias(WEIGHT)))
+    return distinct_examples(weighted_orders(orders, customers, products, inputs), keys)
 
 
 def split_examples(

@@ -1,85 +1,115 @@
 """Feature preparation: fills and the category index, learnt from training examples only.
 
-MLlib's `Imputer` and `StringIndexer` ignore weights, so their statistics come from one aggregate
-here and are handed to standard pipeline stages, which any Spark application can load back.
+MLlib's `Imputer` and `StringIndexer` ignore weights, and the indexer holds every category in memory.
+Here the means come from one aggregate and go into a standard pipeline stage, and the index is a table
+that is joined to the rows, so there may be any number of categories.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Row
+from dataclasses import dataclass, replace
+
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.fields import UNKNOWN_CATEGORY, category_or_unknown
-from orderlake.functions.measures import WEIGHT, weighted_count, weighted_sum
+from orderlake.functions.fields import category_or_unknown
+from orderlake.functions.measures import WEIGHT, sum_or_zero, weighted_count, weighted_sum
 from orderlake.model.examples import TRAIN
 from orderlake.model.spec import DEFAULT_SPEC, ModelSpec
+from orderlake.operators.ranking import with_position
+from orderlake.operators.sizes import checked_join_side, fits_broadcast, fits_one_task
+from orderlake.operators.skew import lookup
+from orderlake.session import run_together
+from orderlake.storage.scratch import materialize
 
 CATEGORY_INDEX = "category_index"
 
-# The category list becomes part of the model and travels to every task, so its length is checked.
-MAX_CATEGORIES = 100_000
-
-
-def _category_statistics(training: DataFrame, numeric: list[str], by_category: bool) -> list[Row]:
-    """Rows and feature sums per category, by falling frequency and then by code point."""
-    category = category_or_unknown() if by_category else F.lit(UNKNOWN_CATEGORY)
-    statistics = (
-        training.groupBy(category.alias("category"))
-        .agg(
-            F.sum(WEIGHT).alias(WEIGHT),
-            *[weighted_sum(name).alias(f"{name}_sum") for name in numeric],
-            *[weighted_count(F.col(name).isNotNull()).alias(f"{name}_rows") for name in numeric],
-        )
-        .orderBy(F.desc(WEIGHT), "category")
-        .take(MAX_CATEGORIES + 1)
-    )
-    if len(statistics) > MAX_CATEGORIES:
-        raise ValueError(f"over {MAX_CATEGORIES} categories: leave {CATEGORY_INDEX} out of the features")
-    return statistics
+_CATEGORY = "_category"
 
 
-def _mean(statistics: list[Row], name: str) -> float:
-    rows = sum(row[f"{name}_rows"] for row in statistics)
-    return sum(row[f"{name}_sum"] or 0.0 for row in statistics) / rows if rows else 0.0
+@dataclass(frozen=True)
+class CategoryIndex:
+    """A `table` of each `category` seen in training and its `category_index`."""
 
+    table: DataFrame
+    is_small: bool
 
-def _category_indexer(statistics: list[Row], column: str) -> StringIndexerModel:
-    return StringIndexerModel.from_labels(
-        [row.category for row in statistics], column, CATEGORY_INDEX, handleInvalid="keep"
-    )
+    @classmethod
+    def of(cls, rows: DataFrame) -> "CategoryIndex":
+        """Write the rows down, which frees them from their source, and check their size once."""
+        table = materialize(rows)
+        return cls(table, fits_broadcast(table))
+
+    def join_to(self, rows: DataFrame) -> DataFrame:
+        """Add `category_index`, which is null for a category that training did not see."""
+        keyed, index = rows.withColumn(_CATEGORY, category_or_unknown()), self.table.toDF(_CATEGORY, CATEGORY_INDEX)
+        if self.is_small:
+            return keyed.join(F.broadcast(index), _CATEGORY, "left").drop(_CATEGORY)
+        return lookup(keyed, index, [_CATEGORY]).drop(_CATEGORY)
+
+
+@dataclass(frozen=True)
+class FittedModel:
+    """What was learnt from `training_rows` rows: the category index, if it is a feature, and a plain pipeline."""
+
+    categories: CategoryIndex | None
+    pipeline: PipelineModel
+    training_rows: int
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.pipeline.transform(self.categories.join_to(rows) if self.categories else rows)
 
-def fit_preparation(training: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> PipelineModel:
-    """Stages that add the vector `features`, learnt from weighted training examples.
+    def with_stages(self, stages: list[Transformer]) -> "FittedModel":
+        return replace(self, pipeline=PipelineModel(stages))
+
+
+def _ranked_categories(training: DataFrame) -> DataFrame:
+    """Categories numbered from 0 by falling frequency and then by code point."""
+    counts = training.groupBy(category_or_unknown().alias("category")).agg(F.sum(WEIGHT).alias(WEIGHT))
+    order = [F.desc(WEIGHT), F.col("category")]
+    if fits_one_task(training):
+        ranked = counts.withColumn(CATEGORY_INDEX, F.row_number().over(Window.orderBy(*order)) - 1)
+    else:
+        ranked = with_position(counts, CATEGORY_INDEX, order)
+    return ranked.select("category", F.col(CATEGORY_INDEX).cast("double"))
+
+
+def fit_preparation(training: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> FittedModel:
+    """A model that adds the vector `features`, learnt from weighted training examples.
 
     A missing number becomes its training mean, or 0 if there is none. Categories are numbered from 0
     by falling frequency, and all unseen ones share the next number.
     """
-    numeric = [name for name in spec.features if name != CATEGORY_INDEX]
-    by_category = CATEGORY_INDEX in spec.features
-    statistics = _category_statistics(training, numeric, by_category)
-
-    fills = [f"coalesce(double({n}), double('{_mean(statistics, n)!r}')) AS {n}_filled" for n in numeric]
-    indexers = []
-    if by_category:
-        fills.append(f"coalesce(category, '{UNKNOWN_CATEGORY}') AS category_filled")
-        indexers.append(_category_indexer(statistics, "category_filled"))
-    slots = [f"{name}_filled" if name in numeric else name for name in spec.features]
-    return PipelineModel(
+
+    def fill(name: str) -> Column:
+        if name == CATEGORY_INDEX:
+            return F.count_distinct(category_or_unknown())
+        return F.coalesce(F.try_divide(weighted_sum(name), weighted_count(F.col(name).isNotNull())), F.lit(0.0))
+
+    statistics = training.agg(sum_or_zero(WEIGHT), *map(fill, spec.features))
+    [(rows, *fills)], categories = run_together(
+        training.sparkSession,
         [
-            SQLTransformer(statement=f"SELECT *, {', '.join(fills)} FROM __THIS__"),
-            *indexers,
-            VectorAssembler(inputCols=slots, outputCol="features"),
-        ]
+            statistics.collect,
+            lambda: CategoryIndex.of(_ranked_categories(training)) if CATEGORY_INDEX in spec.features else None,
+        ],
     )
+    filled = [f"coalesce(double({n}), double('{value!r}')) AS {n}_filled" for n, value in zip(spec.features, fills)]
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"{name}_filled" for name in spec.features], outputCol="features"),
+    ]
+    return FittedModel(categories, PipelineModel(stages), rows)
 
 
 def category_index_table(examples: DataFrame, products: DataFrame) -> DataFrame:
     """The training rows and index of each category in the weighted examples or in the catalogue."""
     is_training = F.col("side") == TRAIN
-    statistics = _category_statistics(examples.where(is_training), [], by_category=True)
-    return _category_indexer(statistics, "category").transform(
+    index = materialize(_ranked_categories(examples.where(is_training)))
+    return (
         examples.unionByName(products.select("category"), allowMissingColumns=True)
         .groupBy(category_or_unknown().alias("category"))
         .agg(weighted_count(is_training).alias("training_rows"))
+        .join(checked_join_side(index), "category", "left")
+        .fillna({CATEGORY_INDEX: index.count()})
     )

@@ -9,7 +9,6 @@ from datetime import date
 from functools import partial
 from statistics import fmean
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from orderlake.model.examples import (
     usable,
     weighted_examples,
 )
-from orderlake.model.features import fit_preparation
+from orderlake.model.features import FittedModel, fit_preparation
 from orderlake.model.spec import DEFAULT_SPEC, ModelSpec
 from orderlake.operators.summaries import summary_rows
 from orderlake.reports.products import CANDIDATE_THRESHOLDS
@@ -35,7 +34,7 @@ from orderlake.session import run_together
 
 
 def _trial_auc(
-    training: DataFrame, test: DataFrame, spec: ModelSpec, preparation: PipelineModel | None = None
+    training: DataFrame, test: DataFrame, spec: ModelSpec, preparation: FittedModel | None = None
 ) -> float | None:
     """Fit on one set and test on another; None unless each holds both labels."""
     try:
@@ -56,7 +55,7 @@ def tune_penalty(
     spec: ModelSpec = DEFAULT_SPEC,
     penalties: Sequence[float] = (0.0, 0.01, 0.1),
     folds: int = 3,
-) -> tuple[PipelineModel, DataFrame]:
+) -> tuple[FittedModel, DataFrame]:
     """Choose the penalty by cross-validation within the training rows; ties go to the smaller.
 
     Returns the winner refitted on all training rows, and a row per penalty with `cv_auc`, `is_best`

@@ -16,18 +16,24 @@ def _total_before(partition: Sequence[str], order: Sequence[Column | str]) -> Co
     return F.coalesce(F.sum(_AMOUNT).over(earlier), F.lit(0))
 
 
+def in_even_ranges(frame: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add column `name`, which numbers ranges of about one task's rows and never falls along `order`.
+
+    Spark finds the ranges by sampling, so the rows are written down to keep their numbers in every use.
+    """
+    return materialize(frame.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
 def with_total_before(
     frame: DataFrame, name: str, order: Sequence[Column | str], amount: Column, groups: Sequence[str] = ()
 ) -> DataFrame:
     """Add column `name`: the sum of `amount` over the rows of the same group that come earlier in `order`.
 
     The rows are divided into even ranges, so a large group spans many. Sums run within a range, and
-    one row per range and group carries the total across. Spark finds ranges by sampling, so they are
-    written down before they are used twice. Null is a group like any other.
+    one row per range and group carries the total across. Null is a group like any other.
     """
-    ranged = materialize(
-        frame.repartitionByRange(*groups, *order).withColumns({_RANGE: F.spark_partition_id(), _AMOUNT: amount})
-    ).withColumn(_GROUP, F.struct(F.lit(0), *groups))
+    ranged = in_even_ranges(frame, _RANGE, [*groups, *order])
+    ranged = ranged.withColumns({_GROUP: F.struct(F.lit(0), *groups), _AMOUNT: amount})
     carried = (
         ranged.groupBy(_GROUP, _RANGE)
         .agg(F.sum(_AMOUNT).alias(_AMOUNT))

@@ -1,7 +1,7 @@
 """Operators over time: as-of joins, change histories and what a buyer did before each order.
 
-None of them sorts a key's whole history in one task. Rows are ordered only within a key's hour or
-day, and the state that crosses those periods is carried by one summary row for each.
+None of them sorts a key's whole history in one task. Rows are ordered only within a key's hour, day
+or range of rows, and the state that crosses those periods is carried by one summary row for each.
 """
 
 from collections.abc import Sequence
@@ -17,11 +17,13 @@ from orderlake.functions.fields import (
     is_premium,
     order_amount,
 )
+from orderlake.operators.ranking import in_even_ranges
 from orderlake.operators.sizes import looks_small
 from orderlake.operators.skew import SALT, lookup, salt_heavy_keys
 from orderlake.operators.versions import VERSION_COLUMNS, latest_versions
 
 _HOUR = "_hour"
+_RANGE = "_range"
 
 
 def _with_hour(feed: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def _with_hour(feed: DataFrame) -> DataFrame:
 def _instant_winners(feed: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """One row per key and instant: of versions sent together, only the last delivered counts."""
     narrow = feed.select(key, *VERSION_COLUMNS, *values)
-    return _with_hour(latest_versions(narrow, [key, "sent_at"]))
+    return latest_versions(narrow, [key, "sent_at"])
 
 
 def as_of_join(events: DataFrame, feed: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -41,7 +43,7 @@ def as_of_join(events: DataFrame, feed: DataFrame, key: str, values: Sequence[st
     Events and versions are merged in time order, so no event is ever paired with all versions.
     """
     hourly = _with_hour(events)
-    versions = _instant_winners(feed, key, values).select(
+    versions = _with_hour(_instant_winners(feed, key, values)).select(
         key, _HOUR, F.struct(*VERSION_COLUMNS, *values).alias("in_force")
     )
     earlier_hours = Window.partitionBy(key).orderBy(_HOUR).rowsBetween(Window.unboundedPreceding, -1)
@@ -103,54 +105,55 @@ def change_history(feed: DataFrame, key: str, tracked: Sequence[str]) -> DataFra
     """One row per period in which a key's `tracked` columns stayed the same.
 
     Returns the key, `version_no` from 1, the tracked columns, `valid_from` and `valid_to` (null for
-    the current version). Resends start no version; a return to earlier values does.
+    the current version). Resends start no version; a return to earlier values does. The feed is cut
+    into even ranges of key and time, so a burst of one key's versions is divided however short it is.
     """
     values, sent_at = F.col("_values"), F.col("sent_at")
-    within_hour = Window.partitionBy(key, _HOUR).orderBy("sent_at")
-    # Each hour's first row may or may not be a change; all later rows that are left certainly are.
+    within_range = Window.partitionBy(key, _RANGE).orderBy("sent_at")
+    # Each range's first row may or may not be a change; all later rows that are left certainly are.
     candidates = (
-        _instant_winners(feed, key, tracked)
-        .select(key, _HOUR, sent_at, F.struct(*tracked).alias("_values"))
-        .withColumn("_repeats", values.eqNullSafe(F.lag(values).over(within_hour)))
+        in_even_ranges(_instant_winners(feed, key, tracked), _RANGE, [key, "sent_at"])
+        .select(key, _RANGE, sent_at, F.struct(*tracked).alias("_values"))
+        .withColumn("_repeats", values.eqNullSafe(F.lag(values).over(within_range)))
         .where(~F.col("_repeats"))
-        .withColumn("_place", F.row_number().over(within_hour))
-        .withColumn("_next_in_hour", F.lead(sent_at).over(within_hour))
+        .withColumn("_place", F.row_number().over(within_range))
+        .withColumn("_next_in_range", F.lead(sent_at).over(within_range))
     )
 
-    hours = Window.partitionBy(key).orderBy(_HOUR)
-    later_hours = (
-        Window.partitionBy(key).orderBy(F.desc(_HOUR)).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = Window.partitionBy(key).orderBy(_RANGE)
+    later_ranges = (
+        Window.partitionBy(key).orderBy(F.desc(_RANGE)).rowsBetween(Window.unboundedPreceding, -1)
     )
     continues = F.col("_continues")
     changes = F.col("_candidates") - continues.cast("int")
     first_change = F.when(continues, F.col("_second_at")).otherwise(F.col("_first_at"))
     summaries = (
-        candidates.groupBy(key, _HOUR)
+        candidates.groupBy(key, _RANGE)
         .agg(
             F.min_by(values, sent_at).alias("_opening"),
             F.max_by(values, sent_at).alias("_closing"),
             F.count("*").alias("_candidates"),
             F.min(sent_at).alias("_first_at"),
-            F.min("_next_in_hour").alias("_second_at"),
+            F.min("_next_in_range").alias("_second_at"),
         )
-        .withColumn("_continues", F.col("_opening").eqNullSafe(F.lag("_closing").over(hours)))
+        .withColumn("_continues", F.col("_opening").eqNullSafe(F.lag("_closing").over(ranges)))
         .select(
             key,
-            _HOUR,
+            _RANGE,
             continues,
-            (F.sum(changes).over(hours) - F.col("_candidates")).alias("_offset"),
-            F.min(first_change).over(later_hours).alias("_next_after_hour"),
+            (F.sum(changes).over(ranges) - F.col("_candidates")).alias("_offset"),
+            F.min(first_change).over(later_ranges).alias("_next_after_range"),
         )
     )
     return (
-        candidates.join(summaries, [key, _HOUR])
+        candidates.join(summaries, [key, _RANGE])
         .where((F.col("_place") > 1) | ~continues)
         .select(
             key,
             (F.col("_offset") + F.col("_place")).cast("int").alias("version_no"),
             "_values.*",
             sent_at.alias("valid_from"),
-            F.coalesce("_next_in_hour", "_next_after_hour").alias("valid_to"),
+            F.coalesce("_next_in_range", "_next_after_range").alias("valid_to"),
         )
     )
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.membership import possible_matches, without_matches
+from orderlake.operators.membership import possible_matches, within_key_ranges, without_matches
 
 VERSION_COLUMNS = ("sent_at", "delivery_id")
 
@@ -49,7 +49,7 @@ def pending_changes(stored: DataFrame, feed: DataFrame, key: str, place: Column)
     """
     placed = F.struct(place.alias("place"))
     replaced = (
-        possible_matches(with_merge_columns(stored), feed, key)
+        possible_matches(with_merge_columns(stored).where(within_key_ranges(feed, key)), feed, key)
         .groupBy(key)
         .agg(
             F.max(version()).alias("_stored_version"),

@@ -1,29 +1,26 @@
 """Jobs that do only the work that is new since their last run."""
 
-import logging
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
 from orderlake import schemas
-from orderlake.operators.skew import lookup
+from orderlake.operators.membership import within_key_ranges, without_matches
 from orderlake.operators.versions import kept_rows, new_rows, pending_changes, touched_places
 from orderlake.plans.loads import write_landed_orders
-from orderlake.plans.merges import merge_order_feed, orders_table
+from orderlake.plans.merges import add_orders, merge_order_feed, orders_table
 from orderlake.reports.dashboard import daily_totals
 from orderlake.settings import Settings
-from orderlake.sources.landing import list_landed_files, read_landed_files
-from orderlake.sources.tables import Lake, read_all_columns, read_table
+from orderlake.sources.landing import is_landing_table, list_landed_files, read_delivered_files, read_landed_files
+from orderlake.sources.tables import Lake, read_version
 from orderlake.storage import files, partitions
-from orderlake.storage.scratch import materialize, scratch_table
-from orderlake.storage.tables import BATCH_ID, MONTH_COLUMNS, rebalanced, write_table
-
-log = logging.getLogger(__name__)
+from orderlake.storage.ledger import LOAD_RUN, Ledger
+from orderlake.storage.scratch import scratch_table
+from orderlake.storage.tables import BATCH_ID, rebalanced, write_table
 
-LOAD_RUN = "load_run"
 DAILY_TOTALS = "daily_totals"
+FINISHED_LOADS = "finished_loads"
+FINISHED_BATCHES = "finished_batches"
 
 _FILE_KEY = ["origin_id", "file_name"]
 _TOTALS_FOLDERS = ["order_year"]
@@ -33,60 +30,58 @@ _STORED_TOTALS = schemas.columns(schemas.DAILY_TOTALS, is_restated=BooleanType()
 def append_new_files(listing: DataFrame, settings: Settings) -> int | None:
     """Append the orders of the listed files that no run has handled; return the run's number, if any.
 
-    A run writes its orders, rejects and list of files to folders `load_run=<n>`, and then leaves a
-    marker. Without the marker the next run takes the same number and replaces those folders, so a
-    stop neither loses nor doubles rows.
+    Only those files are read, whatever their names and times. A stop neither loses nor doubles rows.
     """
-    spark = listing.sparkSession
-    ledger, markers = f"{settings.state_dir}/handled_files", f"{settings.state_dir}/finished_loads"
-    run = len(files.list_names(spark, markers)) + 1
-
-    pending = listing.select(*_FILE_KEY, "landed_at")
-    if run > 1:
-        schema = listing.select(*_FILE_KEY, F.lit(run).alias(LOAD_RUN)).schema
-        handled = read_table(spark, ledger, schema).where(F.col(LOAD_RUN) < run)
-        pending = pending.join(handled, _FILE_KEY, "left_anti")
-    pending = materialize(pending)
-    earliest, least_id = pending.agg(F.min("landed_at").cast("string"), F.min("origin_id")).first()
-    if earliest is None:
+    spark, path = listing.sparkSession, settings.raw_json_path
+    ledger = Ledger(spark, *[settings.state_path(spark, name) for name in ("handled_files", FINISHED_LOADS)], _FILE_KEY)
+    pending = ledger.claim(listing)
+    if pending.isEmpty():
         return None
-
-    # So far only names and times were read. These bounds reach the scan, which skips older texts:
-    # delivered files by their time, and the row groups of a landing table by their ids.
-    is_recent = (F.col("landed_at") >= earliest) & (F.col("origin_id") >= least_id)
-    recent = read_landed_files(spark, settings.raw_json_path).where(is_recent)
-    folder = f"{LOAD_RUN}={run}"
+    if is_landing_table(path):
+        landed = ledger.claimed_rows(read_landed_files(spark, path), pending)
+    else:
+        landed = read_delivered_files(path, pending)
     write_landed_orders(
-        lookup(recent, pending.select(*_FILE_KEY), _FILE_KEY, "left_semi"),
+        landed,
         settings,
-        f"{settings.appended_orders_path}/{folder}",
-        f"{settings.quarantine_path('appended_orders')}/{folder}",
+        f"{settings.appended_orders_path}/{ledger.run_folder}",
+        f"{settings.quarantine_path('appended_orders')}/{ledger.run_folder}",
     )
-    write_table(pending, f"{ledger}/{folder}")
-    files.mark(spark, f"{markers}/{run}")
-    return run
+    ledger.finish()
+    return ledger.run
 
 
 def load_new_order_files(spark: SparkSession, settings: Settings) -> None:
     """Append the orders of newly landed JSON files to the table at `appended_orders_path`."""
-    append_new_files(list_landed_files(spark, settings.raw_json_path), settings)
+    listing = list_landed_files(spark, settings.raw_json_path)
+    append_new_files(Lake(spark, settings).until_cutoff(listing, "landed_at"), settings)
 
 
 def compact_orders(spark: SparkSession, settings: Settings) -> None:
-    """Replace the orders table with all appended and streamed orders, without parsing them again.
+    """Add the appended and streamed orders that are new since the last compaction to the orders table.
 
-    Those tables gain a folder of small files with every run or batch. Here their rows are gathered
-    into the full monthly files that reports and merges work on.
+    Those tables gain a folder of small files with every run or batch. Their rows are gathered, without
+    being parsed again, into the full files of the months they belong to. Stored rows stay, and an
+    order that a merge has already corrected keeps its correction.
     """
-    paths = (settings.appended_orders_path, settings.streamed_orders_path)
-    schema = settings.declared(schemas.PROCESSED_ORDERS)
-    tables = [read_all_columns(spark, path, schema) for path in paths if files.exists(spark, path)]
-    parts = [table.drop(LOAD_RUN, BATCH_ID) for table in tables if not table.isEmpty()]
-    if not parts:
-        log.warning("no orders in %s or %s; the table stays as it is", *paths)
+    table, folders, markers = orders_table(settings), [], []
+    partitions.recover(spark, table.path)
+    for finished, prefix in (
+        (FINISHED_LOADS, f"{settings.appended_orders_path}/{LOAD_RUN}="),
+        (FINISHED_BATCHES, f"{settings.streamed_orders_path}/{BATCH_ID}="),
+    ):
+        compacted = settings.state_path(spark, f"compacted/{finished}")
+        reached = max(map(int, files.list_names(spark, compacted)), default=-1)
+        if new := [n for n in map(int, files.list_names(spark, settings.state_path(spark, finished))) if n > reached]:
+            folders += [f"{prefix}{number}" for number in new]
+            markers.append(f"{compacted}/{max(new)}")
+    if not folders:
         return
-    orders = reduce(DataFrame.unionByName, parts)
-    write_table(rebalanced(orders, MONTH_COLUMNS), settings.processing_orders_path, MONTH_COLUMNS)
+    orders = spark.read.parquet(*folders)
+    if files.exists(spark, table.path):
+        nearby = table.read_declared(spark).where(within_key_ranges(orders, table.key))
+        orders = without_matches(orders, nearby.dropna(subset="delivery_id"), table.key)
+    add_orders(orders, settings, markers)
 
 
 def _stored_form(totals: DataFrame, is_restated: bool) -> DataFrame:
@@ -99,7 +94,7 @@ def store_daily_totals(orders: DataFrame, path: str) -> None:
 
 
 def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, _STORED_TOTALS)
+    return read_version(spark, path, _STORED_TOTALS)
 
 
 def restate_daily_totals(orders: DataFrame, feed: DataFrame, path: str) -> None:
@@ -136,5 +131,5 @@ def merge_orders_and_totals(spark: SparkSession, settings: Settings) -> None:
     table = orders_table(settings)
     partitions.recover(spark, table.path)
     feed = Lake(spark, settings).order_feed()
-    restate_daily_totals(table.read(spark), feed, settings.curated_path(DAILY_TOTALS))
+    restate_daily_totals(table.read_declared(spark), feed, settings.curated_path(DAILY_TOTALS))
     merge_order_feed(spark, settings)

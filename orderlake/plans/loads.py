@@ -4,15 +4,16 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.functions.text import WHITE_SPACE
 from orderlake.operators.cleanse import cleanse_customers, cleanse_orders, cleanse_products
-from orderlake.session import persisted, run_together
+from orderlake.session import run_together
 from orderlake.settings import Settings
 from orderlake.sources.customer_csv import parse_customers
-from orderlake.sources.inference import apply_schema, infer_schema
+from orderlake.sources.inference import apply_schema, infer_schema, store_schema
 from orderlake.sources.landing import read_landed_files, read_landed_lines
 from orderlake.sources.order_json import parse_orders
 from orderlake.sources.product_xml import parse_products
@@ -25,19 +26,15 @@ from orderlake.sources.records import (
     rejected_texts,
 )
 from orderlake.storage import files
-from orderlake.storage.tables import (
-    BUCKET,
-    MONTH_COLUMNS,
-    bucket_count,
-    clustered,
-    with_bucket,
-    write_quarantine,
-    write_table,
-    write_table_unless_empty,
-)
+from orderlake.storage.ranges import FIRST_ID, write_by_id_range
+from orderlake.storage.scratch import scratch_table
+from orderlake.storage.tables import MONTH_COLUMNS, REASON, clustered, write_divided, write_quarantine, write_table
 
 log = logging.getLogger(__name__)
 
+# Columns that later jobs add to a table, which no upstream field may take.
+_BOOKKEEPING = (*schemas.DELIVERY.names, *schemas.REJECTS.names, "repair_id", FIRST_ID)
+
 
 def landed_orders(spark: SparkSession, settings: Settings) -> DataFrame:
     """The JSON files and the JSON Lines together.
@@ -80,17 +77,21 @@ def write_landed_orders(
     partition_by: Sequence[str] = (),
 ) -> None:
     """Parse landed order texts once, and write both the typed orders and the rejected texts."""
-    with persisted(decode_orders(landed, settings)) as decoded:
-        orders = cleanse_orders(accepted_rows(decoded))
-        if partition_by:
-            orders = clustered(orders, partition_by)
-        run_together(
-            landed.sparkSession,
-            [
-                lambda: write_table(orders, table_path, partition_by),
-                lambda: write_quarantine(rejected_texts(decoded), quarantine_path),
-            ],
-        )
+
+    def quarantine(rejected: DataFrame) -> None:
+        texts = rejected.withColumns({"origin": F.col(REASON), "raw_text": F.col(EXTRA_FIELDS)["raw_text"]})
+        write_quarantine(texts.select(*schemas.REJECTS.fieldNames()), quarantine_path)
+
+    # A rejected text travels as an extra field, so that the orders' files need no column for it.
+    is_rejected, as_field = ~F.col("is_accepted"), F.create_map(F.lit("raw_text"), "raw_text")
+    labelled = decode_orders(landed, settings).withColumns(
+        {
+            REASON: F.when(is_rejected, F.col("origin")),
+            EXTRA_FIELDS: F.when(is_rejected, as_field).otherwise(F.col(EXTRA_FIELDS)),
+        }
+    )
+    rows = cleanse_orders(labelled.drop("origin", "raw_text", "is_accepted"))
+    write_divided(clustered(rows, partition_by) if partition_by else rows, table_path, partition_by, quarantine)
 
 
 def _replace_orders(landed: DataFrame, settings: Settings) -> None:
@@ -119,61 +120,59 @@ def quarantine_order_rejects(spark: SparkSession, settings: Settings) -> None:
     write_quarantine(rejected_texts(keep_rejected_text(parsed)), settings.quarantine_path("orders"))
 
 
-def _replace_customers(customers: DataFrame, buckets: int, settings: Settings) -> None:
+def _replace_customers(customers: DataFrame, settings: Settings) -> None:
     cleansed = cleanse_customers(customers, settings.adult_age, settings.trim_text)
-    write_table(with_bucket(cleansed, buckets), settings.processing_customers_path, [BUCKET])
+    write_by_id_range(cleansed, settings.processing_customers_path, "customer_id", settings.folder_bytes)
 
 
 def load_customers(spark: SparkSession, settings: Settings) -> None:
     """Replace the customers table with the landed CSV files, each read by its own header."""
     landed = read_landed_files(spark, settings.raw_csv_path)
-    _replace_customers(accepted_rows(decode_customers(landed, settings)), bucket_count(landed), settings)
+    _replace_customers(accepted_rows(decode_customers(landed, settings)), settings)
 
 
 def load_products(spark: SparkSession, settings: Settings) -> None:
     """Replace the products table with the landed XML files, unless they hold no product at all."""
-    landed = read_landed_files(spark, settings.raw_xml_path)
-    with persisted(decode_products(landed, settings)) as decoded:
-        products = cleanse_products(accepted_rows(decoded), settings.premium_price)
-        placed = with_bucket(products, bucket_count(landed))
-        is_replaced, _ = run_together(
+
+    def replace_unless_empty(products: DataFrame) -> None:
+        if products.isEmpty():
+            log.warning("no products in %s; the table stays as it is", settings.raw_xml_path)
+        else:
+            write_by_id_range(products, settings.processing_products_path, "product_id", settings.folder_bytes)
+
+    with scratch_table(decode_products(read_landed_files(spark, settings.raw_xml_path), settings)) as decoded:
+        run_together(
             spark,
             [
-                lambda: write_table_unless_empty(placed, settings.processing_products_path, [BUCKET]),
+                lambda: replace_unless_empty(cleanse_products(accepted_rows(decoded), settings.premium_price)),
                 lambda: write_quarantine(rejected_texts(decoded), settings.quarantine_path("products")),
             ],
         )
-    if not is_replaced:
-        log.warning("no products in %s; the table stays as it is", settings.raw_xml_path)
-
 
-def _with_inferred_schema(
-    parsed: DataFrame, declared: StructType, cleanse: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Typed rows with a column for every field that occurs.
 
-    Only the fields that `cleanse` derives columns from, and ids kept as text, have their type fixed in advance.
-    """
-    records = explode_records(parsed)
-    fixed = StructType([f for f in declared if f.name not in schemas.KEY_COLUMNS or f.dataType == StringType()])
-    reserved = [*cleanse(apply_schema(records, fixed)).columns, BUCKET]
-    return apply_schema(records, schemas.columns(declared, infer_schema(records, reserved)))
+def _inferred_schema(
+    records: DataFrame, declared: StructType, cleanse: Callable[[DataFrame], DataFrame]
+) -> StructType:
+    """The declared fields in their declared types, on which every other job relies, and then all others."""
+    reserved = [*cleanse(apply_schema(records, declared)).columns, *_BOOKKEEPING]
+    return schemas.columns(declared, infer_schema(records, reserved))
 
 
 def load_inferred(spark: SparkSession, settings: Settings) -> None:
     """Replace the orders and customers tables, giving new upstream fields typed columns of their own."""
 
     def orders() -> None:
-        parsed = parse_orders(landed_orders(spark, settings))
-        with persisted(keep_rejected_text(parsed)) as kept:
-            rows = cleanse_orders(_with_inferred_schema(kept, settings.declared(schemas.ORDERS), cleanse_orders))
-            write_table(rows, settings.processing_orders_path, MONTH_COLUMNS)
-            write_quarantine(rejected_texts(kept), settings.quarantine_path("orders"))
+        with scratch_table(keep_rejected_text(parse_orders(landed_orders(spark, settings)))) as parsed:
+            records, path = explode_records(parsed), settings.processing_orders_path
+            schema = _inferred_schema(records, settings.declared(schemas.ORDERS), cleanse_orders)
+            write_table(clustered(cleanse_orders(apply_schema(records, schema)), MONTH_COLUMNS), path, MONTH_COLUMNS)
+            store_schema(spark, path, schema)
+            write_quarantine(rejected_texts(parsed), settings.quarantine_path("orders"))
 
     def customers() -> None:
         landed = read_landed_files(spark, settings.raw_csv_path)
-        with persisted(parse_customers(landed).select("records")) as kept:
-            rows = _with_inferred_schema(kept, settings.declared(schemas.CUSTOMERS), cleanse_customers)
-            _replace_customers(rows, bucket_count(landed), settings)
+        with scratch_table(explode_records(parse_customers(landed))) as records:
+            schema = _inferred_schema(records, settings.declared(schemas.CUSTOMERS), cleanse_customers)
+            _replace_customers(apply_schema(records, schema), settings)
 
     run_together(spark, [orders, customers])

@@ -1,60 +1,64 @@
 """Keeping the processed tables current from feeds, rewriting only the folders that change."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from orderlake import schemas
 from orderlake.operators.cleanse import cleanse_customers, cleanse_orders, cleanse_products
-from orderlake.operators.sizes import merge_small_tasks, use_all_cores
+from orderlake.operators.sizes import input_bytes, merge_small_tasks, use_all_cores
 from orderlake.operators.versions import kept_rows, new_rows, pending_changes, touched_places, with_merge_columns
 from orderlake.plans.loads import decode_orders, landed_orders
 from orderlake.session import run_together
 from orderlake.settings import Settings
-from orderlake.sources.records import accepted_rows
-from orderlake.sources.tables import Lake, read_all_columns
-from orderlake.storage import partitions
+from orderlake.sources.inference import apply_schema, stored_schema
+from orderlake.sources.order_json import parse_orders
+from orderlake.sources.records import accepted_rows, explode_records
+from orderlake.sources.tables import Lake, read_all_columns, read_version
+from orderlake.storage import partitions, ranges
+from orderlake.storage.ranges import FIRST_ID
 from orderlake.storage.scratch import scratch_table
-from orderlake.storage.tables import (
-    BUCKET,
-    MONTH_COLUMNS,
-    bucket_count,
-    clustered,
-    rebalanced,
-    with_bucket,
-    write_quarantine,
-    write_table,
-)
+from orderlake.storage.tables import MONTH_COLUMNS, clustered, rebalanced, write_quarantine, write_table
 
 
 @dataclass(frozen=True)
 class ProcessedTable:
-    """A processed table in the layout that the loads write: plain Parquet, in folders."""
+    """A processed table in the layout that the loads write: plain Parquet, in folders by month."""
 
     path: str
     key: str
     declared: StructType
-    folder_columns: Sequence[str]
     cleanse: Callable[[DataFrame], DataFrame]
 
+    folder_columns = MONTH_COLUMNS
+
+    @property
+    def _schema(self) -> StructType:
+        return schemas.columns(self.declared, schemas.DELIVERY, origin=StringType())
+
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table with `rows` and their derived columns."""
-        cleansed, columns = self.cleanse(rows), self.folder_columns
-        if BUCKET in columns:
-            placed = with_bucket(cleansed, bucket_count(rows))
-        else:
-            placed = clustered(use_all_cores(cleansed, *columns), columns)
-        write_table(placed, self.path, columns)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All stored columns, and the version and `origin` that merges have given each row."""
-        folders = dict.fromkeys(self.folder_columns, IntegerType())
-        schema = schemas.columns(self.declared, schemas.DELIVERY, origin=StringType(), **folders)
-        return with_merge_columns(read_all_columns(spark, self.path, schema))
+        """Replace the whole table, history included, with `rows` and their derived columns."""
+        columns = self.folder_columns
+        write_table(clustered(use_all_cores(self.cleanse(rows), *columns), columns), self.path, columns)
+
+    def version(self, spark: SparkSession) -> int:
+        return partitions.current_version(spark, self.path)
+
+    def read_declared(
+        self, spark: SparkSession, version: int | None = None, folders: Collection[str] | None = None
+    ) -> DataFrame:
+        """The declared columns, and the delivery and `origin` that merges have given each row."""
+        return with_merge_columns(read_version(spark, self.path, self._schema, version, folders))
+
+    def read(
+        self, spark: SparkSession, version: int | None = None, folders: Collection[str] | None = None
+    ) -> DataFrame:
+        """`read_declared`, and every other column that any of the files has."""
+        return with_merge_columns(read_all_columns(spark, self.path, self._schema, version, folders))
 
     def merge(self, feed: DataFrame, quarantine_path: str) -> None:
         """Let each record's latest version replace its stored rows, unless a newer one is stored.
@@ -65,48 +69,89 @@ class ProcessedTable:
         unkeyed = feed.where(F.col(self.key).isNull())
         run_together(feed.sparkSession, [lambda: self._merge(feed), lambda: write_quarantine(unkeyed, quarantine_path)])
 
+    def restore(self, spark: SparkSession, version: int) -> None:
+        """Make an earlier version the current one again, as a new version; the undone ones stay readable."""
+        partitions.recover(spark, self.path)
+        folders = partitions.changed_since(spark, self.path, version)
+        partitions.replace_folders(self.read(spark, version, folders), self.path, self.folder_columns, folders)
+
     def _merge(self, feed: DataFrame) -> None:
-        partitions.recover(feed.sparkSession, self.path)
-        stored, columns = self.read(feed.sparkSession), self.folder_columns
-        versions = self.cleanse(feed)
-        if BUCKET in columns:
-            versions = with_bucket(versions, bucket_count(stored), self.key)
+        spark, columns = feed.sparkSession, self.folder_columns
+        partitions.recover(spark, self.path)
+        versions, searched = self._place(self.cleanse(feed).dropna(subset=self.key))
+        stored = self.read_declared(spark, folders=searched)
         with scratch_table(pending_changes(stored, versions, self.key, partitions.folder_name(columns))) as changes:
             folders = touched_places(changes)
-            affected = merge_small_tasks(stored.where(partitions.in_folders(columns, folders)))
+            affected = merge_small_tasks(self.read(spark, folders=folders))
             # The kept rows are read folder by folder, so only the new ones need gathering.
             kept, added = kept_rows(affected, changes, self.key), rebalanced(new_rows(changes), columns)
             merged = kept.unionByName(added, allowMissingColumns=True)
+            merged = self._relaid(merged, input_bytes(affected) + input_bytes(changes), len(folders))
             partitions.replace_folders(merged, self.path, columns, folders)
 
+    def _place(self, versions: DataFrame) -> tuple[DataFrame, list[str] | None]:
+        """The versions with their folder columns, and the only folders that can hold their ids, if known."""
+        return versions, None
+
+    def _relaid(self, merged: DataFrame, size: int, folder_count: int) -> DataFrame:
+        """The rewritten rows, in more folders if they have outgrown theirs."""
+        return merged
+
+
+@dataclass(frozen=True)
+class RangedTable(ProcessedTable):
+    """A processed table in folders by id range, so that a merge opens only those that its ids fall in."""
+
+    folder_bytes: int
+
+    folder_columns = (FIRST_ID,)
+
+    @property
+    def _schema(self) -> StructType:
+        return schemas.columns(super()._schema, **{FIRST_ID: LongType()})
+
+    def replace(self, rows: DataFrame) -> None:
+        ranges.write_by_id_range(self.cleanse(rows), self.path, self.key, self.folder_bytes)
+
+    def _place(self, versions: DataFrame) -> tuple[DataFrame, list[str] | None]:
+        starts = ranges.stored_starts(versions.sparkSession, self.path)
+        placed = ranges.with_first_id(versions, self.key, starts)
+        return placed, partitions.folders_of(placed, self.folder_columns) if len(starts) > 1 else None
+
+    def _relaid(self, merged: DataFrame, size: int, folder_count: int) -> DataFrame:
+        if not folder_count or size <= 2 * folder_count * self.folder_bytes:
+            return merged
+        finer = ranges.even_starts(merged, self.key, size // self.folder_bytes)
+        starts = sorted({*ranges.stored_starts(merged.sparkSession, self.path), *finer})
+        return rebalanced(ranges.with_first_id(merged, self.key, starts), self.folder_columns)
+
 
 def orders_table(settings: Settings) -> ProcessedTable:
     return ProcessedTable(
         path=settings.processing_orders_path,
         key="order_id",
         declared=settings.declared(schemas.PROCESSED_ORDERS),
-        folder_columns=MONTH_COLUMNS,
         cleanse=cleanse_orders,
     )
 
 
 def customers_table(settings: Settings) -> ProcessedTable:
-    return ProcessedTable(
+    return RangedTable(
         path=settings.processing_customers_path,
         key="customer_id",
         declared=settings.declared(schemas.PROCESSED_CUSTOMERS),
-        folder_columns=[BUCKET],
         cleanse=lambda rows: cleanse_customers(rows, settings.adult_age, settings.trim_text),
+        folder_bytes=settings.folder_bytes,
     )
 
 
 def products_table(settings: Settings) -> ProcessedTable:
-    return ProcessedTable(
+    return RangedTable(
         path=settings.processing_products_path,
         key="product_id",
         declared=settings.declared(schemas.PROCESSED_PRODUCTS),
-        folder_columns=[BUCKET],
         cleanse=lambda rows: cleanse_products(rows, settings.premium_price),
+        folder_bytes=settings.folder_bytes,
     )
 
 
@@ -128,6 +173,20 @@ def merge_product_feed(spark: SparkSession, settings: Settings) -> None:
     products_table(settings).merge(feed, settings.quarantine_path("product_feed"))
 
 
+def restore_orders(spark: SparkSession, settings: Settings) -> None:
+    """Undo what changed the orders table after `version`; 0 is the table as it was loaded."""
+    if settings.version < 0:
+        raise ValueError(f"say which --version to restore; the current one is {orders_table(settings).version(spark)}")
+    orders_table(settings).restore(spark, settings.version)
+
+
+def add_orders(orders: DataFrame, settings: Settings, markers: Sequence[str]) -> None:
+    """Add processed orders to the table, rewriting their months as full files. See `replace_folders`."""
+    table, folders = orders_table(settings), partitions.folders_of(orders, MONTH_COLUMNS)
+    months = table.read(orders.sparkSession, folders=folders).unionByName(orders, allowMissingColumns=True)
+    partitions.replace_folders(rebalanced(months, MONTH_COLUMNS), table.path, MONTH_COLUMNS, folders, markers)
+
+
 def replace_month(orders: DataFrame, path: str, year: int, month: int) -> None:
     """Rewrite one month of the orders table at `path` from `orders`; other months are untouched."""
     first_day = F.lit(date(year, month, 1))
@@ -138,9 +197,12 @@ def replace_month(orders: DataFrame, path: str, year: int, month: int) -> None:
 
 
 def reload_month(spark: SparkSession, settings: Settings) -> None:
-    """Rewrite the `month`, given as yyyy-MM, of the orders table from the landed orders."""
+    """Rewrite the `month`, given as yyyy-MM, of the orders table from the landed orders, in the table's columns."""
     if not settings.month:
         raise ValueError("say which month to reload, for example with --month 2024-03")
-    month = datetime.strptime(settings.month, "%Y-%m")
-    orders = accepted_rows(decode_orders(landed_orders(spark, settings), settings))
+    month, landed = datetime.strptime(settings.month, "%Y-%m"), landed_orders(spark, settings)
+    if inferred := stored_schema(spark, settings.processing_orders_path):
+        orders = apply_schema(explode_records(parse_orders(landed)), inferred)
+    else:
+        orders = accepted_rows(decode_orders(landed, settings))
     replace_month(orders, settings.processing_orders_path, month.year, month.month)

@@ -1,48 +1,55 @@
-"""The daily refresh: from landed files to every table, the model and both reports."""
+"""The two daily runs: a full refresh from the landed files, and an update from the feeds."""
 
-import logging
-import time
-from collections.abc import Callable
-from datetime import date
-from functools import partial
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans.loads import load_customers, load_orders, load_products
+from orderlake.plans.merges import ProcessedTable, customers_table, orders_table, products_table
 from orderlake.plans.reporting import publish_dashboard
+from orderlake.plans.resumable import run_resumably
 from orderlake.plans.training import train_classifier
-from orderlake.session import run_together
 from orderlake.settings import Settings
-from orderlake.storage import files
+from orderlake.sources.tables import Lake
+from orderlake.storage.ledger import Ledger
 
-log = logging.getLogger(__name__)
 
-Job = Callable[[SparkSession, Settings], None]
+def refresh_lake(spark: SparkSession, settings: Settings) -> None:
+    """Run the three loads and then, from the tables they wrote, the report and the training.
 
+    A job that fails is tried once more, and a stopped run resumes with the jobs that are left, unless
+    `restart` is set. Every job replaces its outputs, so redoing one doubles nothing.
+    """
+    stages = [load_orders, load_customers, load_products], [publish_dashboard, train_classifier]
+    run_resumably(spark, settings, "refresh", stages)
 
-def _run_once(spark: SparkSession, settings: Settings, markers: str, job: Job) -> None:
-    marker = f"{markers}/{job.__name__}.done"
-    if files.exists(spark, marker):
-        log.info("skipping %s: %s exists", job.__name__, marker)
-        return
-    try:
-        job(spark, settings)
-    except Exception:
-        log.exception("%s failed; trying once more in %s s", job.__name__, settings.retry_delay_seconds)
-        time.sleep(settings.retry_delay_seconds)
-        job(spark, settings)
-    files.mark(spark, marker)
 
+def _apply_new_deliveries(feed: DataFrame, table: ProcessedTable, quarantine_path: str) -> None:
+    """The record of applied deliveries lies in the table, so reloading that makes all of them new again."""
+    record = f"{table.path}/_deliveries"
+    ledger = Ledger(feed.sparkSession, f"{record}/applied", f"{record}/finished", ["delivery_id"])
+    table.merge(ledger.claimed_rows(feed, ledger.claim(feed)), f"{quarantine_path}/{ledger.run_folder}")
+    ledger.finish()
 
-def refresh_lake(spark: SparkSession, settings: Settings) -> None:
-    """Run the three loads and then, from the tables they wrote, the report and the training.
 
-    A job that fails is tried once more. Each finished job leaves a marker, so a stopped run that is
-    started again on the same day, or under the same `run_id`, does only what is left. Once a run has
-    finished, the next starts afresh. Every job replaces its outputs, so redoing one doubles nothing.
+def apply_order_feed(spark: SparkSession, settings: Settings) -> None:
+    feed = Lake(spark, settings).order_feed()
+    _apply_new_deliveries(feed, orders_table(settings), settings.quarantine_path("order_deliveries"))
+
+
+def apply_customer_feed(spark: SparkSession, settings: Settings) -> None:
+    feed = Lake(spark, settings).customer_feed()
+    _apply_new_deliveries(feed, customers_table(settings), settings.quarantine_path("customer_deliveries"))
+
+
+def apply_product_feed(spark: SparkSession, settings: Settings) -> None:
+    feed = Lake(spark, settings).product_feed()
+    _apply_new_deliveries(feed, products_table(settings), settings.quarantine_path("product_deliveries"))
+
+
+def apply_feeds(spark: SparkSession, settings: Settings) -> None:
+    """Merge the new deliveries of all three feeds and, once all have succeeded, publish the dashboard.
+
+    The dashboard is computed from the merged tables, so a changed category or age restates every
+    order of that product or customer. Failures and stops are handled as in the refresh.
     """
-    runs = f"{settings.state_dir}/refresh/{settings.run_id or date.today()}"
-    run = len(files.list_names(spark, f"{runs}/finished")) + 1
-    for jobs in ([load_orders, load_customers, load_products], [publish_dashboard, train_classifier]):
-        run_together(spark, [partial(_run_once, spark, settings, f"{runs}/{run}", job) for job in jobs])
-    files.mark(spark, f"{runs}/finished/{run}")
+    stages = [apply_order_feed, apply_customer_feed, apply_product_feed], [publish_dashboard]
+    run_resumably(spark, settings, "apply_feeds", stages)

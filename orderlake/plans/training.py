@@ -2,7 +2,6 @@
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,19 +9,14 @@ from orderlake import schemas
 from orderlake.functions.measures import WEIGHT, sum_or_zero
 from orderlake.model.classifier import fit_classifier, load_classifier, predict, save_classifier
 from orderlake.model.evaluation import overall_auc, score_examples
-from orderlake.model.examples import (
-    TEST,
-    TRAIN,
-    is_training,
-    on_side,
-    order_examples,
-    split_examples,
-)
+from orderlake.model.examples import TEST, TRAIN, distinct_examples, on_side, order_examples, side, weighted_orders
+from orderlake.model.features import FittedModel
 from orderlake.model.selection import tune_penalty
 from orderlake.plans.validation import warn_of_repeated_ids
 from orderlake.session import run_together
 from orderlake.settings import Settings
 from orderlake.sources.tables import Lake
+from orderlake.storage.scratch import scratch_table
 from orderlake.storage.tables import write_report, write_table
 
 log = logging.getLogger(__name__)
@@ -30,20 +24,19 @@ log = logging.getLogger(__name__)
 FEED_PREDICTIONS = "feed_predictions"
 
 
-def holdout_predictions(model: PipelineModel, lake: Lake) -> DataFrame:
-    """The ids, amount, prediction and both class probabilities of every joined hold-out order."""
-    holdout = lake.orders().where(~is_training(lake.settings.model_spec))
-    examples = order_examples(holdout, lake.customers(), lake.products())
-    return predict(model, examples, *schemas.KEY_COLUMNS)
+def holdout_predictions(model: FittedModel, joined: DataFrame) -> DataFrame:
+    """The ids, amount, prediction and both class probabilities of every hold-out order, once per `weight`."""
+    predictions = predict(model, on_side(joined, TEST), *schemas.KEY_COLUMNS, WEIGHT)
+    return predictions.withColumn(WEIGHT, F.explode(F.sequence(F.lit(1), WEIGHT))).drop(WEIGHT)
 
 
-def feed_predictions(model: PipelineModel, deliveries: DataFrame, lake: Lake) -> DataFrame:
+def feed_predictions(model: FittedModel, deliveries: DataFrame, lake: Lake) -> DataFrame:
     """Scores for delivered orders. Unknown customers and unseen categories get the model's fills."""
     examples = order_examples(deliveries, lake.customers(), lake.products())
     return predict(model, examples, *schemas.DELIVERY.fieldNames(), *schemas.KEY_COLUMNS)
 
 
-def publish_model_metrics(model: PipelineModel, examples: DataFrame, settings: Settings) -> None:
+def publish_model_metrics(model: FittedModel, examples: DataFrame, settings: Settings) -> None:
     """Replace the JSON with the hold-out AUC, the threshold and the number of joined orders."""
     threshold = settings.large_order_threshold
     auc = overall_auc(score_examples(model, on_side(examples, TEST), threshold))
@@ -57,25 +50,30 @@ def publish_model_metrics(model: PipelineModel, examples: DataFrame, settings: S
 
 
 def train_classifier(spark: SparkSession, settings: Settings) -> None:
-    """Train the classifier, and replace the saved model, its hold-out predictions and its metrics."""
-    lake, spec = Lake(spark, settings), settings.model_spec
-    orders, customers, products = lake.tables()
-    examples, _ = run_together(
-        spark,
-        [
-            lambda: split_examples(orders, customers, products, spec),
-            lambda: warn_of_repeated_ids(customers, products),
-        ],
-    )
-    model = fit_classifier(on_side(examples, TRAIN), spec)
-    run_together(
-        spark,
-        [
-            lambda: write_table(holdout_predictions(model, lake), settings.predictions_path),
-            lambda: save_classifier(spark, model, settings.model_path),
-            lambda: publish_model_metrics(model, examples, settings),
-        ],
-    )
+    """Train the classifier, and replace the saved model, its hold-out predictions and its metrics.
+
+    The orders are joined once. Both the examples and the predictions come from those narrow rows.
+    """
+    spec = settings.model_spec
+    orders, customers, products = Lake(spark, settings).tables()
+    rows = weighted_orders(orders, customers, products, spec.input_columns).withColumn("side", side(spec))
+    with scratch_table(rows.select(*schemas.KEY_COLUMNS, *spec.input_columns, "side", WEIGHT)) as joined:
+        examples, _ = run_together(
+            spark,
+            [
+                lambda: distinct_examples(joined, [*spec.input_columns, "side"]),
+                lambda: warn_of_repeated_ids(customers, products),
+            ],
+        )
+        model = fit_classifier(on_side(examples, TRAIN), spec)
+        run_together(
+            spark,
+            [
+                lambda: write_table(holdout_predictions(model, joined), settings.predictions_path),
+                lambda: save_classifier(spark, model, settings.model_path),
+                lambda: publish_model_metrics(model, examples, settings),
+            ],
+        )
 
 
 def tune_classifier(spark: SparkSession, settings: Settings) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from orderlake.quality.keys import repeated_dimension_ids
 from orderlake.quality.rules import FAILED_RULES, check_orders, count_failures
-from orderlake.session import persisted, run_together
 from orderlake.settings import Settings
 from orderlake.sources.tables import Lake
-from orderlake.storage.tables import write_table
+from orderlake.storage.tables import REASON, write_divided, write_table
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +36,11 @@ def validate_orders(spark: SparkSession, settings: Settings) -> DataFrame:
     """
     passed_path = settings.curated_path("validated_orders")
     failed_path = settings.quarantine_path("invalid_orders")
-    passes = F.size(FAILED_RULES) == 0
-    with persisted(check_orders(*Lake(spark, settings).tables())) as checked:
-        run_together(
-            spark,
-            [
-                lambda: write_table(checked.where(passes).drop(FAILED_RULES), passed_path),
-                lambda: write_table(checked.where(~passes), failed_path),
-            ],
-        )
+
+    def quarantine(failed: DataFrame) -> None:
+        write_table(failed.withColumn(FAILED_RULES, F.split(REASON, "-")).drop(REASON), failed_path)
+
+    checked = check_orders(*Lake(spark, settings).tables())
+    labelled = checked.withColumn(REASON, F.nullif(F.array_join(FAILED_RULES, "-"), F.lit(""))).drop(FAILED_RULES)
+    write_divided(labelled, passed_path, [], quarantine)
     return count_failures(spark.read.schema(checked.schema).parquet(passed_path, failed_path))

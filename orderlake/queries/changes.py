@@ -1,12 +1,19 @@
 """Applying feeds to stored tables, and following records through time."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.operators.temporal import with_buyer_history, with_catalogue_as_of
 from orderlake.plans import incremental, merges
 from orderlake.plans.loads import decode_products
+from orderlake.plans.refresh import apply_feeds
 from orderlake.plans.reporting import PRICE_HISTORY, publish_price_history
+from orderlake.queries import revenue
 from orderlake.queries.folder import (
     ORDER_COLUMNS_SQL,
     TABLES_SQL,
@@ -17,9 +24,15 @@ from orderlake.queries.folder import (
     open_folder,
     reporting_settings,
 )
+from orderlake.reports.dashboard import flatten_dashboard
+from orderlake.reports.history import daily_changes
 from orderlake.reports.products import catalogue_diff
+from orderlake.session import run_together
 from orderlake.sources.landing import read_landed_files
 from orderlake.sources.records import accepted_rows
+from orderlake.sources.tables import read_report
+
+_MID_JANUARY = "2025-01-16"
 
 
 def _merged_sql(stored: str, feed: str, key: str) -> str:
@@ -40,7 +53,7 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = merges.orders_table(settings)
     table.replace(open_folder(spark, data_dir).orders())
     merges.merge_order_feed(spark, settings)
-    return table.read(spark).select(*schemas.ORDERS.fieldNames(), "total_amount", "origin")
+    return table.read_declared(spark).select(*schemas.ORDERS.fieldNames(), "total_amount", "origin")
 
 
 ORDERS_UPSERT_SQL = f"""{TABLES_SQL}, {_merged_sql("sales", "deliveries", "order_id")}
@@ -53,7 +66,7 @@ def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = merges.customers_table(settings)
     table.replace(open_folder(spark, data_dir).customers())
     merges.merge_customer_feed(spark, settings)
-    return table.read(spark).select(*schemas.PROCESSED_CUSTOMERS.fieldNames(), "origin")
+    return table.read_declared(spark).select(*schemas.PROCESSED_CUSTOMERS.fieldNames(), "origin")
 
 
 CUSTOMERS_UPSERT_SQL = f"""
@@ -74,13 +87,78 @@ def products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = merges.products_table(settings)
     table.replace(open_folder(spark, data_dir).products())
     merges.merge_product_feed(spark, settings)
-    return table.read(spark).select(*schemas.PROCESSED_PRODUCTS.fieldNames(), "origin")
+    return table.read_declared(spark).select(*schemas.PROCESSED_PRODUCTS.fieldNames(), "origin")
 
 
 PRODUCTS_UPSERT_SQL = f"""{TABLES_SQL}, {_merged_sql("catalogue", "listings", "product_id")}
 SELECT * EXCLUDE (origin), (price >= 10) IS TRUE AS is_premium, origin FROM merged"""
 
 
+def job_apply_feeds(spark: SparkSession, data_dir: str, cutoffs: Sequence[str] = (_MID_JANUARY, "")) -> DataFrame:
+    """The dashboard that each run publishes, after applying the three feeds up to that run's cut-off."""
+    settings = loading_settings(spark, data_dir)
+    tables = merges.orders_table(settings), merges.customers_table(settings), merges.products_table(settings)
+    stored = open_folder(spark, data_dir).tables()
+    run_together(spark, [partial(table.replace, rows) for table, rows in zip(tables, stored)])
+    reports = []
+    for run_no, cutoff in enumerate(cutoffs, 1):
+        run = replace(settings, cutoff=cutoff, metrics_dir=f"{settings.metrics_dir}/run_{run_no}")
+        apply_feeds(spark, run)
+        report = flatten_dashboard(read_report(spark, run.dashboard_path, schemas.DASHBOARD))
+        reports.append(report.select(F.lit(run_no).alias("run_no"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
+def _table_as_of_sql(stored: str, feed: str, key: str, cutoff: str) -> str:
+    sent = f"(FROM {feed} WHERE sent_at < '{cutoff}')"
+    return f"(WITH {_merged_sql(stored, sent, key)} SELECT * EXCLUDE (origin) FROM merged)"
+
+
+def _dashboard_as_of_sql(run_no: int, cutoff: str) -> str:
+    tables = ", ".join(
+        f"shop_{name}s AS {_table_as_of_sql(f'main.shop_{name}s', f'{name}_feed', f'{name}_id', cutoff)}"
+        for name in ("order", "customer", "product")
+    )
+    return f"(WITH {tables} SELECT {run_no} AS run_no, * FROM ({revenue.JOB_METRICS_SQL}))"
+
+
+JOB_APPLY_FEEDS_SQL = f"{_dashboard_as_of_sql(1, _MID_JANUARY)} UNION ALL {_dashboard_as_of_sql(2, 'infinity')}"
+
+
+def orders_time_travel(spark: SparkSession, data_dir: str, cutoffs: Sequence[str] = (_MID_JANUARY, "")) -> DataFrame:
+    """Daily totals and changes of the orders as loaded, after a merge per cut-off, and with the last undone."""
+    settings = loading_settings(spark, data_dir)
+    table = merges.orders_table(settings)
+    table.replace(open_folder(spark, data_dir).orders())
+    versions = [table.version(spark)]
+    for cutoff in cutoffs:
+        merges.merge_order_feed(spark, replace(settings, cutoff=cutoff))
+        versions.append(table.version(spark))
+    table.restore(spark, versions[-2])
+    return daily_changes([table.read_declared(spark, version) for version in (*versions, table.version(spark))])
+
+
+ORDERS_TIME_TRAVEL_SQL = f"""{TABLES_SQL},
+first_merge AS {_table_as_of_sql("sales", "deliveries", "order_id", _MID_JANUARY)},
+versions AS (
+    SELECT 0 AS version_no, * FROM sales
+    UNION ALL SELECT 1, * FROM first_merge
+    UNION ALL SELECT 2, * FROM {_table_as_of_sql("sales", "deliveries", "order_id", "infinity")}
+    UNION ALL SELECT 3, * FROM first_merge
+),
+earlier AS (SELECT * REPLACE (version_no + 1 AS version_no) FROM versions WHERE version_no < 3),
+entries AS (
+    SELECT *, 'held' AS state FROM versions
+    UNION ALL SELECT *, 'added' FROM (FROM versions EXCEPT ALL FROM earlier)
+    UNION ALL SELECT *, 'removed' FROM (FROM earlier EXCEPT ALL FROM versions)
+)
+SELECT version_no, order_date, count(*) FILTER (state = 'held') AS row_count,
+       count(order_id) FILTER (state = 'held') AS order_count,
+       sum(total_amount) FILTER (state = 'held') AS total_revenue,
+       count(*) FILTER (state = 'added') AS added_rows, count(*) FILTER (state = 'removed') AS removed_rows
+FROM entries GROUP BY ALL"""
+
+
 def daily_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily totals after restating the days that the order feed touches."""
     lake = open_folder(spark, data_dir)

@@ -1,6 +1,7 @@
 """The large-order classifier: its examples and features, training, scoring and evaluation."""
 
-from pyspark.ml import PipelineModel
+from dataclasses import replace
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.model import classifier, drift, evaluation, examples, features, selection
 from orderlake.model.spec import DEFAULT_SPEC, LEAK_FREE_FEATURES, ModelSpec
-from orderlake.plans import training
+from orderlake.plans import merges, promotion, training
 from orderlake.queries.folder import ORDER_COLUMNS_SQL, TABLES_SQL, open_folder, reporting_settings
+from orderlake.session import run_together
 from orderlake.settings import Settings
 from orderlake.sources.tables import Lake, read_report
 
@@ -31,11 +33,11 @@ def _with_scalar_probability(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("probability", classifier.large_order_probability())
 
 
-def _fitted(lake: Lake, spec: ModelSpec = DEFAULT_SPEC) -> PipelineModel:
+def _fitted(lake: Lake, spec: ModelSpec = DEFAULT_SPEC) -> features.FittedModel:
     return classifier.fit_classifier(examples.training_examples(*lake.tables(), spec), spec)
 
 
-def _labelled_holdout(model: PipelineModel, lake: Lake) -> DataFrame:
+def _labelled_holdout(model: features.FittedModel, lake: Lake) -> DataFrame:
     orders, customers, products = lake.tables()
     holdout = examples.order_examples(orders.where(~examples.is_training()), customers, products)
     predictions = classifier.predict(model, holdout, "order_id", examples.label().alias("label"))
@@ -182,6 +184,19 @@ def score_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_scalar_probability(scored).drop("sent_at", "customer_id", "product_id")
 
 
+def job_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved classifier against one retrained after merging the order feed, and which of them is live."""
+    stored = Lake(spark, reporting_settings(spark, data_dir))
+    updated = replace(stored.settings, processing_orders_path=stored.settings.curated_path("merged_orders"))
+
+    def merge_feed() -> None:
+        merges.orders_table(updated).replace(stored.orders())
+        merges.merge_order_feed(spark, updated)
+
+    run_together(spark, [lambda: classifier.save_classifier(spark, _fitted(stored), updated.model_path), merge_feed])
+    return promotion.promote_model(spark, updated)
+
+
 def evaluate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC of price alone and of quantity alone."""
     return evaluation.baseline_aucs(open_folder(spark, data_dir).orders())

@@ -1,11 +1,12 @@
 """The folder that queries read, in either of two layouts.
 
 The root of a lake has `raw`, `processing` and `feeds` folders, as the jobs lay them out. A flat
-folder has ten Parquet tables, each at `<data_dir>/<name>.parquet`:
+folder has twelve Parquet tables, each at `<data_dir>/<name>.parquet`:
 
 - Landed texts: `order_json_files`, `order_json_lines`, `customer_csv_files`, `product_xml_files`.
 - Stored tables: `shop_orders`, `shop_customers`, `shop_products`.
 - Feeds: `order_feed`, `customer_feed`, `product_feed`.
+- Repairs: `repaired_order_files`, `repaired_order_lines`.
 """
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,8 @@ _ARRIVING = {
     "order_feed_path": "order_feed",
     "customer_feed_path": "customer_feed",
     "product_feed_path": "product_feed",
+    "repaired_files_path": "repaired_order_files",
+    "repaired_lines_path": "repaired_order_lines",
 }
 _STORED = {
     "processing_orders_path": "shop_orders",

@@ -1,6 +1,7 @@
 """From landed files to processed tables: the single steps, and the jobs made of them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
 from orderlake import schemas
+from orderlake.functions.fields import order_amount
 from orderlake.functions.measures import order_totals
 from orderlake.functions.text import SPACE, WHITE_SPACE
+from orderlake.operators.nesting import explode_scalars
 from orderlake.operators.summaries import summary_rows
-from orderlake.plans import loads
-from orderlake.plans.incremental import LOAD_RUN, append_new_files
+from orderlake.plans import evolution, loads, repairs
+from orderlake.plans.incremental import append_new_files
 from orderlake.plans.refresh import refresh_lake
 from orderlake.queries.folder import loading_settings, open_folder
 from orderlake.reports.dashboard import flatten_dashboard
@@ -23,7 +26,8 @@ from orderlake.sources.order_json import parse_orders
 from orderlake.sources.product_xml import parse_products
 from orderlake.sources.records import EXTRA_FIELDS, convert, explode_records
 from orderlake.sources.tables import read_all_columns, read_if_written, read_report, read_table
-from orderlake.storage.tables import BUCKET
+from orderlake.storage.ledger import LOAD_RUN
+from orderlake.storage.ranges import FIRST_ID
 
 
 def parsed_files(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
@@ -144,7 +148,7 @@ def _describe_columns(dataset: str, table: DataFrame, known: StructType) -> Data
             "unconverted_count": F.count(F.col("row")[EXTRA_FIELDS][field.name]),
         }
         for field in table.schema
-        if field.name not in (EXTRA_FIELDS, BUCKET)
+        if field.name not in (EXTRA_FIELDS, FIRST_ID)
     ]
     return summary_rows(table.select(F.struct("*").alias("row")), columns)
 
@@ -164,8 +168,7 @@ def load_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     descriptions = []
     for dataset, path, known in tables:
-        fixed = [field for field in known if field.name not in schemas.KEY_COLUMNS]
-        table = read_all_columns(spark, path, StructType([*fixed, *always]))
+        table = read_all_columns(spark, path, schemas.columns(known, always))
         descriptions.append(_describe_columns(dataset, table, known))
     return reduce(DataFrame.union, descriptions)
 
@@ -188,3 +191,28 @@ def orders_incremental_load(
         .agg(F.count("*").alias("row_count"), *order_totals())
         .drop("order_count")
     )
+
+
+def orders_schema_evolution(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[str] = ("2025-02-01", "")
+) -> DataFrame:
+    """Every value in the columns that the orders table has gained, after one load of JSON Lines per cut-off."""
+    settings = loading_settings(spark, data_dir)
+    for cutoff in cutoffs:
+        evolution.load_evolving_orders(spark, replace(settings, cutoff=cutoff))
+    orders, added = evolution.read_evolving_orders(spark, settings)
+    return explode_scalars(orders, added, F.col("origin_id").alias("line_id"), "order_id")
+
+
+def replay_repaired_orders(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[str] = ("2025-04-10", "")
+) -> DataFrame:
+    """What became of every rejected order text after a load and one replay of repairs per cut-off."""
+    settings = loading_settings(spark, data_dir)
+    loads.load_orders(spark, settings)
+    for cutoff in cutoffs:
+        repairs.replay_repairs(spark, replace(settings, cutoff=cutoff))
+    left = read_table(spark, settings.quarantine_path("orders"), schemas.REJECTS)
+    unrepaired = left.select("origin", "origin_id", F.lit("quarantined").alias("status"))
+    replayed = repairs.replayed_orders(spark, settings).withColumn("total_amount", order_amount())
+    return replayed.unionByName(unrepaired, allowMissingColumns=True)

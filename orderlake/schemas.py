@@ -69,12 +69,22 @@ LANDED_LINES = columns(
     line_id=LongType(), file_name=StringType(), landed_at=TimestampNTZType(), line_text=StringType()
 )
 
+REPAIRED_FILES = columns(
+    repair_id=LongType(), file_id=LongType(), landed_at=TimestampNTZType(), file_text=StringType()
+)
+REPAIRED_LINES = columns(
+    repair_id=LongType(), line_id=LongType(), landed_at=TimestampNTZType(), line_text=StringType()
+)
+
 # What every format is parsed into: one map of field name to unconverted text per record.
 RECORDS = ArrayType(MapType(StringType(), StringType()))
 
 REJECTS = columns(
     origin=StringType(), origin_id=LongType(), file_name=StringType(), raw_text=StringType()
 )
+REPLAYED_ORDERS = columns(
+    columns(origin=StringType(), origin_id=LongType(), status=StringType(), repair_id=LongType()), ORDERS
+)
 
 _TOTALS = columns(order_count=LongType(), total_revenue=DoubleType())
 DAILY_TOTALS = columns(columns(order_date=DateType()), _TOTALS)

@@ -1,12 +1,11 @@
 """Building a session for the command line, and running several Spark actions on one session."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
@@ -33,17 +32,3 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
-
-
-@contextmanager
-def persisted(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache `frame` for the block. Its lineage stays, so lost partitions are recomputed.
-
-    The cache is filled first, since actions that run side by side would otherwise each compute it.
-    """
-    frame.persist()
-    try:
-        frame.count()
-        yield frame
-    finally:
-        frame.unpersist()

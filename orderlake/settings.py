@@ -6,11 +6,13 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.functions.fields import ADULT_AGE, LARGE_ORDER_THRESHOLD, PREMIUM_PRICE
 from orderlake.model.spec import DEFAULT_SPEC, ModelSpec
+from orderlake.storage.files import require_shared
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +37,8 @@ class Settings:
     order_feed_path: str = "data/feeds/orders"
     customer_feed_path: str = "data/feeds/customers"
     product_feed_path: str = "data/feeds/products"
+    repaired_files_path: str = "data/feeds/repaired_order_files"
+    repaired_lines_path: str = "data/feeds/repaired_order_lines"
 
     processing_orders_path: str = "data/processing/orders"
     processing_customers_path: str = "data/processing/customers"
@@ -42,6 +46,7 @@ class Settings:
     # Append-only orders tables. Point `processing_orders_path` at one to report or train on it.
     appended_orders_path: str = "data/processing/appended_orders"
     streamed_orders_path: str = "data/processing/streamed_orders"
+    evolving_orders_path: str = "data/processing/evolving_orders"
 
     quarantine_dir: str = "data/quarantine"
     curated_dir: str = "data/curated"
@@ -57,9 +62,14 @@ class Settings:
     text_keys: bool = False
     trim_text: bool = True
     month: str = ""
+    version: int = -1
+    # A date or time from which on deliveries, repairs and new files or lines are left for a later run.
+    cutoff: str = ""
+    folder_bytes: int = 256 << 20
     file_count: int = 0
     rows_per_file: int = 5_000_000
     run_id: str = ""
+    restart: bool = False
     retry_delay_seconds: float = 300.0
     trigger_interval: str = ""
     files_per_batch: int = 1000
@@ -99,6 +109,10 @@ class Settings:
     def quarantine_path(self, name: str) -> str:
         return f"{self.quarantine_dir}/{name}"
 
+    def state_path(self, spark: SparkSession, name: str) -> str:
+        """Where a job remembers its progress, which on a cluster must not be a machine's own disk."""
+        return f"{require_shared(spark, self.state_dir)}/{name}"
+
     def curated_path(self, name: str) -> str:
         return f"{self.curated_dir}/{name}"
 

@@ -7,85 +7,69 @@ are kept as text in `extra_fields`.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DateType,
-    DecimalType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructType
 
+from orderlake import schemas
 from orderlake.functions import text as rules
+from orderlake.sources import shapes
 from orderlake.sources.records import EXTRA_FIELDS, convert, without_repeated_extras
+from orderlake.storage import files
 
 # Where several types fit equally many values, the first is taken.
 _PLAIN_TYPES = {"boolean": BooleanType(), "bigint": LongType(), "double": DoubleType(), "date": DateType()}
+_NESTED = "nested"
+_SCHEMA_FILE = "_schema.json"
 
 
-def _field_evidence(records: DataFrame, skipped: Collection[str]) -> DataFrame:
-    """Per field name: its non-blank values, how many fit each type, and the shape of nested ones."""
-    value = F.col("value")
-    # Digits beyond 64 bits are identifiers, which a double would silently alter.
-    number = F.when(rules.is_integer(value), rules.to_integer(value)).otherwise(rules.to_number(value))
-    nested = F.when(F.substring(value, 1, 1).isin("{", "["), F.try_parse_json(value))
-    return (
-        records.select(F.explode("record").alias("name", "value"))
-        .where(~F.col("name").isin(list(skipped)))
-        .groupBy("name")
-        .agg(
-            F.count_if(~rules.is_blank(value)).alias("filled"),
-            F.count(rules.to_boolean(value)).alias("boolean"),
-            F.count(rules.to_integer(value)).alias("bigint"),
-            F.count(number).alias("double"),
-            F.count(rules.to_date(value)).alias("date"),
-            F.count(nested).alias("nested"),
-            F.schema_of_variant_agg(nested).alias("shape"),
-        )
-    )
+def _is_nested(value: Column) -> Column:
+    return F.when(F.substring(value, 1, 1).isin("{", "["), F.try_parse_json(value)).isNotNull()
 
 
-def _storable(kind: DataType) -> DataType:
-    """The nested type with text wherever the values conflict or Parquet could not hold them."""
-    if isinstance(kind, ArrayType):
-        return ArrayType(_storable(kind.elementType))
-    if isinstance(kind, StructType) and 0 < len(kind) == len({f.name.lower() for f in kind}):
-        return StructType([StructField(f.name, _storable(f.dataType)) for f in kind])
-    if isinstance(kind, DecimalType):
-        return DoubleType()
-    return kind if kind in _PLAIN_TYPES.values() else StringType()
+def _field_evidence(values: DataFrame) -> DataFrame:
+    """Per field name: its non-blank values, how many fit each type, and how many a double would alter."""
+    value = F.col("value")
+    return values.groupBy("name").agg(
+        F.count_if(~rules.is_blank(value)).alias("filled"),
+        F.count(rules.to_boolean(value)).alias("boolean"),
+        F.count(rules.to_integer(value)).alias("bigint"),
+        F.count(rules.to_number(value)).alias("double"),
+        F.count(rules.to_date(value)).alias("date"),
+        F.count_if(_is_nested(value)).alias(_NESTED),
+        F.count_if(rules.is_integer(value) & ~rules.survives_as_double(value)).alias("too_long_for_double"),
+    )
 
 
-def _choose_type(evidence: Row, min_share: float) -> DataType:
-    best = max([*_PLAIN_TYPES, "nested"], key=lambda name: evidence[name])
-    if not evidence[best] or evidence[best] < min_share * evidence.filled:
-        return StringType()
-    if best == "nested":
-        return _storable(DataType.fromDDL(evidence.shape.replace("OBJECT<", "STRUCT<")))
-    return _PLAIN_TYPES[best]
+def _best_kind(evidence: Row, min_share: float) -> str | None:
+    kinds = [kind for kind in (*_PLAIN_TYPES, _NESTED) if kind != "double" or not evidence.too_long_for_double]
+    best = max(kinds, key=lambda kind: evidence[kind])
+    return best if evidence[best] and evidence[best] >= min_share * evidence.filled else None
 
 
 def infer_schema(
-    records: DataFrame, reserved: Collection[str] = (), min_share: float = 0.9, max_columns: int = 1000
+    records: DataFrame, reserved: Collection[str] = (), min_share: float = 0.9, max_struct_fields: int = 200
 ) -> StructType:
-    """A column for each field of the maps in `record`, typed as at least `min_share` of its values.
+    """A column for every field of the maps in `record`, typed as at least `min_share` of its values.
 
-    Fields get columns in order of frequency. One that is beyond `max_columns`, or whose name clashes
-    regardless of case with an earlier or a `reserved` one, gets none and stays in `extra_fields`.
+    A field is a double only if none of its integers would lose a digit. A nested object that has more
+    than `max_struct_fields` different names is a map. Fields get columns in order of frequency; one
+    whose name clashes regardless of case with an earlier or a `reserved` one stays in `extra_fields`.
     """
     taken = {name.lower() for name in (*reserved, EXTRA_FIELDS, "")}
-    schema = StructType()
-    for evidence in _field_evidence(records, taken).orderBy(F.desc("filled"), "name").take(max_columns):
+    values = records.select(F.explode("record").alias("name", "value")).where(~F.col("name").isin(list(taken)))
+    kinds = {}
+    for evidence in sorted(_field_evidence(values).collect(), key=lambda row: (-row.filled, row.name)):
         if evidence.name.lower() not in taken:
             taken.add(evidence.name.lower())
-            schema.add(evidence.name, _choose_type(evidence, min_share))
-    return schema
+            kinds[evidence.name] = _best_kind(evidence, min_share)
+
+    types = {name: _PLAIN_TYPES.get(kind, StringType()) for name, kind in kinds.items()}
+    if nested := [name for name, kind in kinds.items() if kind == _NESTED]:
+        texts = values.where(F.col("name").isin(nested) & _is_nested(F.col("value")))
+        fields = texts.withColumn("value", shapes.tagged(F.col("value")))
+        types |= shapes.fitting_types(shapes.observed_kinds(fields, max_struct_fields))
+    return schemas.columns(**types)
 
 
 def apply_schema(records: DataFrame, schema: StructType) -> DataFrame:
@@ -101,3 +85,14 @@ def apply_schema(records: DataFrame, schema: StructType) -> DataFrame:
         .withColumn("held", F.array_remove(F.array(*names).cast("array<string>"), ""))
         .select("typed.*", extras.alias(EXTRA_FIELDS))
     )
+
+
+def store_schema(spark: SparkSession, table_path: str, schema: StructType) -> None:
+    """Keep the inferred schema with its table, so that parts of it can be reloaded in the same columns."""
+    files.write_json(spark, f"{table_path}/{_SCHEMA_FILE}", schema.jsonValue())
+
+
+def stored_schema(spark: SparkSession, table_path: str) -> StructType | None:
+    """The schema that was inferred for a table; None if it was loaded with the declared one."""
+    path = f"{table_path}/{_SCHEMA_FILE}"
+    return StructType.fromJson(files.read_json(spark, path)) if files.exists(spark, path) else None

@@ -68,6 +68,15 @@ def list_landed_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select(*_provenance(FILE, F.xxhash64(_PATH)))
 
 
+def read_delivered_files(path: str, listed: DataFrame) -> DataFrame:
+    """`read_landed_files` for the `listed` files alone; no other is opened.
+
+    Their ids become a filter on the file listing, which holds an entry for each of them anyway.
+    """
+    ids = ", ".join(map(str, listed.select("origin_id").toArrow()["origin_id"].to_pylist()))
+    return read_landed_files(listed.sparkSession, path).where(f"origin_id IN ({ids or 'NULL'})")
+
+
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line. Delivered files may be of any size: Spark splits them at line ends."""
     if is_landing_table(path):

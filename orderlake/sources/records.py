@@ -33,7 +33,7 @@ def convert(text: Column, field: StructField, padding: str = rules.SPACE) -> Col
         return rules.to_date(text)
     if isinstance(kind, BooleanType):
         return rules.to_boolean(text)
-    return F.try_variant_get(F.try_parse_json(text), "$", kind.simpleString())
+    return F.try_parse_json(text).try_cast(kind)
 
 
 def explode_records(parsed: DataFrame, *keep: str | Column) -> DataFrame:
@@ -60,20 +60,25 @@ def without_repeated_extras(rows: DataFrame) -> DataFrame:
     return rows.withColumn(EXTRA_FIELDS, F.when(F.size(extras) > 1, first_values).otherwise(extras))
 
 
+def typed_fields(record: Column, schema: StructType, padding: str = rules.SPACE) -> list[Column]:
+    """The record's declared fields in their types, and the others as text in the map `extra_fields`."""
+    others = F.map_filter(record, lambda name, _: ~name.isin(schema.fieldNames())).alias(EXTRA_FIELDS)
+    return [*[convert(record[field.name], field, padding).alias(field.name) for field in schema], others]
+
+
 def decode(parsed: DataFrame, schema: StructType, padding: str = rules.SPACE) -> DataFrame:
     """One typed row per record and one row per rejected text, in a single pass over the texts.
 
     Split the result with `accepted_rows` and `rejected_texts`. Fields bind by exact name, and
     those that `schema` does not declare are kept as text in the map `extra_fields`.
     """
-    record, declared = F.col("record"), schema.fieldNames()
+    record = F.col("record")
     return without_repeated_extras(
         keep_rejected_text(parsed)
         .withColumn("record", F.explode_outer("records"))
         .where(record.isNotNull() | F.col("raw_text").isNotNull())
         .select(
-            *[convert(record[field.name], field, padding).alias(field.name) for field in schema],
-            F.map_filter(record, lambda name, _: ~name.isin(declared)).alias(EXTRA_FIELDS),
+            *typed_fields(record, schema, padding),
             *schemas.REJECTS.fieldNames(),
             record.isNotNull().alias("is_accepted"),
         )

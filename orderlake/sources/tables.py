@@ -1,16 +1,18 @@
 """Typed access to stored Parquet tables, feeds and JSON reports."""
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake import schemas
 from orderlake.functions.text import finite
 from orderlake.settings import Settings
-from orderlake.storage import files
+from orderlake.storage import files, partitions
 
 
 def with_finite_price(frame: DataFrame) -> DataFrame:
@@ -18,7 +20,7 @@ def with_finite_price(frame: DataFrame) -> DataFrame:
     return frame.withColumn("price", finite(F.col("price"))) if "price" in frame.columns else frame
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
     """A column name that upstream chose, which may hold dots or backticks, as an identifier."""
     return f"`{name.replace('`', '``')}`"
 
@@ -27,26 +29,55 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of a Parquet table; one that its files lack is null."""
     table = spark.read.schema(schema).parquet(path)
     # Spark appends the partition columns, whether or not they are declared.
-    return with_finite_price(table.select(*map(_quoted, schema.fieldNames())))
+    return with_finite_price(table.select(*map(quoted, schema.fieldNames())))
 
 
 def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """`read_table` for a table whose job may have had nothing to write yet; it is then empty."""
     if files.exists(spark, path):
         return read_table(spark, path, schema)
-    return spark.createDataFrame([], schema)
-
-
-def read_all_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """`read_table` plus the table's undeclared columns, for jobs that rewrite rows and must keep them."""
-    try:
-        stored = spark.read.parquet(path).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        stored = schema
-    others = [field for field in stored if field.name not in schema.fieldNames()]
-    return read_table(spark, path, StructType([*schema, *others]))
+    return spark.read.schema(schema).parquet()
+
+
+def _open(reader: DataFrameReader, root: str, paths: list[str]) -> DataFrame:
+    return (reader if paths == [root] else reader.option("basePath", root)).parquet(*paths)
+
+
+def _read_located(spark: SparkSession, located: Mapping[str, list[str]], schema: StructType) -> DataFrame:
+    parts = [_open(spark.read.schema(schema), root, paths) for root, paths in located.items()]
+    names = map(quoted, schema.fieldNames())
+    return with_finite_price(reduce(DataFrame.union, parts or [spark.read.schema(schema).parquet()]).select(*names))
+
+
+def read_version(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    version: int | None = None,
+    folders: Collection[str] | None = None,
+) -> DataFrame:
+    """`read_table` for a table that merges change: one whole version, by default the current one."""
+    return _read_located(spark, partitions.locate(spark, path, version, folders), schema)
+
+
+def read_all_columns(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    version: int | None = None,
+    folders: Collection[str] | None = None,
+) -> DataFrame:
+    """`read_version` plus the undeclared columns of all its files, for jobs that rewrite rows and must keep them."""
+    located = partitions.locate(spark, path, version, folders)
+    stored = []
+    for root, paths in located.items():
+        try:
+            stored.append(_open(spark.read.option("mergeSchema", True), root, paths).schema)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+    others = [field for field in schemas.columns(*stored) if field.name not in schema.fieldNames()]
+    return _read_located(spark, located, StructType([*schema, *others]))
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -61,7 +92,14 @@ class Lake:
     settings: Settings
 
     def _read(self, path: str, schema: StructType) -> DataFrame:
-        return read_table(self.spark, path, self.settings.declared(schema))
+        return read_version(self.spark, path, self.settings.declared(schema))
+
+    def _feed(self, path: str, schema: StructType) -> DataFrame:
+        return self.until_cutoff(read_table(self.spark, path, self.settings.declared(schema)), "sent_at")
+
+    def until_cutoff(self, rows: DataFrame, time_column: str) -> DataFrame:
+        """The rows from before the `cutoff` setting; all rows if there is none."""
+        return rows.where(F.col(time_column) < self.settings.cutoff) if self.settings.cutoff else rows
 
     def orders(self) -> DataFrame:
         return self._read(self.settings.processing_orders_path, schemas.ORDERS)
@@ -77,10 +115,10 @@ class Lake:
         return self.orders(), self.customers(), self.products()
 
     def order_feed(self) -> DataFrame:
-        return self._read(self.settings.order_feed_path, schemas.ORDER_FEED)
+        return self._feed(self.settings.order_feed_path, schemas.ORDER_FEED)
 
     def customer_feed(self) -> DataFrame:
-        return self._read(self.settings.customer_feed_path, schemas.CUSTOMER_FEED)
+        return self._feed(self.settings.customer_feed_path, schemas.CUSTOMER_FEED)
 
     def product_feed(self) -> DataFrame:
-        return self._read(self.settings.product_feed_path, schemas.PRODUCT_FEED)
+        return self._feed(self.settings.product_feed_path, schemas.PRODUCT_FEED)

@@ -1,13 +1,18 @@
-"""Listings and marker files, on whichever Hadoop file system a path names."""
+"""Listings, moves and marker files, on whichever Hadoop file system a path names."""
 
 import json
 import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
 
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -16,6 +21,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """Those of the relative `names` that exist in `folder`."""
+    file_system, location = _resolve(spark, folder)
+    return [name for name in names if file_system.exists(location.suffix(f"/{name}"))]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
@@ -24,6 +40,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def parent(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).getParent().toString()
+
+
+def require_shared(spark: SparkSession, path: str) -> str:
+    """`path`, unless on a cluster it would silently mean each machine's own disk.
+
+    A mount that all machines share can be named with an explicit `file:`.
+    """
+    is_local = _resolve(spark, path)[0].getUri().getScheme() == "file" and not path.startswith("file:")
+    if is_local and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{path} is on a machine's own disk; name a folder that every executor can reach")
+    return path
+
+
+def move_each(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """Rename each source to its target, in turn. A target that exists was moved by an earlier attempt."""
+    if not moves:
+        return
+    file_system, to_path = _resolve(spark, moves[0][0])[0], _path_class(spark)
+    for source, target in moves:
+        if not file_system.exists(location := to_path(target)):
+            file_system.mkdirs(location.getParent())
+            if not file_system.rename(to_path(source), location):
+                raise OSError(f"could not move {source} to {target}")
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it can never be seen half written."""
     file_system, location = _resolve(spark, path)
@@ -56,10 +100,7 @@ class NewFolder:
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
 
-    def remove(self, first: str | None = None) -> None:
-        """Remove the folder, beginning with the marker `first` that vouches for its content."""
-        if first:
-            self._file_system.delete(self._location.suffix(f"/{first}"), False)
+    def remove(self) -> None:
         self._file_system.delete(self._location, True)
 
     def remove_at_exit(self) -> None:

@@ -1,31 +1,43 @@
-"""Replacing some folders of a partitioned Parquet table without risking the rows in them.
+"""Replacing some folders of a partitioned Parquet table, and finding its earlier versions.
 
-Spark's dynamic overwrite drops a folder before it moves the new one in, and a merge computes the
-new rows from the old. A stop in between would lose them. So the new rows are first staged inside
-the table, under a name that readers skip, and a staged change is published again until it has
-been published completely. One writer at a time is assumed.
+A change writes its rows once, under `_changes` inside the table, where plain readers do not look. When
+they are complete it is marked ready, and is published by moving folders: the table's old ones into
+the change, which keeps them as history, and the new ones into the table. A stopped change is either not
+ready and ignored, or is finished by the next writer. The table as it was loaded is version 0, and each
+change adds one. One writer at a time is assumed.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderlake.storage import files
 from orderlake.storage.tables import write_table
 
 log = logging.getLogger(__name__)
 
-_STAGING = "_staging"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+_CHANGES = "_changes"
+_LOAD_ID = "_load_id"
+
+
+class _Change(NamedTuple):
+    version: int
+    path: str
+    is_published: bool
 
 
 def folder_name(columns: Sequence[str]) -> Column:
     """A row's folder, such as `order_year=2024/order_month=3`, for integer or date columns."""
     parts = [
-        F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)))
+        F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(NULL_FOLDER)))
         for name in columns
     ]
     return F.concat_ws("/", *parts)
@@ -33,7 +45,12 @@ def folder_name(columns: Sequence[str]) -> Column:
 
 def folder_of(**values: int | None) -> str:
     """The `folder_name` of rows with these partition values."""
-    return "/".join(f"{name}={_NULL_FOLDER if v is None else v}" for name, v in values.items())
+    return "/".join(f"{name}={NULL_FOLDER if v is None else v}" for name, v in values.items())
+
+
+def folders_of(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The distinct folders that `rows` belong in."""
+    return [folder_of(**values.asDict()) for values in rows.select(*columns).distinct().collect()]
 
 
 def in_folders(columns: Sequence[str], folders: Collection[str]) -> Column:
@@ -41,6 +58,13 @@ def in_folders(columns: Sequence[str], folders: Collection[str]) -> Column:
     return folder_name(columns).isin(list(folders))
 
 
+def _list_folders(spark: SparkSession, root: str, depth: int) -> list[str]:
+    names = [name for name in files.list_names(spark, root) if "=" in name]
+    if depth == 1:
+        return names
+    return [f"{name}/{inner}" for name in names for inner in _list_folders(spark, f"{root}/{name}", depth - 1)]
+
+
 def _check_layout(spark: SparkSession, path: str, columns: Sequence[str]) -> None:
     """Refuse a table that was written in another layout, whose old rows would stay beside the new."""
     strays = [name for name in files.list_names(spark, path) if not name.startswith(("_", ".", f"{columns[0]}="))]
@@ -48,43 +72,100 @@ def _check_layout(spark: SparkSession, path: str, columns: Sequence[str]) -> Non
         raise ValueError(f"{path} is not in folders by {columns[0]}: it holds {strays[0]}; load it anew first")
 
 
+def _ready_changes(spark: SparkSession, path: str) -> Iterator[_Change]:
+    """The table's changes, latest first."""
+    names = files.list_names(spark, f"{path}/{_CHANGES}") if files.is_folder(spark, path) else []
+    for name in reversed(names):
+        markers = files.existing(spark, change := f"{path}/{_CHANGES}/{name}", ["ready", "published"])
+        if markers:
+            yield _Change(int(name.partition("-")[0]), change, "published" in markers)
+
+
+def current_version(spark: SparkSession, path: str) -> int:
+    """The latest version that was published completely."""
+    latest = next(_ready_changes(spark, path), None)
+    return latest.version - (not latest.is_published) if latest else 0
+
+
+def generation(spark: SparkSession, path: str) -> str:
+    """A name that stays the same while files are only added, and changes when the table is merged or reloaded."""
+    if not files.list_names(spark, f"{path}/{_LOAD_ID}"):
+        files.mark(spark, f"{path}/{_LOAD_ID}/{uuid.uuid4().hex}")
+    return f"{files.list_names(spark, f'{path}/{_LOAD_ID}')[0]}-{current_version(spark, path)}"
+
+
+def locate(
+    spark: SparkSession, path: str, version: int | None = None, folders: Collection[str] | None = None
+) -> dict[str, list[str]]:
+    """The paths that hold a version of the table, by default the current one, grouped by their root.
+
+    If `folders` are given, no other is listed or opened.
+    """
+    current = current_version(spark, path)
+    version = current if version is None else version
+    later = list(takewhile(lambda change: change.version > version, _ready_changes(spark, path)))
+    if not 0 <= current - version <= len(later):
+        raise ValueError(f"{path} has no version {version}; its current version is {current}")
+    if not later and folders is None:
+        return {path: [path]}
+
+    roots = {}
+    for change in later:
+        plan, history = files.read_json(spark, f"{change.path}/plan.json"), f"{change.path}/replaced"
+        moved = plan["replaced"] if change.is_published else files.existing(spark, history, plan["replaced"])
+        roots |= dict.fromkeys(plan["written"]) | dict.fromkeys(plan["replaced"], path) | dict.fromkeys(moved, history)
+    present = _list_folders(spark, path, plan["depth"]) if folders is None else files.existing(spark, path, folders)
+
+    found = defaultdict(list)
+    for folder, root in (dict.fromkeys(present, path) | roots).items():
+        if root and (folders is None or folder in folders):
+            found[root].append(f"{root}/{folder}")
+    return found
+
+
+def changed_since(spark: SparkSession, path: str, version: int) -> set[str]:
+    """The folders in which later versions differ from `version`."""
+    later = takewhile(lambda change: change.version > version, _ready_changes(spark, path))
+    plans = [files.read_json(spark, f"{change.path}/plan.json") for change in later]
+    return {folder for plan in plans for folder in (*plan["written"], *plan["replaced"])}
+
+
 def replace_folders(
-    rows: DataFrame, path: str, columns: Sequence[str], folders: Collection[str]
+    rows: DataFrame, path: str, columns: Sequence[str], folders: Collection[str], markers: Sequence[str] = ()
 ) -> None:
-    """Make `rows` the whole content of `folders`, and leave every other folder untouched.
+    """Make `rows` the whole content of `folders`, as a new version, and leave every other folder untouched.
 
-    `rows` may be computed from the table itself, which must be read after `recover`.
+    `rows` may be computed from the table itself, which must be read after `recover`. The files named in
+    `markers` come to exist if and only if the change takes effect. No folders make no new version.
     """
+    spark = rows.sparkSession
     if not folders:
+        for marker in markers:
+            files.mark(spark, marker)
         return
-    spark = rows.sparkSession
     _check_layout(spark, path, columns)
-    change = files.NewFolder(spark, f"{path}/{_STAGING}")
-    write_table(rows, f"{change.path}/rows", columns)
-    plan = {"schema": rows.schema.jsonValue(), "columns": list(columns), "folders": list(folders)}
-    files.write_json(spark, f"{change.path}/plan.json", plan)
-    files.mark(spark, f"{change.path}/ready")
-    _publish(spark, change.path, path)
-    change.remove(first="ready")
+    change = files.NewFolder(spark, f"{path}/{_CHANGES}", prefix=f"{current_version(spark, path) + 1:010d}-").path
+    write_table(rows, f"{change}/written", columns)
+    written = _list_folders(spark, f"{change}/written", len(columns))
+    replaced = files.existing(spark, path, sorted({*folders, *written}))
+    plan = {"depth": len(columns), "written": written, "replaced": replaced, "markers": list(markers)}
+    files.write_json(spark, f"{change}/plan.json", plan)
+    files.mark(spark, f"{change}/ready")
+    _publish(spark, change, path)
 
 
 def recover(spark: SparkSession, path: str) -> None:
-    """Finish the change that a stopped run had staged but not completely published, if any."""
-    for name in files.list_names(spark, f"{path}/{_STAGING}"):
-        change = f"{path}/{_STAGING}/{name}"
-        markers = files.list_names(spark, change)
-        if "ready" in markers and "published" not in markers:
-            log.warning("finishing the interrupted change %s; it can be deleted afterwards", change)
-            _publish(spark, change, path)
-            files.mark(spark, f"{change}/published")
+    """Finish the change that a stopped run had made ready but not completely published, if any."""
+    latest = next(_ready_changes(spark, path), None)
+    if latest and not latest.is_published:
+        log.warning("finishing the interrupted change %s", latest.path)
+        _publish(spark, latest.path, path)
 
 
 def _publish(spark: SparkSession, change: str, path: str) -> None:
     plan = files.read_json(spark, f"{change}/plan.json")
-    rows = spark.read.schema(StructType.fromJson(plan["schema"])).parquet(f"{change}/rows")
-    writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*plan["columns"])
-    writer.parquet(path, mode="overwrite")
-    # A dynamic overwrite skips the folders it has no rows for, which would keep their old rows.
-    for folder in plan["folders"]:
-        if not files.exists(spark, f"{change}/rows/{folder}"):
-            write_table(rows.drop(*plan["columns"]).where(F.lit(False)), f"{path}/{folder}")
+    retired = [(f"{path}/{folder}", f"{change}/replaced/{folder}") for folder in plan["replaced"]]
+    added = [(f"{change}/written/{folder}", f"{path}/{folder}") for folder in plan["written"]]
+    files.move_each(spark, retired + added)
+    for marker in (*plan["markers"], f"{change}/published"):
+        files.mark(spark, marker)

@@ -2,22 +2,22 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.sizes import estimated_bytes, task_count
+from orderlake.operators.sizes import task_count
+from orderlake.storage.files import NewFolder, list_names, move_each, parent
 
 log = logging.getLogger(__name__)
 
 MONTH_COLUMNS = ("order_year", "order_month")
-BUCKET = "bucket"
 BATCH_ID = "batch_id"
+REASON = "reason"
 
 _FEW_TASKS = 32
-_BUCKET_BYTES = 1 << 30
-_MAX_BUCKETS = 4096
+_NO_REASON = "none"
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -26,14 +26,6 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     writer.parquet(path, mode="overwrite")
 
 
-def write_table_unless_empty(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> bool:
-    """Replace the table only if there are rows, so an empty export cannot wipe it."""
-    if frame.isEmpty():
-        return False
-    write_table(frame, path, partition_by)
-    return True
-
-
 def write_quarantine(rows: DataFrame, path: str) -> None:
     """Replace a table of rows that were set aside, and say so if there are any."""
     write_table(rows, path)
@@ -41,6 +33,27 @@ def write_quarantine(rows: DataFrame, path: str) -> None:
         log.warning("%d rows were quarantined in %s", count, path)
 
 
+def write_divided(
+    rows: DataFrame, path: str, partition_by: Sequence[str], set_aside: Callable[[DataFrame], None]
+) -> None:
+    """Replace a table with the rows whose `reason` is null, and give the others to `set_aside`.
+
+    The rows are computed and written once, beside the table and in a folder per reason, with no cache.
+    The old table stays until they are complete; then the files of its new rows are moved in.
+    """
+    spark = rows.sparkSession
+    staging = NewFolder(spark, parent(spark, path), prefix="_incoming-")
+    staged, kept = f"{staging.path}/rows", f"{staging.path}/rows/{REASON}={_NO_REASON}"
+    try:
+        write_table(rows.fillna({REASON: _NO_REASON}), staged, [REASON, *partition_by])
+        written = spark.read.schema(rows.schema).parquet(staged)
+        set_aside(written.where(F.col(REASON) != _NO_REASON))
+        write_table(written.drop(REASON).limit(0), path, partition_by)
+        move_each(spark, [(f"{kept}/{name}", f"{path}/{name}") for name in list_names(spark, kept)])
+    finally:
+        staging.remove()
+
+
 def write_file_count(frame: DataFrame, path: str, files: int) -> None:
     """Replace the table with `files` evenly filled files.
 
@@ -68,21 +81,6 @@ def clustered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.coalesce(tasks) if tasks <= _FEW_TASKS else rebalanced(frame, columns)
 
 
-def bucket_count(table: DataFrame) -> int:
-    """The number of buckets that suits a customer or product table of this size."""
-    return min(_MAX_BUCKETS, 1 + estimated_bytes(table) // _BUCKET_BYTES)
-
-
-def with_bucket(frame: DataFrame, buckets: int, key: str | None = None) -> DataFrame:
-    """Add the folder of a table that has no date to partition by: that of the row's task, or of its `key`.
-
-    Buckets only bound how much a merge rewrites, and nothing finds a row by its bucket. So their
-    number may grow with the table, and a load can fill them without a shuffle.
-    """
-    spread = F.xxhash64(key) if key else F.spark_partition_id()
-    return frame.withColumn(BUCKET, F.pmod(spread, F.lit(buckets)).cast("int"))
-
-
 def write_report(document: DataFrame, path: str) -> None:
     """Replace a report: a folder with one file holding the one-row `document` as a JSON object."""
     document.coalesce(1).write.json(path, mode="overwrite", ignoreNullFields=False)

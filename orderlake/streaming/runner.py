@@ -106,7 +106,7 @@ def start_stream(
     writer = (
         stream.writeStream.foreachBatch(write_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{settings.state_dir}/checkpoints/{name}")
+        .option("checkpointLocation", settings.state_path(stream.sparkSession, f"checkpoints/{name}"))
     )
     if settings.trigger_interval:
         writer = writer.trigger(processingTime=settings.trigger_interval)

@@ -8,11 +8,13 @@ from orderlake import schemas
 from orderlake.functions import fields
 from orderlake.model.classifier import load_classifier
 from orderlake.operators.joins import join_dimensions
+from orderlake.plans.incremental import FINISHED_BATCHES
 from orderlake.plans.loads import write_landed_orders
 from orderlake.plans.merges import ProcessedTable, customers_table, products_table
 from orderlake.plans.training import feed_predictions
 from orderlake.settings import Settings
 from orderlake.sources.tables import Lake
+from orderlake.storage import files
 from orderlake.storage.tables import write_table
 from orderlake.streaming.runner import batch_path, start_stream
 
@@ -36,6 +38,7 @@ def ingest_order_lines(lines: DataFrame, settings: Settings) -> StreamingQuery:
         table_path = batch_path(settings.streamed_orders_path, batch_id)
         quarantine_path = batch_path(settings.quarantine_path("order_lines"), batch_id)
         write_landed_orders(batch, settings, table_path, quarantine_path)
+        files.mark(batch.sparkSession, settings.state_path(batch.sparkSession, f"{FINISHED_BATCHES}/{batch_id}"))
 
     return start_stream(lines, write_batch, "order_lines", settings)
 

@@ -1,19 +1,20 @@
 """Streams that keep small tables of totals current. None has a watermark: no row is too late."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas
 from orderlake.functions.fields import any_missing, hour_start, order_amount
 from orderlake.functions.measures import WEIGHT
-from orderlake.operators.membership import possible_matches
+from orderlake.operators.membership import possible_matches, within_key_ranges
 from orderlake.operators.versions import VERSION_COLUMNS, latest_versions
 from orderlake.reports.dashboard import daily_totals, with_category
 from orderlake.settings import Settings
 from orderlake.sources.tables import Lake, read_table
-from orderlake.storage.tables import BATCH_ID, write_table
-from orderlake.streaming.runner import batch_path, start_stream
+from orderlake.storage import partitions
+from orderlake.storage.tables import write_table
+from orderlake.streaming.runner import batch_path, read_feed_stream, start_stream
 
 LIVE_DAILY_TOTALS = "live_daily_totals"
 LIVE_CATEGORY_TOTALS = "live_category_totals"
@@ -26,6 +27,9 @@ _SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 # decimal cannot hold are summed apart, where they cannot swamp the rest.
 _MONEY = "decimal(28,10)"
 
+# So many batches of the ledger are compacted into one part, so many of those into a larger one, and so on.
+_COMPACTED_TOGETHER = 4
+
 
 def _keep_current(totals: DataFrame, name: str, settings: Settings) -> StreamingQuery:
     def write_batch(batch: DataFrame, _: int) -> None:
@@ -39,6 +43,25 @@ def track_daily_totals(orders: DataFrame, settings: Settings) -> StreamingQuery:
     return _keep_current(daily_totals(orders), LIVE_DAILY_TOTALS, settings)
 
 
+def follow_orders_table(spark: SparkSession, settings: Settings) -> StreamingQuery:
+    """Keep the daily totals equal to those of the orders table while files are added to it.
+
+    A load or a merge rewrites files that were counted already. The stream stops when it sees that,
+    and counts the table afresh when it is started again.
+    """
+    path = settings.processing_orders_path
+    orders = read_feed_stream(spark, path, settings.declared(schemas.ORDERS), settings.files_per_batch)
+    generation = partitions.generation(spark, path)
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        if partitions.generation(spark, path) != generation:
+            raise RuntimeError(f"{path} was rewritten; start the stream again to count it afresh")
+        write_table(batch, settings.curated_path(LIVE_DAILY_TOTALS))
+
+    name = f"{LIVE_DAILY_TOTALS}-{generation}"
+    return start_stream(daily_totals(orders), write_batch, name, settings, "complete", _SMALL_STATE)
+
+
 def monitor_feed(feed: DataFrame, settings: Settings) -> StreamingQuery:
     """Keep the feed's volume, lateness, completeness and revenue per hour of sending current."""
     hours = feed.groupBy(hour_start(F.col("sent_at")).alias("hour_start")).agg(
@@ -50,6 +73,40 @@ def monitor_feed(feed: DataFrame, settings: Settings) -> StreamingQuery:
     return _keep_current(hours, FEED_MONITOR, settings)
 
 
+def _net_entries(entries: DataFrame) -> DataFrame:
+    """The entries that are left when those that were taken back have cancelled out."""
+    entry = [name for name in entries.columns if name != WEIGHT]
+    return entries.groupBy(*entry).agg(F.sum(WEIGHT).alias(WEIGHT)).where(F.col(WEIGHT) != 0)
+
+
+def _part_length(end: int) -> int:
+    """How many batches the ledger's part covers that ends with the first `end` batches."""
+    return 1 if end % _COMPACTED_TOGETHER else _COMPACTED_TOGETHER * _part_length(end // _COMPACTED_TOGETHER)
+
+
+def _part_path(ledger: str, first: int, end: int) -> str:
+    return f"{ledger}/batches_{first}_to_{end - 1}"
+
+
+def _ledger_parts(ledger: str, first: int, end: int) -> list[str]:
+    """The logarithmically few parts that together hold the batches from `first` up to before `end`."""
+    if end <= first:
+        return []
+    start = end - _part_length(end)
+    return [*_ledger_parts(ledger, first, start), _part_path(ledger, start, end)]
+
+
+def _record_entries(entries: DataFrame, ledger: str, batch_id: int) -> DataFrame:
+    """Write a batch's entries and read them back. A part that they complete is compacted in id order."""
+    spark, end = entries.sparkSession, batch_id + 1
+    first, own = end - _part_length(end), _part_path(ledger, batch_id, end)
+    write_table(entries, own)
+    if first < batch_id:
+        net = _net_entries(spark.read.schema(entries.schema).parquet(*_ledger_parts(ledger, first, batch_id), own))
+        write_table(net.orderBy("order_id"), _part_path(ledger, first, end))
+    return read_table(spark, own, entries.schema)
+
+
 def _ledger_entries(candidates: DataFrame, earlier_entries: DataFrame) -> DataFrame:
     """The signed entries that make the ledger count each order in its newest version only.
 
@@ -57,12 +114,7 @@ def _ledger_entries(candidates: DataFrame, earlier_entries: DataFrame) -> DataFr
     opposite weight. An entry is taken back from the category it was entered under, even if the
     catalogue has changed since.
     """
-    entry = [name for name in candidates.columns if name != WEIGHT]
-    standing = (
-        earlier_entries.groupBy(*entry)
-        .agg((-F.sum(WEIGHT)).alias(WEIGHT))
-        .where(F.col(WEIGHT) != 0)
-    )
+    standing = _net_entries(earlier_entries).withColumn(WEIGHT, -F.col(WEIGHT))
     # At most two versions of an order meet here. Of equal versions the standing one prevails.
     rank = F.struct(*VERSION_COLUMNS, (F.col(WEIGHT) < 0).alias("is_standing"))
     return (
@@ -88,10 +140,11 @@ def track_category_totals(feed: DataFrame, settings: Settings) -> StreamingQuery
     """Keep totals per category current, counting each order in its latest version only.
 
     Each batch appends signed entries to a ledger and adds them to the previous batch's balances.
-    What it writes is thus proportional to the batch, and nothing earlier is ever rewritten.
+    The ledger is compacted as it grows and kept in id order, so a batch reads only those row groups
+    of a few parts that can hold its own orders. No part is changed once it is written.
     """
-    ledger = f"{settings.state_dir}/category_ledger"
-    balances = f"{settings.state_dir}/category_balances"
+    ledger = settings.state_path(feed.sparkSession, "category_ledger")
+    balances = settings.state_path(feed.sparkSession, "category_balances")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -101,11 +154,11 @@ def track_category_totals(feed: DataFrame, settings: Settings) -> StreamingQuery
         )
         entries = with_category(winners, Lake(spark, settings).products()).drop("product_id")
         if batch_id:
-            earlier = spark.read.schema(entries.schema).parquet(ledger).where(F.col(BATCH_ID) < batch_id)
-            entries = _ledger_entries(entries, possible_matches(earlier, batch, "order_id"))
-        write_table(entries, batch_path(ledger, batch_id))
+            earlier = spark.read.schema(entries.schema).parquet(*_ledger_parts(ledger, 0, batch_id))
+            nearby = earlier.where(within_key_ranges(batch, "order_id"))
+            entries = _ledger_entries(entries, possible_matches(nearby, batch, "order_id"))
 
-        moves = _as_balances(read_table(spark, batch_path(ledger, batch_id), entries.schema))
+        moves = _as_balances(_record_entries(entries, ledger, batch_id))
         if batch_id:
             moves = moves.union(read_table(spark, batch_path(balances, batch_id - 1), moves.schema))
         sums = [F.sum(name).alias(name) for name in moves.columns if name != "category"]

@@ -22,6 +22,8 @@ TABLE_SCHEMAS = {
     "order_feed": schemas.ORDER_FEED,
     "customer_feed": schemas.CUSTOMER_FEED,
     "product_feed": schemas.PRODUCT_FEED,
+    "repaired_order_files": schemas.REPAIRED_FILES,
+    "repaired_order_lines": schemas.REPAIRED_LINES,
 }
 
 _CATEGORIES = ["Tools", "tools", "Tools ", "", "Unknown", None, "Épices", "Ａ", "\U0001f33f"]
@@ -103,6 +105,12 @@ def awkward_tables():
             for number, row in enumerate(with_copies(rows), 1)
         ]
 
+    def repairs(contents):
+        return [
+            (number, rng.randint(0, len(contents)), datetime(2025, 4, rng.randint(8, 11)), text)
+            for number, text in enumerate(contents * 2, 1)
+        ]
+
     return {
         "order_json_files": landed_rows(texts.order_files(rng)),
         "order_json_lines": landed_rows(texts.order_lines(rng)),
@@ -114,6 +122,8 @@ def awkward_tables():
         "order_feed": feed([order() for _ in range(1200)]),
         "customer_feed": feed([customer() for _ in range(120)]),
         "product_feed": feed([listing() for _ in range(600)]),
+        "repaired_order_files": repairs(texts.order_files(rng)),
+        "repaired_order_lines": repairs(texts.order_lines(rng)),
     }
 
 
