@@ -1,5 +1,6 @@
 """The classifier and its evaluations agree with an exact fit on the plain joined rows."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,10 +12,14 @@ from orderlake.model.classifier import SingleLabelError, fit_classifier, load_cl
 from orderlake.model.evaluation import calibration_table, cutoff_table, overall_auc
 from orderlake.model.examples import side
 from orderlake.model.spec import DEFAULT_FEATURES, LEAK_FREE_FEATURES, ModelSpec
-from orderlake.queries import classifier, streams
+from orderlake.plans import promotion
+from orderlake.queries import changes, classifier, streams
 from orderlake.queries.folder import TABLES_SQL, open_folder
+from orderlake.storage import files
+from orderlake.storage.scratch import materialize
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.exact_model import ExactModel, auc, joined_rows
+from tests.support.shops import write_shop
 
 CLOSE = 1e-3
 EXAMPLES = "quantity int, price double, age int, category string, weight long"
@@ -200,10 +205,50 @@ def test_features_are_filled_and_indexed_by_weight(spark):
     assert vectors == [[2.0, 4.0, 30.0, index] for index in range(4)]
 
 
-def test_too_many_categories_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_CATEGORIES", 2)
-    with pytest.raises(ValueError, match="categories"):
-        features.fit_preparation(spark.createDataFrame([(1, 1.0, 1, name, 1) for name in "abc"], EXAMPLES))
+@pytest.mark.parametrize("algorithm", ["logistic", "boosted"])
+def test_any_number_of_categories_is_indexed_fitted_saved_and_scored(spark, configured, tmp_path, algorithm):
+    fields = "1 AS quantity", "double(id % 100) AS price", "30 AS age", "format_string('c%06d', id) AS category"
+    examples = materialize(spark.range(150_000).selectExpr(*fields, "1 + id % 2 AS weight"))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "256k"}):
+        save_classifier(spark, fit_classifier(examples, ModelSpec(algorithm=algorithm)), str(tmp_path / "model"))
+        model = load_classifier(spark, str(tmp_path / "model"))
+        indexes = {"c000001": 0.0, "c149999": 74_999.0, "c000000": 75_000.0, "c149998": 149_999.0, "new": 150_000.0}
+        rows = spark.createDataFrame([(1, 90.0, 30, name, 1) for name in indexes], EXAMPLES)
+        scored = model.transform(rows).collect()
+    assert {row.category: row.features[3] for row in scored} == indexes
+    assert {row.prediction for row in scored} == {1.0}
+
+
+def test_a_save_that_is_stopped_leaves_a_complete_model(spark, tmp_path, monkeypatch):
+    def stop_before_the_last(spark, moves, move_each=files.move_each):
+        move_each(spark, moves[:-1])
+        raise OSError("stopped")
+
+    path, rows = str(tmp_path / "model"), [(1, 1.0, 20, "a", 2), (1, 90.0, 20, "b", 1)]
+    model = fit_classifier(spark.createDataFrame(rows, EXAMPLES))
+    save_classifier(spark, model, path)
+    monkeypatch.setattr(files, "move_each", stop_before_the_last)
+    with pytest.raises(OSError):
+        save_classifier(spark, replace(model, training_rows=99), path)
+    assert load_classifier(spark, path).training_rows == 3
+
+
+def test_the_better_model_on_new_orders_goes_live(spark, exact, tmp_path, monkeypatch):
+    merged = run_sql(exact.shop, f"SELECT * EXCLUDE (total_amount, origin) FROM ({changes.ORDERS_UPSERT_SQL})")
+    tables = {name: rows_of(run_sql(exact.shop, f"FROM {name}")) for name in ("shop_customers", "shop_products")}
+    rows = joined_rows(write_shop(tmp_path, tables | {"shop_orders": rows_of(merged)}))
+    delivered = {order_id for (order_id,) in rows_of(run_sql(exact.shop, "SELECT order_id FROM order_feed"))} - {None}
+    training, test = rows[rows.is_training], rows[~rows.is_training & rows.order_id.isin(delivered)]
+    expected = [
+        (name, len(learnt), len(test), int(test.label.sum()), ExactModel(learnt).auc(test))
+        for name, learnt in (("current", exact.training), ("candidate", training))
+    ]
+    saved = []
+    monkeypatch.setattr(promotion, "save_classifier", lambda _, model, __: saved.append(model.training_rows))
+    candidate, current = sorted(classifier.job_promote_model(spark, exact.shop).collect())
+    assert_same_rows([current[:-1], candidate[:-1]], expected, CLOSE)
+    assert (candidate.is_live, current.is_live) == (candidate.auc > current.auc, candidate.auc <= current.auc)
+    assert saved == [len(training)] * candidate.is_live
 
 
 def test_evaluations_of_a_degenerate_holdout(spark):

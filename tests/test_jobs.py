@@ -11,6 +11,7 @@ import pytest
 from orderlake import cli, schemas
 from orderlake.plans import loads, refresh
 from orderlake.plans.reporting import publish_dashboard
+from orderlake.plans.resumable import run_resumably
 from orderlake.plans.validation import validate_orders
 from orderlake.queries import layouts
 from orderlake.queries import loads as load_queries
@@ -96,6 +97,53 @@ def test_refresh_retries_once_and_resumes_without_redoing_finished_jobs(spark, s
     assert sorted(calls[8:]) == sorted(set(calls))
 
 
+@pytest.mark.parametrize(("restart", "expected"), [(False, ["load"]), (True, ["load", "load"])])
+def test_a_run_stopped_long_ago_resumes_unless_told_to_restart(spark, settings, restart, expected):
+    calls = []
+
+    def load(*_):
+        calls.append("load")
+
+    def train(*_):
+        raise OSError("storage is unavailable")
+
+    with pytest.raises(OSError):
+        run_resumably(spark, settings, "refresh", [[load], [train]])
+    for marker in Path(settings.state_dir).rglob("*"):
+        assert str(date.today()) not in marker.name
+        os.utime(marker, (0, 0))
+    run_resumably(spark, replace(settings, restart=restart), "refresh", [[load]])
+    assert calls == expected
+
+
+def test_a_cluster_refuses_state_on_a_machines_own_disk(spark, settings, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="own disk"):
+        refresh.refresh_lake(spark, Settings())
+    assert replace(settings, state_dir="file:///mnt/shared").state_path(spark, "a") == "file:///mnt/shared/a"
+
+
+def test_xml_is_read_in_its_own_encoding_and_in_any_namespace(spark, settings):
+    def document(number, root="products", attributes="", encoding="UTF-8", closed=True):
+        product = f"<product><product_id>{number}</product_id><product_name>鋸</product_name></product>"
+        return f'<?xml version="1.0" encoding="{encoding}"?><{root}{attributes}>{product}' + f"</{root}>" * closed
+
+    texts = {
+        "1.xml": document(1, encoding="Shift_JIS").encode("shift_jis"),
+        "2.xml": document(2, encoding="UTF-16", closed=False).encode("utf-16"),
+        "3.xml": document(3, attributes=' xmlns="urn:x"'),
+        "4.xml": document(4, attributes=' xmlns="urn:x"', closed=False),
+        "5.xml": document(5, "s:products", ' xmlns:s="urn:x"', closed=False),
+        "unknown.xml": document(6, encoding="no-such-encoding").encode("shift_jis"),
+        "wrong.xml": document(7, encoding="ascii").encode("shift_jis"),
+    }
+    land(settings.raw_xml_path, texts)
+    loads.load_products(spark, settings)
+    assert_same_rows(Lake(spark, settings).products(), [(number, "鋸", None, None) for number in range(1, 6)])
+    rejected = spark.read.parquet(settings.quarantine_path("products")).select("file_name").collect()
+    assert sorted(Path(row.file_name).name for row in rejected) == ["unknown.xml", "wrong.xml"]
+
+
 def test_refresh_reports_on_what_the_loads_give(spark, sample_shop, tmp_path):
     def loaded(query, schema):
         return rows_of(query(spark, sample_shop).select(*schema.fieldNames()))
@@ -271,8 +319,8 @@ def test_command_line(spark, raw_zone, tiny_shop, tmp_path, monkeypatch, capsys)
     cli.main(["load-customers", "--processing-customers-path", str(tmp_path / "people")])
     assert spark.read.parquet(str(tmp_path / "people")).count() == 3
 
-    write_rows(tmp_path / "feed/a.parquet", [(1, None, 1, 1, 1, 2, 3.0, date(2024, 1, 1))], schemas.ORDER_FEED)
-    folders = {"order-feed-path": "feed", "state-dir": "state", "curated-dir": "out"}
+    write_rows(tmp_path / "orders/a.parquet", [(1, 1, 1, 2, 3.0, date(2024, 1, 1))], schemas.ORDERS)
+    folders = {"processing-orders-path": "orders", "state-dir": "state", "curated-dir": "out"}
     cli.main(["stream-daily-totals", *[f"--{flag}={tmp_path / name}" for flag, name in folders.items()]])
     assert rows_of(spark.read.parquet(str(tmp_path / "out/live_daily_totals"))) == [(date(2024, 1, 1), 1, 6.0)]
 

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from operator import itemgetter
 
 import pytest
 
@@ -111,6 +112,22 @@ def test_rejects_keep_their_whole_text(spark, shop):
     assert_same_rows(quality.order_rejects(spark, shop), expected)
 
 
+def test_each_reject_is_loaded_from_its_first_usable_repair_or_stays(spark, shop):
+    expected = []
+    for origin, parsed in (("file", _order_files(shop)), ("line", _order_lines(shop))):
+        first = {}
+        for repair in sorted(read_rows(shop, f"repaired_order_{origin}s"), key=itemgetter("landed_at", "repair_id")):
+            text = repair[f"{origin}_text"]
+            if text.strip(" \t\r\n") and (records := plain.order_objects(text, origin == "line")) is not None:
+                first.setdefault(repair[f"{origin}_id"], (repair["repair_id"], records))
+        for number in [row[f"{origin}_id"] for row, records in parsed if records is None]:
+            repair_id, records = first.get(number, (None, []))
+            loaded = [(origin, number, "loaded", repair_id, *plain.order_row(record)[:7]) for record in records]
+            status = "empty" if number in first else "quarantined"
+            expected += loaded or [(origin, number, status, repair_id, *[None] * 7)]
+    assert_same_rows(loads.replay_repaired_orders(spark, shop), expected)
+
+
 def test_ill_formed_product_files_keep_their_whole_text(spark, shop):
     rejected = [row for row, records in _product_files(shop) if records is None]
     expected = [("file", row["file_id"], row["file_name"], row["file_text"]) for row in rejected]

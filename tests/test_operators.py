@@ -81,6 +81,14 @@ def test_membership_equals_plain_joins_at_every_size(spark, configured, monkeypa
         assert_same_rows(found.join(members, "key", "left_semi"), rows.join(members, "key", "left_semi"))
 
 
+@pytest.mark.parametrize("step", [1 << 20, 1 << 50])
+def test_key_ranges_hold_every_key_and_leave_out_wide_gaps(spark, step):
+    keys = spark.range(-2500, 2500).select(F.nullif(F.col("id") * step, F.lit(0)).alias("key"))
+    within = membership.within_key_ranges(keys, "key")
+    assert keys.where(within).count() == 4999
+    assert spark.range(-5, 5).toDF("key").where(within).isEmpty()
+
+
 def test_few_other_rows_pass_the_bloom_filter(spark, configured):
     rows, members = spark.range(1_000_000), spark.range(0, 1_000_000, 20)
     with configured({"spark.sql.autoBroadcastJoinThreshold": "1"}):

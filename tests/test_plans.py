@@ -4,6 +4,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderlake.operators import skew
@@ -107,6 +108,26 @@ def test_one_scan_finds_the_heavy_keys_of_both_dimensions(spark, tiny_shop, larg
     assert len(heavy_key_scans) == 1
 
 
+def test_training_scans_the_orders_for_heavy_keys_once(spark, tiny_shop, large_data_plans, heavy_key_scans):
+    classifier.job_training(spark, tiny_shop)
+    assert sum("shop_orders" in str(scanned.inputFiles()) for scanned, *_ in heavy_key_scans) == 1
+
+
+@pytest.mark.parametrize("query", [load_queries.job_orders_lines, quality.order_quality_gate])
+def test_orders_are_divided_in_one_pass_without_a_cache(spark, tiny_shop, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    query(spark, tiny_shop)
+    assert not any("InMemoryRelation" in plan for plan in plans)
+    whole_rows = rf"{os.path.basename(tiny_shop)}/.*ReadSchema: \S*(line_text|quantity)"
+    assert len(re.findall(whole_rows, "\n".join(plans))) == 1
+
+
 def test_filters_reach_the_scan(spark, tiny_shop):
     assert "PushedFilters: [IsNotNull(order_date)]" in plan_of(revenue.daily_category_trend(spark, tiny_shop))
 

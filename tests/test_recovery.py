@@ -16,12 +16,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.plans import incremental, merges
+from orderlake.plans import incremental, loads, merges, refresh, repairs
 from orderlake.queries import changes, streams
 from orderlake.queries.classifier import settings_with_saved_model
 from orderlake.queries.folder import TABLES_SQL, loading_settings, open_folder, reporting_settings
+from orderlake.reports.dashboard import daily_totals
 from orderlake.sources.tables import Lake
-from orderlake.storage import partitions
+from orderlake.storage import files, partitions
 from orderlake.storage.tables import write_table
 from orderlake.streaming import runner, tables, totals
 from tests.support.compare import assert_same_rows, rows_of, run_sql
@@ -43,6 +44,15 @@ def files_in(folder):
     return {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob("*.parquet")}
 
 
+def spoil_rows(part):
+    """Make reading the rows of a Parquet file fail, but not reading its statistics."""
+    content = bytearray(part.read_bytes())
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    content[4:footer] = b"\xff" * (footer - 4)
+    part.write_bytes(content)
+    part.with_name(f".{part.name}.crc").write_bytes(b"")
+
+
 def corrections(spark, *moves, sent_at=datetime(2025, 1, 2)):
     rows = [(n, sent_at, order_id, 1, 1, 1, 9.0, day) for n, (order_id, day) in enumerate(moves)]
     return frame(spark, rows, schemas.ORDER_FEED)
@@ -98,6 +108,65 @@ def test_a_merge_stopped_while_publishing_loses_no_rows(spark, settings, table,
     assert dates_in(spark, table) == [(1, FEBRUARY), (2, FEBRUARY), (3, MARCH), (4, None), (5, FEBRUARY), (6, FEBRUARY)]
 
 
+@pytest.mark.parametrize("moves_made", [0, 1, 2, 3, 4])
+def test_readers_see_the_previous_version_until_a_merge_is_whole(spark, settings, table, monkeypatch, moves_made):
+    def stop_midway(spark, moves, move_each=files.move_each):
+        move_each(spark, moves[:moves_made])
+        raise Stopped
+
+    feed = corrections(spark, (1, FEBRUARY), (5, date(2025, 1, 1)))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move_each", stop_midway)
+        table.merge(feed, settings.quarantine_dir)
+    written = {(path.name, time) for path, time in files_in(table.path)}
+    assert_same_rows(Lake(spark, settings).orders(), STORED)
+
+    partitions.recover(spark, table.path)
+    assert dates_in(spark, table) == [(1, FEBRUARY), (2, FEBRUARY), (3, MARCH), (4, None), (5, date(2025, 1, 1))]
+    assert {(path.name, time) for path, time in files_in(table.path)} == written
+
+
+def test_a_merge_can_be_undone_read_afterwards_and_done_again(spark, settings, table):
+    def dates(version):
+        return sorted(rows_of(table.read(spark, version).select("order_id", "order_date")))
+
+    loaded, feed = dates_in(spark, table), corrections(spark, (1, MARCH), (5, date(2025, 1, 1)))
+    table.merge(feed, settings.quarantine_dir)
+    merged = dates_in(spark, table)
+    merges.restore_orders(spark, replace(settings, version=0))
+    table.merge(feed, settings.quarantine_dir)
+    assert [dates(version) for version in range(4)] == [loaded, merged, loaded, merged]
+    with pytest.raises(ValueError, match="no version 4"):
+        table.read(spark, 4)
+
+
+@pytest.mark.parametrize("text_keys", [False, True])
+def test_one_changed_product_opens_one_folder_of_many(spark, settings, text_keys):
+    def listings(first, stop, price):
+        ids = F.col("id").cast("string" if text_keys else "bigint").alias("product_id")
+        fields = "id delivery_id", "localtimestamp() sent_at", "md5(string(id)) product_name", "'Tools' category"
+        return spark.range(first, stop).select(ids, *map(F.expr, fields), F.lit(price).alias("price"))
+
+    def folders():
+        return sorted(Path(table.path).glob("first_id=*"))
+
+    table = merges.products_table(replace(settings, folder_bytes=20_000, text_keys=text_keys))
+    table.replace(listings(0, 3000, 1.0).drop("delivery_id", "sent_at"))
+    [(home,)] = rows_of(table.read(spark).where("product_id = '1500'").select("first_id"))
+    others = {part: part.read_bytes() for part, _ in files_in(table.path) if part.parent.name != f"first_id={home}"}
+    for part in others:
+        part.write_bytes(b"opening this would fail the merge")
+    table.merge(listings(1500, 1501, 2.0), settings.quarantine_dir)
+    for part, content in others.items():
+        part.write_bytes(content)
+
+    before = folders()
+    table.merge(listings(2999, 12_000, 3.0), settings.quarantine_dir)
+    assert 3 < len(before) < len(folders()) / 2
+    table.merge(listings(11_999, 12_000, 2.0), settings.quarantine_dir)
+    assert_same_rows(table.read(spark).groupBy("price").count(), [(1.0, 2998), (2.0, 2), (3.0, 9000)])
+
+
 def test_a_table_in_another_layout_is_not_merged_into(spark, settings):
     write_table(frame(spark, STORED, schemas.ORDERS), settings.processing_orders_path)
     before = files_in(settings.processing_orders_path)
@@ -122,6 +191,60 @@ def test_compaction_leaves_one_file_per_month(spark, settings):
     assert spark.read.parquet(settings.processing_orders_path).where("extra_fields.gift = 'true'").count() == 6
 
 
+def test_compaction_adds_each_order_once_and_keeps_stored_rows_and_corrections(spark, settings, table, monkeypatch):
+    def append(*order_ids):
+        orders = [{"order_id": order_id, "order_date": str(MARCH)} for order_id in order_ids]
+        land(settings.raw_json_path, {f"{order_ids[0]}.json": json.dumps(orders)})
+        incremental.load_new_order_files(spark, settings)
+
+    table.merge(corrections(spark, (1, FEBRUARY), (6, JANUARY)), settings.quarantine_path("feed"))
+    append(5, 6)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(partitions, "_publish", stop)
+        incremental.compact_orders(spark, settings)
+    append(7)
+    incremental.compact_orders(spark, settings)
+    compacted = files_in(table.path)
+    incremental.compact_orders(spark, settings)
+    assert files_in(table.path) == compacted
+    assert dates_in(spark, table) == list(enumerate([FEBRUARY, FEBRUARY, MARCH, None, MARCH, JANUARY, MARCH], 1))
+
+
+@pytest.mark.parametrize("stopped_at", ["prepared", "ready", "published", "finished"])
+def test_a_stopped_replay_neither_loses_nor_doubles_orders(spark, settings, monkeypatch, stopped_at):
+    def mark_or_stop(spark, path, mark=files.mark):
+        (stop if f"/{stopped_at}" in path else mark)(spark, path)
+
+    land(settings.raw_json_path, {"good.json": '{"order_id":1}', "cut.json": "[", "worse.json": "[["})
+    loads.load_orders(spark, settings)
+    cut = spark.read.parquet(settings.quarantine_path("orders")).where("raw_text = '['").first().origin_id
+    sent = [(number, cut, datetime(2025, 4, number), f'{{"order_id":{number}}}') for number in (2, 3)]
+    write_rows(f"{settings.repaired_files_path}/a.parquet", sent, schemas.REPAIRED_FILES)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "mark", mark_or_stop)
+        repairs.replay_repairs(spark, settings)
+    repairs.replay_repairs(spark, settings)
+    assert_same_rows(Lake(spark, settings).orders().select("order_id"), [(1,), (2,)])
+    assert rows_of(spark.read.parquet(settings.quarantine_path("orders")).select("raw_text")) == [("[[",)]
+
+
+def test_the_dashboard_waits_for_all_feeds_and_a_delivery_is_applied_once(spark, settings, table):
+    sent_at = datetime(2025, 1, 2)
+    merges.customers_table(settings).replace(frame(spark, [], schemas.CUSTOMERS))
+    merges.products_table(settings).replace(frame(spark, [(1, "Saw", "Tools", 1.0)], schemas.PRODUCTS))
+    write_table(corrections(spark, (5, MARCH), (None, MARCH)), settings.order_feed_path)
+    write_rows(f"{settings.customer_feed_path}/a.parquet", [], schemas.CUSTOMER_FEED)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        refresh.apply_feeds(spark, settings)
+    assert not os.path.exists(settings.dashboard_path)
+
+    write_rows(f"{settings.product_feed_path}/a.parquet", [(1, sent_at, 1, "Saw", "Toys", 1.0)], schemas.PRODUCT_FEED)
+    for _ in range(2):
+        refresh.apply_feeds(spark, settings)
+    assert spark.read.json(settings.dashboard_path).first().category_totals == [("Toys", 5, 19.0)]
+    assert (table.version(spark), spark.read.parquet(settings.quarantine_path("order_deliveries")).count()) == (1, 1)
+
+
 def test_compaction_of_nothing_but_rejects_leaves_the_table(spark, settings, table):
     before = files_in(table.path)
     land(settings.raw_json_path, {"bad.json": "["})
@@ -212,9 +335,10 @@ def test_an_incremental_load_does_not_open_handled_files(spark, settings):
     land_long_ago(gzip.compress(b'[{"order_id":1}]'))
     incremental.load_new_order_files(spark, settings)
     land_long_ago(b"reading this as gzip would fail the job")
-    land(settings.raw_json_path, {"new.json": '[{"order_id":2}]'})
+    land(settings.raw_json_path, {f"{n}.json": f'[{{"order_id":{n}}}]' for n in range(2, 20)})
+    os.utime(f"{settings.raw_json_path}/2.json", (1_600_000_000, 1_600_000_000))
     incremental.load_new_order_files(spark, settings)
-    assert_same_rows(spark.read.parquet(settings.appended_orders_path).select("order_id"), [(1,), (2,)])
+    assert_same_rows(spark.read.parquet(settings.appended_orders_path).select("order_id"), zip(range(1, 20)))
 
 
 def test_an_incremental_load_skips_the_handled_texts_of_a_landing_table(spark, settings, tmp_path):
@@ -282,6 +406,45 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, settings, table, monk
     assert_same_rows(spark.read.parquet(settings.curated_path(totals.LIVE_DAILY_TOTALS)), expected)
 
 
+def test_live_daily_totals_equal_the_batch_totals_as_the_table_changes(spark, settings, table):
+    def rows_counted():
+        query = totals.follow_orders_table(spark, settings)
+        query.awaitTermination()
+        live = spark.read.parquet(settings.curated_path(totals.LIVE_DAILY_TOTALS))
+        assert_same_rows(live, daily_totals(Lake(spark, settings).orders()))
+        return sum(progress.numInputRows for progress in query.recentProgress)
+
+    assert rows_counted() == 4
+    write_rows(f"{table.path}/order_year=2024/order_month=3/late.parquet", [STORED[2]], schemas.ORDERS)
+    assert rows_counted() == 1
+    table.merge(corrections(spark, (1, MARCH), (1, MARCH)), settings.quarantine_dir)
+    assert rows_counted() == 5
+
+
+def test_a_batch_reads_few_parts_of_the_ledger_and_skips_other_orders(spark, settings):
+    def deliver(number, *order_ids):
+        rows = [(number * 10 + n, datetime(2025, 1, 1 + number), n, 1, 1, 1, float(number), None) for n in order_ids]
+        write_rows(f"{settings.order_feed_path}/{number}.parquet", rows, schemas.ORDER_FEED)
+
+    def run():
+        feed = runner.read_feed_stream(spark, settings.order_feed_path, schemas.ORDER_FEED, 1)
+        totals.track_category_totals(feed, settings).awaitTermination()
+
+    write_rows(f"{settings.processing_products_path}/a.parquet", [], schemas.PRODUCTS)
+    for number in range(4):
+        deliver(number, 1, 2 + number)
+    run()
+    deliver(4, 900_000)
+    run()
+    # The first four batches are now compacted, and the fifth holds no order that the next one names.
+    for number in range(5):
+        for part in Path(settings.state_dir, f"category_ledger/batches_{number}_to_{number}").glob("*.parquet"):
+            spoil_rows(part)
+    deliver(5, 1, 2)
+    run()
+    assert rows_of(spark.read.parquet(settings.curated_path(totals.LIVE_CATEGORY_TOTALS))) == [(None, 6, 20.0)]
+
+
 def test_product_stream_resumes_exactly_once(spark, awkward_shop, run_with_a_stop):
     shop, settings = open_folder(spark, awkward_shop), loading_settings(spark, awkward_shop)
     merges.products_table(settings).replace(shop.products())
