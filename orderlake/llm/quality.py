@@ -86,7 +86,7 @@ def _group(peers: str) -> Column:
 
 def _nearest_estimates(statistics: DataFrame, estimates: DataFrame) -> DataFrame:
     """For the `group` of each language and source, the estimate of the narrowest `peers` that have one."""
-    groups = statistics.select(*[_group(peers).alias(peers) for peers in _PEERS]).distinct()
+    groups = materialize(statistics.select(*[_group(peers).alias(peers) for peers in _PEERS]).distinct())
     offers = {
         peers: estimates.select(
             F.col("group").alias(peers),

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 DOCUMENTS = pa.schema(
-    [("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())]
+    {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 
 SYLLABLES = {
@@ -54,9 +54,12 @@ def odd_rows():
     ]
 
 
+def _table(rows):
+    return pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in rows], DOCUMENTS)
+
+
 def documents(spark, rows):
-    table = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in rows], DOCUMENTS)
-    return spark.createDataFrame(table).coalesce(3)
+    return spark.createDataFrame(_table(rows)).coalesce(3)
 
 
 def with_clashes(frame):
@@ -68,8 +71,7 @@ def stored_rows(data_dir, table="documents"):
 
 
 def write_folder(folder, rows):
-    table = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in rows], DOCUMENTS)
-    pq.write_table(table, folder / "documents.parquet")
+    pq.write_table(_table(rows), folder / "documents.parquet")
     return str(folder)
 
 

@@ -26,7 +26,8 @@ def test_a_thread_worked_by_hand(spark):
         5: ">> Is solder safe?\n> This message never arrived.\nAgreed.",
         6: "> Something from a book.\nShe wrote: nothing.",
     }
-    rows = [("kettles", sent, "user", text) for sent, text in texts.items()] + [("cups", 7, "user", "> Use solder.\nNo.")]
+    rows = [("kettles", sent, "user", text) for sent, text in texts.items()]
+    rows.append(("cups", 7, "user", "> Use solder.\nNo."))
     expected = [
         (1, None, None, 1, 0, question),
         (2, 1, 1, 1, 1, "Use solder. Thanks."),

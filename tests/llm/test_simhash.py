@@ -31,7 +31,8 @@ def groups_of(members, links):
 
 
 def near_groups(values, max_distance=3):
-    return groups_of(values, [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance])
+    near = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance]
+    return groups_of(values, near)
 
 
 def by_brute_force(rows):
