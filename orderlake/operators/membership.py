@@ -1,31 +1,24 @@
 """Picking a few keys' rows out of a large table, or leaving them out, without shuffling the table.
 
 Keys that pass the size check are broadcast. More are condensed into a Bloom filter of bounded size,
-so that only the rows that may match go on to a shuffle. Beyond the filter's capacity all rows do.
+so that only the rows that may match go on to a shuffle.
 """
 
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from orderlake.operators.sizes import broadcast_limit, broadcast_memory, measure
 from orderlake.operators.skew import lookup
 
 _MAY_MATCH = "_may_match"
 
-# A key sets four bits of one 64-bit word. At its usual load the filter lets 0.5% of other keys pass,
-# and at the greatest load half of them. Its words never take more than 64 MiB.
+# A key sets four bits of one 64-bit word. The words never take more than 64 MiB. Up to 33 million keys
+# the filter lets 0.5% of other keys pass, and beyond that gradually more.
 _WORDS_PER_BLOCK = 16
 _MAX_BLOCKS = 1 << 19
 _USUAL_KEYS_PER_BLOCK = 64
-MAX_FILTERED_KEYS = 500 * _MAX_BLOCKS
-
-_BLOCK_SHIFTS = (12, 24, 36, 52)
-_MAX_KEY_BLOCKS = 4096
-_MAX_RANGES = 16
 
 
 def _place(key: Column, blocks: int) -> tuple[Column, Column, Column]:
@@ -48,7 +41,7 @@ def _count_unless_few(keys: DataFrame) -> int | None:
 
 def _screened(rows: DataFrame, keys: DataFrame, key: str, count: int) -> DataFrame:
     """Add a column that is true for every row whose key is among the `count` keys, and for few others."""
-    if broadcast_limit(rows) < 0 or count > MAX_FILTERED_KEYS:
+    if broadcast_limit(rows) < 0:
         return rows.withColumn(_MAY_MATCH, F.lit(True))
     blocks = min(_MAX_BLOCKS, 1 + count // _USUAL_KEYS_PER_BLOCK)
     block, word, bits = _place(F.col(key).cast(rows.schema[key].dataType), blocks)
@@ -65,25 +58,6 @@ def _screened(rows: DataFrame, keys: DataFrame, key: str, count: int) -> DataFra
     )
 
 
-def within_key_ranges(members: DataFrame, key: str) -> Column:
-    """A condition that every key in `members` meets and that reaches a scan, which can then skip row groups.
-
-    Numeric keys are gathered into blocks, as narrow as their number allows, and those into a few ranges
-    that leave out the widest gaps.
-    """
-    keys, column = members.select(key).dropna(), F.col(key)
-    shifts = _BLOCK_SHIFTS if isinstance(keys.schema[key].dataType, IntegralType) else ()
-    for block in (*[F.shiftright(column.cast("bigint"), shift) for shift in shifts], F.lit("all")):
-        spans = keys.groupBy(block).agg(F.min(key).alias("least"), F.max(key).alias("greatest"))
-        blocks = spans.orderBy("least").limit(_MAX_KEY_BLOCKS + 1).collect()
-        if len(blocks) <= _MAX_KEY_BLOCKS:
-            break
-    widest = sorted(range(1, len(blocks)), key=lambda n: blocks[n - 1].greatest - blocks[n].least)[: _MAX_RANGES - 1]
-    edges = sorted({0, *widest, len(blocks)})
-    ranges = [column.between(blocks[first].least, blocks[stop - 1].greatest) for first, stop in pairwise(edges)]
-    return reduce(lambda a, b: a | b, ranges, F.lit(False))
-
-
 def possible_matches(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """Every row whose `key` occurs in `members`, and perhaps others, which the caller must tolerate."""
     keys = members.select(key)

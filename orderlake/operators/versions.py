@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.membership import possible_matches, within_key_ranges, without_matches
+from orderlake.operators.key_ranges import within_key_ranges
+from orderlake.operators.membership import possible_matches, without_matches
 
 VERSION_COLUMNS = ("sent_at", "delivery_id")
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
 from orderlake import schemas
-from orderlake.operators.membership import within_key_ranges, without_matches
+from orderlake.operators.key_ranges import within_key_ranges
+from orderlake.operators.membership import without_matches
 from orderlake.operators.versions import kept_rows, new_rows, pending_changes, touched_places
 from orderlake.plans.loads import write_landed_orders
 from orderlake.plans.merges import add_orders, merge_order_feed, orders_table

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.functions.fields import any_missing
-from orderlake.operators.joins import count_copies, join_dimensions
-from orderlake.operators.skew import lookup
+from orderlake.operators.joins import count_copies
+from orderlake.operators.skew import lookup_each
 from orderlake.operators.summaries import summary_rows
 from orderlake.quality.keys import repeated_order_ids
 
@@ -27,17 +27,14 @@ def _failures() -> dict[str, Column]:
 
 def check_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every order row once, with the names of the rules it fails in `failed_rules`."""
-    repeated = repeated_order_ids(orders).withColumn("_is_repeated", F.lit(True))
-    matched = join_dimensions(
-        orders,
-        customers=count_copies(customers.select("customer_id"), "_customer_rows"),
-        products=count_copies(products.select("product_id"), "_product_rows"),
-    )
+    counts = {
+        "customer_id": count_copies(customers.select("customer_id"), "_customer_rows"),
+        "product_id": count_copies(products.select("product_id"), "_product_rows"),
+        "order_id": repeated_order_ids(orders).withColumn("_is_repeated", F.lit(True)),
+    }
     # Unlike `array_compact`, `array_remove` keeps the whole projection in generated code.
     failed = F.array(*[F.when(fails, name).otherwise("") for name, fails in _failures().items()])
-    return lookup(matched, repeated, ["order_id"], key_source=orders).select(
-        *orders.columns, F.array_remove(failed, "").alias(FAILED_RULES)
-    )
+    return lookup_each(orders, counts).select(*orders.columns, F.array_remove(failed, "").alias(FAILED_RULES))
 
 
 def count_failures(checked: DataFrame) -> DataFrame:

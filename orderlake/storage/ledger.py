@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderlake.operators.membership import within_key_ranges
+from orderlake.operators.key_ranges import within_key_ranges
 from orderlake.operators.sizes import checked_join_side
 from orderlake.storage import files
 from orderlake.storage.tables import write_table
@@ -39,7 +38,7 @@ class Ledger:
     def claimed_rows(self, rows: DataFrame, claimed: DataFrame) -> DataFrame:
         """The `rows` with claimed keys. Row groups outside the ranges of the first key are not read."""
         near = rows.where(within_key_ranges(claimed, self._keys[0]))
-        return near.join(checked_join_side(claimed), self._keys, "left_semi").select(*map(F.col, rows.columns))
+        return near.join(checked_join_side(claimed), self._keys, "left_semi").select(*rows.columns)
 
     def finish(self) -> None:
         files.mark(self._spark, f"{self._markers}/{self.run}")

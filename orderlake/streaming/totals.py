@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake import schemas
 from orderlake.functions.fields import any_missing, hour_start, order_amount
 from orderlake.functions.measures import WEIGHT
-from orderlake.operators.membership import possible_matches, within_key_ranges
+from orderlake.operators.key_ranges import within_key_ranges
+from orderlake.operators.membership import possible_matches
 from orderlake.operators.versions import VERSION_COLUMNS, latest_versions
 from orderlake.reports.dashboard import daily_totals, with_category
 from orderlake.settings import Settings

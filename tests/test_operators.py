@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import membership
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import join_dimensions, join_dimensions_weighted
+from orderlake.operators.key_ranges import within_key_ranges
 from orderlake.operators.ordered import largest_running_gap, roc_auc
 from orderlake.operators.ranking import with_total_before
 from orderlake.operators.skew import SALT, heavy_keys, lookup, salt_heavy_keys
@@ -69,9 +70,9 @@ def test_heavy_keys_are_found_in_any_row_order(spark, order):
 
 
 @pytest.mark.parametrize("key_type", ["bigint", "string"])
-@pytest.mark.parametrize(("limit", "capacity"), [("10MB", 0), ("1", 10**6), ("1", 10), ("-1", 10**6)])
-def test_membership_equals_plain_joins_at_every_size(spark, configured, monkeypatch, key_type, limit, capacity):
-    monkeypatch.setattr(membership, "MAX_FILTERED_KEYS", capacity)
+@pytest.mark.parametrize(("limit", "blocks"), [("10MB", 1), ("1", 10**6), ("1", 1), ("-1", 10**6)])
+def test_membership_equals_plain_joins_at_every_size(spark, configured, monkeypatch, key_type, limit, blocks):
+    monkeypatch.setattr(membership, "_MAX_BLOCKS", blocks)
     rows = _skewed_facts(spark, 6000).withColumn("key", F.col("key").cast(key_type))
     keys = spark.createDataFrame([(n,) for n in [None, 1, 1, -7, *range(2, 5000, 9)]], "key int")
     members = materialize(keys.select(F.col("key").cast("int" if key_type == "bigint" else key_type)))
@@ -84,7 +85,7 @@ def test_membership_equals_plain_joins_at_every_size(spark, configured, monkeypa
 @pytest.mark.parametrize("step", [1 << 20, 1 << 50])
 def test_key_ranges_hold_every_key_and_leave_out_wide_gaps(spark, step):
     keys = spark.range(-2500, 2500).select(F.nullif(F.col("id") * step, F.lit(0)).alias("key"))
-    within = membership.within_key_ranges(keys, "key")
+    within = within_key_ranges(keys, "key")
     assert keys.where(within).count() == 4999
     assert spark.range(-5, 5).toDF("key").where(within).isEmpty()
 
