@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 from orderlake.settings import Settings
 from tests.support.shops import awkward_tables, write_shop
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +19,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
-        # Recording call sites and compiling plans again cost more than the work on tables this small.
+        # Recording call sites, compiling plans again and optimising them cost more than the work on tables this small.
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
