@@ -1,6 +1,5 @@
 """Column expressions that several operators share."""
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,16 +34,6 @@ def distinct_rows(docs: DataFrame, key: Column) -> DataFrame:
     return keyed.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
 
 
-def constant(values: list, data_type: str) -> Column:
-    """A long list as one literal; `lit` would send it to the JVM element by element."""
-    return F.from_json(F.lit(json.dumps(values)), data_type)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once however often, and in whatever loop, `body` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sums or maxima of an array of non-negative numbers, in logarithmically many passes."""
     passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))

@@ -62,6 +62,11 @@ def repeating_weights(cycle: Sequence[float]) -> Weighting:
     return lambda sources: with_position(sources, "weight", [F.asc_nulls_last("source")]).withColumn("weight", weight)
 
 
+def _exact_sum(value: Column) -> Column:
+    """A sum that does not depend on the order of the rows, as one of doubles would."""
+    return sum_or_zero(value.cast("decimal(38,15)")).cast("double")
+
+
 def with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
     """Add each source's `target`: its share by `weight`, with what exceeds its limit shared among the rest."""
     size, weight = F.col("source_size"), F.col("weight")
@@ -69,7 +74,7 @@ def with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFr
     while True:
         is_full = limit <= weight * words_per_weight
         corpus, given, open_weight = sources.agg(
-            sum_or_zero(size), sum_or_zero(F.when(is_full, limit)), sum_or_zero(F.when(~is_full, weight))
+            sum_or_zero(size), _exact_sum(F.when(is_full, limit)), _exact_sum(F.when(~is_full, weight))
         ).collect()[0]
         rate = (budget * corpus - given) / open_weight if open_weight else 0.0
         if rate <= words_per_weight:
@@ -89,7 +94,7 @@ def apportion(targets: DataFrame, block_words: int, shards: int) -> DataFrame:
     but that many are certain and are granted in one row. Only the quotients in doubt are ranked.
     """
     targets = targets.where(F.col("target") > 0)
-    rivals, total = targets.agg(F.count("*"), sum_or_zero("target")).collect()[0]
+    rivals, total = targets.agg(F.count("*"), _exact_sum(F.col("target"))).collect()[0]
     house = _quotient((F.col("shard") + 1).cast("bigint") * math.ceil(total / block_words), F.lit(shards))
 
     def rounded_share(seats: Column) -> Column:

@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType
 
 LANES = 128
 
@@ -48,17 +47,14 @@ def _packed(vectors: np.ndarray) -> pa.Array:
     return pa.array([vector.tobytes() for vector in vectors], pa.binary())
 
 
-@F.arrow_udf(BinaryType())
 def _hash(texts: pa.Array) -> pa.Array:
     return _packed(_hashed(texts))
 
 
-@F.arrow_udf(BinaryType())
 def _edit(fingerprints: pa.Array, inserted: pa.Array, deleted: pa.Array) -> pa.Array:
     return _packed(_lanes(fingerprints) + _hashed(inserted) - _hashed(deleted))
 
 
-@F.arrow_udf(DoubleType())
 def _tanimoto(left: pa.Array, right: pa.Array) -> pa.Array:
     ours, theirs = (_lanes(side).view("<i4").astype(np.float64) for side in (left, right))
     shared, apart = (ours * theirs).sum(axis=1).clip(0), ((ours - theirs) ** 2).sum(axis=1)
@@ -67,17 +63,17 @@ def _tanimoto(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def multiset_hash(text: Column) -> Column:
     """The fingerprint of a text, as 512 bytes."""
-    return _hash(text.cast("binary"))
+    return F.arrow_udf(_hash, "binary")(text.cast("binary"))
 
 
 def edited_hash(fingerprint: Column, inserted: Column, deleted: Column) -> Column:
     """The fingerprint after inserting and deleting the paragraphs of two texts. Nulls count as empty."""
-    return _edit(fingerprint, inserted.cast("binary"), deleted.cast("binary"))
+    return F.arrow_udf(_edit, "binary")(fingerprint, inserted.cast("binary"), deleted.cast("binary"))
 
 
 def likeness(left: Column, right: Column) -> Column:
     """An estimate, good to about 0.1, of the share of paragraphs in common; 1 only for equal fingerprints."""
-    return _tanimoto(left, right)
+    return F.arrow_udf(_tanimoto, "double")(left, right)
 
 
 def with_multiset_hash(docs: DataFrame) -> DataFrame:

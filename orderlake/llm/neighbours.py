@@ -1,9 +1,10 @@
 """Pairing every document with the next by id, in one shuffle and with no window over all rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.columns import constant, text_or_empty
+from orderlake.functions.arrays import constant, count_leading
+from orderlake.llm.columns import text_or_empty
 from orderlake.operators.sizes import shuffle_slices
 
 
@@ -13,14 +14,6 @@ def _range_tops(docs: DataFrame) -> list[int]:
     return sorted(top for _, top in ids.groupBy(F.spark_partition_id()).agg(F.max("doc_id")).collect())
 
 
-def _tops_below(doc_id: Column, tops: Column, count: int) -> Column:
-    """How many of the sorted `tops` are less than the id, by binary search."""
-    steps = F.lit([1 << power for power in reversed(range(count.bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: found + F.when(F.get(tops, found + step - 1) < doc_id, step).otherwise(0)
-    )
-
-
 def with_next_text(docs: DataFrame) -> DataFrame:
     """`doc_id`, `text` and `next_text`: that of the next row by descending id, and after the last the first's.
 
@@ -33,7 +26,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     in_range = Window.partitionBy("range").orderBy("is_guest", F.desc("doc_id"), "text")
     return (
         docs.select("doc_id", text_or_empty().alias("text"))
-        .withColumn("own", _tops_below(F.col("doc_id"), tops, len(range_tops)))
+        .withColumn("own", count_leading(range_tops, lambda top: top < F.col("doc_id")))
         .select("doc_id", "text", F.posexplode(ranges.otherwise(F.array(own))).alias("is_guest", "range"))
         .withColumn("next_text", F.lead("text").over(in_range))
         .where(F.col("is_guest") == 0)

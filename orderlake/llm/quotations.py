@@ -20,7 +20,7 @@ from orderlake.operators.skew import lookup
 from orderlake.storage.scratch import materialize
 
 _QUOTE_MARKS = re.compile(r"[ \t]{0,3}>[> \t]*")
-_ATTRIBUTION = re.compile(r"\b(wrote|writes|said|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$", re.IGNORECASE)
+_ATTRIBUTION = re.compile(r".{0,160}\b(wrote|writes|said|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*", re.IGNORECASE)
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[。！？])")
 _NOT_A_WORD = re.compile(r"\W+")
 _PARSED = "body string, passages array<struct<depth: int, digest: bigint, chars: int>>"
@@ -29,10 +29,10 @@ _PARSED = "body string, passages array<struct<depth: int, digest: bigint, chars:
 def _levelled_lines(text: str) -> list[tuple[int, str]]:
     """Each line's quote depth and content, without the lines that merely introduce a deeper quote."""
     lines, next_depth = [], 0
-    for line in reversed(text.splitlines()):
+    for line in reversed(text.replace("\r\n", "\n").split("\n")):
         marks = _QUOTE_MARKS.match(line)
         depth, content = (marks[0].count(">"), line[marks.end() :]) if marks else (0, line)
-        if not (next_depth > depth and _ATTRIBUTION.search(content)):
+        if not (next_depth > depth and _ATTRIBUTION.fullmatch(content)):
             lines.append((depth, content))
         next_depth = depth if content.strip() else next_depth
     return lines[::-1]

@@ -11,10 +11,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.arrays import let
 from orderlake.functions.measures import sum_or_zero
 from orderlake.llm import urls
 from orderlake.llm.beta_distribution import beta_quantile
-from orderlake.llm.columns import count_outside, let
+from orderlake.llm.columns import count_outside
 from orderlake.operators.skew import lookup
 from orderlake.storage.scratch import materialize
 

@@ -13,7 +13,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.columns import let, row_key, running, text_or_empty
+from orderlake.functions.arrays import let
+from orderlake.llm.columns import row_key, running, text_or_empty
 from orderlake.operators.membership import possible_matches, without_matches
 from orderlake.operators.skew import lookup
 from orderlake.storage.scratch import materialize
