@@ -1,14 +1,17 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: `python corpus_pipeline.py <data folder> <new folder>`.
 
 Each stage takes `(spark, docs, sf_dir)` and works on `docs` alone. All but the last return the columns
 of documents and drop any others. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import language, mixing, packing, queries, secret_scan, simhash
 from orderlake.llm.tokens import tokenizer_file
+from orderlake.session import build_session
 from orderlake.storage.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -74,3 +77,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into padded training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    packing.padded_sequences(run(build_session("corpus pipeline"), options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
