@@ -5,10 +5,11 @@ import struct
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from orderlake.llm.batches import slices, word_aligned_parts
 
@@ -19,7 +20,8 @@ Encoder = Callable[[pa.Array], Iterator[bytes]]
 _SLICE_BYTES = 4 << 20
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 40
-_TEXTS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
+_SEPARATOR = "\n"
 _PROBE = " It's  a\tprobe,\r\nof 12 Wörter:\x0bx.y \x0c(end) "
 
 
@@ -32,23 +34,31 @@ def id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
-    for start, stop in pairwise([*range(0, len(texts), _TEXTS_PER_CALL), len(texts)]):
-        for encoding in tokenizer.encode_batch_fast(texts[start:stop], add_special_tokens=False):
-            yield id_bytes(encoding.ids)
+def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    """The ids of each word. A call costs more than a word, so many go in one, with a separator token between."""
+    separator = tokenizer.token_to_id(_SEPARATOR)
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        ids = np.array(_encode(tokenizer, _SEPARATOR.join(words[first : first + _WORDS_PER_CALL])), "<u4")
+        packed, cuts = ids.tobytes(), np.flatnonzero(ids == separator).tolist()
+        for before, after in pairwise([-1, *cuts, len(ids)]):
+            yield packed[(before + 1) * ID_BYTES : after * ID_BYTES]
 
 
 def _encode_by_words(tokenizer: Tokenizer, memory: dict[str, bytes], texts: pa.Array) -> list[bytes]:
     """Encode each distinct word once, and gather the texts' ids from those of their words."""
     split = pc.ascii_split_whitespace(texts)
     coded = split.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     known = list(map(memory.get, distinct))
     unknown = [place for place, ids in enumerate(known) if ids is None]
     # Common words are met early, so room is made by forgetting the latest.
     while memory and len(memory) + len(unknown) > _REMEMBERED_WORDS:
         memory.popitem()
-    for place, ids in zip(unknown, _encode_each(tokenizer, [distinct[place] for place in unknown])):
+    for place, ids in zip(unknown, _encode_words(tokenizer, [distinct[place] for place in unknown])):
         known[place] = ids
         if len(distinct[place]) <= _LONGEST_REMEMBERED:
             memory[distinct[place]] = ids
@@ -57,8 +67,7 @@ def _encode_by_words(tokenizer: Tokenizer, memory: dict[str, bytes], texts: pa.A
 
 
 def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    whole, *apart = _encode_each(tokenizer, [_PROBE, *_PROBE.split()])
-    return whole == b"".join(apart)
+    return _encode(tokenizer, _PROBE) == [found for word in _PROBE.split() for found in _encode(tokenizer, word)]
 
 
 def text_encoder(spark: SparkSession, tokenizer_path: str) -> Encoder:
@@ -70,7 +79,8 @@ def text_encoder(spark: SparkSession, tokenizer_path: str) -> Encoder:
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_words = _ignores_white_space(tokenizer)
+    if by_words := _ignores_white_space(tokenizer):
+        tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
     # A worker keeps its copy of a broadcast value between tasks, and with it the words it has learnt.
     shared = spark.sparkContext.broadcast((tokenizer, {}))
 
@@ -78,7 +88,7 @@ def text_encoder(spark: SparkSession, tokenizer_path: str) -> Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for _, texts in slices(column, _SLICE_BYTES):
             if not by_words:
-                yield from _encode_each(shared.value[0], texts.to_pylist())
+                yield from (id_bytes(_encode(shared.value[0], text)) for text in texts.to_pylist())
             elif len(texts) > 1:
                 yield from _encode_by_words(*shared.value, texts)
             else:
