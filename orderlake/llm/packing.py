@@ -30,7 +30,7 @@ _PIECES = pa.schema(
     ]
 )
 _WINDOWS_PER_BATCH = 512
-_PARTITIONS_PER_MERGE = 32
+_PARTITIONS_PER_MERGE = 2
 
 # A sequence id is made of the partition or merge that packed it, which of the two it was, and a counter.
 _COUNTER_BITS = 32
@@ -93,7 +93,8 @@ def pack_documents(
     `offset` there and `sequence_tokens`. The packing follows the input's partitions and is written
     down once, so it cannot change when an executor is lost.
     """
-    encode, end, schema = text_encoder(docs.sparkSession, tokenizer_path), id_bytes([end_id]), from_arrow_schema(_PIECES)
+    encode = text_encoder(docs.sparkSession, tokenizer_path)
+    end, schema = id_bytes([end_id]), from_arrow_schema(_PIECES)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (
