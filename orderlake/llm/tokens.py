@@ -3,7 +3,7 @@
 import os
 import struct
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,8 @@ ID_BYTES = 4
 
 Encoder = Callable[[pa.Array], Iterator[bytes]]
 
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 40
+_SLICE_BYTES = 16 << 20
+_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\n"
 _PROBE = " It's  a\tprobe,\r\nof 12 Wörter:\x0bx.y \x0c(end) "
@@ -38,31 +37,40 @@ def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
-    """The ids of each word. A call costs more than a word, so many go in one, with a separator token between."""
-    separator = tokenizer.token_to_id(_SEPARATOR)
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        ids = np.array(_encode(tokenizer, _SEPARATOR.join(words[first : first + _WORDS_PER_CALL])), "<u4")
-        packed, cuts = ids.tobytes(), np.flatnonzero(ids == separator).tolist()
-        for before, after in pairwise([-1, *cuts, len(ids)]):
-            yield packed[(before + 1) * ID_BYTES : after * ID_BYTES]
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word. A call costs more than a word, so many go in one, each followed by a separator token."""
+    texts, found = words.to_numpy(zero_copy_only=False), []
+    for first in range(0, len(texts), _WORDS_PER_CALL):
+        found += _encode(tokenizer, _SEPARATOR.join(texts[first : first + _WORDS_PER_CALL]) + _SEPARATOR)
+    ids = np.array(found, "<u4")
+    ends = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
+    offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32) * ID_BYTES
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))]
+    return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+
+def _look_up(worker: SimpleNamespace, words: pa.Array) -> pa.Array:
+    """The ids of distinct words, from the worker's memory or else from its tokenizer."""
+    places = pc.index_in(worker.words, words).fill_null(-1).to_numpy()
+    rows = np.full(len(words), -1)
+    rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+    unknown = words.filter(rows < 0)
+    rows[rows < 0] = len(worker.words) + np.arange(len(unknown))
+    learnt = _encode_words(worker.tokenizer, unknown)
+    worker.words, worker.ids = pa.concat_arrays([worker.words, unknown]), pa.concat_arrays([worker.ids, learnt])
+    ids = worker.ids.take(rows)
+    # Common words are met early, so room is made by forgetting the latest.
+    while worker.words.nbytes + worker.ids.nbytes > _REMEMBERED_BYTES:
+        kept = len(worker.words) * 7 // 8
+        worker.words, worker.ids = worker.words[:kept], worker.ids[:kept]
+    return ids
 
 
-def _encode_by_words(tokenizer: Tokenizer, memory: dict[str, bytes], texts: pa.Array) -> list[bytes]:
+def _encode_by_words(worker: SimpleNamespace, texts: pa.Array) -> list[bytes]:
     """Encode each distinct word once, and gather the texts' ids from those of their words."""
-    split = pc.ascii_split_whitespace(texts)
+    split = pc.ascii_split_whitespace(texts.cast(pa.string()))
     coded = split.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    known = list(map(memory.get, distinct))
-    unknown = [place for place, ids in enumerate(known) if ids is None]
-    # Common words are met early, so room is made by forgetting the latest.
-    while memory and len(memory) + len(unknown) > _REMEMBERED_WORDS:
-        memory.popitem()
-    for place, ids in zip(unknown, _encode_words(tokenizer, [distinct[place] for place in unknown])):
-        known[place] = ids
-        if len(distinct[place]) <= _LONGEST_REMEMBERED:
-            memory[distinct[place]] = ids
-    by_text = type(split).from_arrays(split.offsets, pa.array(known, pa.binary()).take(coded.indices))
+    by_text = pa.ListArray.from_arrays(split.offsets, _look_up(worker, coded.dictionary).take(coded.indices))
     return pc.binary_join(by_text, b"").to_pylist()
 
 
@@ -82,17 +90,18 @@ def text_encoder(spark: SparkSession, tokenizer_path: str) -> Encoder:
     if by_words := _ignores_white_space(tokenizer):
         tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
     # A worker keeps its copy of a broadcast value between tasks, and with it the words it has learnt.
-    shared = spark.sparkContext.broadcast((tokenizer, {}))
+    memory = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.binary())}
+    shared = spark.sparkContext.broadcast(SimpleNamespace(tokenizer=tokenizer, **memory))
 
     def encode(column: pa.Array) -> Iterator[bytes]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for _, texts in slices(column, _SLICE_BYTES):
             if not by_words:
-                yield from (id_bytes(_encode(shared.value[0], text)) for text in texts.to_pylist())
+                yield from (id_bytes(_encode(shared.value.tokenizer, text)) for text in texts.to_pylist())
             elif len(texts) > 1:
-                yield from _encode_by_words(*shared.value, texts)
+                yield from _encode_by_words(shared.value, texts)
             else:
                 parts = word_aligned_parts(texts[0].as_py().encode(), _SLICE_BYTES)
-                yield b"".join(_encode_by_words(*shared.value, pa.array([part], pa.string()))[0] for part in parts)
+                yield b"".join(_encode_by_words(shared.value, pa.array([part], pa.string()))[0] for part in parts)
 
     return encode

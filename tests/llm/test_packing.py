@@ -40,7 +40,7 @@ def test_best_fit_takes_the_tightest_window_and_emits_the_fullest():
 @pytest.mark.parametrize("path", [WORD_LEVEL, BYTE_LEVEL], ids=["words", "bytes"])
 def test_ids_equal_the_tokenizers_own(spark, monkeypatch, path):
     monkeypatch.setattr(tokens, "_SLICE_BYTES", 3000)
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 300)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 9000)
     rng, alphabet = random.Random(10), "aAΣς's't 1.\n\t\x0b\x1c\x85\u00a0\u0301\u3000İ中\U0001f33f\x00<|>"
     texts = [row[1] for row in odd_rows()] + ["".join(rng.choices(alphabet, k=30)) for _ in range(500)]
     plain = Tokenizer.from_file(path).encode_batch([text or "" for text in texts], add_special_tokens=False)
