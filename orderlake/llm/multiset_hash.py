@@ -79,3 +79,10 @@ def likeness(left: Column, right: Column) -> Column:
 def with_multiset_hash(docs: DataFrame) -> DataFrame:
     """Add the `fingerprint` of each row's `text`."""
     return docs.withColumn("fingerprint", multiset_hash(F.col("text")))
+
+
+def compare_texts(docs: DataFrame, *others: str) -> DataFrame:
+    """`with_multiset_hash`, and for each other column of texts its `<name>_fingerprint` and likeness `near_<name>`."""
+    hashes = {f"{name}_fingerprint": multiset_hash(F.col(name)) for name in others}
+    nearness = {f"near_{name}": likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint")) for name in others}
+    return with_multiset_hash(docs).withColumns(hashes).withColumns(nearness)
