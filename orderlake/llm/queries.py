@@ -1,4 +1,4 @@
-"""Ready-made `query(spark, data_dir)` reports that apply each operator to a whole table.
+"""Ready-made `query(spark, data_dir)` reports, each of which applies an operator to a whole table.
 
 The folder holds `documents.parquet` (doc_id, text, lang, source, n_chars) and `pages.parquet` (page_id,
 url, html). A constant `<NAME>_SQL` states in DuckDB SQL the columns that need no fitted model.
@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import language, mixing, packing, quality, reputation, secret_scan, sharding, simhash
 from orderlake.llm.columns import text_or_empty
-from orderlake.llm.multiset_hash import likeness, multiset_hash, with_multiset_hash
-from orderlake.llm.neighbours import with_next_text
 from orderlake.llm.tokens import tokenizer_file
 from orderlake.llm.urls import ALLOW, BLOCK, Rule
 from orderlake.operators.sizes import use_all_cores
@@ -80,30 +78,6 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fingerprint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and how like it is to the next document's and to a splice of the two.
-
-    The splice replaces the second half of the text by as much of the next document, by descending id.
-    """
-    text, following, own = F.col("text"), F.col("next_text"), F.col("fingerprint")
-    half = F.shiftright(F.length(text), 1)
-    edited = F.concat(F.left(text, F.length(text) - half), F.left(following, half))
-    spliced = with_next_text(read_documents(spark, data_dir)).withColumn("edited", edited)
-    return (
-        with_multiset_hash(spliced)
-        .withColumns({"of_edited": multiset_hash(F.col("edited")), "of_next": multiset_hash(following)})
-        .select(
-            "doc_id",
-            F.length(text).cast("bigint").alias("n_chars"),
-            F.sha2("edited", 256).alias("edited_sha256"),
-            F.lower(F.hex(own)).alias("fingerprint"),
-            F.lower(F.hex("of_edited")).alias("edited_fingerprint"),
-            likeness(own, F.col("of_edited")).alias("near_edited"),
-            likeness(own, F.col("of_next")).alias("near_next"),
-        )
-    )
-
-
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, from a model that never saw the `held_out` third."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1

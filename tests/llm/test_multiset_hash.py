@@ -1,14 +1,13 @@
 import random
-from hashlib import sha256, shake_128
+from hashlib import shake_128
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import queries
-from orderlake.llm.multiset_hash import edited_hash, likeness, multiset_hash, with_multiset_hash
-from orderlake.llm.neighbours import with_next_text
+from orderlake.llm.multiset_hash import compare_texts, edited_hash, likeness, multiset_hash, with_multiset_hash
 from tests.llm.corpus import odd_rows, prose, stored_rows
-from tests.support.compare import assert_same_rows, plan_of
+from tests.support.compare import assert_same_rows
 
 A, B, C = "First paragraph.", "Second paragraph.", "Third paragraph."
 
@@ -43,25 +42,17 @@ def test_likeness_estimates_the_shared_paragraphs(spark):
     assert list(found) == pytest.approx([1, 40 / 60, 25 / 75, 0, 1, 0], abs=0.15)
 
 
-def test_fingerprints_of_documents_and_their_splices(spark, corpus):
-    rows = sorted(((row[0], row[1] or "") for row in stored_rows(corpus)), reverse=True)
-    expected = []
-    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
-        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
-        prints = fingerprint(text), fingerprint(edited)
-        same = prints[0] == prints[1], prints[0] == fingerprint(following)
-        expected.append((doc_id, len(text), sha256(edited.encode()).hexdigest(), *map(bytes.hex, prints), *same))
-    found = queries.fingerprint_sensitivity(spark, corpus)
-    assert "SinglePartition" not in plan_of(found)
-    assert_same_rows(found.withColumns({name: F.col(name) == 1 for name in ("near_edited", "near_next")}), expected)
+def test_fingerprints_equal_a_plain_sum_and_survive_reversing_the_lines(spark, corpus):
+    reversed_lines = F.array_join(F.reverse(F.split("text", "\n")), "\n")
+    compared = compare_texts(queries.read_documents(spark, corpus).withColumn("reversed", reversed_lines), "reversed")
+    expected = [(row[0], fingerprint(row[1]), 1.0) for row in stored_rows(corpus)]
+    assert_same_rows(compared.select("doc_id", "reversed_fingerprint", "near_reversed"), expected)
 
 
 def test_odd_rows(odd_docs):
     found = with_multiset_hash(odd_docs).select("doc_id", "fingerprint", "key")
     assert_same_rows(found, [(row[0], fingerprint(row[1]), "clash") for row in odd_rows()])
-    rows = sorted(((row[0], row[1] or "") for row in odd_rows()), key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
-    assert_same_rows(with_next_text(odd_docs), [(*row, after[1]) for row, after in zip(rows, rows[1:] + rows[:1])])
 
 
 def test_no_documents(no_docs):
-    assert with_multiset_hash(with_next_text(no_docs)).isEmpty()
+    assert with_multiset_hash(no_docs).isEmpty()
