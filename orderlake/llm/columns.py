@@ -28,9 +28,12 @@ def row_key(*content: str) -> Column:
 
 
 def distinct_rows(docs: DataFrame, key: Column) -> DataFrame:
-    """One whole `row` for each `key`. Each task drops its own repeats before the shuffle."""
+    """One whole `row` for each `key`: that whose columns besides the text sort first.
+
+    Each task drops its own repeats before the shuffle.
+    """
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string")))
     return keyed.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
 
 
