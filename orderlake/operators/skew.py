@@ -43,14 +43,14 @@ def _crowded_buckets(
         .count()
         .orderBy(F.desc("count"), "cell")
         .limit(1 + len(key_sets) * slices)
+        .agg(F.collect_list(F.struct("cell", "count")).alias("cells"), F.max("count").alias("total"))
     )
-    counts = dict(fullest.collect())
-    total = counts.pop(everything, 0)
+    full = F.filter("cells", lambda each: (each["cell"] != everything) & (each["count"] >= F.col("total") / slices))
+    counts, total = fullest.select(full, "total").collect()[0]
     crowded = [{} for _ in key_sets]
-    for cell, rows in counts.items():
-        if rows * slices >= total:
-            crowded[cell // buckets][cell % buckets] = rows
-    return crowded, total
+    for cell, rows in counts:
+        crowded[cell // buckets][cell % buckets] = rows
+    return crowded, total or 0
 
 
 def heavy_keys(frame: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
