@@ -18,7 +18,7 @@ from orderlake.model.examples import TRAIN
 from orderlake.model.spec import DEFAULT_SPEC, ModelSpec
 from orderlake.operators.ranking import with_position
 from orderlake.operators.sizes import checked_join_side, fits_broadcast, fits_one_task
-from orderlake.operators.skew import lookup
+from orderlake.operators.skew import salt_counts, salted_lookup
 from orderlake.session import run_together
 from orderlake.storage.scratch import materialize
 
@@ -29,23 +29,29 @@ _CATEGORY = "_category"
 
 @dataclass(frozen=True)
 class CategoryIndex:
-    """A `table` of each `category` seen in training and its `category_index`."""
+    """A `table` of each `category` seen in training, its `weight` there and its `category_index`.
+
+    A table too large to broadcast has `salts`. They come from the weights, so no use of it scans its rows twice.
+    """
 
     table: DataFrame
-    is_small: bool
+    salts: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame) -> "CategoryIndex":
         """Write the rows down, which frees them from their source, and check their size once."""
         table = materialize(rows)
-        return cls(table, fits_broadcast(table))
+        if fits_broadcast(table):
+            return cls(table, None)
+        return cls(table, *salt_counts(table.withColumnRenamed("category", _CATEGORY), [[_CATEGORY]], WEIGHT))
 
     def join_to(self, rows: DataFrame) -> DataFrame:
         """Add `category_index`, which is null for a category that training did not see."""
-        keyed, index = rows.withColumn(_CATEGORY, category_or_unknown()), self.table.toDF(_CATEGORY, CATEGORY_INDEX)
-        if self.is_small:
+        keyed = rows.withColumn(_CATEGORY, category_or_unknown())
+        index = self.table.select(F.col("category").alias(_CATEGORY), CATEGORY_INDEX)
+        if self.salts is None:
             return keyed.join(F.broadcast(index), _CATEGORY, "left").drop(_CATEGORY)
-        return lookup(keyed, index, [_CATEGORY]).drop(_CATEGORY)
+        return salted_lookup(keyed, index, [_CATEGORY], self.salts).drop(_CATEGORY)
 
 
 @dataclass(frozen=True)
@@ -71,7 +77,7 @@ def _ranked_categories(training: DataFrame) -> DataFrame:
         ranked = counts.withColumn(CATEGORY_INDEX, F.row_number().over(Window.orderBy(*order)) - 1)
     else:
         ranked = with_position(counts, CATEGORY_INDEX, order)
-    return ranked.select("category", F.col(CATEGORY_INDEX).cast("double"))
+    return ranked.select("category", WEIGHT, F.col(CATEGORY_INDEX).cast("double"))
 
 
 def fit_preparation(training: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> FittedModel:
@@ -105,7 +111,7 @@ def fit_preparation(training: DataFrame, spec: ModelSpec = DEFAULT_SPEC) -> Fitt
 def category_index_table(examples: DataFrame, products: DataFrame) -> DataFrame:
     """The training rows and index of each category in the weighted examples or in the catalogue."""
     is_training = F.col("side") == TRAIN
-    index = materialize(_ranked_categories(examples.where(is_training)))
+    index = materialize(_ranked_categories(examples.where(is_training)).drop(WEIGHT))
     return (
         examples.unionByName(products.select("category"), allowMissingColumns=True)
         .groupBy(category_or_unknown().alias("category"))

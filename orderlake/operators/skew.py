@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.fields import any_missing
 from orderlake.operators.sizes import fits_broadcast, looks_small, shuffle_slices
+from orderlake.session import run_together
 
 SALT = "_salt"
 _SPREAD = "_spread"
@@ -29,18 +31,19 @@ def _bucket(keys: Sequence[str], slices: int) -> Column:
 
 
 def _crowded_buckets(
-    frame: DataFrame, key_sets: Sequence[Sequence[str]], slices: int
+    frame: DataFrame, key_sets: Sequence[Sequence[str]], slices: int, weight: str | None = None
 ) -> tuple[list[dict[int, int]], int]:
     """For each set of keys, the row counts of the buckets that fill one of `slices` even parts; and all rows.
 
     Every key that holds as much is in one of those buckets. One scan serves all sets of keys.
+    A `weight` column says for how many rows each stands.
     """
-    buckets, everything = _bucket_count(slices), -1
+    buckets, everything, rows = _bucket_count(slices), -1, F.col(weight) if weight else F.lit(1)
     cells = [_bucket(keys, slices) + number * buckets for number, keys in enumerate(key_sets)]
     fullest = (
-        frame.select(F.explode(F.array(F.lit(everything), *cells)).alias("cell"))
+        frame.select(F.explode(F.array(F.lit(everything), *cells)).alias("cell"), rows.alias("rows"))
         .groupBy("cell")
-        .count()
+        .agg(F.sum("rows").alias("count"))
         .orderBy(F.desc("count"), "cell")
         .limit(1 + len(key_sets) * slices)
         .agg(F.collect_list(F.struct("cell", "count")).alias("cells"), F.max("count").alias("total"))
@@ -48,8 +51,8 @@ def _crowded_buckets(
     full = F.filter("cells", lambda each: (each["cell"] != everything) & (each["count"] >= F.col("total") / slices))
     counts, total = fullest.select(full, "total").collect()[0]
     crowded = [{} for _ in key_sets]
-    for cell, rows in counts:
-        crowded[cell // buckets][cell % buckets] = rows
+    for cell, count in counts:
+        crowded[cell // buckets][cell % buckets] = count
     return crowded, total or 0
 
 
@@ -71,10 +74,10 @@ def heavy_keys(frame: DataFrame, columns: Sequence[str], min_share: float) -> Da
     )
 
 
-def _salt_counts(frame: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column]:
+def salt_counts(frame: DataFrame, key_sets: Sequence[Sequence[str]], weight: str | None = None) -> list[Column]:
     """For each set of keys, among how many salts a row's key must be divided to fit the target task size."""
     slices = shuffle_slices(frame)
-    crowded, total = _crowded_buckets(frame, key_sets, slices)
+    crowded, total = _crowded_buckets(frame, key_sets, slices, weight)
     counts = []
     for keys, rows in zip(key_sets, crowded):
         needed = {bucket: math.ceil(held * slices / total) for bucket, held in rows.items() if held * slices > total}
@@ -119,7 +122,7 @@ def salt_heavy_keys(
 
     `key_source` is a cheaper frame with the facts' key distribution.
     """
-    [salts] = _salt_counts(facts if key_source is None else key_source, [keys])
+    [salts] = salt_counts(facts if key_source is None else key_source, [keys])
     facts, partners = _salted(_with_spread(facts), partners, keys, salts)
     return facts.drop(_SPREAD), partners
 
@@ -147,10 +150,16 @@ def lookup(
     return _shuffle_join(*salt_heavy_keys(facts, dimension, keys, key_source), keys, how)
 
 
+def salted_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], salts: Column) -> DataFrame:
+    """The left `lookup` of a large dimension, with `salt_counts` that are known already."""
+    return _shuffle_join(*_salted(_with_spread(facts), dimension, keys, salts), keys, "left").drop(_SPREAD)
+
+
 def lookup_each(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """A left `lookup` of several dimensions, each by its own key, with one scan for all heavy keys."""
-    large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
-    salts = dict(zip(large, _salt_counts(facts, [[key] for key in large]))) if large else {}
+    fitting = run_together(facts.sparkSession, [partial(fits_broadcast, side) for side in dimensions.values()])
+    large = [key for key, fits in zip(dimensions, fitting) if not fits]
+    salts = dict(zip(large, salt_counts(facts, [[key] for key in large]))) if large else {}
     joined = _with_spread(facts) if large else facts
     for key, dimension in dimensions.items():
         if key in salts:

@@ -5,7 +5,6 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlake.operators.sizes import task_count
 from orderlake.storage.files import NewFolder, list_names, move_each, parent
@@ -46,9 +45,10 @@ def write_divided(
     staged, kept = f"{staging.path}/rows", f"{staging.path}/rows/{REASON}={_NO_REASON}"
     try:
         write_table(rows.fillna({REASON: _NO_REASON}), staged, [REASON, *partition_by])
-        written = spark.read.schema(rows.schema).parquet(staged)
-        set_aside(written.where(F.col(REASON) != _NO_REASON))
-        write_table(written.drop(REASON).limit(0), path, partition_by)
+        reasons = {f"{staged}/{name}" for name in list_names(spark, staged) if name.startswith(REASON)}
+        others = spark.read.schema(rows.schema).option("basePath", staged).parquet(*reasons - {kept})
+        set_aside(others)
+        write_table(others.drop(REASON).limit(0), path, partition_by)
         move_each(spark, [(f"{kept}/{name}", f"{path}/{name}") for name in list_names(spark, kept)])
     finally:
         staging.remove()

@@ -110,7 +110,8 @@ def test_one_scan_finds_the_heavy_keys_of_both_dimensions(spark, tiny_shop, larg
 
 def test_training_scans_the_orders_for_heavy_keys_once(spark, tiny_shop, large_data_plans, heavy_key_scans):
     classifier.job_training(spark, tiny_shop)
-    assert sum("shop_orders" in str(scanned.inputFiles()) for scanned, *_ in heavy_key_scans) == 1
+    [orders, categories] = [scanned.columns for scanned, *_ in heavy_key_scans]
+    assert "order_id" in orders and "category_index" in categories
 
 
 @pytest.mark.parametrize("query", [load_queries.job_orders_lines, quality.order_quality_gate])
