@@ -4,9 +4,11 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from orderlake.session import SESSION_OPTIONS
 from orderlake.settings import Settings
 from tests.support.shops import awkward_tables, write_shop
 
+# On tables this small, optimising machine code costs more than it saves.
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
@@ -14,16 +16,11 @@ _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePar
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_OPTIONS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        # Recording call sites, compiling plans again and optimising them cost more than the work on tables this small.
         .config("spark.driver.extraJavaOptions", _QUICK_JVM)
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()
     )
