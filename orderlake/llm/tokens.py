@@ -17,7 +17,7 @@ ID_BYTES = 4
 
 Encoder = Callable[[pa.Array], Iterator[bytes]]
 
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 _REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\n"
@@ -103,5 +103,7 @@ def text_encoder(spark: SparkSession, tokenizer_path: str) -> Encoder:
             else:
                 parts = word_aligned_parts(texts[0].as_py().encode(), _SLICE_BYTES)
                 yield b"".join(_encode_by_words(shared.value, pa.array([part], pa.string()))[0] for part in parts)
+            # Arrow would keep the slice's buffers for reuse, and a worker outlives the job.
+            pa.default_memory_pool().release_unused()
 
     return encode
