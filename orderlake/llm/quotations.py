@@ -11,7 +11,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -63,27 +63,18 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     identity = F.md5(F.to_json(F.struct("thread", F.col("sent").cast("string").alias("sent"), "role", "text")))
     return messages.select(
-        identity.alias("message_id"), "thread", "sent", "role", F.inline(F.array(parse("text")))
+        F.unhex(identity).alias("message_id"), "thread", "sent", "role", F.inline(F.array(parse("text")))
     ).dropDuplicates(["message_id"])
 
 
-def link_replies(parsed: DataFrame) -> DataFrame:
-    """The `parent_id` of each `message_id` that quotes an earlier message of its thread, and the `quote_depth`.
-
-    A passage belongs to the first message that has it unquoted, so a common one is joined to one row.
-    The shallowest quotes that match decide: if the parent is lost, a nested quote finds an ancestor.
-    Among those the most quoted characters win, a passage counting less the more messages wrote it, and
-    then the later message.
-    """
+def _passage_rows(parsed: DataFrame, at_depth: Column) -> DataFrame:
     passages = parsed.dropna(subset="sent").select("message_id", "thread", "sent", F.inline("passages"))
-    passages = passages.withColumn("digest", F.xxhash64("thread", "digest")).drop("thread")
-    originals = (
-        passages.where(F.col("depth") == 0)
-        .groupBy("digest")
-        .agg(F.min(F.struct("sent", "message_id")).alias("original"), F.count("*").alias("writers"))
-    )
+    return passages.where(at_depth).withColumn("digest", F.xxhash64("thread", "digest")).drop("thread")
+
+
+def _best_parents(quotes: DataFrame, originals: DataFrame) -> DataFrame:
     return (
-        lookup(passages.where(F.col("depth") > 0), materialize(originals), ["digest"], "inner")
+        lookup(quotes, originals, ["digest"], "inner")
         .where(F.col("original.sent") < F.col("sent"))
         .groupBy("message_id", "sent", "depth", "original")
         .agg(F.sum(F.ceil(1000.0 * F.col("chars") / F.col("writers"))).alias("evidence"))
@@ -98,6 +89,27 @@ def link_replies(parsed: DataFrame) -> DataFrame:
     )
 
 
+def link_replies(parsed: DataFrame) -> DataFrame:
+    """The `parent_id` of each `message_id` that quotes an earlier message of its thread, and the `quote_depth`.
+
+    A passage belongs to the first message that has it unquoted, so a common one is joined to one row.
+    The message with the most quoted characters wins, a passage counting less the more messages wrote
+    it, and then the later message. Nested quotes, which are most of a long thread, are only looked up
+    where the parent is lost; the shallowest that matches then finds an ancestor.
+    """
+    depth = F.col("depth")
+    originals = materialize(
+        _passage_rows(parsed, depth == 0)
+        .groupBy("digest")
+        .agg(F.min(F.struct("sent", "message_id")).alias("original"), F.count("*").alias("writers"))
+    )
+    direct = materialize(_best_parents(_passage_rows(parsed, depth == 1), originals))
+    nesting = parsed.where(F.array_max("passages.depth") > 1).select("message_id")
+    lost = materialize(nesting.join(direct, "message_id", "left_anti"))
+    orphans = parsed.join(checked_join_side(lost), "message_id", "left_semi")
+    return direct.union(materialize(_best_parents(_passage_rows(orphans, depth > 1), originals)))
+
+
 def _chain_places(links: DataFrame) -> DataFrame:
     """For each first reply, the `conversation_id` at the head of its chain and its `position` after it.
 
@@ -141,13 +153,13 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     at the same time never answer each other, and tied replies are ordered by id. Whole texts are read.
     """
     parsed = materialize(parse_messages(messages))
-    links = materialize(link_replies(parsed))
+    links = link_replies(parsed)
     placed = links.drop("sent").join(_chain_places(links), "message_id", "left")
     return parsed.join(placed, "message_id", "left").select(
-        F.coalesce("conversation_id", "message_id").alias("conversation_id"),
+        F.hex(F.coalesce("conversation_id", "message_id")).alias("conversation_id"),
         F.coalesce("position", F.lit(0)).alias("position"),
-        "message_id",
-        "parent_id",
+        F.hex("message_id").alias("message_id"),
+        F.hex("parent_id").alias("parent_id"),
         "quote_depth",
         "thread",
         "sent",
