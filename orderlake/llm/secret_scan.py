@@ -3,7 +3,7 @@
 Detectors propose candidates. Each candidate's value is hashed, and the distinct repositories and owners
 of every hash are counted over the whole corpus. A value that many owners hold was copied from some
 manual and is an "example". One that few hold is "live" if it looks generated, and otherwise "weak".
-Values never leave the task that found them: only hashes are shuffled and stored.
+Findings hold no values, only their hashes and places.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.arrays import let
 from orderlake.llm.columns import row_key, running, text_or_empty
-from orderlake.operators.membership import possible_matches, without_matches
+from orderlake.operators.sizes import checked_join_side
 from orderlake.operators.skew import lookup
 from orderlake.storage.scratch import materialize
 
@@ -124,12 +124,17 @@ def _holders(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _secrets_by_key(docs: DataFrame, ownership: Ownership, detectors: Sequence[Detector]) -> DataFrame:
-    """The sorted `secrets` of each distinct document that has any."""
+def _scanned(docs: DataFrame, ownership: Ownership, detectors: Sequence[Detector]) -> DataFrame:
+    """The one pass over the texts: a row for each `candidate` with its `number`, or one row with neither."""
     found = F.concat(*[_matches(text_or_empty(), detector, rank) for rank, detector in enumerate(detectors)])
     holder = [F.col(ownership.repository).alias("repository"), F.col(ownership.owner).alias("owner")]
-    candidates = materialize(docs.select(row_key().alias("key"), *holder, F.inline(found)))
+    numbered = F.posexplode_outer(found).alias("number", "candidate")
+    return materialize(docs.select("doc_id", row_key().alias("key"), *holder, numbered))
+
 
+def _secrets_by_key(scanned: DataFrame, ownership: Ownership) -> DataFrame:
+    """The sorted `secrets` of each distinct document that has any."""
+    candidates = scanned.dropna(subset="number").select("key", "repository", "owner", "candidate.*")
     is_example = (F.col("repositories") >= ownership.example_repositories) & (
         F.col("owners") >= ownership.example_owners
     )
@@ -154,8 +159,9 @@ def scan_secrets(
     have none. Null counts as one owner or repository. Repeated rows are returned again but add no
     holder, and rows with a null or repeated id each get the secrets of their own text.
     """
-    keys = docs.select("doc_id", row_key().alias("key"))
-    found = lookup(keys, materialize(_secrets_by_key(docs, ownership, detectors)), ["key"])
+    scanned = _scanned(docs, ownership, detectors)
+    rows = scanned.where(F.coalesce("number", F.lit(0)) == 0).select("doc_id", "key")
+    found = lookup(rows, materialize(_secrets_by_key(scanned, ownership)), ["key"])
     return found.select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
@@ -186,14 +192,18 @@ def redact_secrets(
 ) -> DataFrame:
     """Every row, with the values that `scan_secrets` reports masked unless they are examples.
 
-    Other texts stay exactly as they are, null included, and mostly take no part in a shuffle.
+    Other texts stay exactly as they are, null included.
     """
     private = F.filter("secrets", lambda secret: secret["verdict"] != EXAMPLE)
     spans = F.transform(private, lambda each: F.struct(each["value_start"].alias("start"), each["end"].alias("end")))
-    found = _secrets_by_key(docs, ownership, detectors).select("key", F.sort_array(spans).alias("spans"))
-    edits = materialize(found.where(F.size("spans") > 0))
+    found = _secrets_by_key(_scanned(docs, ownership, detectors), ownership)
+    edits = materialize(found.select("key", F.sort_array(spans).alias("spans")).where(F.size("spans") > 0))
 
-    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    masked = F.col("row").withField("text", _masked(F.col("row.text"), F.col("spans"), mask))
-    edited = lookup(possible_matches(keyed, edits, "key"), edits, ["key"], "inner").select(masked.alias("row"))
-    return without_matches(keyed, edits, "key").select("row").union(edited).select("row.*")
+    row, text = F.col("row"), F.col("row.text")
+    redacted = F.when(F.col("spans").isNull(), text).otherwise(_masked(text, F.col("spans"), mask))
+    return (
+        docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+        .join(checked_join_side(edits), "key", "left")
+        .select(row.withField("text", redacted).alias("row"))
+        .select("row.*")
+    )
