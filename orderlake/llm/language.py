@@ -10,6 +10,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -93,23 +94,22 @@ def _ngram_counts(labelled: DataFrame, languages: list[str], bits: int) -> np.nd
 
 
 def fit_language_model(docs: DataFrame, bucket_bits: int = 17, smoothing: float = 0.1) -> LanguageModel:
-    """Learn from the `text` and `lang` of every row that has a label and a letter; repeats count again.
+    """Learn from the `text` and `lang` of every row that has a label; repeats count again.
 
-    Without such rows the model knows no language and calls every text undetermined.
+    A language is learnt if any of its texts has a letter. A model of none calls every text undetermined.
     """
-    labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.select("lang", "text").dropna(subset="lang")
     most_labels = 1 << (_MAX_CELL_BITS - _MIN_BUCKET_BITS)
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(most_labels + 1))
     if len(sizes) > most_labels:
         raise ValueError(f"lang has over {most_labels} values, far more than there are languages")
-    if not sizes:
-        return LanguageModel((), np.zeros(0), np.zeros((0, 1 << bucket_bits), np.float32))
 
-    bits = min(bucket_bits, _MAX_CELL_BITS - (len(sizes) - 1).bit_length())
-    counts = _ngram_counts(labelled, list(sizes), bits) + smoothing
+    counts = _ngram_counts(labelled, list(sizes), min(bucket_bits, _MAX_CELL_BITS - (len(sizes) - 1).bit_length()))
+    is_learnt = counts[:, 1:].any(axis=1)
+    counts, rows = counts[is_learnt] + smoothing, np.array(list(sizes.values()))[is_learnt]
     log_probabilities = np.log(counts / counts[:, 1:].sum(axis=1, keepdims=True)).astype(np.float32)
     log_probabilities[:, 0] = 0
-    return LanguageModel(tuple(sizes), np.log(np.array(list(sizes.values())) / sum(sizes.values())), log_probabilities)
+    return LanguageModel(tuple(compress(sizes, is_learnt)), np.log(rows / rows.sum()), log_probabilities)
 
 
 def _posteriors(texts: list[str], alphabet: np.ndarray, log_priors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
