@@ -2,10 +2,13 @@
 
 Messages have a `thread` (a topic, list or forum, within which quotes are sought), a `sent` value of any
 ordered type, a `role` and a `text`. Lines are quoted by leading `>` marks, one per level.
+
+Most replies quote their parent whole, and one hash per message links those. Only threads with a quote
+that was trimmed, or whose parent is lost, are read again to be matched sentence by sentence.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
@@ -13,8 +16,10 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
+from orderlake.operators.membership import possible_matches
 from orderlake.operators.sizes import checked_join_side
 from orderlake.operators.skew import lookup
 from orderlake.storage.scratch import materialize
@@ -23,7 +28,8 @@ _QUOTE_MARKS = re.compile(r"[ \t]{0,3}>[> \t]*")
 _ATTRIBUTION = re.compile(r".{0,160}\b(wrote|writes|said|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*", re.IGNORECASE)
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[。！？])")
 _NOT_A_WORD = re.compile(r"\W+")
-_PARSED = "body string, passages array<struct<depth: int, digest: bigint, chars: int>>"
+_PARSED = pa.struct({"body": pa.string(), "own_digest": pa.int64(), "quoted_digest": pa.int64()})
+_PASSAGES = pa.list_(pa.struct({"depth": pa.int32(), "digest": pa.int64(), "chars": pa.int32()}))
 
 
 def _levelled_lines(text: str) -> list[tuple[int, str]]:
@@ -38,38 +44,73 @@ def _levelled_lines(text: str) -> list[tuple[int, str]]:
     return lines[::-1]
 
 
-def _passages(lines: list[tuple[int, str]]) -> Iterator[tuple[int, int, int]]:
-    """Each sentence's depth, hash and length, whatever its case, punctuation and line wrapping."""
-    for (depth, _), paragraph in groupby(lines, lambda line: (line[0], not line[1].strip())):
+def _digest(plain: str) -> int:
+    return xxh3_64_intdigest(plain) >> 1
+
+
+def _parse(text: str) -> tuple[str, int, int | None]:
+    """The body, the hash of the body with what it quotes, and the same hash of the quoted message, if any."""
+    levels, has_quote = ([], [], []), False
+    for depth, content in _levelled_lines(text):
+        if depth < len(levels):
+            levels[depth].append(content)
+        has_quote = has_quote or bool(depth and content.strip())
+    own, quoted, nested = ("".join("".join(lines).casefold().split()) for lines in levels)
+    body = "\n".join(levels[0]).strip()
+    return body, _digest(f"{own}\n{quoted}"), _digest(f"{quoted}\n{nested}") if has_quote else None
+
+
+def _sentences(text: str) -> Iterator[tuple[int, str]]:
+    """Each sentence's depth and words, whatever its case, punctuation and line wrapping."""
+    for (depth, _), paragraph in groupby(_levelled_lines(text), lambda line: (line[0], not line[1].strip())):
         for sentence in _SENTENCE_END.split(" ".join(map(itemgetter(1), paragraph)).casefold()):
             if plain := _NOT_A_WORD.sub(" ", sentence).strip():
-                yield depth, xxh3_64_intdigest(plain) >> 1, len(plain)
+                yield depth, plain
+
 
+def _passages(text: str) -> list[tuple[int, int, int]]:
+    return sorted({(depth, _digest(plain), len(plain)) for depth, plain in _sentences(text)})
 
-def _parse(text: str | None) -> tuple[str, list[tuple[int, int, int]]]:
-    lines = _levelled_lines(text or "")
-    body = "\n".join(content for depth, content in lines if depth == 0)
-    return body.strip(), sorted(set(_passages(lines)))
+
+def _of_each_text(function: Callable[[str], object], result: pa.DataType) -> Column:
+    @F.arrow_udf(from_arrow_type(result))
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.array((function(text.as_py() or "") for text in texts), result, size=len(texts))
+
+    return apply("text")
+
+
+def _identified(messages: DataFrame) -> DataFrame:
+    identity = F.struct("thread", F.col("sent").cast("string").alias("sent"), "role", F.xxhash64("text").alias("text"))
+    return messages.select(F.unhex(F.md5(F.to_json(identity))).alias("message_id"), "thread", "sent", "role", "text")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """The distinct messages, each with a `message_id`, its `body` without quotes and its hashed `passages`."""
-    passage = pa.struct([("depth", pa.int32()), ("digest", pa.int64()), ("chars", pa.int32())])
-    parsed = pa.struct([("body", pa.string()), ("passages", pa.list_(passage))])
+    """Each row with a `message_id` that its repeats share, and its `body` without quotes in place of `text`.
+
+    A message's `own_digest` equals the `quoted_digest` of a reply that quotes it whole, whatever the
+    case and the white space. The latter is null if nothing is quoted.
+    """
+    return _identified(messages).select("*", F.inline(F.array(_of_each_text(_parse, _PARSED)))).drop("text")
 
-    @F.arrow_udf(_PARSED)
-    def parse(texts: pa.Array) -> pa.Array:
-        return pa.array((_parse(text.as_py()) for text in texts), parsed, size=len(texts))
 
-    identity = F.md5(F.to_json(F.struct("thread", F.col("sent").cast("string").alias("sent"), "role", "text")))
-    return messages.select(
-        F.unhex(identity).alias("message_id"), "thread", "sent", "role", F.inline(F.array(parse("text")))
-    ).dropDuplicates(["message_id"])
+def _in_thread(digest: str) -> Column:
+    return F.xxhash64("thread", digest).alias("digest")
 
 
-def _passage_rows(parsed: DataFrame, at_depth: Column) -> DataFrame:
-    passages = parsed.dropna(subset="sent").select("message_id", "thread", "sent", F.inline("passages"))
-    return passages.where(at_depth).withColumn("digest", F.xxhash64("thread", "digest")).drop("thread")
+def _whole_quote_links(parsed: DataFrame) -> DataFrame:
+    """Every message that quotes, with the `parent_id` of the earlier message that it quotes whole, or null."""
+    dated = parsed.dropna(subset="sent")
+    originals = (
+        dated.where(F.col("own_digest") != _parse("")[1])
+        .groupBy(_in_thread("own_digest"))
+        .agg(F.min(F.struct("sent", "message_id")).alias("original"))
+    )
+    quotes = dated.dropna(subset="quoted_digest").select("message_id", "sent", _in_thread("quoted_digest"))
+    parent_id = F.when(F.col("original.sent") < F.col("sent"), F.col("original.message_id"))
+    return lookup(quotes, originals, ["digest"]).select(
+        "message_id", "sent", parent_id.alias("parent_id"), F.lit(1).alias("quote_depth")
+    )
 
 
 def _best_parents(quotes: DataFrame, originals: DataFrame) -> DataFrame:
@@ -89,25 +130,46 @@ def _best_parents(quotes: DataFrame, originals: DataFrame) -> DataFrame:
     )
 
 
-def link_replies(parsed: DataFrame) -> DataFrame:
-    """The `parent_id` of each `message_id` that quotes an earlier message of its thread, and the `quote_depth`.
+def _sentence_links(messages: DataFrame, unlinked: DataFrame) -> DataFrame:
+    """Parents for the `unlinked` messages, from the sentences of the threads that they are in."""
+    dated = messages.dropna(subset="sent").withColumn("thread_digest", F.xxhash64("thread"))
+    split = materialize(
+        _identified(possible_matches(dated, unlinked, "thread_digest"))
+        .select("message_id", "thread", "sent", _of_each_text(_passages, _PASSAGES).alias("passages"))
+        .dropDuplicates(["message_id"])
+    )
+
+    def passages(owners: DataFrame, at_depth: Column) -> DataFrame:
+        rows = owners.select("message_id", "thread", "sent", F.inline("passages")).where(at_depth)
+        return rows.withColumn("digest", _in_thread("digest")).drop("thread")
 
-    A passage belongs to the first message that has it unquoted, so a common one is joined to one row.
-    The message with the most quoted characters wins, a passage counting less the more messages wrote
-    it, and then the later message. Nested quotes, which are most of a long thread, are only looked up
-    where the parent is lost; the shallowest that matches then finds an ancestor.
-    """
-    depth = F.col("depth")
     originals = materialize(
-        _passage_rows(parsed, depth == 0)
+        passages(split, F.col("depth") == 0)
         .groupBy("digest")
         .agg(F.min(F.struct("sent", "message_id")).alias("original"), F.count("*").alias("writers"))
     )
-    direct = materialize(_best_parents(_passage_rows(parsed, depth == 1), originals))
-    nesting = parsed.where(F.array_max("passages.depth") > 1).select("message_id")
-    lost = materialize(nesting.join(direct, "message_id", "left_anti"))
-    orphans = parsed.join(checked_join_side(lost), "message_id", "left_semi")
-    return direct.union(materialize(_best_parents(_passage_rows(orphans, depth > 1), originals)))
+    seekers = split.join(checked_join_side(unlinked), "message_id", "left_semi")
+    return materialize(_best_parents(passages(seekers, F.col("depth") > 0), originals))
+
+
+def link_replies(messages: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The `parent_id` of each `message_id` that quotes an earlier message of its thread, and the `quote_depth`.
+
+    `parsed` is the stored result of `parse_messages`; a repeated row may repeat its link. A whole quote
+    is matched together with the quote nested in it, which tells apart messages that say the same.
+
+    Otherwise a sentence belongs to the first message that has it unquoted, so a common one is joined to
+    one row. The shallowest level that matches decides, which finds an ancestor where the parent is lost.
+    The message with the most quoted characters wins, a sentence counting less the more messages wrote
+    it, and then the later message.
+    """
+    quoting = materialize(_whole_quote_links(parsed))
+    links, rest = quoting.dropna(subset="parent_id"), quoting.where(F.col("parent_id").isNull())
+    if not rest.count():
+        return links
+    threads = parsed.select("message_id", F.xxhash64("thread").alias("thread_digest"))
+    unlinked = lookup(threads, rest.select("message_id").distinct(), ["message_id"], "left_semi").distinct()
+    return links.union(_sentence_links(messages, materialize(unlinked)))
 
 
 def _chain_places(links: DataFrame) -> DataFrame:
@@ -150,12 +212,13 @@ def build_conversations(messages: DataFrame) -> DataFrame:
 
     Repeated rows count once. Null is a thread and a role like any other, and a null text is empty.
     A message that quotes nothing known, or has no `sent` value, opens a conversation. Messages sent
-    at the same time never answer each other, and tied replies are ordered by id. Whole texts are read.
+    at the same time never answer each other, and tied replies are ordered by id. Of messages with the
+    same body and the same quote, the first is the parent. Whole texts are read.
     """
     parsed = materialize(parse_messages(messages))
-    links = link_replies(parsed)
-    placed = links.drop("sent").join(_chain_places(links), "message_id", "left")
-    return parsed.join(placed, "message_id", "left").select(
+    links = link_replies(messages, parsed)
+    placed = links.drop("sent").dropDuplicates(["message_id"]).join(_chain_places(links), "message_id", "left")
+    return parsed.dropDuplicates(["message_id"]).join(placed, "message_id", "left").select(
         F.hex(F.coalesce("conversation_id", "message_id")).alias("conversation_id"),
         F.coalesce("position", F.lit(0)).alias("position"),
         F.hex("message_id").alias("message_id"),

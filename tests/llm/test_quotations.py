@@ -2,6 +2,7 @@
 
 import random
 
+from orderlake.llm import quotations
 from orderlake.llm.quotations import as_chats, build_conversations
 from tests.llm.corpus import prose, with_clashes
 from tests.support.compare import assert_same_rows
@@ -25,6 +26,8 @@ def test_a_thread_worked_by_hand(spark):
         4: ">It leaks at the seam.\nBuy a new one.\n> Thanks.\nReally.",
         5: ">> Is solder safe?\n> This message never arrived.\nAgreed.",
         6: "> Something from a book.\nShe wrote: nothing.",
+        8: "",
+        9: ">>> Buy a new one.\nI did.",
     }
     rows = [("kettles", sent, "user", text) for sent, text in texts.items()]
     rows.append(("cups", 7, "user", "> Use solder.\nNo."))
@@ -36,10 +39,28 @@ def test_a_thread_worked_by_hand(spark):
         (5, 3, 2, 1, 3, "Agreed."),
         (6, None, None, 6, 0, "She wrote: nothing."),
         (7, None, None, 7, 0, "No."),
+        (8, None, None, 8, 0, ""),
+        (9, 4, 3, 4, 1, "I did."),
     ]
     assert_same_rows(turns_of(spark.createDataFrame(rows, MESSAGES)), expected)
 
 
+def test_whole_quotes_tell_equal_messages_apart_without_matching_sentences(spark, monkeypatch):
+    monkeypatch.delattr(quotations, "_sentence_links")
+    texts = [
+        "Please restart it.",
+        "> please\n> RESTART it.\nDone.",
+        ">> Please restart it.\n> Done.\nNow clear the cache.",
+        ">> Done.\n> Now clear the cache.\nDone.",
+        ">> Now clear the cache.\n> Done.",
+        ">> Done.\n>\nYour message was empty.",
+    ]
+    rows = [("t", sent, "user", text) for sent, text in enumerate(texts)] * 2
+    bodies = ["Done.", "Now clear the cache.", "Done.", "", "Your message was empty."]
+    expected = [(0, None, None, 0, 0, texts[0])] + [(n, n - 1, 1, 0, n, body) for n, body in enumerate(bodies, 1)]
+    assert_same_rows(turns_of(spark.createDataFrame(rows, MESSAGES).coalesce(2)), expected)
+
+
 def test_a_long_chain_in_which_everyone_repeats_one_passage(spark, large_data_plans):
     footer = "Sent from my made-up telephone, so please excuse the brevity of this message."
     rows = [("t", n, "user", f"> Point {n - 1}.\n> {footer}\nPoint {n}. {footer}") for n in range(70)]
