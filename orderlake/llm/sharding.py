@@ -6,6 +6,7 @@ rather than made anew, so most records stay where they are.
 """
 
 import heapq
+import math
 from bisect import bisect_left, insort
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.arrays import constant
 from orderlake.llm.columns import text_or_empty
-from orderlake.operators.sizes import shuffle_slices
+from orderlake.operators.sizes import checked_join_side, shuffle_slices
 from orderlake.storage import files
+from orderlake.storage.scratch import materialize
 
 SLOTS = 4096
 
 _COMPLETE = "_complete"
+_RANK_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -117,7 +120,7 @@ def _run_starts(slot_map: SlotMap, sizes: list[int], counts: list[int], run_byte
     rows, run_start, run_size = ([0] * slot_map.shard_count for _ in range(3))
     starts = []
     for shard, size, count in zip(slot_map.shards, sizes, counts):
-        if run_size[shard] >= run_bytes:
+        if max(run_size[shard], size) >= run_bytes:
             run_start[shard], run_size[shard] = rows[shard], 0
         starts.append(run_start[shard])
         rows[shard] += count
@@ -125,14 +128,35 @@ def _run_starts(slot_map: SlotMap, sizes: list[int], counts: list[int], run_byte
     return starts
 
 
+def _rank_in_slot(row: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(row["doc_id"], row["text"]), 64 - _RANK_BITS)
+
+
+def _divide_large_slots(placed: DataFrame, parts: list[int]) -> DataFrame:
+    """Cut each slot into its number of `parts` by rank, and move each row's `position` to where its part starts."""
+    row, slot = F.col("row"), F.col("row.virtual_slot")
+    slot_parts = constant(parts, "array<int>")[slot]
+    part = F.shiftright(_rank_in_slot(row) * slot_parts, _RANK_BITS)
+    cut = placed.select(F.struct("*").alias("row")).withColumns({"slot": slot, "part": part})
+    before = F.sum("count").over(Window.partitionBy("slot").orderBy("part")) - F.col("count")
+    starts = cut.where(slot_parts > 1).groupBy("slot", "part").count().select("slot", "part", before.alias("before"))
+    return (
+        cut.join(checked_join_side(materialize(starts)), ["slot", "part"], "left")
+        .select(row.withField("position", row["position"] + F.coalesce("before", F.lit(0))).alias("row"))
+        .select("row.*")
+    )
+
+
 def assign_shards(docs: DataFrame, map_folder: str, shard_count: int, slots: int = SLOTS) -> DataFrame:
     """Add each row's `virtual_slot`, its `shard`, its gapless `position` there and the `map_version`.
 
     The latest map in `map_folder` is rebalanced for these documents, and stored as a new version if
-    that changed it. `slots` only applies to the first version; choose some hundred per shard, and
-    enough for one slot to suit one task. A null text takes one byte, like an empty one. Rows with one
-    id share a slot, each with a position of its own, in the order of their texts. A text larger than a
-    shard's share stays whole.
+    that changed it. `slots` only applies to the first version; choose some hundred per shard. A null
+    text takes one byte, like an empty one, and a text larger than a shard's share stays whole. Rows with
+    one id, repeated rows included, share a slot, each with a position of its own.
+
+    A slot's rows are ordered by a hash of id and text. One that is too large for a task is divided along
+    that order, which takes another scan but changes no position.
     """
     current = load_slot_map(docs.sparkSession, map_folder)
     slots = len(current.shards) if current else slots
@@ -141,16 +165,20 @@ def assign_shards(docs: DataFrame, map_folder: str, shard_count: int, slots: int
     if slot_map is not current:
         _store(docs.sparkSession, map_folder, slot_map)
 
-    starts = _run_starts(slot_map, sizes, counts, sum(sizes) / shuffle_slices(docs))
+    run_bytes = max(1, sum(sizes) / shuffle_slices(docs))
     slot = F.col("virtual_slot")
-    in_run = Window.partitionBy("shard", "position").orderBy(slot, "doc_id", "text")
-    return (
+    placed = (
         docs.withColumn("virtual_slot", virtual_slot(slots))
         .withColumn("shard", constant(slot_map.shards, "array<int>")[slot])
-        .withColumn("position", constant(starts, "array<bigint>")[slot])
-        .withColumn("position", F.col("position") + F.row_number().over(in_run) - 1)
-        .withColumn("map_version", F.lit(slot_map.version))
+        .withColumn("position", constant(_run_starts(slot_map, sizes, counts, run_bytes), "array<bigint>")[slot])
     )
+    parts = [min(count, math.ceil(size / run_bytes)) for size, count in zip(sizes, counts)]
+    if max(parts) > 1:
+        placed = _divide_large_slots(placed, parts)
+
+    order = [slot, _rank_in_slot(F.struct("doc_id", "text")), "doc_id", "text"]
+    position = F.col("position") + F.row_number().over(Window.partitionBy("shard", "position").orderBy(*order)) - 1
+    return placed.withColumns({"position": position, "map_version": F.lit(slot_map.version)})
 
 
 def write_shards(docs: DataFrame, folder: str, map_folder: str, shard_count: int, slots: int = SLOTS) -> DataFrame:

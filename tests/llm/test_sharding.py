@@ -5,8 +5,8 @@ from collections import defaultdict
 import pytest
 
 from orderlake.llm import queries, sharding
-from tests.llm.corpus import documents, numbered, odd_rows, stored_rows
-from tests.support.compare import assert_same_rows, rows_of
+from tests.llm.corpus import documents, numbered, odd_rows, stored_rows, with_clashes
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 
 def loads_of(slot_map, sizes):
@@ -68,3 +68,23 @@ def test_odd_rows(odd_docs, tmp_path):
 
 def test_no_documents(no_docs, tmp_path):
     assert sharding.write_shards(no_docs, str(tmp_path / "shards"), str(tmp_path / "maps"), 3).isEmpty()
+
+
+def test_a_large_slot_is_divided_among_tasks_without_moving_a_row(spark, tmp_path, monkeypatch):
+    rows = [(7 if n % 3 == 0 else n, f"text {n}", "en", "web", None) for n in range(900)]
+    docs, found = with_clashes(documents(spark, rows + rows[:5])), {}
+    for tasks in (1, 40):
+        monkeypatch.setattr(sharding, "shuffle_slices", lambda _, tasks=tasks: tasks)
+        assigned = sharding.assign_shards(docs, str(tmp_path / "maps"), shard_count=2, slots=64)
+        assert ("Join" in plan_of(assigned), assigned.columns) == (tasks > 1, docs.columns)
+        found[tasks] = sorted(assigned.select("shard", "position", "doc_id", "text", "row").collect())
+    assert found[40] == found[1] and len(found[1]) == 905
+    for shard in range(2):
+        positions = [row.position for row in found[40] if row.shard == shard]
+        assert positions == list(range(len(positions)))
+
+
+def test_the_parts_of_a_slot_with_one_id_are_even(spark):
+    rows = spark.range(4000).selectExpr("7 AS doc_id", "string(id) AS text", "0 AS virtual_slot", "0L AS position")
+    sizes = [size for _, size in sharding._divide_large_slots(rows, [8]).groupBy("position").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 600
