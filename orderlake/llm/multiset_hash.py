@@ -6,8 +6,8 @@ the rest of the text. The hashed lanes are small and centred on zero, so the inn
 also estimates how many paragraphs they share. The hash guards against accident, not against forgery.
 
 A paragraph is a line that is not blank, without its line end. Null, empty and blank texts have the
-all-zero fingerprint. Whole texts count, however long, and a repeated paragraph counts again. All
-functions work row by row, so repeated rows and other columns do not matter to them.
+all-zero fingerprint. Whole texts count, however long, and a repeated paragraph counts again. All but
+`group_hashes` work row by row, so repeated rows and other columns do not matter to them.
 """
 
 from hashlib import shake_128
@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.measures import sum_or_zero
+
 LANES = 128
 
 _LANE = np.dtype("<u4")
@@ -55,6 +57,15 @@ def _edit(fingerprints: pa.Array, inserted: pa.Array, deleted: pa.Array) -> pa.A
     return _packed(_lanes(fingerprints) + _hashed(inserted) - _hashed(deleted))
 
 
+def _summands(texts: pa.Array) -> pa.Array:
+    offsets = np.arange(len(texts) + 1, dtype=np.int32) * LANES
+    return pa.ListArray.from_arrays(offsets, _hashed(texts).view("<i4").ravel())
+
+
+def _reduced(sums: pa.Array) -> pa.Array:
+    return _packed(sums.flatten().to_numpy().astype(_LANE).reshape(-1, LANES))
+
+
 def _tanimoto(left: pa.Array, right: pa.Array) -> pa.Array:
     ours, theirs = (_lanes(side).view("<i4").astype(np.float64) for side in (left, right))
     shared, apart = (ours * theirs).sum(axis=1).clip(0), ((ours - theirs) ** 2).sum(axis=1)
@@ -81,6 +92,24 @@ def with_multiset_hash(docs: DataFrame) -> DataFrame:
     return docs.withColumn("fingerprint", multiset_hash(F.col("text")))
 
 
+def group_hashes(docs: DataFrame, *keys: str) -> DataFrame:
+    """The `fingerprint` of all paragraphs of each group of `keys`, or without keys of the whole table.
+
+    It is the same however the paragraphs are spread over rows, so it shows whether a corpus survived
+    shuffling or sharding. Each task sends one sum per group, however large the group. Null is a key
+    like any other and repeated rows count again. A whole table without rows has the all-zero fingerprint.
+    """
+    lanes = F.arrow_udf(_summands, "array<int>")(F.col("text").cast("binary"))
+    sums = [sum_or_zero(F.col("lanes")[lane]) for lane in range(LANES)]
+    return (
+        docs.select(F.struct(F.lit(0), *keys).alias("group"), lanes.alias("lanes"))
+        .groupBy(["group"] if keys else [])
+        .agg(F.array(*sums).alias("sums"))
+        .withColumn("fingerprint", F.arrow_udf(_reduced, "binary")("sums"))
+        .select(*[F.col("group")[key].alias(key) for key in keys], "fingerprint")
+    )
+
+
 def compare_texts(docs: DataFrame, *others: str) -> DataFrame:
     """`with_multiset_hash`, and for each other column of texts its `<name>_fingerprint` and likeness `near_<name>`."""
     hashes = {f"{name}_fingerprint": multiset_hash(F.col(name)) for name in others}

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import queries
-from orderlake.llm.multiset_hash import compare_texts, edited_hash, likeness, multiset_hash, with_multiset_hash
-from tests.llm.corpus import odd_rows, prose, stored_rows
+from orderlake.llm.multiset_hash import compare_texts, edited_hash, group_hashes, likeness, multiset_hash, with_multiset_hash
+from tests.llm.corpus import documents, numbered, odd_rows, prose, stored_rows
 from tests.support.compare import assert_same_rows
 
 A, B, C = "First paragraph.", "Second paragraph.", "Third paragraph."
@@ -56,3 +56,18 @@ def test_odd_rows(odd_docs):
 
 def test_no_documents(no_docs):
     assert with_multiset_hash(no_docs).isEmpty()
+
+
+def test_a_group_has_the_fingerprint_of_its_texts_put_together(spark, odd_docs, no_docs):
+    def together(rows):
+        return "\n".join(row[1] or "" for row in reversed(rows))
+
+    sources = {row[3] for row in odd_rows()}
+    merged = [(0, together([row for row in odd_rows() if row[3] == source]), None, source, None) for source in sources]
+    expected = with_multiset_hash(documents(spark, merged)).select("source", "fingerprint")
+    assert dict(group_hashes(odd_docs, "source").collect()) == dict(expected.collect())
+
+    whole = with_multiset_hash(documents(spark, numbered([together(odd_rows())]))).select("fingerprint").collect()
+    assert group_hashes(odd_docs).collect() == whole != group_hashes(odd_docs.distinct()).collect()
+    assert group_hashes(no_docs).collect() == [(bytes(512),)]
+    assert group_hashes(no_docs, "source").isEmpty()
