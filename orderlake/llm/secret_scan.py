@@ -25,7 +25,8 @@ class Detector:
     """A pattern whose group `value_group`, at the end of the match, has at least `min_length` characters.
 
     A base detector's matches are always reported; the others' only if they are judged live.
-    `min_entropy` is the bits per character from which a value looks generated.
+    `min_entropy` is the bits per character from which a value looks generated. `screen` spares a costly
+    pattern the texts without a match: it must be found in a space followed by any text that has one.
     """
 
     kind: str
@@ -34,6 +35,7 @@ class Detector:
     min_length: int = 1
     min_entropy: float = 2.8
     is_base: bool = False
+    screen: str | None = None
 
 
 BASE_DETECTORS = (
@@ -43,17 +45,23 @@ BASE_DETECTORS = (
         value_group=2,
         min_length=8,
         is_base=True,
+        screen=r"""[:=](?<=(?i:word|wd|cret|ken|key|["' ]).)""",
     ),
     Detector("access", r"AKIA[A-Z0-9]{12,}", is_base=True),
     Detector("hex", r"[0-9a-f]{32,}", is_base=True),
 )
 DETECTORS = (
     *BASE_DETECTORS,
-    Detector("prefixed", r"(?<![\w-])(?:gh[pousr]_|glpat-|xox[abpr]-|[rs]k_live_|sk-|AIza)[\w-]{20,}", min_entropy=4.0),
+    Detector(
+        "prefixed",
+        r"(?<![\w-])(?:gh[pousr]_|glpat-|xox[abpr]-|[rs]k_live_|sk-|AIza)[\w-]{20,}",
+        min_entropy=4.0,
+        screen=r"[-_I][\w-]{20}",
+    ),
     Detector("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
     Detector("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", value_group=1, min_length=8),
     Detector("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\r\n]{40,})", value_group=1),
-    Detector("opaque", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}", min_entropy=4.5),
+    Detector("opaque", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}", min_entropy=4.5, screen=r"[^+-z][+-z]{40}"),
 )
 
 EXAMPLE, LIVE, WEAK = "example", "live", "weak"
@@ -66,7 +74,10 @@ _BLOCK_CHARS = 1024
 
 @dataclass(frozen=True)
 class Ownership:
-    """The columns that say who holds a document, and how many of each make a value an example."""
+    """The columns that say who holds a document, and how many of each make a value an example.
+
+    A repository is named within its owner, so two owners' repositories of one name are two.
+    """
 
     repository: str = "doc_id"
     owner: str = "source"
@@ -109,7 +120,8 @@ def _matches(text: Column, detector: Detector, rank: int) -> Column:
         valid = F.filter(found, lambda each: F.length(each["value"]) >= detector.min_length)
         return F.when(F.size(matches) > 0, F.transform(valid, candidate)).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, pattern, 0), placed)
+    may_match = F.concat(F.lit(" "), text).rlike(detector.screen) if detector.screen else F.lit(True)
+    return let(F.regexp_extract_all(F.when(may_match, text).otherwise(""), pattern, 0), placed)
 
 
 def _holders(candidates: DataFrame) -> DataFrame:

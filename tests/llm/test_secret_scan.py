@@ -3,7 +3,10 @@
 import random
 import re
 import string
+from collections import Counter
+from dataclasses import replace
 from hashlib import sha256
+from itertools import product
 
 from orderlake.llm import queries, secret_scan
 from tests.llm.corpus import documents, numbered, odd_rows, run_sql, with_clashes, write_folder
@@ -40,6 +43,19 @@ def test_base_spans_equal_a_plain_scan(spark, tmp_path):
     assert all(sum(row[column] for row in rows) > 10 for column in (1, 2, 3))
 
 
+def test_screens_lose_no_match(spark):
+    names = ["password", "PASSWD", "Secret", "toKEN", "apikey", "API_KEY"]
+    leads = ["".join(parts) for parts in product(names, ("", "'", '"'), ("", "  "), ":=")]
+    values = [lead + made_up(8) for lead in leads] + [made_up(40, string.ascii_letters + "+/"), made_up(90)]
+    values += [prefix + string.ascii_uppercase[:20] for prefix in "ghp_ glpat- xoxb- rk_live_ sk- AIza".split()]
+    docs = documents(spark, numbered([before + value for value in values for before in ("", "é", "a\n", "see:")]))
+    found = secret_scan.scan_secrets(docs).collect()
+    unscreened = [replace(detector, screen=None) for detector in secret_scan.DETECTORS]
+    assert sorted(found) == sorted(secret_scan.scan_secrets(docs, detectors=unscreened).collect())
+    kinds = Counter(secret.kind for row in found for secret in row.secrets)
+    assert kinds == {"assign": 4 * len(leads), "prefixed": 4 * 6, "opaque": 4 * 2}
+
+
 def test_counts_equal_their_sql(spark, sample_shop):
     expected = run_sql(sample_shop, queries.SECRET_COUNTS_SQL)
     assert_same_rows(queries.secret_spans(spark, sample_shop).select(*expected.column_names), expected)
