@@ -12,6 +12,7 @@ is covered by itself with that threshold. At three bits this takes 32 copies, am
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
+from math import comb
 from operator import xor
 
 import numpy as np
@@ -45,33 +46,45 @@ def _syndrome(word: Column) -> Column:
     return sum(F.bit_count(word.bitwiseAND(mask)) % 2 * (1 << check) for check, mask in enumerate(checks))
 
 
-def anchor_copies(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """One row for each `fingerprint` and `anchor` in its reach, saying whether it is `at_home` there."""
-    flips = constant(_flips_by_syndrome(_COVERING_RADIUS + max_distance // 2), "array<array<bigint>>")
+def _halves(fingerprints: DataFrame) -> DataFrame:
+    """Each `fingerprint` with the `word` of either half, whose top bit says which."""
     mask = (1 << _CODE_LENGTH) - 1
     halves = [F.shiftright("fingerprint", 32 * half).bitwiseAND(mask) + (half << _CODE_LENGTH) for half in (0, 1)]
+    return fingerprints.select("fingerprint", F.explode(F.array(*halves)).alias("word"))
+
+
+def _anchor_copies(words: DataFrame, reach: int) -> DataFrame:
+    """Each row once for every `anchor` within `reach` of its `word`, saying whether it is `at_home` there."""
+    flips, word = constant(_flips_by_syndrome(reach), "array<array<bigint>>"), F.col("word")
     return (
-        fingerprints.select("fingerprint", F.explode(F.array(*halves)).alias("word"))
-        .select("*", F.posexplode(flips[_syndrome(F.col("word"))]).alias("rank", "flip"))
-        .select(
-            F.col("word").bitwiseXOR(F.col("flip")).alias("anchor"),
-            "fingerprint",
-            (F.col("rank") == 0).alias("at_home"),
-        )
+        words.select("*", F.posexplode(flips[_syndrome(word)]).alias("rank", "flip"))
+        .withColumns({"anchor": word.bitwiseXOR(F.col("flip")), "at_home": F.col("rank") == 0})
+        .drop("word", "rank", "flip")
     )
 
 
-def _tiled(copies: DataFrame, tile_rows: int) -> DataFrame:
-    """Divide each crowded anchor into tiles, in each of which a band of its residents meets a band of all."""
-    crowded = (
-        copies.groupBy("anchor")
+def _crowded_anchors(words: DataFrame, reach: int, tile_rows: int) -> DataFrame:
+    """Into how many `bands` each crowded anchor's rows are divided, and into how many `home_bands` its residents.
+
+    Only common words are copied to be counted. All rare ones together bring an anchor at most `tile_rows`.
+    """
+    words_in_reach, count = sum(comb(_CODE_LENGTH, weight) for weight in range(reach + 1)), F.col("count")
+    common = words.groupBy("word").count().where(count * words_in_reach > tile_rows)
+    return (
+        _anchor_copies(common, reach)
+        .groupBy("anchor")
         .agg(
-            F.ceil(F.count_if("at_home") / tile_rows).alias("home_bands"),
-            F.ceil(F.count("*") / tile_rows).alias("bands"),
+            F.ceil(F.sum(F.when(F.col("at_home"), count)) / tile_rows).alias("home_bands"),
+            F.ceil(F.sum(count) / tile_rows).alias("bands"),
         )
         .where(F.col("bands") > 1)
     )
-    sized = lookup(copies, materialize(crowded), ["anchor"])
+
+
+def _cells(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
+    """The copies by anchor. A crowded one has tiles, in each of which a band of its residents meets a band of all."""
+    words, reach = _halves(fingerprints), _COVERING_RADIUS + max_distance // 2
+    sized = lookup(_anchor_copies(words, reach), materialize(_crowded_anchors(words, reach, tile_rows)), ["anchor"])
     home_bands, bands = F.greatest("home_bands", F.lit(1)), F.col("bands")
     home_band = F.pmod(F.xxhash64("fingerprint", F.lit(0)), home_bands)
     band = F.pmod(F.xxhash64("fingerprint", F.lit(1)), bands)
@@ -125,14 +138,14 @@ def _spanning_links(values: np.ndarray, at_home: np.ndarray, ends: np.ndarray, m
 def near_links(fingerprints: DataFrame, max_distance: int, tile_rows: int = 8192) -> DataFrame:
     """`source`-`target` links that connect exactly what chains of near, distinct `fingerprint`s connect.
 
-    They are a spanning forest of what each task finds, never all pairs. An anchor with more than
-    `tile_rows` fingerprints is divided among tasks, without losing a comparison.
+    They are a spanning forest of what each task finds, never all pairs. An anchor with over twice
+    `tile_rows` fingerprints is always divided among tasks, without losing a comparison.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, _, values, at_home), ends in _whole_cells(batches):
             yield _spanning_links(values, at_home, ends, max_distance)
 
-    cells = _tiled(anchor_copies(fingerprints, max_distance), tile_rows)
+    cells = _cells(fingerprints, max_distance, tile_rows)
     ordered = cells.repartition(*_CELL).sortWithinPartitions(*_CELL, F.desc("at_home"), "fingerprint")
     return ordered.mapInArrow(compare, "source bigint, target bigint").distinct()

@@ -83,11 +83,21 @@ def test_anchors_connect_exactly_the_near_fingerprints(spark, configured, max_di
 
 def test_a_crowded_anchor_is_split_and_gives_few_links(spark):
     crowd = spark.range(1024).toDF("fingerprint")
-    cells = anchors._tiled(anchors.anchor_copies(crowd, 3), 64).groupBy("anchor", "tile").count()
+    cells = anchors._cells(crowd, 3, 64).groupBy("anchor", "tile").count()
     assert max(row["count"] for row in cells.collect()) < 200
     assert anchors.near_links(crowd, 3).count() < 8 * 1024
 
 
+@pytest.mark.parametrize(("per_word", "is_split"), [(2, False), (3, True), (20, True)])
+def test_an_anchor_crowded_by_many_different_words_stays_bounded(spark, per_word, is_split):
+    rng = random.Random(per_word)
+    words = [sum(1 << bit for bit in bits) for weight in range(3) for bits in combinations(range(31), weight)]
+    crowd = [(rng.getrandbits(31) << 32 | word,) for word in words for _ in range(per_word)]
+    cells = anchors._cells(spark.createDataFrame(crowd, "fingerprint long"), 3, 1000).where("anchor = 0")
+    sizes = [row["count"] for row in cells.groupBy("tile").count().collect()]
+    assert sum(sizes) >= len(crowd) and max(sizes) <= 2000 and (len(sizes) > 1) == is_split
+
+
 def test_odd_rows(odd_docs):
     expected = by_brute_force(odd_rows())
     found = simhash.near_duplicate_groups(odd_docs)
