@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from orderlake.functions.measures import sum_or_zero
 from orderlake.llm.columns import distinct_rows, row_key, text_or_empty, words
 from orderlake.operators.ranking import with_position, with_total_before
-from orderlake.operators.skew import lookup
+from orderlake.operators.sizes import checked_join_side, shuffle_slices
+from orderlake.operators.skew import heavy_keys, lookup, salt_counts, salted_lookup
 from orderlake.storage.scratch import materialize
 
 Weighting = Callable[[DataFrame], DataFrame]
@@ -185,6 +186,13 @@ def words_taken(mix: Mix) -> DataFrame:
     return mix.documents.join(taken, ["key", "position"], "left").fillna({"taken": 0})
 
 
+def _with_rows(draws: DataFrame, rows: DataFrame) -> DataFrame:
+    """Join distinct rows to their draws. If one was repeated often enough to fill a task, its draws are salted."""
+    if heavy_keys(draws, ["key"], 1 / shuffle_slices(draws)).isEmpty():
+        return rows.join(checked_join_side(draws), "key")
+    return salted_lookup(draws, rows, ["key"], *salt_counts(draws, [["key"]])).dropna(subset="row")
+
+
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of `docs`, interleaved and each as often as the mix takes it, with their `shard` and `epoch`.
 
@@ -195,8 +203,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     draws = mix.spans.where((middle >= 0) & (middle < F.col("words"))).select("key", "position", "shard", "epoch")
     row = F.col("row").withField("shard", F.col("shard")).withField("epoch", F.col("epoch"))
     return (
-        distinct_rows(docs, row_key("source"))
-        .join(materialize(draws), "key")
+        _with_rows(materialize(draws), distinct_rows(docs, row_key("source")))
         .sortWithinPartitions(F.xxhash64("key", "position", "epoch"))
         .select(row.alias("row"))
         .select("row.*")

@@ -76,6 +76,16 @@ def test_shards_get_exactly_their_blocks_and_only_the_seed_changes_them(spark, c
     assert {span.doc_id for span in reseeded.spans.collect()} != {span.doc_id for span in spans}
 
 
+def test_the_copies_of_a_much_repeated_row_are_spread_over_tasks(spark, configured, large_data_plans):
+    rows = [(None, "the same words", "en", "web", 1)] * 600 + [(n, f"a text {n}", "en", "web", 1) for n in range(600)]
+    docs = documents(spark, rows)
+    mix = mixing.plan_mix(docs, mixing.named_weights({"web": 1}), mixing.Recipe(block_words=3))
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = mixing.mixed_documents(docs, mix).selectExpr(*docs.columns, "spark_partition_id() AS task").collect()
+    assert_same_rows([row[:-1] for row in mixed], rows)
+    assert max(Counter(row.task for row in mixed if row.doc_id is None).values()) < 350
+
+
 def test_odd_rows(odd_docs, large_data_plans):
     mix = mixing.plan_mix(odd_docs, mixing.repeating_weights([3, 1, 2]), queries.MIX_RECIPE)
     taken = mixing.words_taken(mix).collect()
