@@ -97,6 +97,7 @@ def fit_language_model(docs: DataFrame, bucket_bits: int = 17, smoothing: float
     """Learn from the `text` and `lang` of every row that has a label; repeats count again.
 
     A language is learnt if any of its texts has a letter. A model of none calls every text undetermined.
+    Over 65,536 different labels are an error, since `lang` then holds something other than languages.
     """
     labelled = docs.select("lang", "text").dropna(subset="lang")
     most_labels = 1 << (_MAX_CELL_BITS - _MIN_BUCKET_BITS)
