@@ -17,8 +17,10 @@ ID_BYTES = 4
 
 Encoder = Callable[[pa.Array], Iterator[bytes]]
 
-_SLICE_BYTES = 8 << 20
-_REMEMBERED_BYTES = 64 << 20
+_SLICE_BYTES = 2 << 20
+_REMEMBERED_BYTES = 48 << 20
+_PAGE_BYTES = 1 << 20
+_PAGE = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\n"
 _PROBE = " It's  a\tprobe,\r\nof 12 Wörter:\x0bx.y \x0c(end) "
@@ -49,21 +51,26 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(words), buffers)
 
 
+def _remember(pages: list[pa.RecordBatch], learnt: pa.RecordBatch) -> None:
+    """Add words and their ids to a worker's memory. It is kept in pages, so it is never copied whole."""
+    pages.append(pa.concat_batches([pages.pop(), learnt]) if pages and pages[-1].nbytes < _PAGE_BYTES else learnt)
+    # Common words are met early, so room is made by forgetting the page before the newest.
+    while sum(page.nbytes for page in pages) > _REMEMBERED_BYTES:
+        del pages[max(len(pages) - 2, 0)]
+
+
 def _look_up(worker: SimpleNamespace, words: pa.Array) -> pa.Array:
     """The ids of distinct words, from the worker's memory or else from its tokenizer."""
-    places = pc.index_in(worker.words, words).fill_null(-1).to_numpy()
+    memory = pa.Table.from_batches(worker.pages, _PAGE)
+    places = pc.index_in(memory["word"], words)
+    known = places.drop_null().to_numpy()
     rows = np.full(len(words), -1)
-    rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+    rows[known] = np.arange(len(known))
     unknown = words.filter(rows < 0)
-    rows[rows < 0] = len(worker.words) + np.arange(len(unknown))
+    rows[rows < 0] = np.arange(len(known), len(words))
     learnt = _encode_words(worker.tokenizer, unknown)
-    worker.words, worker.ids = pa.concat_arrays([worker.words, unknown]), pa.concat_arrays([worker.ids, learnt])
-    ids = worker.ids.take(rows)
-    # Common words are met early, so room is made by forgetting the latest.
-    while worker.words.nbytes + worker.ids.nbytes > _REMEMBERED_BYTES:
-        kept = len(worker.words) * 7 // 8
-        worker.words, worker.ids = worker.words[:kept], worker.ids[:kept]
-    return ids
+    _remember(worker.pages, pa.record_batch([unknown, learnt], schema=_PAGE))
+    return pa.concat_arrays([*memory["ids"].filter(places.is_valid()).chunks, learnt]).take(rows)
 
 
 def _encode_by_words(worker: SimpleNamespace, texts: pa.Array) -> list[bytes]:
@@ -90,8 +97,7 @@ def text_encoder(spark: SparkSession, tokenizer_path: str) -> Encoder:
     if by_words := _ignores_white_space(tokenizer):
         tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
     # A worker keeps its copy of a broadcast value between tasks, and with it the words it has learnt.
-    memory = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.binary())}
-    shared = spark.sparkContext.broadcast(SimpleNamespace(tokenizer=tokenizer, **memory))
+    shared = spark.sparkContext.broadcast(SimpleNamespace(tokenizer=tokenizer, pages=[]))
 
     def encode(column: pa.Array) -> Iterator[bytes]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

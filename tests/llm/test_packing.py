@@ -37,8 +37,10 @@ def test_best_fit_takes_the_tightest_window_and_emits_the_fullest():
     assert windows == [([10], False), ([8, 1], False), ([6, 4], False), ([7, 2], True), ([5], True)]
 
 
+@pytest.mark.parametrize("page_bytes", [500, 1 << 20])
 @pytest.mark.parametrize("path", [WORD_LEVEL, BYTE_LEVEL], ids=["words", "bytes"])
-def test_ids_equal_the_tokenizers_own(spark, monkeypatch, path):
+def test_ids_equal_the_tokenizers_own(spark, monkeypatch, path, page_bytes):
+    monkeypatch.setattr(tokens, "_PAGE_BYTES", page_bytes)
     monkeypatch.setattr(tokens, "_SLICE_BYTES", 3000)
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 9000)
     rng, alphabet = random.Random(10), "aAΣς's't 1.\n\t\x0b\x1c\x85\u00a0\u0301\u3000İ中\U0001f33f\x00<|>"
@@ -47,6 +49,16 @@ def test_ids_equal_the_tokenizers_own(spark, monkeypatch, path):
     assert list(tokens.text_encoder(spark, path)(pa.array(texts))) == [tokens.id_bytes(each.ids) for each in plain]
 
 
+def test_a_full_memory_keeps_its_first_and_newest_words(monkeypatch):
+    learnt = [pa.record_batch({"word": [f"w{n}"], "ids": [tokens.id_bytes([n])]}) for n in range(10)]
+    monkeypatch.setattr(tokens, "_PAGE_BYTES", learnt[0].nbytes + 1)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 6 * learnt[0].nbytes)
+    pages = []
+    for batch in learnt:
+        tokens._remember(pages, batch)
+    assert [page["word"].to_pylist() for page in pages] == [["w0", "w1"], ["w2", "w3"], ["w8", "w9"]]
+
+
 def test_every_token_is_packed_once_with_little_padding(spark, sample_shop):
     found = queries.packed_pieces(spark, sample_shop).collect()
     expected = [(*piece[:3], zlib.crc32(piece[3]), piece[4]) for piece in pieces_of(stored_rows(sample_shop))]
