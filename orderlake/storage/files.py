@@ -6,6 +6,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
 
 def _path_class(spark: SparkSession):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -45,11 +47,24 @@ def parent(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).getParent().toString()
 
 
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder, which Spark requires all machines to share; None if there is none."""
+    return spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+
+
+def _as_prefix(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    return f"{file_system.makeQualified(location).toString().rstrip('/')}/"
+
+
 def require_shared(spark: SparkSession, path: str) -> str:
     """`path`, unless on a cluster it would silently mean each machine's own disk.
 
-    A mount that all machines share can be named with an explicit `file:`.
+    The checkpoint folder is shared however it is spelt. Any other mount that all machines share can be
+    named with an explicit `file:`.
     """
+    if (root := checkpoint_root(spark)) and _as_prefix(spark, path).startswith(_as_prefix(spark, root)):
+        return path
     is_local = _resolve(spark, path)[0].getUri().getScheme() == "file" and not path.startswith("file:")
     if is_local and not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"{path} is on a machine's own disk; name a folder that every executor can reach")

@@ -6,17 +6,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.storage.files import NewFolder
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+from orderlake.storage.files import CHECKPOINT_DIR, NewFolder, checkpoint_root
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root:
+    if root := checkpoint_root(spark):
         return root
-    if not context.master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return f"file://{tempfile.gettempdir()}"
 
