@@ -10,6 +10,7 @@ from tests.support.compare import assert_same_rows, rows_of
 QUERIES_WITH_STATE = [
     "job_apply_feeds",
     "job_refresh_lake",
+    "orders_compaction",
 ]
 
 
