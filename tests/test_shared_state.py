@@ -11,6 +11,7 @@ QUERIES_WITH_STATE = [
     "job_apply_feeds",
     "job_refresh_lake",
     "orders_compaction",
+    "orders_incremental_load",
 ]
 
 
