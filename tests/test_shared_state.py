@@ -12,6 +12,7 @@ QUERIES_WITH_STATE = [
     "job_refresh_lake",
     "orders_compaction",
     "orders_incremental_load",
+    "stream_category_totals",
 ]
 
 
