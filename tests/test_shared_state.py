@@ -13,6 +13,7 @@ QUERIES_WITH_STATE = [
     "orders_compaction",
     "orders_incremental_load",
     "stream_category_totals",
+    "stream_customers_upsert",
 ]
 
 
