@@ -15,6 +15,7 @@ QUERIES_WITH_STATE = [
     "stream_category_totals",
     "stream_customers_upsert",
     "stream_daily_totals",
+    "stream_dedup_orders",
 ]
 
 
