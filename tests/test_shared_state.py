@@ -16,6 +16,7 @@ QUERIES_WITH_STATE = [
     "stream_customers_upsert",
     "stream_daily_totals",
     "stream_dedup_orders",
+    "stream_feed_monitor",
 ]
 
 
