@@ -17,6 +17,7 @@ QUERIES_WITH_STATE = [
     "stream_daily_totals",
     "stream_dedup_orders",
     "stream_feed_monitor",
+    "stream_ingest_orders",
 ]
 
 
