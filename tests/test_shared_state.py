@@ -18,6 +18,7 @@ QUERIES_WITH_STATE = [
     "stream_dedup_orders",
     "stream_feed_monitor",
     "stream_ingest_orders",
+    "stream_large_orders",
 ]
 
 
