@@ -19,6 +19,7 @@ QUERIES_WITH_STATE = [
     "stream_feed_monitor",
     "stream_ingest_orders",
     "stream_large_orders",
+    "stream_products_upsert",
 ]
 
 
