@@ -20,6 +20,7 @@ QUERIES_WITH_STATE = [
     "stream_ingest_orders",
     "stream_large_orders",
     "stream_products_upsert",
+    "stream_score_orders",
 ]
 
 
