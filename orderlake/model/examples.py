@@ -56,10 +56,11 @@ def labelled_orders(
     threshold: float = fields.LARGE_ORDER_THRESHOLD,
 ) -> DataFrame:
     """Every order with all its customer and product columns and its label, for exploration."""
-    priced = orders.withColumn("total_amount", fields.order_amount())
-    return join_dimensions(priced, customers=customers, products=with_list_price(products)).withColumns(
-        {"category": fields.category_or_unknown(), "label": label(threshold)}
-    )
+    joined = join_dimensions(orders, customers=customers, products=with_list_price(products))
+    # The amount is computed after the joins, so that it is not shuffled, but stands with the order's columns.
+    columns = dict.fromkeys([*orders.columns, "total_amount", *joined.columns])
+    priced = joined.withColumn("total_amount", fields.order_amount()).select(*columns)
+    return priced.withColumns({"category": fields.category_or_unknown(), "label": label(threshold)})
 
 
 def order_examples(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

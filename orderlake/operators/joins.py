@@ -36,8 +36,8 @@ def join_dimensions(
         for key, dimension in (("customer_id", customers), ("product_id", products))
         if dimension is not None
     }
-    joined = lookup_each(orders, dimensions)
-    return joined.select(*orders.columns, *[c for c in joined.columns if c not in orders.columns])
+    added = [name for dimension in dimensions.values() for name in dimension.columns if name not in orders.columns]
+    return lookup_each(orders, dimensions).select(*orders.columns, *added)
 
 
 def count_copies(frame: DataFrame, name: str) -> DataFrame:

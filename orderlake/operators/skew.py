@@ -102,12 +102,17 @@ def _with_spread(facts: DataFrame) -> DataFrame:
         return facts.withColumn(_SPREAD, F.spark_partition_id())
 
 
-def _salted(facts: DataFrame, partners: DataFrame, keys: Sequence[str], salts: Column) -> tuple[DataFrame, DataFrame]:
+def _drawn_salt(salts: Column) -> Column:
+    return F.pmod(F.col(_SPREAD), salts).cast("int")
+
+
+def _copied_to_salts(facts: DataFrame, partners: DataFrame, keys: Sequence[str], salts: Column) -> DataFrame:
     partners = partners.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
-    return (
-        facts.withColumn(SALT, F.pmod(F.col(_SPREAD), salts).cast("int")),
-        partners.dropna(subset=list(keys)).withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+    return partners.dropna(subset=list(keys)).withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def _salted(facts: DataFrame, partners: DataFrame, keys: Sequence[str], salts: Column) -> tuple[DataFrame, DataFrame]:
+    return facts.withColumn(SALT, _drawn_salt(salts)), _copied_to_salts(facts, partners, keys, salts)
 
 
 def salt_heavy_keys(
@@ -156,14 +161,23 @@ def salted_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], s
 
 
 def lookup_each(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """A left `lookup` of several dimensions, each by its own key, with one scan for all heavy keys."""
+    """A left `lookup` of several dimensions, each by its own key, with one scan for all heavy keys.
+
+    What a join adds to the facts passes through every later shuffle. The large dimensions are therefore
+    joined from the narrowest to the widest, and those that can be broadcast last.
+    """
     fitting = run_together(facts.sparkSession, [partial(fits_broadcast, side) for side in dimensions.values()])
-    large = [key for key, fits in zip(dimensions, fitting) if not fits]
-    salts = dict(zip(large, salt_counts(facts, [[key] for key in large]))) if large else {}
-    joined = _with_spread(facts) if large else facts
-    for key, dimension in dimensions.items():
-        if key in salts:
-            joined = _shuffle_join(*_salted(joined, dimension, [key], salts[key]), [key], "left")
-        else:
-            joined = joined.join(F.broadcast(dimension), key, "left")
-    return joined.drop(_SPREAD)
+    small = [key for key, fits in zip(dimensions, fitting) if fits]
+    large = sorted((key for key in dimensions if key not in small), key=lambda key: len(dimensions[key].columns))
+    joined = facts
+    if large:
+        salts = dict(zip(large, salt_counts(facts, [[key] for key in large])))
+        # All salts are drawn first: they are mostly 0 and compress, unlike the hash that they come from.
+        drawn = {f"{SALT}_{key}": _drawn_salt(salts[key]) for key in large}
+        joined = _with_spread(facts).withColumns(drawn).drop(_SPREAD)
+        for key, salt in zip(large, drawn):
+            partners = _copied_to_salts(facts, dimensions[key], [key], salts[key])
+            joined = _shuffle_join(joined.withColumnRenamed(salt, SALT), partners, [key], "left")
+    for key in small:
+        joined = joined.join(F.broadcast(dimensions[key]), key, "left")
+    return joined
