@@ -1,5 +1,6 @@
 """What successive versions of the orders table hold, and how they differ."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,8 +10,29 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.functions.fields import order_amount
 from orderlake.functions.measures import sum_or_zero
+from orderlake.operators.sizes import task_count
+from orderlake.operators.skew import salt_counts
 from orderlake.operators.summaries import summary_rows
 
+_ROWS_PER_TASK = 2_000_000
+
+
+def _per_distinct_row(rows: DataFrame, columns: Sequence[str], counts: Sequence[Column]) -> DataFrame:
+    """The `counts` of each distinct row, in tasks whose memory does not grow with the table.
+
+    Nearly all orders are distinct, so counting them where they are read would hold a whole file split in
+    memory and merge nothing. If they are too many for one task, they are dealt out by their ids first. Only
+    those whose ids are so common that they would crowd a task are then counted before the shuffle.
+    """
+    needed = math.ceil(rows.count() / _ROWS_PER_TASK)
+    if needed <= 1:
+        return rows.groupBy(*columns).agg(*counts)
+    keyed = rows.withColumn("ids", F.xxhash64(*schemas.KEY_COLUMNS))
+    [salts] = salt_counts(keyed, [["ids"]])
+    tasks = max(task_count(rows), needed)
+    parts = keyed.where(salts == 1).drop("ids").repartition(tasks, *schemas.KEY_COLUMNS), keyed.where(salts > 1)
+    return reduce(DataFrame.union, [part.groupBy(*columns).agg(*counts) for part in parts])
+
 
 def daily_changes(versions: Sequence[DataFrame]) -> DataFrame:
     """Per `version_no` and date: the totals, and the rows gained and lost since the version before.
@@ -20,7 +42,7 @@ def daily_changes(versions: Sequence[DataFrame]) -> DataFrame:
     """
     columns, numbers = schemas.ORDERS.fieldNames(), range(len(versions))
     rows = reduce(DataFrame.union, [versions[n].select(*columns, F.lit(n).alias("version")) for n in numbers])
-    copies = rows.groupBy(*columns).agg(*[F.count_if(F.col("version") == n).alias(f"in_{n}") for n in numbers])
+    copies = _per_distinct_row(rows, columns, [F.count_if(F.col("version") == n).alias(f"in_{n}") for n in numbers])
 
     def figures(number: int) -> dict[str, Column]:
         now, before = F.col(f"in_{number}"), F.col(f"in_{number - 1}") if number else F.lit(0)

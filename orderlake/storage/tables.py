@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from orderlake.operators.sizes import task_count
+from orderlake.operators.sizes import fits_one_task, task_count
 from orderlake.storage.files import NewFolder, list_names, move_each, parent
 
 log = logging.getLogger(__name__)
@@ -76,9 +76,15 @@ def rebalanced(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def clustered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`rebalanced`, unless the tasks are so few that each may add a file to every folder."""
+    """`rebalanced`, unless the tasks are so few that each may add a file to every folder.
+
+    A task sorts all the rows that it writes. An input of several file splits is therefore allowed spare
+    tasks, so that small files are still merged but full splits are not.
+    """
     tasks = task_count(frame)
-    return frame.coalesce(tasks) if tasks <= _FEW_TASKS else rebalanced(frame, columns)
+    if tasks > _FEW_TASKS:
+        return rebalanced(frame, columns)
+    return frame.coalesce(tasks if fits_one_task(frame) else 2 * tasks)
 
 
 def write_report(document: DataFrame, path: str) -> None:
