Compare only changed folders in orders_time_travel

Symptom: orders_time_travel read all four versions three times and shuffled every row of each, though most month folders are the same files in all of them.
Evidence: On 5 million orders, a count, a scan for crowded ids and the comparison each read 21.2 million rows, 63.5 of the query's 86.0 million.
Fix: Folders that no version changed are read once and summed in place; only the others are compared row by row. Tables under the broadcast threshold are still compared whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 968 -> 823 s, shuffle 6.02 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 5.05 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4582 -> 3286 s, shuffle 37.70 -> 16.83 GB, spill 4.33 -> 4.34 GB, read 53.59 -> 31.91 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 946 -> 1040 MB; with hot keys, at 1 GB of input CPU 1047 -> 862 s, shuffle 5.88 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 8.35 -> 4.91 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from orderlake import schemas
 from orderlake.operators.cleanse import cleanse_customers, cleanse_orders, cleanse_products
-from orderlake.operators.sizes import input_bytes, merge_small_tasks, use_all_cores
+from orderlake.operators.sizes import input_bytes, looks_small, merge_small_tasks, use_all_cores
 from orderlake.operators.versions import kept_rows, new_rows, pending_changes, touched_places, with_merge_columns
 from orderlake.plans.loads import decode_orders, landed_orders
 from orderlake.session import run_together
@@ -60,6 +60,18 @@ class ProcessedTable:
         """`read_declared`, and every other column that any of the files has."""
         return with_merge_columns(read_all_columns(spark, self.path, self._schema, version, folders))
 
+    def read_versions(self, spark: SparkSession, versions: Sequence[int]) -> tuple[list[DataFrame], DataFrame | None]:
+        """Each version's rows in the folders that changed after the earliest, and the rest, which all of them hold.
+
+        A small table is not divided: its versions are read whole, and there is no rest.
+        """
+        if looks_small(self.read_declared(spark)):
+            return [self.read_declared(spark, version) for version in versions], None
+        changed = partitions.changed_since(spark, self.path, min(versions))
+        shared = partitions.other_folders(spark, self.path, self.folder_columns, changed)
+        own = [self.read_declared(spark, version, changed) for version in versions]
+        return own, self.read_declared(spark, folders=shared)
+
     def merge(self, feed: DataFrame, quarantine_path: str) -> None:
         """Let each record's latest version replace its stored rows, unless a newer one is stored.
 

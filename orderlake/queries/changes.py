@@ -135,7 +135,7 @@ def orders_time_travel(spark: SparkSession, data_dir: str, cutoffs: Sequence[str
         merges.merge_order_feed(spark, replace(settings, cutoff=cutoff))
         versions.append(table.version(spark))
     table.restore(spark, versions[-2])
-    return daily_changes([table.read_declared(spark, version) for version in (*versions, table.version(spark))])
+    return daily_changes(*table.read_versions(spark, [*versions, table.version(spark)]))
 
 
 ORDERS_TIME_TRAVEL_SQL = f"""{TABLES_SQL},

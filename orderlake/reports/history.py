@@ -34,15 +34,18 @@ def _per_distinct_row(rows: DataFrame, columns: Sequence[str], counts: Sequence[
     return reduce(DataFrame.union, [part.groupBy(*columns).agg(*counts) for part in parts])
 
 
-def daily_changes(versions: Sequence[DataFrame]) -> DataFrame:
+def daily_changes(versions: Sequence[DataFrame], shared: DataFrame | None = None) -> DataFrame:
     """Per `version_no` and date: the totals, and the rows gained and lost since the version before.
 
     Rows are compared in all declared columns, and each copy counts. All versions meet in one
-    aggregation, which counts how often each distinct row occurs in each.
+    aggregation, which counts how often each distinct row occurs in each. `shared` has the rows that
+    every version holds besides its own; they cannot differ, so they are only summed, where they are read.
     """
     columns, numbers = schemas.ORDERS.fieldNames(), range(len(versions))
     rows = reduce(DataFrame.union, [versions[n].select(*columns, F.lit(n).alias("version")) for n in numbers])
     copies = _per_distinct_row(rows, columns, [F.count_if(F.col("version") == n).alias(f"in_{n}") for n in numbers])
+    if shared is not None:
+        copies = copies.unionByName(shared.select(*columns, *[F.lit(1).alias(f"in_{n}") for n in numbers]))
 
     def figures(number: int) -> dict[str, Column]:
         now, before = F.col(f"in_{number}"), F.col(f"in_{number - 1}") if number else F.lit(0)

@@ -130,6 +130,11 @@ def changed_since(spark: SparkSession, path: str, version: int) -> set[str]:
     return {folder for plan in plans for folder in (*plan["written"], *plan["replaced"])}
 
 
+def other_folders(spark: SparkSession, path: str, columns: Sequence[str], folders: Collection[str]) -> set[str]:
+    """The folders that the table has now, apart from `folders`."""
+    return set(_list_folders(spark, path, len(columns))).difference(folders)
+
+
 def replace_folders(
     rows: DataFrame, path: str, columns: Sequence[str], folders: Collection[str], markers: Sequence[str] = ()
 ) -> None:

@@ -1,7 +1,7 @@
 """Versions of the orders table are written and compared in tasks that do not grow with the table."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from orderlake.reports import history
 from orderlake.reports.history import daily_changes
 from orderlake.storage.tables import clustered
 from tests.support.compare import assert_same_rows, plan_of, rows_of, run_sql
-from tests.support.shops import frame, write_rows
+from tests.support.shops import frame, write_rows, write_shop
 
 DAY = date(2024, 1, 5)
 
@@ -54,6 +54,28 @@ def test_copies_of_a_crowded_order_are_compared_like_any_other(spark, small_task
     )
 
 
+def shop_with_feed(folder, *corrections):
+    """A shop with repeated, unkeyed and undated orders, whose feed sends a correction on each side of the cut-off."""
+    march = [(7, 1, 1, 2, 3.0, date(2024, 3, 5))] * 2 + [(None, None, 1, None, 1.0, date(2024, 3, 6))]
+    stored = [(1, 1, 1, 1, 1.0, DAY)] * 2 + [(2, 1, 1, 1, 2.0, DAY), (None,) * 6, *march]
+    feed = [(number, datetime(2025, 1, 2 + 20 * number), *row) for number, row in enumerate(corrections)]
+    return write_shop(folder, {"shop_orders": stored, "order_feed": feed})
+
+
+def test_folders_that_no_version_changed_are_not_compared(spark, tmp_path, large_data_plans, monkeypatch):
+    compared, count = [], history._per_distinct_row
+    monkeypatch.setattr(history, "_per_distinct_row", lambda rows, *rest: compared.append(rows) or count(rows, *rest))
+    shop = shop_with_feed(tmp_path, (1, 1, 1, 1, 5.0, DAY), (2, 1, 1, 1, 2.0, date(2024, 2, 5)))
+    assert_same_rows(orders_time_travel(spark, shop), run_sql(shop, ORDERS_TIME_TRAVEL_SQL))
+    assert_same_rows(compared[0].select("order_id").distinct(), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("corrections", [[], [(7, 1, 1, 2, None, None), (None, 1, 1, 1, 1.0, DAY)]])
+def test_unchanged_versions_and_emptied_folders_match_the_sql(spark, tmp_path, large_data_plans, corrections):
+    shop = shop_with_feed(tmp_path, *corrections)
+    assert_same_rows(orders_time_travel(spark, shop), run_sql(shop, ORDERS_TIME_TRAVEL_SQL))
+
+
 def test_no_task_sorts_two_full_splits_for_a_write(spark, configured, tmp_path):
     count = 5
     for number in range(count):
