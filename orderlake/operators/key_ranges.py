@@ -4,29 +4,45 @@ from functools import reduce
 from itertools import pairwise
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from orderlake.operators.sizes import key_bytes
+
 _BLOCK_SHIFTS = (12, 24, 36, 52)
 _MAX_BLOCKS = 4096
 _MAX_RANGES = 16
 
 
-def within_key_ranges(members: DataFrame, key: str) -> Column:
-    """A condition on `key` that every non-null key in `members` meets.
+def key_blocks(members: DataFrame, key: str) -> list[Row]:
+    """The non-null keys in ascending blocks, each with its `least` and `greatest` key, its `rows` and their `size`.
 
-    Numeric keys are gathered into blocks, as narrow as their number allows, and those into ranges that
-    leave out the widest gaps. Text keys give one range.
+    Blocks of numeric keys are as narrow as their number allows. Text keys give one block.
     """
-    keys, column = members.select(key).dropna(), F.col(key)
+    keys = members.select(key).dropna()
+    bounds = F.min(key).alias("least"), F.max(key).alias("greatest")
+    sizes = F.count("*").alias("rows"), F.sum(key_bytes(keys, key)).alias("size")
     shifts = _BLOCK_SHIFTS if isinstance(keys.schema[key].dataType, IntegralType) else ()
-    for block in (*[F.shiftright(column.cast("bigint"), shift) for shift in shifts], F.lit("all")):
-        spans = keys.groupBy(block).agg(F.min(key).alias("least"), F.max(key).alias("greatest"))
-        blocks = spans.orderBy("least").limit(_MAX_BLOCKS + 1).collect()
+    for block in (*[F.shiftright(F.col(key).cast("bigint"), shift) for shift in shifts], F.lit("all")):
+        blocks = keys.groupBy(block).agg(*bounds, *sizes).orderBy("least").limit(_MAX_BLOCKS + 1).collect()
         if len(blocks) <= _MAX_BLOCKS:
             break
+    return blocks
+
+
+def measure_blocks(blocks: list[Row]) -> tuple[int, int]:
+    """What `measure` would find for the keys in `blocks`, without a Spark job."""
+    return sum(block.rows for block in blocks), sum(block.size for block in blocks)
+
+
+def within_key_ranges(members: DataFrame, key: str, blocks: list[Row] | None = None) -> Column:
+    """A condition on `key` that every non-null key in `members` meets.
+
+    Their `key_blocks`, which the caller may have already, are joined into ranges that leave out the widest gaps.
+    """
+    blocks = key_blocks(members, key) if blocks is None else blocks
     by_gap = sorted(range(1, len(blocks)), key=lambda n: blocks[n].least - blocks[n - 1].greatest, reverse=True)
     edges = sorted({0, *by_gap[: _MAX_RANGES - 1], len(blocks)})
-    ranges = [column.between(blocks[first].least, blocks[stop - 1].greatest) for first, stop in pairwise(edges)]
+    ranges = [F.col(key).between(blocks[first].least, blocks[stop - 1].greatest) for first, stop in pairwise(edges)]
     return reduce(or_, ranges, F.lit(False))

@@ -1,7 +1,8 @@
 """Picking a few keys' rows out of a large table, or leaving them out, without shuffling the table.
 
 Keys that pass the size check are broadcast. More are condensed into a Bloom filter of bounded size,
-so that only the rows that may match go on to a shuffle.
+so that only the rows that may match go on to a shuffle. A caller that knows the number and bytes of
+the keys passes them as `measured`, which saves a scan.
 """
 
 from functools import reduce
@@ -33,9 +34,9 @@ def _place(key: Column, blocks: int) -> tuple[Column, Column, Column]:
     return draw(32, blocks), draw(24, _WORDS_PER_BLOCK), reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
-def _count_unless_few(keys: DataFrame) -> int | None:
+def _count_unless_few(keys: DataFrame, measured: tuple[int, int] | None) -> int | None:
     """The number of keys, or None if they are measured to be few enough to broadcast."""
-    count, size = measure(keys)
+    count, size = measured or measure(keys)
     return None if size <= broadcast_memory(keys) else count
 
 
@@ -58,18 +59,22 @@ def _screened(rows: DataFrame, keys: DataFrame, key: str, count: int) -> DataFra
     )
 
 
-def possible_matches(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+def possible_matches(
+    rows: DataFrame, members: DataFrame, key: str, measured: tuple[int, int] | None = None
+) -> DataFrame:
     """Every row whose `key` occurs in `members`, and perhaps others, which the caller must tolerate."""
     keys = members.select(key)
-    if (count := _count_unless_few(keys)) is None:
+    if (count := _count_unless_few(keys, measured)) is None:
         return rows.join(F.broadcast(keys), key, "left_semi")
     return _screened(rows, keys, key, count).where(F.col(_MAY_MATCH)).drop(_MAY_MATCH)
 
 
-def without_matches(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+def without_matches(
+    rows: DataFrame, members: DataFrame, key: str, measured: tuple[int, int] | None = None
+) -> DataFrame:
     """Exactly the rows whose `key` does not occur in `members`, as an anti join would give them."""
     keys = members.select(key)
-    if (count := _count_unless_few(keys)) is None:
+    if (count := _count_unless_few(keys, measured)) is None:
         return rows.join(F.broadcast(keys), key, "left_anti")
     screened = _screened(rows, keys, key, count)
     cleared = lookup(screened.where(F.col(_MAY_MATCH)), keys, [key], "left_anti")

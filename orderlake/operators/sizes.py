@@ -1,6 +1,6 @@
 """Size checks that choose between a plan for small data and a plan for large data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -55,6 +55,12 @@ def measure(frame: DataFrame) -> tuple[int, int]:
     return rows, size or 0
 
 
+def key_bytes(frame: DataFrame, key: str) -> Column:
+    """What `measure` counts for a row that holds nothing but a non-null id."""
+    text = F.octet_length(key) if frame.schema[key].dataType == StringType() else F.lit(0)
+    return 2 * _BYTES_PER_FIELD + text
+
+
 def broadcast_memory(frame: DataFrame) -> int:
     """The most uncompressed bytes that may be broadcast; negative if broadcasts are switched off."""
     return _UNPACKED_ALLOWANCE * broadcast_limit(frame)

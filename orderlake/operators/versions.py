@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.key_ranges import within_key_ranges
+from orderlake.operators.key_ranges import key_blocks, measure_blocks, within_key_ranges
 from orderlake.operators.membership import possible_matches, without_matches
+from orderlake.operators.sizes import key_bytes
 
 VERSION_COLUMNS = ("sent_at", "delivery_id")
 
@@ -49,8 +50,10 @@ def pending_changes(stored: DataFrame, feed: DataFrame, key: str, place: Column)
     folder or a day) has in those and in the new row, which is all that applying the change can affect.
     """
     placed = F.struct(place.alias("place"))
+    blocks = key_blocks(feed, key)
+    nearby = with_merge_columns(stored).where(within_key_ranges(feed, key, blocks))
     replaced = (
-        possible_matches(with_merge_columns(stored).where(within_key_ranges(feed, key)), feed, key)
+        possible_matches(nearby, feed.dropna(subset=key), key, measure_blocks(blocks))
         .groupBy(key)
         .agg(
             F.max(version()).alias("_stored_version"),
@@ -71,14 +74,25 @@ def pending_changes(stored: DataFrame, feed: DataFrame, key: str, place: Column)
     )
 
 
-def touched_places(changes: DataFrame) -> list:
-    """The distinct places that `changes` affect: one value per folder or day, never per row."""
-    return [row.place for row in changes.select(F.inline("places")).distinct().collect()]
+def touched_places(changes: DataFrame, key: str) -> tuple[list, tuple[int, int]]:
+    """The distinct places that `changes` affect, and the number and bytes of the keys that they replace.
+
+    One scan finds both, and fetches one row per folder or day, never per change.
+    """
+    # A change may affect several places, and is counted in the first.
+    counted = F.col("replaces") & (F.col("position") == 0)
+    places = (
+        changes.select(key, "replaces", F.posexplode("places.place").alias("position", "place"))
+        .groupBy("place")
+        .agg(F.count_if(counted).alias("rows"), F.sum(F.when(counted, key_bytes(changes, key))).alias("size"))
+        .collect()
+    )
+    return [row.place for row in places], (sum(row.rows for row in places), sum(row.size or 0 for row in places))
 
 
-def kept_rows(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The stored rows that `changes` do not replace."""
-    return without_matches(with_merge_columns(stored), changes.where("replaces"), key)
+def kept_rows(stored: DataFrame, changes: DataFrame, key: str, measured: tuple[int, int] | None = None) -> DataFrame:
+    """The stored rows that `changes` do not replace. `measured` has the number and bytes of the replaced keys."""
+    return without_matches(with_merge_columns(stored), changes.where("replaces"), key, measured)
 
 
 def new_rows(changes: DataFrame) -> DataFrame:

@@ -107,11 +107,11 @@ def restate_daily_totals(orders: DataFrame, feed: DataFrame, path: str) -> None:
     spark, day = orders.sparkSession, F.col("order_date")
     partitions.recover(spark, path)
     with scratch_table(pending_changes(orders, feed, "order_id", day)) as changes:
-        days = touched_places(changes)
+        days, replaced = touched_places(changes, "order_id")
         is_touched = F.coalesce(day.isin([d for d in days if d]), F.lit(False))
         if None in days:
             is_touched |= day.isNull()
-        kept = kept_rows(orders.where(is_touched), changes, "order_id")
+        kept = kept_rows(orders.where(is_touched), changes, "order_id", replaced)
         restated = daily_totals(kept.unionByName(new_rows(changes), allowMissingColumns=True))
 
         folders = {partitions.folder_of(order_year=d and d.year) for d in days}

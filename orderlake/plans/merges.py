@@ -93,10 +93,10 @@ class ProcessedTable:
         versions, searched = self._place(self.cleanse(feed).dropna(subset=self.key))
         stored = self.read_declared(spark, folders=searched)
         with scratch_table(pending_changes(stored, versions, self.key, partitions.folder_name(columns))) as changes:
-            folders = touched_places(changes)
+            folders, replaced = touched_places(changes, self.key)
             affected = merge_small_tasks(self.read(spark, folders=folders))
             # The kept rows are read folder by folder, so only the new ones need gathering.
-            kept, added = kept_rows(affected, changes, self.key), rebalanced(new_rows(changes), columns)
+            kept, added = kept_rows(affected, changes, self.key, replaced), rebalanced(new_rows(changes), columns)
             merged = kept.unionByName(added, allowMissingColumns=True)
             merged = self._relaid(merged, input_bytes(affected) + input_bytes(changes), len(folders))
             partitions.replace_folders(merged, self.path, columns, folders)

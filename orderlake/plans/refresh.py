@@ -10,7 +10,6 @@ from orderlake.plans.training import train_classifier
 from orderlake.settings import Settings
 from orderlake.sources.tables import Lake
 from orderlake.storage.ledger import Ledger
-from orderlake.storage.scratch import scratch_table
 
 
 def refresh_lake(spark: SparkSession, settings: Settings) -> None:
@@ -28,7 +27,7 @@ def _apply_new_deliveries(feed: DataFrame, table: ProcessedTable, quarantine_pat
     record = f"{table.path}/_deliveries"
     ledger = Ledger(feed.sparkSession, f"{record}/applied", f"{record}/finished", ["delivery_id"])
     # A merge passes over its rows several times, and each pass would join the feed to the ledger again.
-    with scratch_table(ledger.claimed_rows(feed, ledger.claim(feed))) as deliveries:
+    with ledger.claimed_table(feed) as deliveries:
         table.merge(deliveries, f"{quarantine_path}/{ledger.run_folder}")
     ledger.finish()
 

@@ -1,12 +1,14 @@
 """A lasting record of which files, lines or deliveries a job's numbered runs have handled."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.key_ranges import within_key_ranges
 from orderlake.operators.sizes import checked_join_side
 from orderlake.storage import files
+from orderlake.storage.scratch import scratch_table
 from orderlake.storage.tables import write_table
 
 LOAD_RUN = "load_run"
@@ -40,5 +42,19 @@ class Ledger:
         near = rows.where(within_key_ranges(claimed, self._keys[0]))
         return near.join(checked_join_side(claimed), self._keys, "left_semi").select(*rows.columns)
 
+    @contextmanager
+    def claimed_table(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Claim the `rows` that no finished run has handled, and hold them in a scratch table for a block.
+
+        To the first run all rows are new, so it reads them once and needs no join.
+        """
+        if self.run == 1:
+            with scratch_table(rows.dropna(subset=self._keys)) as new:
+                self.claim(new)
+                yield new
+        else:
+            with scratch_table(self.claimed_rows(rows, self.claim(rows))) as new:
+                yield new
+
     def finish(self) -> None:
         files.mark(self._spark, f"{self._markers}/{self.run}")

@@ -4,8 +4,11 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderlake import schemas
+from orderlake.operators import membership
+from orderlake.operators.sizes import measure
 from orderlake.plans import merges, refresh
 from orderlake.sources.tables import Lake
 from tests.support.compare import assert_same_rows, plan_of, rows_of
@@ -53,3 +56,35 @@ def test_null_and_repeated_ids_and_a_run_without_deliveries(spark, settings, run
     assert merges.orders_table(settings).version(spark) == 2
     quarantine = spark.read.parquet(settings.quarantine_path("order_deliveries"))
     assert_same_rows(quarantine.select("load_run", "delivery_id"), [(1, 3), (2, 5), (2, 6)])
+
+
+def test_the_first_run_reads_the_feed_once(spark, settings, runs, monkeypatch):
+    feed_reads, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        feed_reads.extend(name for name in writer._df.inputFiles() if settings.order_feed_path in name)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    refresh.apply_order_feed(spark, runs[0])
+    assert len(feed_reads) == 1
+
+
+@pytest.mark.parametrize("text_keys", [False, True])
+def test_a_merge_knows_the_size_of_its_keys_without_a_scan_for_it(spark, settings, monkeypatch, text_keys):
+    sizes, decide = [], membership._count_unless_few
+
+    def record(keys, *measured):
+        sizes.append((measured, (measure(keys),)))
+        return decide(keys, *measured)
+
+    monkeypatch.setattr(membership, "_count_unless_few", record)
+    settings = replace(settings, text_keys=text_keys)
+    table, stored = merges.orders_table(settings), [order(10, 1.0), order(10, 1.0), BLANK]
+    sent = [(n, EARLY, *row) for n, row in enumerate([order(10, 3.0), order(10, 4.0), order(300, 5.0), BLANK])]
+    table.replace(frame(spark, stored, schemas.ORDERS).to(settings.declared(schemas.ORDERS)))
+    for rows in (sent, []):
+        feed = frame(spark, rows, schemas.ORDER_FEED).to(settings.declared(schemas.ORDER_FEED))
+        table.merge(feed, settings.quarantine_dir)
+    assert len(sizes) == 4 and all(known == scanned for known, scanned in sizes)
+    assert_same_rows(table.read(spark).select("price"), [(4.0,), (5.0,), (None,)])
